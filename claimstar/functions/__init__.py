@@ -1 +1 @@
-"""Column expressions, made only of Spark built-ins."""
+"""Column expressions, made only of Spark built-ins. Their inputs are column names or SQL expressions."""

@@ -1,7 +1,4 @@
-"""Rates, percentages and money. Percentages and money stay decimal, so they are rounded exactly once.
-
-Arguments are column names or SQL expressions.
-"""
+"""Rates, percentages and money. Percentages and money stay decimal, so they are rounded exactly once."""
 
 from __future__ import annotations
 

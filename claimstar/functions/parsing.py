@@ -12,34 +12,35 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, DecimalType, IntegralType, LongType
 
-# `\z` rather than `$`, which would also match in front of a final carriage return.
-INTEGER_SHAPE = r"\A[+-]?[0-9]++\z"
-DECIMAL_SHAPE = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)\z"
-DATE_SHAPE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+from claimstar.functions.rules import quoted
 
+INTEGER_SHAPE = r"[+-]?[0-9]++"
+DECIMAL_SHAPE = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
+DATE_SHAPE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
-def blank_to_null(text: Column) -> Column:
+
+def blank_to_null(text: str) -> Column:
     """The text without surrounding spaces, or null if nothing is left."""
-    return F.nullif(F.trim(text), F.lit(""))
+    return F.expr(f"nullif(trim({text}), '')")
 
 
-def parse_integer(text: Column, kind: IntegralType = LongType()) -> Column:
+def parse_integer(text: str, kind: IntegralType = LongType()) -> Column:
     """ASCII digits with an optional sign, if they fit the type."""
-    return F.when(text.rlike(INTEGER_SHAPE), text.try_cast(kind))
+    return _cast_if_shaped(text, INTEGER_SHAPE, kind)
 
 
-def parse_decimal(text: Column, kind: DecimalType) -> Column:
+def parse_decimal(text: str, kind: DecimalType) -> Column:
     """A plain decimal number, rounded half away from zero, if it fits the type."""
-    return F.when(text.rlike(DECIMAL_SHAPE), text.try_cast(kind))
+    return _cast_if_shaped(text, DECIMAL_SHAPE, kind)
 
 
-def parse_date(text: Column, other_formats: Sequence[str] = ()) -> Column:
+def parse_date(text: str, other_formats: Sequence[str] = ()) -> Column:
     """A real day written exactly as `yyyy-MM-dd`, or in one of the other Spark datetime patterns given."""
-    iso = F.when(text.rlike(DATE_SHAPE), text.try_cast("date"))
-    return F.coalesce(iso, *(F.try_to_date(text, pattern) for pattern in other_formats))
+    iso = _cast_if_shaped(text, DATE_SHAPE, DateType())
+    return F.coalesce(iso, *(F.try_to_date(F.expr(text), pattern) for pattern in other_formats))
 
 
-def parse_as(text: Column, kind: DataType) -> Column:
+def parse_as(text: str, kind: DataType) -> Column:
     """Convert text to a declared column type. Text columns pass through untouched."""
     if isinstance(kind, IntegralType):
         return parse_integer(text, kind)
@@ -47,15 +48,24 @@ def parse_as(text: Column, kind: DataType) -> Column:
         return parse_decimal(text, kind)
     if isinstance(kind, DateType):
         return parse_date(text)
-    return text
+    return F.expr(text)
 
 
-def canonical_word(text: Column, vocabulary: Sequence[str]) -> Column:
+def canonical_word(text: str, vocabulary: Sequence[str]) -> Column:
     """The vocabulary's own spelling of a word written in any ASCII case, or null for other text.
 
     Upper-casing would not do: it maps look-alikes such as the dotless i onto ASCII letters.
     """
-    word = F.when(text.isin(*vocabulary), text)
-    for spelling in vocabulary:
-        word = word.when(text.rlike(rf"(?i)\A\Q{spelling}\E\z"), spelling)
-    return word
+    any_case = {word: _matches(text, rf"(?i)\Q{word}\E") for word in vocabulary}
+    repairs = " ".join(f"WHEN {condition} THEN {quoted(word)}" for word, condition in any_case.items())
+    return F.expr(f"CASE WHEN {text} IN ({', '.join(map(quoted, vocabulary))}) THEN {text} {repairs} END")
+
+
+def _cast_if_shaped(text: str, shape: str, kind: DataType) -> Column:
+    return F.expr(f"if({_matches(text, shape)}, try_cast({text} AS {kind.simpleString()}), NULL)")
+
+
+def _matches(text: str, pattern: str) -> str:
+    # `\z` rather than `$`, which would also match in front of a final carriage return.
+    whole_text = rf"\A{pattern}\z"
+    return f"{text} RLIKE {quoted(whole_text)}"

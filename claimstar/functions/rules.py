@@ -11,14 +11,21 @@ from pyspark.sql import functions as F
 Rules = Mapping[str, str]
 
 
+def quoted(text: str) -> str:
+    """A text as a Spark SQL literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def first_match(rules: Rules) -> Column:
     """The label of the first condition that holds, or null."""
-    return F.coalesce(*(F.when(F.expr(condition), label) for label, condition in rules.items()))
+    branches = " ".join(f"WHEN {condition} THEN {quoted(label)}" for label, condition in rules.items())
+    return F.expr(f"CASE {branches} END")
 
 
 def all_matches(rules: Rules) -> Column:
     """The labels of all conditions that hold, as an array."""
-    return F.array_compact(F.array(*(F.when(F.expr(condition), label) for label, condition in rules.items())))
+    labels = ", ".join(f"if({condition}, {quoted(label)}, NULL)" for label, condition in rules.items())
+    return F.expr(f"array_compact(array({labels}))")
 
 
 def any_match(rules: Rules) -> Column:

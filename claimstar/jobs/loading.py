@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from claimstar.model.star import Star
 from claimstar.operators.joins import union_all
 from claimstar.operators.numbering import number_rows
-from claimstar.plans import cleaning, facts, feed, loading, summaries
+from claimstar.plans import batches, cleaning, facts, feed, loading, summaries
 from claimstar.plans.loading import OnViolation
 from claimstar.schema import CLAIM_FEED, FACT_CLAIMS, RAW_CLAIMS
 from claimstar.sources.tables import read_table
@@ -48,8 +48,8 @@ def fact_insert_missing(spark: SparkSession, folder: str, output: str | None = N
 def batch_load_with_restart(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Load the feed's batches in order, each all or nothing, and return the counts per batch."""
     warehouse = _seeded(spark, folder, output)
-    loading.load_batches(warehouse, read_table(spark, folder, CLAIM_FEED))
-    return warehouse.read(loading.BATCH_COUNTS).orderBy("batch_no")
+    batches.load_batches(warehouse, read_table(spark, folder, CLAIM_FEED))
+    return batches.batch_counts(warehouse)
 
 
 def upsert_resent_claims(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -90,7 +90,7 @@ def surrogate_key(spark: SparkSession, folder: str) -> DataFrame:
     """Number the export's accepted claims without gaps, continuing after the fact's largest key."""
     last_key = read_table(spark, folder, FACT_CLAIMS).selectExpr("coalesce(max(claim_key), 0)").first()[0]
     accepted = cleaning.clean_export(read_table(spark, folder, RAW_CLAIMS))
-    return number_rows(accepted.select("claim_id"), "claim_key", start=last_key + 1)
+    return number_rows(accepted.select("claim_id"), "claim_key", start=last_key + 1).rows
 
 
 def _rebuilt(

@@ -53,7 +53,7 @@ def _describe_days(span: DataFrame) -> DataFrame:
 
 def with_period_starts(calendar: DataFrame) -> DataFrame:
     """Add the first day of each day's month, quarter and year."""
-    return calendar.withColumns({name: F.trunc("date_key", unit) for name, unit in PERIOD_STARTS.items()})
+    return calendar.withColumns({name: F.expr(f"trunc(date_key, '{unit}')") for name, unit in PERIOD_STARTS.items()})
 
 
 def month_earlier(days: DataFrame, by: Sequence[str]) -> DataFrame:

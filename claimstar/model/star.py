@@ -145,7 +145,7 @@ class Star:
     def claims(self, attributes: Sequence[str] = (), how: str = "inner") -> DataFrame:
         """One row per claim: the fact's columns and the given attributes. A left join keeps unmatched claims."""
         joined = self._join(self._fact(), self._dimensions_for(attributes), attributes, how)
-        return joined.select(*dict.fromkeys([*FACT_CLAIMS.columns, *attributes]))
+        return joined.selectExpr(*dict.fromkeys([*FACT_CLAIMS.columns, *attributes]))
 
     def totals(self, by: Sequence[str], totals: Sequence[str]) -> DataFrame:
         """The named `TOTALS` per combination of attributes. A sum of money over no claims is null.

@@ -12,30 +12,32 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def dedup_by_key(rows: DataFrame, key: str, normalize: Callable[[Column], Column] = F.trim) -> DataFrame:
-    """Keep one whole row per normalised key and count its `copies`.
+def dedup_by_key(
+    rows: DataFrame, key: str, normalize: Callable[[Column], Column] = F.trim, within: Sequence[str] = ()
+) -> DataFrame:
+    """Keep one whole row per normalised key, separately for each value of the `within` columns, and count its `copies`.
 
     The survivor sorts first by all columns as they came, with nulls last, so the choice does not depend on the
     order or partitioning of the input. Null keys form one group.
     """
     nulls_last = ", ".join(f"isnull(`{name}`), `{name}`" for name in rows.columns)
-    groups = rows.groupBy(normalize(F.col(key)).alias(key)).agg(
+    groups = rows.groupBy(normalize(F.col(key)).alias(key), *within).agg(
         F.expr(f"min(struct({nulls_last})) AS survivor"), F.expr("count(*) AS copies")
     )
-    return groups.select(*(name if name == key else f"survivor.`{name}`" for name in rows.columns), "copies")
+    return groups.selectExpr(*(name if name == key else f"survivor.`{name}`" for name in rows.columns), "copies")
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep each key's row with the smallest values of the `order` columns."""
-    return _extreme_per_key(rows, keys, order, F.min)
+    return _extreme_per_key(rows, keys, order, "min")
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep each key's row with the largest values of the `order` columns."""
-    return _extreme_per_key(rows, keys, order, F.max)
+    return _extreme_per_key(rows, keys, order, "max")
 
 
-def _extreme_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable) -> DataFrame:
-    rest = [name for name in rows.columns if name not in (*keys, *order)]
-    chosen = rows.groupBy(*keys).agg(pick(F.struct(*order, *rest)).alias("chosen"))
-    return chosen.select(*(name if name in keys else f"chosen.`{name}`" for name in rows.columns))
+def _extreme_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], extreme: str) -> DataFrame:
+    fields = [*order, *(name for name in rows.columns if name not in (*keys, *order))]
+    chosen = rows.groupBy(*keys).agg(F.expr(f"{extreme}(struct({', '.join(fields)})) AS chosen"))
+    return chosen.selectExpr(*(name if name in keys else f"chosen.`{name}`" for name in rows.columns))

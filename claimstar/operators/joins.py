@@ -76,10 +76,9 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
 def flag_matches(
     rows: DataFrame, members: DataFrame, key: str, flag: str, key_source: DataFrame | None = None
 ) -> DataFrame:
-    """Add a column that tells whether a row's key is among the members, which are unique by it."""
-    marked = members.select(key, F.lit(True).alias(flag))
-    matched = lookup(rows, marked, [key], "left", key_source)
-    return matched.select(*rows.columns, F.col(flag).isNotNull().alias(flag))
+    """Add a column that tells whether a row's key is among the members, which are unique by it. The key moves first."""
+    matched = lookup(rows, members.selectExpr(key, f"true AS {flag}"), [key], "left", key_source)
+    return matched.withColumn(flag, F.expr(f"{flag} IS NOT NULL"))
 
 
 def join_next(rows: DataFrame, events: DataFrame, keys: Sequence[str], day: str) -> DataFrame:

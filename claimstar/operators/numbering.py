@@ -3,31 +3,39 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimstar.operators.joins import lookup
 from claimstar.sources.scratch import materialize, materialize_summary
+from claimstar.sources.tables import literal_table
 
 
-def number_rows(rows: DataFrame, name: str, start: int = 1) -> DataFrame:
+class Numbered(NamedTuple):
+    rows: DataFrame
+    size: int
+
+
+def number_rows(rows: DataFrame, name: str, start: int = 1) -> Numbered:
     """Put a column in front that numbers the rows from `start` without gaps, in no particular order."""
     return number_stored_rows(materialize(rows, "numbered"), name, start)
 
 
-def number_stored_rows(stored: DataFrame, name: str, start: int = 1) -> DataFrame:
+def number_stored_rows(stored: DataFrame, name: str, start: int = 1) -> Numbered:
     """Like `number_rows`, for a DataFrame that reads whole Parquet files.
 
     A row's number is its position in its file plus the rows of the files before. That needs no shuffle of the rows,
-    and as the files never change, a retried task gives every row the number it had.
+    and as the files never change, a retried task gives every row the number it had. All that is collected is one
+    count per file, which is less than the file listing that Spark holds anyway.
     """
-    located = stored.select("*", F.expr("_metadata.file_path AS _file"), F.expr("_metadata.row_index AS _position"))
-    sizes = located.groupBy("_file").count()
-    offset = F.sum("count").over(Window.orderBy("_file")) - F.col("count")
-    offsets = materialize_summary(sizes.select("_file", offset.alias("_offset")), "file-offsets")
-    number = F.col("_offset") + F.col("_position") + start
-    return lookup(located, offsets, ["_file"]).select(number.alias(name), *stored.columns)
+    located = stored.selectExpr("*", "_metadata.file_path AS _file", "_metadata.row_index AS _position")
+    sizes = dict(sorted(located.groupBy("_file").count().collect()))
+    firsts = zip(sizes, accumulate(sizes.values(), initial=start))
+    joined = lookup(located, literal_table(stored.sparkSession, firsts, "_file string, _first long"), ["_file"])
+    return Numbered(joined.selectExpr(f"_first + _position AS {name}", *stored.columns), sum(sizes.values()))
 
 
 def running_total(rows: DataFrame, group: str, order: Sequence[Column | str], weight: Column, name: str) -> DataFrame:

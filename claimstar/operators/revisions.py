@@ -15,18 +15,16 @@ def revisions(history: DataFrame, arrivals: DataFrame, key: str, order: Sequence
     version has the largest `order` values, null being older than anything. A version that was seen before, or is
     older than one that was, changes nothing.
     """
-    version = F.struct(*order, *(name for name in arrivals.columns if name not in (key, *order)))
-    known = history.select(key, version.alias("version"), F.lit(True).alias("is_known"))
-    arrived = arrivals.select(key, version.alias("version"), F.lit(False).alias("is_known"))
-    winners = known.union(arrived).groupBy(key)
-    changed = winners.agg(F.expr("max(if(is_known, version, NULL)) AS old"), F.expr("max(version) AS new")).where(
-        "old IS NULL OR new > old"
-    )
-    signed = changed.selectExpr(f"`{key}`", "stack(2, 1, new, -1, old) AS (sign, version)")
-    return signed.where("version IS NOT NULL").select(key, "version.*", "sign").select(*arrivals.columns, "sign")
+    fields = [*order, *(name for name in arrivals.columns if name not in (key, *order))]
+    version = f"struct({', '.join(fields)}) AS version"
+    versions = history.selectExpr(key, version, "true AS is_known").union(arrivals.selectExpr(key, version, "false"))
+    winners = versions.groupBy(key).agg(F.expr("max(if(is_known, version, NULL)) AS old"), F.expr("max(version) AS new"))
+    signed = winners.where("old IS NULL OR new > old").selectExpr(key, "stack(2, 1, new, -1, old) AS (sign, version)")
+    values = (name if name == key else f"version.{name}" for name in arrivals.columns)
+    return signed.where("version IS NOT NULL").selectExpr(*values, "sign")
 
 
 def add_up(summary: DataFrame, changes: DataFrame, keys: Sequence[str], count: str) -> DataFrame:
     """Add changes to a summary of the same columns, keeping its types. Groups whose `count` falls to 0 disappear."""
-    sums = [F.sum(field.name).cast(field.dataType).alias(field.name) for field in summary.schema if field.name not in keys]
+    sums = [F.expr(f"CAST(sum({name}) AS {kind}) AS {name}") for name, kind in summary.dtypes if name not in keys]
     return summary.unionByName(changes).groupBy(*keys).agg(*sums).where(F.col(count) != 0)

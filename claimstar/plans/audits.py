@@ -47,8 +47,7 @@ def repeated_key_report(keys: Iterable[tuple[str, DataFrame, str]]) -> DataFrame
 
 def unknown_dimension_keys(raw: DataFrame, star: Star) -> DataFrame:
     """Each value of an export's accepted claims that is in no dimension."""
-    similar = cleaning.complete(cleaning.standardize(raw))
-    return unknown_keys(cleaning.clean_export(raw), "claim_id", facts.dimension_keys(star), key_source=similar)
+    return unknown_keys(cleaning.clean_export(raw), "claim_id", facts.dimension_keys(star), facts.foreign_keys_of(raw))
 
 
 def quality_profile(raw: DataFrame) -> DataFrame:

@@ -33,9 +33,12 @@ VALIDITY_RULES: Rules = {**REJECTION_RULES, UNDATED: "submitted_date IS NULL"}
 DEFAULTS = {"denial_code": NO_DENIAL_CODE, "allowed_amount": 0, "paid_amount": 0}
 
 
-def deduplicate(raw: DataFrame) -> DataFrame:
-    """One raw row per trimmed claim id, with its number of `copies`. Nothing is validated first."""
-    return dedup_by_key(raw.select(*CLAIM_COLUMNS), "claim_id")
+def deduplicate(raw: DataFrame, export_columns: Sequence[str] = ()) -> DataFrame:
+    """One raw row per trimmed claim id, with its number of `copies`. Nothing is validated first.
+
+    If the rows come from several exports, `export_columns` tell them apart and each export is treated alone.
+    """
+    return dedup_by_key(raw.selectExpr(*CLAIM_COLUMNS, *export_columns), "claim_id", within=export_columns)
 
 
 def trim_text(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
@@ -45,14 +48,13 @@ def trim_text(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
 
 def typed_value(name: str, other_date_formats: Sequence[str] = ()) -> Column:
     """The value of one trimmed raw column in its proper type, or null if the text does not make one."""
-    text = F.col(name)
     if name == "claim_status":
-        return canonical_word(text, CLAIM_STATUSES)
+        return canonical_word(name, CLAIM_STATUSES)
     if name == "denial_code":
-        return blank_to_null(text)
+        return blank_to_null(name)
     if CLAIM_TYPES[name] == DATE:
-        return parse_date(text, other_date_formats)
-    return parse_as(text, CLAIM_TYPES[name])
+        return parse_date(name, other_date_formats)
+    return parse_as(name, CLAIM_TYPES[name])
 
 
 def standardize(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from claimstar.functions.rules import first_match
 from claimstar.model.star import warehouse_form, with_weekend_flag
 from claimstar.operators.constraints import missing_rules, repeated_keys, width_rules
-from claimstar.operators.joins import flag_matches
+from claimstar.operators.joins import flag_matches, lookup
 from claimstar.schema import DIM_DATE, DIMENSIONS, Dimension
 from claimstar.session import run_together
 from claimstar.sources.scratch import materialize
@@ -38,12 +38,10 @@ def insert_missing(warehouse: Warehouse, dimension: Dimension, staged: DataFrame
     """
     stored = warehouse.read(dimension.name)
     judged = _judge(dimension, staged, stored, repeats_conflict=True)
-    unknown = flag_matches(judged, stored, dimension.key, "is_known", staged).where("NOT is_known").drop("is_known")
-    new = materialize(unknown, "new-members")
-    with warehouse.transaction():
-        set_aside = partial(warehouse.replace, set_aside_table(dimension), new.where("rejection_reason IS NOT NULL"))
-        insert = partial(warehouse.append, dimension.name, new.where("rejection_reason IS NULL"))
-        return run_together(warehouse.spark, [set_aside, insert])[-1]
+    new = lookup(judged, stored.select(dimension.key), [dimension.key], "left_anti", key_source=staged)
+    route = F.expr(f"if(rejection_reason IS NULL, '{dimension.name}', '{set_aside_table(dimension)}')")
+    set_aside = {set_aside_table(dimension): judged.columns}
+    return warehouse.write_routed(new, route, replace=set_aside, append=[dimension.name])[dimension.name]
 
 
 def load_dimensions(warehouse: Warehouse, staged: Mapping[Dimension, DataFrame]) -> dict[Dimension, DataFrame]:
@@ -87,6 +85,6 @@ def _judge(dimension: Dimension, staged: DataFrame, stored: DataFrame, repeats_c
         rules[f"Repeated {name}"] = f"repeated_{name}"
     for name in dimension.unique[1:]:
         holders = stored.groupBy(name).agg(F.min(key).alias(f"holder_of_{name}"))
-        rows = rows.join(holders, name, "left")
+        rows = lookup(rows, holders, [name], "left", key_source=staged)
         rules[f"Taken {name}"] = f"holder_of_{name} != {key}"
     return rows.select(*columns, "copies", first_match(rules).alias("rejection_reason"))

@@ -76,6 +76,6 @@ def _load(warehouse: Warehouse, on_violation: OnViolation) -> None:
     dimensions.load_dimensions(warehouse, {each: staging.staged_rows(warehouse, each) for each in delivered})
 
     raw = staging.staged_rows(warehouse, RAW_CLAIMS)
-    is_first_export = not warehouse.folders(facts.FACT)
+    is_first_export = warehouse.mark(facts.LAST_CLAIM_KEY) == 0
     loading.load_export(warehouse, raw, on_violation)
     warehouse.replace(loading.RECONCILIATION, loading.reconcile(warehouse, raw, whole_fact=is_first_export))

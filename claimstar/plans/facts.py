@@ -12,9 +12,9 @@ from claimstar.functions.dates import month_start
 from claimstar.functions.rules import any_match, first_match
 from claimstar.model.star import SERVICE_MONTH, Star
 from claimstar.operators.constraints import flag_foreign_keys, missing_rules, unknown_rules, width_rules
-from claimstar.operators.numbering import number_stored_rows
+from claimstar.operators.numbering import Numbered, number_stored_rows
 from claimstar.plans.cleaning import VALIDITY_RULES, complete, standardize
-from claimstar.schema import DATE, DIMENSIONS, FACT_CLAIMS, Dimension
+from claimstar.schema import DATE, DIMENSIONS, FACT_CLAIMS, NO_DENIAL_CODE, Dimension
 from claimstar.session import run_together
 from claimstar.sources.warehouse import Warehouse
 
@@ -39,6 +39,12 @@ def dimension_keys(star: Star) -> dict[str, DataFrame]:
     }
 
 
+def foreign_keys_of(raw: DataFrame) -> DataFrame:
+    """The cleaned foreign keys of raw rows: a cheap way to learn which keys are hot before deduplicating."""
+    columns = [dimension.fact_column for dimension in DIMENSIONS]
+    return standardize(raw, columns).fillna(NO_DENIAL_CODE, "denial_code")
+
+
 def judge(raw: DataFrame, star: Star, key_source: DataFrame | None = None) -> DataFrame:
     """Clean every row and add the `rejection_reason` that keeps it out of the fact, null if it can be loaded.
 
@@ -46,11 +52,11 @@ def judge(raw: DataFrame, star: Star, key_source: DataFrame | None = None) -> Da
     has is good at any length; otherwise being too long is the better explanation for not being found.
     """
     claims = complete(standardize(raw))
-    similar = None if key_source is None else complete(standardize(key_source))
-    flagged = flag_foreign_keys(claims, dimension_keys(star), similar)
+    flagged = flag_foreign_keys(claims, dimension_keys(star), key_source)
     is_refused = any_match({**VALIDITY_RULES, **_MISSING, **_OVERLONG_IDS, **_UNKNOWN})
     reason = first_match({**VALIDITY_RULES, **_MISSING, **_OVERLONG_IDS, **_OVERLONG_CODES, **_UNKNOWN})
-    return flagged.select(*claims.columns, F.when(is_refused, reason).alias("rejection_reason"))
+    judged = flagged.withColumn("rejection_reason", F.when(is_refused, reason))
+    return judged.selectExpr(*claims.columns, "rejection_reason")
 
 
 def create_fact(warehouse: Warehouse, claims: DataFrame | None = None) -> None:
@@ -65,7 +71,7 @@ def create_fact(warehouse: Warehouse, claims: DataFrame | None = None) -> None:
 
 def copy_dimensions(star: Star, warehouse: Warehouse, dimensions: Iterable[Dimension] = DIMENSIONS) -> None:
     """Replace the warehouse's dimensions by those of a star."""
-    warehouse.replace_all({each.name: star.members(each).select(*each.columns) for each in dimensions})
+    warehouse.replace_all({each.name: star.members(each).selectExpr(*each.columns) for each in dimensions})
 
 
 def copy_star(star: Star, warehouse: Warehouse) -> None:
@@ -98,18 +104,20 @@ def among(stored: DataFrame, arrivals: DataFrame, key: str = "claim_id") -> Data
     Joining a small load to this, rather than to the whole table, lets Spark broadcast the load's keys and merely scan
     the table. Every month is searched, because a resent claim can carry another service date.
     """
-    return stored.join(arrivals.select(key).distinct(), key, "left_semi")
+    return stored.join(arrivals.selectExpr(key).distinct(), key, "left_semi")
 
 
-def issue_keys(warehouse: Warehouse, stored_claims: DataFrame, count: int) -> DataFrame:
-    """Give `count` materialised claims the next surrogate keys. Call it in the transaction that writes them."""
+def issue_keys(warehouse: Warehouse, stored_claims: DataFrame) -> Numbered:
+    """Give materialised claims the next surrogate keys. Call it in the transaction that writes them."""
     last_key = warehouse.mark(LAST_CLAIM_KEY)
-    warehouse.set_mark(LAST_CLAIM_KEY, last_key + count)
-    return number_stored_rows(stored_claims, "claim_key", start=last_key + 1)
+    keyed = number_stored_rows(stored_claims, "claim_key", start=last_key + 1)
+    warehouse.set_mark(LAST_CLAIM_KEY, last_key + keyed.size)
+    return keyed
 
 
-def append_claims(warehouse: Warehouse, stored_claims: DataFrame, count: int) -> None:
-    """Append `count` materialised new claims to the fact, continuing its keys."""
-    if count:
-        with warehouse.transaction():
-            warehouse.append(FACT, with_service_month(issue_keys(warehouse, stored_claims, count)))
+def append_claims(warehouse: Warehouse, stored_claims: DataFrame) -> None:
+    """Append materialised new claims to the fact, continuing its keys."""
+    with warehouse.transaction():
+        keyed = issue_keys(warehouse, stored_claims)
+        if keyed.size:
+            warehouse.append(FACT, with_service_month(keyed.rows))

@@ -61,8 +61,7 @@ def insert_first_versions(warehouse: Warehouse, feed: DataFrame) -> None:
     def insert() -> None:
         first = first_per_key(loadable, ["claim_id"], ["batch_no", "record_id"])
         known = facts.among(warehouse.read(FACT).select("claim_id"), loadable)
-        new = warehouse.append(INSERTED_RECORDS, first.join(known, "claim_id", "left_anti"))
-        facts.append_claims(warehouse, new, new.count())
+        facts.append_claims(warehouse, warehouse.append(INSERTED_RECORDS, first.join(known, "claim_id", "left_anti")))
 
     with warehouse.transaction():
         run_together(warehouse.spark, [insert, partial(_quarantine, warehouse, refused)])
@@ -106,17 +105,15 @@ def _compare_with_fact(warehouse: Warehouse, loadable: DataFrame) -> DataFrame:
 
 
 def _apply_changes(warehouse: Warehouse, changes: DataFrame) -> None:
-    months, insertions = changes.selectExpr(
-        "collect_set(if(action = 'updated', string(stored_month), NULL))", "count_if(action = 'inserted')"
-    ).first()
-    if not months and not insertions:
-        return
     updated = changes.where("action = 'updated'").withColumnRenamed("stored_key", "claim_key")
-    inserted = facts.issue_keys(warehouse, changes.where("action = 'inserted'"), insertions)
-    affected = warehouse.read(FACT).where(F.col(SERVICE_MONTH).cast("string").isin(months))
-    untouched = affected.join(updated.select("claim_key"), "claim_key", "left_anti")
-    claims = union_all(part.select(*FACT_CLAIMS.columns) for part in (untouched, updated, inserted))
-    warehouse.replace_partitions(FACT, facts.with_service_month(claims), months)
+    inserted = facts.issue_keys(warehouse, changes.where("action = 'inserted'"))
+    months = updated.selectExpr("collect_set(string(stored_month))").first()[0]
+    if months or inserted.size:
+        affected = warehouse.read(FACT).where(F.expr(f"string({SERVICE_MONTH})").isin(months))
+        untouched = affected.join(updated.select("claim_key"), "claim_key", "left_anti")
+        claims = union_all(part.selectExpr(*FACT_CLAIMS.columns) for part in (untouched, updated, inserted.rows))
+        warehouse.drop_partitions(FACT, months)
+        warehouse.append(FACT, facts.with_service_month(claims))
 
 
 def replay_quarantine(warehouse: Warehouse, log: DataFrame, feed: DataFrame, star: Star) -> None:
@@ -126,10 +123,10 @@ def replay_quarantine(warehouse: Warehouse, log: DataFrame, feed: DataFrame, sta
     """
     corrections = first_per_key(loadable_records(feed, star).where("claim_id != ''"), ["claim_id"], VERSION_ORDER)
     replayed = log.join(corrections.withColumnRenamed("changed_at", "corrected_at"), "claim_id", "left")
-    warehouse.replace_routed(
+    warehouse.write_routed(
         replayed,
         F.when(F.col("record_id").isNull(), QUARANTINE_LOG).otherwise(RELEASED_CLAIMS),
-        {
+        replace={
             QUARANTINE_LOG: log.columns,
             RELEASED_CLAIMS: [*CLEAN_COLUMNS, "rejection_reason", "record_id", "corrected_at"],
         },

@@ -4,19 +4,20 @@ from __future__ import annotations
 
 import logging
 from collections import Counter
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 from datetime import datetime
 from enum import StrEnum, auto
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimstar.functions.rules import first_match, quoted
 from claimstar.model.star import Star
 from claimstar.operators.joins import union_all
 from claimstar.plans import cleaning, facts
 from claimstar.plans.facts import FACT, ConstraintError
-from claimstar.schema import CLEAN_COLUMNS
 from claimstar.session import run_together
 from claimstar.sources.scratch import materialize
 from claimstar.sources.tables import literal_table
@@ -28,10 +29,6 @@ QUARANTINE_LOG = "quarantine_log"
 SET_ASIDE = "claims_set_aside"
 STAGE_COUNTS = "stage_row_counts"
 RECONCILIATION = "load_reconciliation"
-BATCH_LOG = "batch_quarantine_log"
-BATCH_SET_ASIDE = "batch_claims_set_aside"
-BATCH_COUNTS = "batch_row_counts"
-LOADED_BATCHES = "loaded_batches"
 
 
 class Outcome(StrEnum):
@@ -56,8 +53,7 @@ class OnViolation(StrEnum):
     FAIL = auto()
 
 
-@dataclass(frozen=True)
-class StageCounts:
+class StageCounts(NamedTuple):
     """How many rows each stage of a load saw."""
 
     raw_rows: int
@@ -76,6 +72,13 @@ class Screening:
     sizes: Counter[Outcome]
     raw_rows: int
 
+    @classmethod
+    def write(cls, screened: DataFrame) -> Screening:
+        claims = materialize(screened, "screened-claims", partition_by=["outcome"])
+        tallies = claims.groupBy("outcome").agg(F.expr("count(*)"), F.expr("sum(copies)")).collect()
+        sizes = Counter({Outcome(name): size for name, size, _ in tallies})
+        return cls(claims, sizes, raw_rows=sum(copies for _, _, copies in tallies))
+
     def rows(self, *outcomes: Outcome) -> DataFrame:
         return self.claims.where(F.col("outcome").isin(*map(str, outcomes))).drop("outcome", "copies")
 
@@ -93,22 +96,21 @@ class Screening:
         )
 
 
-def screen_export(raw: DataFrame, star: Star, loaded_ids: DataFrame) -> Screening:
-    """Deduplicate, clean and check an export with one shuffle of its rows, which the join to `loaded_ids` reuses."""
-    marked = cleaning.deduplicate(raw).join(loaded_ids.selectExpr("claim_id", "true AS is_loaded"), "claim_id", "left")
-    reason = F.col("rejection_reason")
-    outcome = (
-        F.when(reason.isin(*cleaning.REJECTION_RULES), Outcome.REJECTED.value)
-        .when(reason == cleaning.UNDATED, Outcome.UNDATED.value)
-        .when(F.col("is_loaded"), Outcome.KNOWN.value)
-        .when(reason.isNotNull(), Outcome.VIOLATION.value)
-        .otherwise(Outcome.NEW.value)
-    )
-    judged = facts.judge(marked, star, key_source=raw).select(*CLEAN_COLUMNS, reason, "copies", outcome.alias("outcome"))
-    claims = materialize(judged, "screened-claims", partition_by=["outcome"])
-    tallies = claims.groupBy("outcome").agg(F.count("*"), F.sum("copies")).collect()
-    sizes = Counter({Outcome(name): size for name, size, _ in tallies})
-    return Screening(claims, sizes, raw_rows=sum(copies for _, _, copies in tallies))
+def mark_loaded(claims: DataFrame, loaded_ids: DataFrame) -> DataFrame:
+    """Add `is_loaded` to deduplicated claims. Right after the deduplication, this reuses its shuffle."""
+    return claims.join(loaded_ids.selectExpr("claim_id", "true AS is_loaded"), "claim_id", "left")
+
+
+def screen(claims: DataFrame) -> Screening:
+    """Sort an export's claims, deduplicated, judged and marked as loaded or not, into outcomes."""
+    rules = {
+        Outcome.REJECTED: f"rejection_reason IN ({', '.join(map(quoted, cleaning.REJECTION_RULES))})",
+        Outcome.UNDATED: f"rejection_reason = {quoted(cleaning.UNDATED)}",
+        Outcome.KNOWN: "is_loaded",
+        Outcome.VIOLATION: "rejection_reason IS NOT NULL",
+        Outcome.NEW: "true",
+    }
+    return Screening.write(claims.withColumn("outcome", first_match(rules)).drop("is_loaded"))
 
 
 def loaded_ids_of(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
@@ -126,7 +128,8 @@ def load_export(
 
     All of it is one commit, so a load that stopped can be run again, and a second run inserts nothing.
     """
-    screening = screen_export(raw, Star(warehouse.read), loaded_ids_of(warehouse, raw))
+    marked = mark_loaded(cleaning.deduplicate(raw), loaded_ids_of(warehouse, raw))
+    screening = screen(facts.judge(marked, Star(warehouse.read), facts.foreign_keys_of(raw)))
     if on_violation == OnViolation.FAIL and (violations := screening.count(Outcome.VIOLATION)):
         examples = screening.rows(Outcome.VIOLATION).select("claim_id", "rejection_reason").take(5)
         raise ConstraintError(f"{violations} claims break a constraint, such as {[tuple(row) for row in examples]}")
@@ -138,10 +141,10 @@ def load_export(
     side_tables = {
         QUARANTINE_LOG: cleaning.log_entries(screening.rows(*logged), logged_at),
         SET_ASIDE: screening.rows(*set_aside),
-        STAGE_COUNTS: literal_table(warehouse.spark, asdict(counts).items(), "stage string, row_count long"),
+        STAGE_COUNTS: literal_table(warehouse.spark, counts._asdict().items(), "stage string, row_count long"),
     }
     with warehouse.transaction():
-        insert = partial(facts.append_claims, warehouse, screening.rows(Outcome.NEW), counts.inserted)
+        insert = partial(facts.append_claims, warehouse, screening.rows(Outcome.NEW))
         run_together(warehouse.spark, [insert, partial(warehouse.replace_all, side_tables)])
     logger.info("loaded an export: %s", counts)
     return counts
@@ -157,7 +160,7 @@ def reconcile(warehouse: Warehouse, raw: DataFrame, whole_fact: bool = True) ->
     loaded = warehouse.read(FACT)
     if not whole_fact:
         loaded = facts.among(loaded, cleaning.clean_export(raw))
-    is_undated = f"rejection_reason = '{cleaning.UNDATED}'"
+    is_undated = f"rejection_reason = {quoted(cleaning.UNDATED)}"
     counts = union_all(
         [
             raw.selectExpr("count(*) AS raw_rows", "count(DISTINCT trim(claim_id)) AS distinct_claim_ids"),
@@ -196,53 +199,3 @@ def rebuild_star(
         if placed != counts.deduplicated:
             raise ConstraintError(f"{counts.deduplicated} claims came in, but {placed} were written")
     return counts
-
-
-def pending_batches(warehouse: Warehouse, feed: DataFrame, mark: str) -> list[int]:
-    """The feed's batch numbers, in order, that are not in the list a job keeps under `mark`."""
-    present = {row.batch_no for row in feed.select("batch_no").distinct().collect()}
-    return sorted(present.difference(warehouse.mark(mark, [])))
-
-
-def finish_batch(warehouse: Warehouse, batch_no: int, mark: str) -> None:
-    """Add a batch to the list under `mark`. Call it in the transaction that applies the batch."""
-    warehouse.set_mark(mark, [*warehouse.mark(mark, []), batch_no])
-
-
-def load_batches(warehouse: Warehouse, feed: DataFrame) -> None:
-    """Load the feed's batches in order, each as an export of its own that is inserted wholly or not at all.
-
-    One new claim that breaks a constraint refuses its batch; the batch is still logged and counted, and later ones
-    go on. Each batch is one commit that also records it as done, so a restart resumes after the last one.
-    """
-    spark = warehouse.spark
-    counts_schema = ", ".join(["batch_no int", *(f"{name} long" for name in (*StageCounts.__annotations__, "fact_rows"))])
-    if BATCH_COUNTS not in warehouse:
-        warehouse.create(BATCH_COUNTS, literal_table(spark, [], counts_schema).schema)
-    pending = pending_batches(warehouse, feed, LOADED_BATCHES)
-    if not pending:
-        return
-
-    # The fact is searched once for the ids of all batches, rather than once per batch.
-    loaded_ids = materialize(loaded_ids_of(warehouse, feed.where(F.col("batch_no").isin(pending))), "loaded-ids")
-    fact_rows = warehouse.read(FACT).count()
-    for batch_no in pending:
-        screening = screen_export(feed.where(F.col("batch_no") == batch_no), Star(warehouse.read), loaded_ids)
-        inserted = 0 if screening.count(Outcome.VIOLATION) else screening.count(Outcome.NEW)
-        counts = screening.stage_counts((Outcome.REJECTED,), inserted)
-        fact_rows += inserted
-        side_tables = {
-            BATCH_LOG: cleaning.log_entries(screening.rows(Outcome.REJECTED)),
-            BATCH_SET_ASIDE: screening.rows(Outcome.UNDATED, Outcome.VIOLATION),
-            BATCH_COUNTS: literal_table(spark, [(batch_no, *asdict(counts).values(), fact_rows)], counts_schema),
-        }
-        writes = [
-            partial(warehouse.append, name, rows.withColumn("batch_no", F.lit(batch_no)))
-            for name, rows in side_tables.items()
-        ]
-        with warehouse.transaction():
-            run_together(spark, [partial(facts.append_claims, warehouse, screening.rows(Outcome.NEW), inserted), *writes])
-            finish_batch(warehouse, batch_no, LOADED_BATCHES)
-        logger.info("batch %d: %s", batch_no, counts)
-        if inserted:
-            loaded_ids = loaded_ids.union(screening.rows(Outcome.NEW).select("claim_id"))

@@ -61,10 +61,10 @@ def reconcile_measures(
     published = published or {name: reports.PUBLISHED[name][0](star) for name in CHECKS}
     compared = union_all(_compare(star, name, check, published[name]) for name, check in CHECKS.items())
     route = F.when(F.col("agrees"), MATCHES).otherwise(MISMATCHES)
-    warehouse.replace_routed(compared, route, dict.fromkeys([MATCHES, MISMATCHES], compared.columns))
+    written = warehouse.write_routed(compared, route, replace=dict.fromkeys([MATCHES, MISMATCHES], compared.columns))
 
     every_check = literal_table(warehouse.spark, [(name,) for name in CHECKS], "check_name string")
-    groups = union_all([every_check, warehouse.read(MATCHES), warehouse.read(MISMATCHES)]).groupBy("check_name")
+    groups = union_all([every_check, *written.values()]).groupBy("check_name")
     return groups.agg(F.expr("count(report_value) AS groups_compared"), F.expr("count_if(NOT agrees) AS mismatches"))
 
 

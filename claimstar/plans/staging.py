@@ -50,7 +50,7 @@ def stage_lines(warehouse: Warehouse, sources: Mapping[Table, DataFrame]) -> Non
         route = F.when(F.col("is_malformed"), malformed_table(table)).otherwise(staging_table(table))
         layouts = {staging_table(table): ["file_name", *table.columns], malformed_table(table): LINE_COLUMNS}
         parsed = parse_source(lines, table).withColumn("line_text", F.expr("if(is_malformed, line_text, NULL)"))
-        warehouse.replace_routed(parsed, route, layouts)
+        warehouse.write_routed(parsed, route, replace=layouts)
 
     with warehouse.transaction():
         run_together(warehouse.spark, [partial(stage, table, lines) for table, lines in sources.items()])

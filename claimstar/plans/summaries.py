@@ -12,7 +12,8 @@ from claimstar.functions.numbers import money_total
 from claimstar.model.star import TOTALS, Star
 from claimstar.operators.joins import union_all
 from claimstar.operators.revisions import add_up, revisions
-from claimstar.plans import facts, loading
+from claimstar.plans import facts
+from claimstar.plans.batches import BatchJournal
 from claimstar.plans.feed import VERSION_ORDER, loadable_records
 from claimstar.sources.scratch import materialize
 from claimstar.sources.warehouse import Warehouse
@@ -47,10 +48,10 @@ class RunningSummary:
 
         `originals` holds the claims that the summary started with, or at least those among the records.
         """
-        arrivals = records.select(*COUNTED_COLUMNS, *VERSION_ORDER)
+        arrivals = records.selectExpr(*COUNTED_COLUMNS, *VERSION_ORDER)
         earlier = [arrivals.limit(0)]
         if originals is not None:
-            earlier.append(originals.select(*COUNTED_COLUMNS))
+            earlier.append(originals.selectExpr(*COUNTED_COLUMNS))
         if self.ledger in warehouse:
             earlier.append(warehouse.read(self.ledger).where("sign = 1").drop("sign"))
         history = facts.among(union_all(earlier), arrivals)
@@ -73,7 +74,6 @@ MONTHLY_SUMMARY = RunningSummary(
     counts={"total_claims": "claims", "denied_claims": "denials", "pending_claims": "pending"},
     amounts={"total_denied_billed": "denied_billed", "total_paid": "payments"},
 )
-SUMMARIZED_BATCHES = "summarized_batches"
 
 
 def refresh_monthly_summary(warehouse: Warehouse, star: Star, feed: DataFrame) -> None:
@@ -84,13 +84,14 @@ def refresh_monthly_summary(warehouse: Warehouse, star: Star, feed: DataFrame) -
     """
     if MONTHLY_SUMMARY.name not in warehouse:
         MONTHLY_SUMMARY.start(warehouse, star.claims())
-    pending = loading.pending_batches(warehouse, feed, SUMMARIZED_BATCHES)
+    journal = BatchJournal(warehouse, "summarized_batches")
+    pending = journal.pending(feed)
     if not pending:
         return
     loadable = loadable_records(feed.where(F.col("batch_no").isin(pending)), star)
-    records = materialize(loadable.select(*COUNTED_COLUMNS, *VERSION_ORDER, "batch_no"), "records", ["batch_no"])
-    originals = materialize(facts.among(star.claims().select(*COUNTED_COLUMNS), records), "original-claims")
+    records = materialize(loadable.selectExpr(*COUNTED_COLUMNS, *VERSION_ORDER, "batch_no"), "records", ["batch_no"])
+    originals = materialize(facts.among(star.claims().selectExpr(*COUNTED_COLUMNS), records), "original-claims")
     for batch_no in pending:
         with warehouse.transaction():
             MONTHLY_SUMMARY.update(warehouse, records.where(F.col("batch_no") == batch_no), originals)
-            loading.finish_batch(warehouse, batch_no, SUMMARIZED_BATCHES)
+            journal.record(batch_no)

@@ -80,7 +80,7 @@ def parse_lines(lines: DataFrame, table: Table, max_field_width: int | None = No
         f"coalesce(array_size(fields) = {len(names)}, false) AS is_complete",
         *(f"nullif(get(fields, {position}), '') AS `{name} text`" for position, name in enumerate(names)),
     )
-    typed = texts.withColumns({name: parse_as(F.col(f"{name} text"), kind) for name, kind in table.columns.items()})
+    typed = texts.withColumns({name: parse_as(f"`{name} text`", kind) for name, kind in table.columns.items()})
 
     faults = ["NOT is_complete"]
     faults += [f"`{name} text` IS NOT NULL AND `{name}` IS NULL" for name in names if table.columns[name] != TEXT]

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
 from typing import Any, NamedTuple
@@ -24,11 +24,9 @@ from claimstar.sources import files
 from claimstar.sources.scratch import new_folder
 from claimstar.sources.tables import literal_table
 
-ROUTE = "table"
-
 
 class _Entry(NamedTuple):
-    """What the manifest says about a table. Folders are relative to the warehouse, one per write and partition."""
+    """What the manifest says about a table. Folders are relative to the warehouse."""
 
     schema: dict
     folders: list[str]
@@ -62,7 +60,7 @@ class Warehouse:
         """A table as it stands now. Later writes do not affect the DataFrame."""
         if name not in self:
             raise LookupError(f"no table {name} in {self.root}")
-        return self._read(name, self._tables[name])
+        return self._read(name, self._tables[name].folders)
 
     def folders(self, name: str) -> list[str]:
         """The Parquet folders that hold a table now, for tools that read them directly."""
@@ -84,7 +82,7 @@ class Warehouse:
         """Publish all changes made inside as one commit, or none of them on an error.
 
         Reads inside see the changes so far, so a job can audit what it wrote before anyone else sees it. An inner
-        transaction is part of the outer one.
+        transaction is part of the outer one. Threads may share a transaction if they write different tables.
         """
         if self._in_transaction:
             yield
@@ -93,7 +91,8 @@ class Warehouse:
         self._in_transaction = True
         try:
             yield
-            self._commit()
+            if (self._tables, self._marks) != before:
+                self._commit()
         except BaseException:
             self._tables, self._marks = before
             raise
@@ -105,10 +104,10 @@ class Warehouse:
         with self.transaction():
             self._tables[name] = _Entry(schema.toNullable().jsonValue(), [], partition_by)
 
-    def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Create a table or swap its whole content, and return it as written."""
         with self.transaction():
-            self.create(name, rows.schema, partition_by)
+            self.create(name, rows.schema)
             return self.append(name, rows)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
@@ -116,33 +115,50 @@ class Warehouse:
         with self.transaction():
             run_together(self.spark, [partial(self.replace, name, rows) for name, rows in tables.items()])
 
-    def replace_routed(self, rows: DataFrame, route: Column, layouts: Mapping[str, Sequence[str]]) -> None:
-        """Replace several tables in one pass: `route` names each row's table and `layouts` that table's columns."""
-        folder = _write_folder("routed")
-        with self.transaction():
-            rows.withColumn(ROUTE, route).write.partitionBy(ROUTE).parquet(f"{self.root}/{folder}")
-            for name, columns in layouts.items():
-                parts = self._subfolders(folder, f"{ROUTE}={name}")
-                self._tables[name] = _Entry(rows.select(*columns).schema.toNullable().jsonValue(), parts)
-
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table, creating it if need be, and return them as written. Existing files are not touched."""
         with self.transaction():
             if name not in self:
                 self.create(name, rows.schema)
-            return self.replace_partitions(name, rows, ())
+            entry, folder = self._tables[name], _write_folder(name)
+            schema = StructType.fromJson(entry.schema)
+            if missing := set(schema.names).difference(rows.columns):
+                raise ValueError(f"rows for {name} lack {sorted(missing)}")
+            aligned = rows.to(schema)
+            if entry.partition_by:
+                # Rebalancing gathers each partition into files of even size, and splits one that holds most rows.
+                writer = aligned.hint("rebalance", entry.partition_by).write.partitionBy(entry.partition_by)
+            else:
+                writer = aligned.write
+            writer.parquet(f"{self.root}/{folder}")
+            return self._add(name, [folder])
+
+    def write_routed(
+        self, rows: DataFrame, route: Column, replace: Mapping[str, Sequence[str]], append: Collection[str] = ()
+    ) -> dict[str, DataFrame]:
+        """Write to several tables in one pass over the rows, and return what each one got.
+
+        `route` names each row's table. `replace` gives the columns of the tables that are replaced, and `append` the
+        existing tables that are added to.
+        """
+        folder = _write_folder("routed")
+        with self.transaction():
+            rows.withColumn("table", route).write.partitionBy("table").parquet(f"{self.root}/{folder}")
+            for name, columns in replace.items():
+                self.create(name, StructType([rows.schema[column] for column in columns]))
+            return {name: self._add(name, self._subfolders(folder, f"table={name}")) for name in (*replace, *append)}
 
-    def replace_partitions(self, name: str, rows: DataFrame, values: Iterable) -> DataFrame:
-        """Take the partitions with the given values out of a table, put `rows` in and return them as written."""
+    def drop_partitions(self, name: str, values: Collection) -> None:
+        """Take the partitions with the given values out of a table. Their files stay where they are."""
         entry = self._tables[name]
-        retired = {f"{entry.partition_by}={value}" for value in values}
-        kept = [folder for folder in entry.folders if files.base_name(folder) not in retired]
-        schema = StructType.fromJson(entry.schema)
-        aligned = rows.select(*schema.names).to(schema)
+        dropped = {f"{entry.partition_by}={value}" for value in values}
+        kept = []
+        for folder in entry.folders:
+            parts = self._subfolders(folder, f"{entry.partition_by}=*") or [folder]
+            remaining = [part for part in parts if files.base_name(part) not in dropped]
+            kept += [folder] if remaining == parts else remaining
         with self.transaction():
-            added = self._write(name, aligned, entry.partition_by)
-            self._tables[name] = entry._replace(folders=kept + added)
-        return self._read(name, entry._replace(folders=added))
+            self._tables[name] = entry._replace(folders=kept)
 
     def mark(self, name: str, default: Any = None) -> Any:
         """A note that a job committed together with its tables, such as the last batch it loaded."""
@@ -153,25 +169,22 @@ class Warehouse:
         with self.transaction():
             self._marks[name] = value
 
-    def _read(self, name: str, entry: _Entry) -> DataFrame:
+    def _add(self, name: str, folders: list[str]) -> DataFrame:
+        entry = self._tables[name]
+        self._tables[name] = entry._replace(folders=entry.folders + folders)
+        return self._read(name, folders)
+
+    def _read(self, name: str, folders: Sequence[str]) -> DataFrame:
+        entry = self._tables[name]
         schema = StructType.fromJson(entry.schema)
-        if not entry.folders:
+        if not folders:
             return literal_table(self.spark, [], schema)
         reader = self.spark.read.schema(schema)
-        paths = [f"{self.root}/{folder}" for folder in entry.folders]
+        paths = [f"{self.root}/{folder}" for folder in folders]
         if not entry.partition_by:
             return reader.parquet(*paths)
         return reader.option("basePath", f"{self.root}/{name}").parquet(*paths).drop("write")
 
-    def _write(self, name: str, rows: DataFrame, partition_by: str | None) -> list[str]:
-        folder = _write_folder(name)
-        if not partition_by:
-            rows.write.parquet(f"{self.root}/{folder}")
-            return [folder]
-        # Rebalancing gathers each partition into files of even size, and splits one that holds most of the rows.
-        rows.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(f"{self.root}/{folder}")
-        return self._subfolders(folder, f"{partition_by}=*")
-
     def _subfolders(self, folder: str, pattern: str) -> list[str]:
         paths = files.matching(self.spark, f"{self.root}/{folder}/{pattern}")
         return [f"{folder}/{files.base_name(path)}" for path in paths]

@@ -2,10 +2,9 @@ import os
 
 import pytest
 
-from claimstar.operators.joins import BROADCAST_SETTING
 from claimstar.session import build_session
 from claimstar.sources.warehouse import Warehouse
-from tests.support import settings
+from tests.support import NOTHING_BROADCAST, settings
 
 
 @pytest.fixture(scope="session")
@@ -39,5 +38,5 @@ def warehouse(spark, tmp_path):
 @pytest.fixture
 def nothing_broadcast(spark):
     """Make every table count as too large to broadcast, so that joins take the path they take on big data."""
-    with settings(spark, {BROADCAST_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with settings(spark, NOTHING_BROADCAST):
         yield

@@ -6,6 +6,18 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql.pandas.types import to_arrow_schema
+
+from claimstar.operators.joins import BROADCAST_SETTING
+
+NOTHING_BROADCAST = {BROADCAST_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
+
+def write_table(path, table, rows):
+    """Write tuples as a Parquet file with a table's schema."""
+    records = [dict(zip(table.columns, row, strict=True)) for row in rows]
+    pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(table.schema)), path)
 
 
 def query(folder, sql):

@@ -1,11 +1,45 @@
-"""Every job with a stated result, against that statement in SQL."""
+"""Every job with a stated result, against that statement in SQL: on sample, odd and empty tables."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from claimstar.catalog import JOBS
 from tests.expectations import STATED_JOBS, check_result
+from tests.odd_tables import odd_tables, write_tables
+from tests.support import NOTHING_BROADCAST
+
+# The odd tables are also run the way big data is, with every join shuffled, and in a zone with daylight saving.
+SESSION_SETTINGS = {
+    "sample": {},
+    "odd": {**NOTHING_BROADCAST, "spark.sql.session.timeZone": "America/Los_Angeles", "spark.sql.shuffle.partitions": "3"},
+    "empty": {"spark.sql.shuffle.partitions": "1"},
+}
+
+
+@pytest.fixture(scope="module")
+def checks(request, spark, tables, tmp_path_factory):
+    """The selected checks, running a few at a time, since one job on small tables leaves most cores idle."""
+    odd = odd_tables()
+    folders = {
+        "sample": tables,
+        "odd": write_tables(tmp_path_factory.mktemp("odd"), odd),
+        "empty": write_tables(tmp_path_factory.mktemp("empty"), dict.fromkeys(odd, [])),
+    }
+
+    def check(name, data):
+        session = spark.newSession()
+        for setting, value in SESSION_SETTINGS[data].items():
+            session.conf.set(setting, value)
+        check_result(name, JOBS[name](session, folders[data]), folders[data])
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(6)
+    yield {(each["name"], each["data"]): pool.submit(check, **each) for each in selected}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATED_JOBS)
-def test_job_on_sample_tables(spark, tables, name):
-    check_result(name, JOBS[name](spark, tables), tables)
+@pytest.mark.parametrize("data", SESSION_SETTINGS)
+def test_job_gives_its_stated_result(checks, name, data):
+    checks[name, data].result()
