@@ -12,6 +12,9 @@ MICROSECONDS_PER_DAY = 86_400_000_000
 # Inclusive upper bounds, in days, of the aging buckets. The last bucket is open.
 AGING_BOUNDS = (14, 30, 45)
 
+# The same for days from service to submission. The longer bounds are customary filing deadlines.
+FILING_BOUNDS = (7, 14, 30, 60, 90, 120, 180, 365)
+
 
 def month_start(day: Column | str) -> Column:
     """The first day of a date's month."""

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from claimstar.model.star import Star
-from claimstar.plans import comparisons, priorities, rebills, sketches, trends
-from claimstar.schema import FACT_CLAIMS
+from claimstar.plans import comparisons, priorities, rebills, receivables, sketches, trends
+from claimstar.schema import CLAIM_FEED, FACT_CLAIMS
 from claimstar.sources.tables import read_table
 
 
@@ -20,6 +20,11 @@ def scrub_rule_candidates(spark: SparkSession, folder: str) -> DataFrame:
     return priorities.scrub_rule_candidates(Star.from_folder(spark, folder))
 
 
+def late_filing_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Show how each payer's denial rate and denied dollars grow with the days a claim waits to be submitted."""
+    return priorities.late_filing_impact(Star.from_folder(spark, folder))
+
+
 def denial_drilldown(spark: SparkSession, folder: str) -> DataFrame:
     """Drill down from each payer to the slice in which its denied dollars concentrate."""
     return priorities.drill_down(Star.from_folder(spark, folder))
@@ -50,9 +55,29 @@ def rolling_denial_rate(spark: SparkSession, folder: str) -> DataFrame:
     return trends.rolling_denial_rate(Star.from_folder(spark, folder))
 
 
+def denial_rate_change_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    """Explain each month's change in the denial rate: which payers denied more, and which merely got more claims."""
+    return trends.rate_change_breakdown(Star.from_folder(spark, folder))
+
+
+def claim_status_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Count how the feed's claims move between statuses, such as denials that are overturned, and how long it takes."""
+    return trends.status_transitions(read_table(spark, folder, CLAIM_FEED))
+
+
 def pending_claims_aging(spark: SparkSession, folder: str) -> DataFrame:
     """Age the claims that still await a decision, per payer, with the billed dollars outstanding."""
-    return trends.pending_claims_aging(Star.from_folder(spark, folder))
+    return receivables.pending_claims_aging(Star.from_folder(spark, folder))
+
+
+def receivables_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """Roll each payer's outstanding billed dollars forward month by month, with the days of billing they amount to."""
+    return receivables.monthly_balance(Star.from_folder(spark, folder))
+
+
+def underpaid_claims(spark: SparkSession, folder: str) -> DataFrame:
+    """List paid claims that got far less than their payer usually pays for the procedure: denials in all but name."""
+    return receivables.underpaid_claims(Star.from_folder(spark, folder))
 
 
 def denial_recovery(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from claimstar.jobs.dashboard_sql import STAR_JOIN
 from claimstar.jobs.measures_sql import DENIED_COUNT, DENIED_DOLLARS, RATE
-from claimstar.jobs.reports_sql import PAYERS, PROVIDERS, aging_bucket
+from claimstar.jobs.reports_sql import DAYS, PAYERS, PROVIDERS, aging_bucket, percent, quotient
+from claimstar.jobs.streams_sql import VALID_RECORDS
 
 DENIAL_PRIORITY_LIST = f"""
     WITH pairs AS (
@@ -30,6 +31,17 @@ SCRUB_RULE_CANDIDATES = f"""
     FROM pairs JOIN codes USING (payer_id, cpt_code)
 """
 
+LATE_FILING_IMPACT = f"""
+    SELECT payer_id, filed_after, count(*) AS total_claims, {DENIED_COUNT} AS denied_claims,
+        {percent(DENIED_COUNT, "count(*)")} AS denial_rate_pct, {DENIED_DOLLARS} AS total_denied_billed
+    FROM (SELECT *, greatest(submitted_date - service_date, 0) AS waited FROM fact_claims)
+    ASOF JOIN (VALUES
+        (0, '0-7 days'), (8, '8-14 days'), (15, '15-30 days'), (31, '31-60 days'), (61, '61-90 days'),
+        (91, '91-120 days'), (121, '121-180 days'), (181, '181-365 days'), (366, '366+ days')
+    ) bands(first_day, filed_after) ON waited >= first_day
+    GROUP BY payer_id, filed_after
+"""
+
 _DRILL_STEPS = "".join(
     f""",
     step_{depth} AS (
@@ -127,6 +139,29 @@ ROLLING_DENIAL_RATE = f"""
     GROUP BY ALL
 """
 
+DENIAL_RATE_CHANGE_BREAKDOWN = f"""
+    WITH months AS (
+        SELECT date_trunc('month', service_date)::DATE AS service_month, payer_name, {RATE} AS rate,
+            count(*) / sum(count(*)) OVER (PARTITION BY service_month) AS share
+        FROM fact_claims {PAYERS} {DAYS} GROUP BY service_month, payer_name),
+    priors AS (SELECT * REPLACE ((service_month + INTERVAL 1 MONTH)::DATE AS service_month) FROM months)
+    SELECT service_month, payer_name, coalesce(m.share, 0) AS claim_share, coalesce(p.share, 0) AS prior_share,
+        m.rate AS denial_rate, p.rate AS prior_rate,
+        coalesce((m.rate - p.rate) * (m.share + p.share) / 2, 0) AS rate_effect,
+        coalesce(m.rate * m.share, 0) - coalesce(p.rate * p.share, 0) - rate_effect AS mix_effect
+    FROM months m FULL JOIN priors p USING (service_month, payer_name)
+    WHERE service_month IN (SELECT service_month FROM months INTERSECT SELECT service_month FROM priors)
+"""
+
+CLAIM_STATUS_TRANSITIONS = f"""
+    SELECT from_status, to_status, count(*) AS transitions, avg(days) AS avg_days, max(days) AS max_days
+    FROM (
+        SELECT lag(claim_status) OVER claim AS from_status, claim_status AS to_status,
+            (epoch_us(changed_at) - epoch_us(lag(changed_at) OVER claim)) / 86400000000 AS days
+        FROM ({VALID_RECORDS}) WINDOW claim AS (PARTITION BY claim_id ORDER BY changed_at, record_id))
+    WHERE from_status <> to_status GROUP BY ALL
+"""
+
 PENDING_CLAIMS_AGING = f"""
     SELECT payer_name, {aging_bucket("as_of_date - submitted_date")} AS aging_bucket, as_of_date,
         count(*) AS claim_count, sum(billed_amount) AS total_billed,
@@ -135,6 +170,36 @@ PENDING_CLAIMS_AGING = f"""
     WHERE claim_status = 'Pending' GROUP BY ALL
 """
 
+RECEIVABLES_BALANCE = """
+    WITH claims AS (
+        SELECT payer_id, sum(billed_amount) AS dollars, date_trunc('month', submitted_date)::DATE AS opened,
+            if(claim_status = 'Paid', date_trunc('month', greatest(paid_date, submitted_date))::DATE, NULL) AS closed
+        FROM fact_claims WHERE claim_status IN ('Paid', 'Pending') GROUP BY ALL),
+    months AS (
+        SELECT payer_id, unnest(generate_series(
+            min(opened), (SELECT max(greatest(opened, closed)) FROM claims), INTERVAL 1 MONTH))::DATE AS month_start
+        FROM claims GROUP BY payer_id)
+    SELECT payer_id, month_start,
+        coalesce(sum(dollars) FILTER (opened = month_start), 0) AS submitted_billed,
+        coalesce(sum(dollars) FILTER (closed = month_start), 0) AS settled_billed,
+        coalesce(sum(dollars) FILTER (closed ISNULL OR closed > month_start), 0) AS outstanding_billed,
+        outstanding_billed::DOUBLE * (last_day(month_start) - (month_start - INTERVAL 2 MONTH)::DATE + 1)
+            / nullif(sum(dollars) FILTER (opened >= month_start - INTERVAL 2 MONTH)::DOUBLE, 0) AS days_outstanding
+    FROM months JOIN claims USING (payer_id) WHERE opened <= month_start GROUP BY payer_id, month_start
+"""
+
+UNDERPAID_CLAIMS = f"""
+    WITH compared AS (
+        SELECT *, count(*) OVER pair AS peers, sum(paid_amount) OVER pair AS all_paid,
+            sum(billed_amount) OVER pair AS all_billed
+        FROM fact_claims WHERE claim_status = 'Paid' AND billed_amount > 0
+        WINDOW pair AS (PARTITION BY payer_id, cpt_code))
+    SELECT claim_id, payer_id, cpt_code, billed_amount, paid_amount,
+        {quotient("100 * billed_amount * all_paid", "100 * all_billed", 12)} AS expected_paid,
+        expected_paid - paid_amount AS shortfall
+    FROM compared WHERE peers >= 20 AND paid_amount < 0.8 * expected_paid
+"""
+
 DENIAL_RECOVERY = """
     SELECT d.claim_id, d.denial_code, d.billed_amount, p.claim_id AS recovered_by, p.paid_amount AS recovered_amount,
         (p.submitted_date - d.submitted_date)::INTEGER AS days_to_rebill

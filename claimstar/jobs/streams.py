@@ -6,6 +6,7 @@ To keep a job running instead, build it from `claimstar.streaming` and call its
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimstar.model.star import Star
 from claimstar.plans import facts
@@ -14,7 +15,7 @@ from claimstar.schema import CLAIM_FEED, DIM_PAYER, FACT_CLAIMS
 from claimstar.sources.tables import read_table, table_path
 from claimstar.sources.warehouse import Warehouse
 from claimstar.streaming import claims, monitors
-from claimstar.streaming.runner import deliver_batches, read_feed
+from claimstar.streaming.runner import read_feed
 
 # A backlog is cut into micro-batches of about this size, so that a stop loses little work.
 MICRO_BATCH_BYTES = 64 * 1024**3
@@ -23,14 +24,11 @@ MICRO_BATCH_BYTES = 64 * 1024**3
 def stream_fact_load(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Load claims as the feed's batches arrive one by one: validate, quarantine, and insert each new claim once."""
     warehouse = facts.seeded(Warehouse(spark, output), Star.from_folder(spark, folder))
-    inbox = f"{warehouse.root}/_streams/inbox"
-    job = claims.fact_load(read_feed(spark, f"{inbox}/*"), warehouse)
-    for _ in deliver_batches(read_table(spark, folder, CLAIM_FEED), inbox):
-        job.catch_up()
-    if INSERTED_RECORDS not in warehouse:
-        job.catch_up()
+    claims.backfill(read_table(spark, folder, CLAIM_FEED), warehouse)
+    last_given_key = read_table(spark, folder, FACT_CLAIMS).selectExpr("coalesce(max(claim_key), 0)").scalar()
+    inserted = facts.read_fact(warehouse).where(F.col("claim_key") > last_given_key)
     origins = warehouse.read(INSERTED_RECORDS).select("claim_id", "record_id", "batch_no")
-    return facts.read_fact(warehouse).join(origins, "claim_id").select(*FACT_CLAIMS.columns, "record_id", "batch_no")
+    return inserted.join(origins, "claim_id").selectExpr(*FACT_CLAIMS.columns, "record_id", "batch_no")
 
 
 def stream_claim_status(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

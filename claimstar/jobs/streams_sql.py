@@ -6,7 +6,7 @@ from claimstar.jobs.measures_sql import DENIED_COUNT, DENIED_DOLLARS
 from claimstar.jobs.reports_sql import PAYERS, percent
 
 _RECORDS = "SELECT DISTINCT * FROM claim_feed"
-_VALID_RECORDS = f"SELECT * FROM ({accepted(_RECORDS)}) WHERE claim_id <> ''"
+VALID_RECORDS = f"SELECT * FROM ({accepted(_RECORDS)}) WHERE claim_id <> ''"
 _IS_NEWEST = "1 = row_number() OVER (PARTITION BY claim_id ORDER BY changed_at DESC, record_id DESC)"
 _UTC_DAY = "make_timestamp(epoch_us(changed_at))::DATE"
 
@@ -20,13 +20,13 @@ STREAMED_CLAIMS = f"""
 STREAM_CLAIM_STATUS = f"""
     SELECT claim_id, claim_status, denial_code, paid_amount, min(changed_at) OVER claim AS first_changed_at,
         changed_at AS last_changed_at, count(*) OVER claim AS versions, max(is_denied) OVER claim = 1 AS ever_denied
-    FROM ({_VALID_RECORDS}) WINDOW claim AS (PARTITION BY claim_id) QUALIFY {_IS_NEWEST}
+    FROM ({VALID_RECORDS}) WINDOW claim AS (PARTITION BY claim_id) QUALIFY {_IS_NEWEST}
 """
 
 STREAM_DENIAL_RATE = f"""
     SELECT payer_name, payer_type, count(*) AS total_claims, {DENIED_COUNT} AS denied_claims,
         {percent(DENIED_COUNT, "count(*)")} AS denial_rate_pct, {DENIED_DOLLARS} AS total_denied_billed
-    FROM (SELECT * FROM ({_VALID_RECORDS}) QUALIFY {_IS_NEWEST}) {PAYERS} GROUP BY payer_name, payer_type
+    FROM (SELECT * FROM ({VALID_RECORDS}) QUALIFY {_IS_NEWEST}) {PAYERS} GROUP BY payer_name, payer_type
 """
 
 STREAM_QUALITY_WINDOWS = f"""
@@ -53,7 +53,7 @@ STREAM_DENIAL_ALERTS = f"""
 """
 
 STREAM_OVERDUE_CLAIMS = f"""
-    WITH records AS MATERIALIZED ({_VALID_RECORDS}),
+    WITH records AS MATERIALIZED ({VALID_RECORDS}),
     waits AS (
         SELECT claim_id, payer_id, billed_amount, changed_at AS pending_since,
             changed_at + INTERVAL 1080 HOURS AS due_at

@@ -23,6 +23,8 @@ from claimstar.sources.warehouse import Warehouse
 # Added to a provider's observed and expected count of a class, so that a few claims move its factor only a little.
 PROVIDER_PRIOR = 3.0
 
+LIKELIEST_CLASS = "array_max(transform(map_entries(probabilities), entry -> struct(entry.value, entry.key))).key"
+
 
 @dataclass(frozen=True)
 class ClaimClassifier:
@@ -56,12 +58,13 @@ class ClaimClassifier:
         provider_factors = per_provider.agg(F.expr(f"array({', '.join(factors)}) AS factors"))
         return cls(counts, model, materialize(provider_factors, "provider-factors"))
 
-    def probabilities(self, claims: DataFrame) -> DataFrame:
+    def probabilities(self, claims: DataFrame, key_source: DataFrame | None = None) -> DataFrame:
         """Add `probabilities`, a map from each class seen in training to its probability."""
         classes = F.lit(list(self.counts)).cast("array<string>")
         if self.model is None:
-            return claims.withColumn("probabilities", F.map_from_arrays(classes, F.array_repeat(F.lit(1.0), len(self.counts))))
-        joined = lookup(claims, self.provider_factors, ["provider_id"], "left")
+            certain = F.array_repeat(F.lit(1.0), len(self.counts))
+            return claims.withColumn("probabilities", F.map_from_arrays(classes, certain))
+        joined = lookup(claims, self.provider_factors, ["provider_id"], "left", key_source)
         odds = [f"base[{index}] * coalesce(factors[{index}], 1d)" for index in range(len(self.counts))]
         total = _with_base(self.model, joined).withColumn("total_odds", F.expr(" + ".join(odds)))
         shares = F.array(*(F.expr(f"{each} / total_odds") for each in odds))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimstar.functions.numbers import fraction
-from claimstar.learning.classifier import ClaimClassifier
+from claimstar.learning.classifier import LIKELIEST_CLASS, ClaimClassifier
 from claimstar.learning.features import claim_features
 from claimstar.model.star import Star
 from claimstar.operators.joins import lookup
@@ -31,7 +31,7 @@ DENIED = "denied"
 
 def score_risk(classifier: ClaimClassifier, star: Star) -> DataFrame:
     """Each claim's `denial_risk` and the billed dollars times that risk, beside what became of the claim."""
-    scored = classifier.probabilities(claim_features(star))
+    scored = classifier.probabilities(claim_features(star), key_source=star.claims())
     risk = scored.withColumn("denial_risk", F.expr(f"round(coalesce(try_element_at(probabilities, '{DENIED}'), 0d), 6)"))
     return risk.selectExpr(
         "claim_id", "denial_risk", "denial_risk * double(billed_amount) AS dollars_at_risk", "claim_status", "is_denied"
@@ -77,13 +77,14 @@ def model_denial_category(star: Star, warehouse: Warehouse, cutoff: date) -> Non
     """Train on the coded denials before the cut-off; save the model, a category for every other denial and the quality."""
     reasons = star.members(DIM_DENIAL_REASON).where(F.col("denial_code") != NO_DENIAL_CODE)
     categories = reasons.selectExpr("denial_code", "denial_category AS actual_category")
-    denials = lookup(claim_features(star.where("is_denied = 1")), categories, ["denial_code"], "left")
+    denied = star.where("is_denied = 1")
+    denials = lookup(claim_features(denied), categories, ["denial_code"], "left", key_source=denied.claims())
     is_example = F.expr(f"actual_category IS NOT NULL AND submitted_date < DATE '{cutoff}'")
     classifier = ClaimClassifier.fit(denials.where(is_example), "actual_category")
 
     def predict() -> None:
-        likeliest = "array_max(arrays_zip(map_values(probabilities), map_keys(probabilities)))['1'] AS predicted_category"
-        predicted = classifier.probabilities(denials.where(~is_example)).selectExpr("claim_id", "actual_category", likeliest)
+        scored = classifier.probabilities(denials.where(~is_example), key_source=denied.claims())
+        predicted = scored.selectExpr("claim_id", "actual_category", f"{LIKELIEST_CLASS} AS predicted_category")
         held_out = warehouse.replace(CATEGORY_PREDICTIONS, predicted).where("actual_category IS NOT NULL")
         is_commonest = F.col("actual_category") == F.lit(next(iter(classifier.counts), None))
         quality = held_out.select(

@@ -11,16 +11,13 @@ from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimstar.functions.dates import aging_index
+from claimstar.functions.dates import FILING_BOUNDS, aging_index
 from claimstar.model.star import Star
 
 ATTRIBUTES = ("payer_type", "specialty", "department", "category")
 CATEGORICAL = ("payer_id", "cpt_code", *ATTRIBUTES, "filing_band")
 FEATURES = (*CATEGORICAL, "amount_doublings")
 
-# Days from service to submission. The longer bounds are customary filing deadlines.
-FILING_BOUNDS = (7, 14, 30, 60, 90, 120, 180, 365)
-
 # The most frequent feature values get a coefficient; rarer ones are treated like values never seen.
 MAX_COEFFICIENTS = 4000
 

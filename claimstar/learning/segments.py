@@ -21,7 +21,7 @@ SEGMENT_PROFILES = "segment_profiles"
 
 
 def segment_providers(
-    star: Star, warehouse: Warehouse, segments: int = 4, min_claims: int = MIN_CLAIMS, starts: int = 6
+    star: Star, warehouse: Warehouse, segments: int = 4, min_claims: int = MIN_CLAIMS, starts: int = 4
 ) -> None:
     """Cluster providers on the share of their coded denials in each category, with the best of several k-means starts.
 

@@ -43,8 +43,10 @@ class Scope(Enum):
         return self.value
 
 
+Terms = dict[str, tuple[str, Scope]]
+
 # The sums that measures are made of: one of the star's totals, taken in a scope.
-TERMS = {
+TERMS: Terms = {
     **{
         name: (name, Scope.OWN)
         for name in ("claims", "denials", "billed", "denied_billed", "payments", "payment_days", "dated_payments")
@@ -141,9 +143,6 @@ def _look_up(names: Sequence[str]) -> dict[str, Measure]:
     return {name: known[name] for name in names}
 
 
-Terms = dict[str, tuple[str, Scope]]
-
-
 def _cells(star: Star, terms: Terms, levels: Sequence[Sequence[str]], slicers: Slicers) -> DataFrame:
     """Totals by the grouped attributes and those of relaxed slicers, once per `level` and `is_earlier` they serve."""
     scopes = {scope for _, scope in terms.values()}
@@ -155,10 +154,10 @@ def _cells(star: Star, terms: Terms, levels: Sequence[Sequence[str]], slicers: S
         every_level = F.explode(F.lit(list(range(len(levels)))))
         return star.totals(grain, totals).select("*", every_level.alias("level"), F.lit(False).alias("is_earlier"))
 
+    if "service_date" in (*grain, *slicers):
+        raise ValueError("use date_key rather than service_date to compare with the prior period")
     days = _days_of_rows(star, levels, slicers)
-    undated = [name for name in grain if name not in {*Scope.MONTH_EARLIER.attributes, "service_date"}]
-    if "service_date" in grain:
-        raise ValueError("group by date_key rather than service_date to compare with the prior period")
+    undated = [name for name in grain if name not in Scope.MONTH_EARLIER.attributes]
     span = days.selectExpr("min(service_date)", "max(service_date)").first()
     return star.served_between(*span).totals([*undated, "service_date"], totals).join(days, "service_date")
 
@@ -196,13 +195,15 @@ def _sum_terms(
 
     def at_own_levels(name: str) -> Column:
         positions = [position for position, level in enumerate(levels) if name in level]
+        if len(positions) == len(levels):
+            return F.col(name)
         return F.when(F.col("level").isin(positions), F.col(name)).alias(name)
 
     # A grand total has a row even without claims.
-    empty_totals = [(position,) for position, level in enumerate(levels) if not level]
-    padded = union_all([cells, literal_table(cells.sparkSession, empty_totals, "level int")])
+    if grand_totals := [(position,) for position, level in enumerate(levels) if not level]:
+        cells = union_all([cells, literal_table(cells.sparkSession, grand_totals, "level int")])
     visible = {scope: visible_in(scope) for _, scope in terms.values()}
-    sums = padded.groupBy("level", *map(at_own_levels, by)).agg(
+    sums = cells.groupBy("level", *map(at_own_levels, by)).agg(
         *(F.sum(F.when(visible[scope], F.col(total))).alias(name) for name, (total, scope) in terms.items())
     )
 

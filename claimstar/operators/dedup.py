@@ -21,10 +21,9 @@ def dedup_by_key(
     order or partitioning of the input. Null keys form one group.
     """
     nulls_last = ", ".join(f"isnull(`{name}`), `{name}`" for name in rows.columns)
-    groups = rows.groupBy(normalize(F.col(key)).alias(key), *within).agg(
-        F.expr(f"min(struct({nulls_last})) AS survivor"), F.expr("count(*) AS copies")
-    )
-    return groups.selectExpr(*(name if name == key else f"survivor.`{name}`" for name in rows.columns), "copies")
+    packed = rows.select(normalize(F.col(key)).alias(key), *within, F.expr(f"struct({nulls_last}) AS _row"))
+    groups = packed.groupBy(key, *within).agg(F.expr("min(_row) AS _row"), F.expr("count(*) AS copies"))
+    return groups.selectExpr(*(name if name == key else f"_row.`{name}`" for name in rows.columns), "copies")
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -39,5 +38,6 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 
 def _extreme_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], extreme: str) -> DataFrame:
     fields = [*order, *(name for name in rows.columns if name not in (*keys, *order))]
-    chosen = rows.groupBy(*keys).agg(F.expr(f"{extreme}(struct({', '.join(fields)})) AS chosen"))
-    return chosen.selectExpr(*(name if name in keys else f"chosen.`{name}`" for name in rows.columns))
+    packed = rows.selectExpr(*keys, f"struct({', '.join(fields)}) AS _row")
+    chosen = packed.groupBy(*keys).agg(F.expr(f"{extreme}(_row) AS _row"))
+    return chosen.selectExpr(*(name if name in keys else f"_row.`{name}`" for name in rows.columns))

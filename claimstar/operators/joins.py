@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -67,10 +66,10 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     By that definition there are fewer than four such keys per partition, however large the table is.
     """
     pieces = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows_per_piece = max(1, math.ceil(rows.count() / pieces))
-    counts = rows.groupBy(F.xxhash64(*keys)).count()
-    heavy = counts.where(F.col("count") > rows_per_piece).collect()
-    return {key_hash: math.ceil(count / rows_per_piece) for key_hash, count in heavy}
+    counts = rows.groupBy(F.xxhash64(*keys).alias("key_hash")).count()
+    rows_per_piece = counts.selectExpr(f"ceil(sum(count) / {pieces})").scalar()
+    ways = counts.select("key_hash", F.ceil(F.col("count") / rows_per_piece).alias("ways"))
+    return dict(ways.where("ways > 1").collect())
 
 
 def flag_matches(

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from claimstar.functions.rules import Rules, all_matches, any_match
 from claimstar.model.star import Star
 from claimstar.operators.constraints import repeated_keys, unknown_keys
-from claimstar.operators.joins import union_all
+from claimstar.operators.joins import fits_broadcast, union_all
 from claimstar.plans import cleaning, facts
 from claimstar.schema import CLAIM_COLUMNS, CLAIM_TYPES, NO_DENIAL_CODE, TEXT
+from claimstar.sources.scratch import materialize
 from claimstar.sources.tables import literal_table
 
 QUALITY_ISSUES: Rules = {
@@ -61,9 +62,15 @@ def quality_profile(raw: DataFrame) -> DataFrame:
 
 
 def conflicting_duplicates(raw: DataFrame) -> DataFrame:
-    """Claim ids whose copies differ in more than padding, with the columns they disagree about."""
+    """Claim ids whose copies differ in more than padding, with the columns they disagree about.
+
+    When the repeated ids are few enough to broadcast, all other rows are dropped before anything wide is shuffled.
+    """
     fields = [name for name in CLAIM_COLUMNS if name != "claim_id"]
     trimmed = cleaning.trim_text(raw, CLAIM_COLUMNS).where("claim_id != ''")
+    repeated = materialize(repeated_keys(trimmed, "claim_id").drop("row_count"), "repeated-ids")
+    if fits_broadcast(repeated):
+        trimmed = trimmed.join(F.broadcast(repeated), "claim_id", "left_semi")
     versions = trimmed.groupBy(*CLAIM_COLUMNS).agg(F.count("*").alias("copies"))
     differing = ", ".join(
         f"if(min({name}) != max({name}) OR count({name}) NOT IN (0, count(*)), '{name}', NULL)" for name in fields

@@ -65,8 +65,11 @@ def standardize(
 
 
 def typed_claims(raw: DataFrame) -> DataFrame:
-    """One standardised row per claim of an export."""
-    return standardize(deduplicate(raw).drop("copies"))
+    """One standardised row per claim of an export.
+
+    The id is trimmed already. Leaving it alone lets a later join on it reuse the deduplication's shuffle.
+    """
+    return standardize(deduplicate(raw).drop("copies"), [name for name in CLAIM_COLUMNS if name != "claim_id"])
 
 
 def reject_invalid(typed: DataFrame, rules: Rules = REJECTION_RULES) -> DataFrame:

@@ -65,7 +65,7 @@ def create_fact(warehouse: Warehouse, claims: DataFrame | None = None) -> None:
         warehouse.create(FACT, FACT_CLAIMS.schema.add(SERVICE_MONTH, DATE), partition_by=SERVICE_MONTH)
         last_key = None
         if claims is not None:
-            last_key = warehouse.append(FACT, with_service_month(claims)).agg(F.max("claim_key")).first()[0]
+            last_key = write_claims(warehouse, claims).agg(F.max("claim_key")).first()[0]
         warehouse.set_mark(LAST_CLAIM_KEY, last_key or 0)
 
 
@@ -98,6 +98,16 @@ def with_service_month(claims: DataFrame) -> DataFrame:
     return claims.withColumn(SERVICE_MONTH, month_start("service_date"))
 
 
+def write_claims(warehouse: Warehouse, claims: DataFrame) -> DataFrame:
+    """Add keyed claims to the fact in files of even size, and return them as written.
+
+    Rows are gathered by month, so that no task writes a sliver of every month. A month with most of the rows is
+    salted by runs of keys, and Spark splits it further by size.
+    """
+    salted = with_service_month(claims).withColumn("salt", F.expr("pmod(claim_key DIV 50000, 16)"))
+    return warehouse.append(FACT, salted.hint("rebalance", SERVICE_MONTH, "salt"))
+
+
 def among(stored: DataFrame, arrivals: DataFrame, key: str = "claim_id") -> DataFrame:
     """The stored rows whose key occurs among some arrivals.
 
@@ -120,4 +130,4 @@ def append_claims(warehouse: Warehouse, stored_claims: DataFrame) -> None:
     with warehouse.transaction():
         keyed = issue_keys(warehouse, stored_claims)
         if keyed.size:
-            warehouse.append(FACT, with_service_month(keyed.rows))
+            write_claims(warehouse, keyed.rows)

@@ -17,13 +17,11 @@ from claimstar.operators.joins import union_all
 from claimstar.plans import cleaning, facts
 from claimstar.plans.facts import FACT
 from claimstar.plans.loading import QUARANTINE_LOG
-from claimstar.schema import CLEAN_COLUMNS, FACT_CLAIMS
+from claimstar.schema import CLEAN_COLUMNS, FACT_CLAIMS, VERSION_ORDER
 from claimstar.session import run_together
 from claimstar.sources.scratch import materialize
 from claimstar.sources.warehouse import Warehouse
 
-VERSION_ORDER = ("changed_at", "record_id")
-
 QUARANTINED_RECORDS = "quarantined_records"
 MERGED_VERSIONS = "merged_versions"
 INSERTED_RECORDS = "inserted_records"
@@ -113,7 +111,7 @@ def _apply_changes(warehouse: Warehouse, changes: DataFrame) -> None:
         untouched = affected.join(updated.select("claim_key"), "claim_key", "left_anti")
         claims = union_all(part.selectExpr(*FACT_CLAIMS.columns) for part in (untouched, updated, inserted.rows))
         warehouse.drop_partitions(FACT, months)
-        warehouse.append(FACT, facts.with_service_month(claims))
+        facts.write_claims(warehouse, claims)
 
 
 def replay_quarantine(warehouse: Warehouse, log: DataFrame, feed: DataFrame, star: Star) -> None:

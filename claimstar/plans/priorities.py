@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimstar.functions.numbers import fraction, money_total, rate_exceeds
-from claimstar.model.star import Star
+from claimstar.functions.dates import FILING_BOUNDS, aging_index, aging_label
+from claimstar.functions.numbers import fraction, money_total, percent, rate_exceeds
+from claimstar.model.star import TOTALS, Star
 from claimstar.operators.dedup import first_per_key
 from claimstar.operators.joins import lookup, union_all
 from claimstar.plans.reports import denials_by
@@ -50,6 +51,24 @@ def scrub_rule_candidates(star: Star, min_claims: int = MIN_CLAIMS) -> DataFrame
     return pairs.withColumn("is_candidate", (F.col("total_claims") >= min_claims) & is_above).where("denied_claims > 0")
 
 
+def late_filing_impact(star: Star, bounds: Sequence[int] = FILING_BOUNDS) -> DataFrame:
+    """Each payer's denial rate and denied dollars by days from service to submission, which shows its real deadline."""
+    band = aging_index(F.datediff("submitted_date", "service_date"), bounds).alias("band")
+    bands = star.claims().groupBy("payer_id", band).agg(
+        F.expr("count(*) AS total_claims"),
+        F.expr(f"sum({TOTALS['denials']}) AS denied_claims"),
+        money_total(f"sum({TOTALS['denied_billed']})").alias("total_denied_billed"),
+    )
+    return bands.orderBy("payer_id", "band").select(
+        "payer_id",
+        aging_label("band", bounds).alias("filed_after"),
+        "total_claims",
+        "denied_claims",
+        percent("denied_claims", "total_claims").alias("denial_rate_pct"),
+        "total_denied_billed",
+    )
+
+
 def drill_down(star: Star, attributes: Sequence[str] = DRILL_ATTRIBUTES) -> DataFrame:
     """Narrow each payer's denials once per attribute, always to the value that holds the most denied dollars.
 

@@ -14,7 +14,8 @@ from claimstar.operators.joins import union_all
 from claimstar.operators.revisions import add_up, revisions
 from claimstar.plans import facts
 from claimstar.plans.batches import BatchJournal
-from claimstar.plans.feed import VERSION_ORDER, loadable_records
+from claimstar.plans.feed import loadable_records
+from claimstar.schema import VERSION_ORDER
 from claimstar.sources.scratch import materialize
 from claimstar.sources.warehouse import Warehouse
 

@@ -1,17 +1,17 @@
-"""Denials and open claims over time."""
+"""Denials over time."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimstar.functions.dates import AGING_BOUNDS, aging_index, aging_label
-from claimstar.functions.numbers import money_total
+from claimstar.functions.dates import MICROSECONDS_PER_DAY
 from claimstar.model.measures import rate_with_min_volume
 from claimstar.model.star import Star
-from claimstar.schema import DIM_DATE, MIN_CLAIMS
+from claimstar.operators.numbering import running_total
+from claimstar.plans.cleaning import clean_records
+from claimstar.schema import DIM_DATE, MIN_CLAIMS, VERSION_ORDER
+from claimstar.sources.scratch import materialize
 
 
 def rolling_denial_rate(star: Star, window_days: int = 30, min_claims: int = MIN_CLAIMS) -> DataFrame:
@@ -21,7 +21,8 @@ def rolling_denial_rate(star: Star, window_days: int = 30, min_claims: int = MIN
     """
     timeline = Window.partitionBy("payer_id").orderBy("service_date")
     daily = star.totals(["payer_id", "service_date"], ["claims", "denials"])
-    gaps = daily.withColumn("gap", F.coalesce(F.datediff(F.lead("service_date").over(timeline), "service_date"), F.lit(1)))
+    days_to_next = F.datediff(F.lead("service_date").over(timeline), "service_date")
+    gaps = daily.withColumn("gap", F.coalesce(days_to_next, F.lit(1)))
     every_day = gaps.select("*", F.expr("explode(sequence(0, gap - 1)) AS step")).selectExpr(
         "payer_id",
         "date_add(service_date, step) AS service_date",
@@ -39,14 +40,49 @@ def rolling_denial_rate(star: Star, window_days: int = 30, min_claims: int = MIN
     return in_calendar.withColumn("rate_min_volume", rate_with_min_volume("denied_claims", "total_claims", min_claims))
 
 
-def pending_claims_aging(star: Star, bounds: Sequence[int] = AGING_BOUNDS) -> DataFrame:
-    """Each payer's undecided claims and billed dollars by age, as of the latest submission rather than of today."""
-    as_of_date = star.claims().agg(F.max("submitted_date")).scalar()
-    daily = star.where("claim_status = 'Pending'").totals(["payer_name", "submitted_date"], ["claims", "billed"])
-    aged = daily.withColumn("as_of_date", as_of_date).withColumn("age", F.datediff("as_of_date", "submitted_date"))
-    bucket = aging_label(aging_index(F.col("age"), bounds), bounds).alias("aging_bucket")
-    return aged.groupBy("payer_name", bucket, "as_of_date").agg(
-        F.expr("sum(claims) AS claim_count"),
-        money_total("sum(billed)").alias("total_billed"),
-        F.expr("max(age) AS oldest_days"),
+def rate_change_breakdown(star: Star, by: str = "payer_name") -> DataFrame:
+    """Split each month's change in the overall denial rate into what every group adds through its rate and its volume.
+
+    The overall rate can rise without any payer denying more, just because strict payers got more of the claims.
+    `rate_effect` is the group's change in rate at its mean share of claims, and `mix_effect` its change in share at
+    its mean rate. Together they add up to the month's change exactly. A group that is new or gone has only a mix
+    effect, and a month without claims in the month before is left out.
+    """
+    monthly = star.totals([by, "month_start"], ["claims", "denials"]).selectExpr(
+        "*", "claims / sum(claims) OVER (PARTITION BY month_start) AS share", "denials / claims AS rate"
+    )
+    # Each row counts in its own month, and as the prior values of the next one.
+    doubled = monthly.selectExpr("*", "explode(array(0, 1)) AS months_later")
+    pairs = doubled.groupBy(F.expr("add_months(month_start, months_later) AS service_month"), by).agg(
+        F.expr("sum(if(months_later = 0, share, 0)) AS claim_share"),
+        F.expr("sum(if(months_later = 1, share, 0)) AS prior_share"),
+        F.expr("max(if(months_later = 0, rate, NULL)) AS denial_rate"),
+        F.expr("max(if(months_later = 1, rate, NULL)) AS prior_rate"),
+    )
+    month = "OVER (PARTITION BY service_month)"
+    effects = pairs.selectExpr(
+        "*",
+        "coalesce(denial_rate - prior_rate, 0) * (claim_share + prior_share) / 2 AS rate_effect",
+        "(claim_share - prior_share) * coalesce((denial_rate + prior_rate) / 2, denial_rate, prior_rate) AS mix_effect",
+        f"max(claim_share) {month} > 0 AND max(prior_share) {month} > 0 AS is_comparable",
+    )
+    return effects.where("is_comparable").drop("is_comparable")
+
+
+def status_transitions(feed: DataFrame) -> DataFrame:
+    """How often claims move from one status to another between successive versions, and how long that takes.
+
+    Versions are numbered and joined to their successors, rather than windowed by claim, so that a claim id with very
+    many versions is spread over many tasks.
+    """
+    versions = clean_records(feed).where("claim_id != ''").select("claim_id", *VERSION_ORDER, "claim_status").distinct()
+    ordered = running_total(materialize(versions, "versions"), "claim_id", VERSION_ORDER, F.lit(1), "version_no")
+    numbered = materialize(ordered, "numbered-versions")
+    before = numbered.selectExpr(
+        "claim_id", "version_no + 1 AS version_no", "claim_status AS from_status", "changed_at AS since"
+    )
+    moves = numbered.join(before, ["claim_id", "version_no"]).where("claim_status != from_status")
+    days = (F.unix_micros("changed_at") - F.unix_micros("since")) / MICROSECONDS_PER_DAY
+    return moves.groupBy("from_status", F.expr("claim_status AS to_status")).agg(
+        F.expr("count(*) AS transitions"), F.avg(days).alias("avg_days"), F.max(days).alias("max_days")
     )

@@ -93,6 +93,9 @@ CLAIM_FEED = Table(
     {"record_id": ID, "batch_no": IntegerType(), "changed_at": TimestampType(), **RAW_CLAIMS.columns},
 )
 
+# The versions of one claim in the feed, from oldest to newest.
+VERSION_ORDER = ("changed_at", "record_id")
+
 FACT_CLAIMS = Table(
     "fact_claims",
     {"claim_key": ID, **CLAIM_TYPES, "is_denied": IntegerType()},

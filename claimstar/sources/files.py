@@ -21,6 +21,12 @@ def base_name(path: str) -> str:
     return path.rsplit("/", 1)[-1]
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The total size of the files under a path."""
+    storage, location = _locate(spark, path)
+    return storage.getContentSummary(location).getLength()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless it exists."""
     storage, location = _locate(spark, path)

@@ -124,13 +124,7 @@ class Warehouse:
             schema = StructType.fromJson(entry.schema)
             if missing := set(schema.names).difference(rows.columns):
                 raise ValueError(f"rows for {name} lack {sorted(missing)}")
-            aligned = rows.to(schema)
-            if entry.partition_by:
-                # Rebalancing gathers each partition into files of even size, and splits one that holds most rows.
-                writer = aligned.hint("rebalance", entry.partition_by).write.partitionBy(entry.partition_by)
-            else:
-                writer = aligned.write
-            writer.parquet(f"{self.root}/{folder}")
+            rows.to(schema).write.parquet(f"{self.root}/{folder}", partitionBy=entry.partition_by)
             return self._add(name, [folder])
 
     def write_routed(
@@ -160,6 +154,15 @@ class Warehouse:
         with self.transaction():
             self._tables[name] = entry._replace(folders=kept)
 
+    def compact(self, name: str, below_bytes: int = 1024**3) -> None:
+        """Rewrite a table's small appends as one, so that frequent loads do not leave ever more small files to read."""
+        entry = self._tables[name]
+        small = [each for each in entry.folders if files.size_in_bytes(self.spark, f"{self.root}/{each}") < below_bytes]
+        if len(small) > 1:
+            with self.transaction():
+                self._tables[name] = entry._replace(folders=[each for each in entry.folders if each not in small])
+                self.append(name, self._read(name, small).hint("rebalance", *filter(None, [entry.partition_by])))
+
     def mark(self, name: str, default: Any = None) -> Any:
         """A note that a job committed together with its tables, such as the last batch it loaded."""
         return self._marks.get(name, default)

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from claimstar.functions.dates import AGING_BOUNDS, days_later
 from claimstar.operators.dedup import first_per_key, last_per_key
 from claimstar.operators.joins import lookup
-from claimstar.plans.feed import VERSION_ORDER, insert_first_versions
+from claimstar.plans.feed import insert_first_versions
+from claimstar.schema import VERSION_ORDER
 from claimstar.sources.scratch import materialize
 from claimstar.sources.warehouse import Warehouse
-from claimstar.streaming.runner import StreamJob, valid_records
+from claimstar.streaming.runner import StreamJob, deliver_batches, read_feed, valid_records
 
 STATUSES = "claim_statuses"
 STATUS_UPDATES = "claim_status_updates"
@@ -31,6 +32,19 @@ def fact_load(feed: DataFrame, warehouse: Warehouse) -> StreamJob:
     return StreamJob("fact_load", warehouse, feed, partial(insert_first_versions, warehouse))
 
 
+def backfill(stored_feed: DataFrame, warehouse: Warehouse) -> None:
+    """Stream a stored feed into the fact, one batch per micro-batch, whatever files the feed happens to lie in."""
+    inbox = f"{warehouse.root}/_streams/inbox"
+    job = fact_load(read_feed(warehouse.spark, f"{inbox}/*"), warehouse)
+    has_run = False
+    for _ in deliver_batches(stored_feed, inbox):
+        job.catch_up()
+        has_run = True
+    if not has_run:
+        # An earlier run may have stopped between its last delivery and loading it.
+        job.catch_up()
+
+
 def claim_status(feed: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Keep each claim's newest status and a digest of its history. Read the result with `current_statuses`."""
     columns = ["claim_id", *VERSION_ORDER, "claim_status", "denial_code", "paid_amount"]

@@ -13,9 +13,8 @@ from claimstar.functions.numbers import fraction, money_total, percent, rate_exc
 from claimstar.functions.rules import first_match
 from claimstar.model.star import Star
 from claimstar.plans import cleaning
-from claimstar.plans.feed import VERSION_ORDER
 from claimstar.plans.summaries import COUNTED_COLUMNS, RunningSummary
-from claimstar.schema import MIN_CLAIMS
+from claimstar.schema import MIN_CLAIMS, VERSION_ORDER
 from claimstar.sources.scratch import materialize
 from claimstar.sources.warehouse import Warehouse
 from claimstar.streaming.runner import StreamJob, valid_records

@@ -31,7 +31,8 @@ def read_feed(spark: SparkSession, path: str, max_bytes_per_trigger: int | None
 
     Without a limit, a micro-batch takes all new files, so an export that appears at once is never split.
     """
-    reader = spark.readStream.schema(CLAIM_FEED.schema)
+    # By default the file source skips files that are a week older than the newest one it has seen.
+    reader = spark.readStream.schema(CLAIM_FEED.schema).option("maxFileAge", "36500d")
     if max_bytes_per_trigger:
         reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     # The file source refuses the path of a single file, but takes a pattern that matches only that file.
@@ -47,16 +48,19 @@ def valid_records(feed: DataFrame) -> DataFrame:
 def deliver_batches(feed: DataFrame, inbox: str) -> Iterator[int]:
     """Replay a stored feed: put its batches into folders under `inbox`, whole and in order, pausing after each.
 
-    Batches that are in the inbox already are left as they are.
+    Batches that are in the inbox already are skipped.
     """
     spark = feed.sparkSession
+
+    def batch_folders(parent: str) -> dict[int, str]:
+        return {int(path.rsplit("=", 1)[1]): path for path in files.matching(spark, f"{parent}/batch=*")}
+
     waiting = f"{inbox}-waiting-{uuid.uuid4().hex}"
-    feed.withColumn("batch", F.col("batch_no")).write.partitionBy("batch").parquet(waiting)
-    folders = {int(path.rsplit("=", 1)[1]): path for path in files.matching(spark, f"{waiting}/batch=*")}
+    undelivered = feed.where(~F.col("batch_no").isin(*batch_folders(inbox)))
+    undelivered.withColumn("batch", F.col("batch_no")).write.partitionBy("batch").parquet(waiting)
     files.make_folder(spark, inbox)
-    for batch_no, folder in sorted(folders.items()):
-        if not files.matching(spark, target := f"{inbox}/batch-{batch_no}"):
-            files.publish(spark, folder, target)
+    for batch_no, folder in sorted(batch_folders(waiting).items()):
+        files.publish(spark, folder, f"{inbox}/batch={batch_no}")
         yield batch_no
 
 
