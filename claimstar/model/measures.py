@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from claimstar.functions.numbers import fraction, fraction_or_zero, money_total
 from claimstar.model.calendar import fill_years, month_earlier, with_period_starts
-from claimstar.model.star import Slicers, Star, attributes_of, matches
+from claimstar.model.star import Slicers, Star, attributes_of, check_slicers, matches
 from claimstar.operators.joins import union_all
 from claimstar.schema import DIM_DATE, DIM_DENIAL_REASON, MIN_CLAIMS
 from claimstar.sources.scratch import materialize_summary
@@ -124,13 +124,14 @@ def evaluate_levels(
     `level` is the position of a row's grouping in `levels`, and attributes outside that grouping are null. Measures
     can look past `slicers`, but never past a restriction of the star itself.
     """
+    check_slicers(slicers := slicers or {})
     chosen = _look_up(measures)
     terms = {name: TERMS[name] for name in ["claims", *(term for each in chosen.values() for term in each.terms)]}
     by = list(dict.fromkeys(name for level in levels for name in level))
     if len({frozenset(level) for level in levels}) < len(levels):
         raise ValueError("each grouping can be given only once")
 
-    sums = _sum_terms(_cells(star, terms, levels, slicers or {}), terms, levels, by, slicers or {})
+    sums = _sum_terms(_cells(star, terms, levels, slicers), terms, levels, by, slicers)
     grand_totals = [position for position, level in enumerate(levels) if not level]
     shown = sums.where((F.col("claims") > 0) | F.col("level").isin(grand_totals))
     return shown.select("level", *by, *(each.formula(*each.terms).alias(name) for name, each in chosen.items()))
@@ -150,20 +151,25 @@ def _cells(star: Star, terms: Terms, levels: Sequence[Sequence[str]], slicers: S
     star = star.sliced({name: values for name, values in slicers.items() if name not in relaxed})
     grain = list(dict.fromkeys([*(name for level in levels for name in level), *relaxed]))
     totals = list(dict.fromkeys(total for total, _ in terms.values()))
+    every_level = ", ".join(f"struct({position} AS level, false AS is_earlier)" for position in range(len(levels)))
     if Scope.MONTH_EARLIER not in scopes:
-        every_level = F.explode(F.lit(list(range(len(levels)))))
-        return star.totals(grain, totals).select("*", every_level.alias("level"), F.lit(False).alias("is_earlier"))
+        return star.totals(grain, totals).selectExpr("*", f"inline(array({every_level}))")
 
     if "service_date" in (*grain, *slicers):
         raise ValueError("use date_key rather than service_date to compare with the prior period")
-    days = _days_of_rows(star, levels, slicers)
+    days = _uses_of_days(star, levels, slicers)
     undated = [name for name in grain if name not in Scope.MONTH_EARLIER.attributes]
-    span = days.selectExpr("min(service_date)", "max(service_date)").first()
-    return star.served_between(*span).totals([*undated, "service_date"], totals).join(days, "service_date")
+    if undated == grain:
+        # Nothing names the calendar, so a claim outside it still counts in its own row.
+        uses = f"coalesce(uses, array({every_level}))"
+    else:
+        uses, star = "uses", star.served_between(*days.selectExpr("min(service_date)", "max(service_date)").first())
+    daily = star.totals([*undated, "service_date"], totals)
+    return daily.join(days, "service_date", "left").selectExpr(*daily.columns, f"inline({uses})")
 
 
-def _days_of_rows(star: Star, levels: Sequence[Sequence[str]], slicers: Slicers) -> DataFrame:
-    """For each level and combination of its calendar attributes, its own service dates and those a month earlier.
+def _uses_of_days(star: Star, levels: Sequence[Sequence[str]], slicers: Slicers) -> DataFrame:
+    """For each service date, its `uses`: the levels and periods that count it as their own or as a month earlier.
 
     Periods are taken whole even where the calendar has gaps; only afterwards do the days it lacks drop out.
     """
@@ -175,11 +181,11 @@ def _days_of_rows(star: Star, levels: Sequence[Sequence[str]], slicers: Slicers)
     parts = []
     for position, level in enumerate(levels):
         period = [name for name in level if name in dated]
-        own = selected.selectExpr(*period, "date_key AS service_date", "false AS is_earlier")
-        earlier = month_earlier(selected, period).selectExpr(*period, "earlier_date", "true")
-        parts.append(own.union(earlier).withColumn("level", F.lit(position)))
-    in_calendar = union_all(parts).join(calendar.selectExpr("date_key AS service_date"), "service_date", "left_semi")
-    return materialize_summary(in_calendar, "period-days")
+        own = selected.selectExpr("date_key AS service_date", f"{position} AS level", "false AS is_earlier", *period)
+        parts.append(own.union(month_earlier(selected, period).selectExpr("earlier_date", str(position), "true", *period)))
+    uses = union_all(parts).join(calendar.selectExpr("date_key AS service_date"), "service_date", "left_semi")
+    per_day = uses.groupBy("service_date").agg(F.collect_list(F.struct(*uses.columns[1:])).alias("uses"))
+    return materialize_summary(per_day, "uses-of-days")
 
 
 def _sum_terms(

@@ -64,6 +64,13 @@ def dimensions_of(attributes: Iterable[str]) -> list[Dimension]:
     return [dimension for dimension in DIMENSIONS if any(_OWNERS.get(name) is dimension for name in names)]
 
 
+def check_slicers(slicers: Slicers) -> None:
+    """Refuse a text where a list belongs, which would otherwise be taken for a list of its characters."""
+    for name, values in slicers.items():
+        if isinstance(values, str):
+            raise TypeError(f"slicer {name} needs a list of values")
+
+
 def matches(slicers: Slicers) -> Column:
     """The condition that a row passes all slicers."""
     conditions = (F.col(name).isin(*values) for name, values in slicers.items())
@@ -127,10 +134,9 @@ class Star:
 
     def sliced(self, slicers: Slicers) -> Star:
         """Keep the claims that pass further slicers. A slicer on the calendar also narrows the scan to its span."""
+        check_slicers(slicers)
         merged = dict(self.slicers)
         for name, values in slicers.items():
-            if isinstance(values, str):
-                raise TypeError(f"slicer {name} needs a list of values")
             merged[name] = [value for value in values if value in merged.get(name, values)]
         star = replace(self, slicers=merged).matching(dimensions_of(slicers))
         if DIM_DATE not in dimensions_of(slicers):

@@ -15,14 +15,13 @@ from claimstar.model.star import Star
 from claimstar.plans import cleaning
 from claimstar.plans.summaries import COUNTED_COLUMNS, RunningSummary
 from claimstar.schema import MIN_CLAIMS, VERSION_ORDER
-from claimstar.sources.scratch import materialize
+from claimstar.sources.scratch import materialize, materialize_summary
 from claimstar.sources.warehouse import Warehouse
 from claimstar.streaming.runner import StreamJob, valid_records
 
 LIVE_DENIAL_RATE = "live_denial_rate"
 DAILY_QUALITY = "daily_quality"
 DENIAL_ALERTS = "denial_alerts"
-DENIAL_BASELINES = "denial_baselines"
 
 PAYER_TOTALS = RunningSummary(
     "payer_totals",
@@ -77,12 +76,11 @@ def denial_alerts(
     """Keep `denial_alerts`: each payer's decisions in windows that start every Monday, against its history.
 
     A window is an alert when it has enough decisions and their denial rate is above a multiple of the payer's rate
-    among the decided claims of `history`. Those baselines are written once, when the job is set up.
+    among the decided claims of `history`. Those baselines are computed once, when the job is set up.
     """
     decided = history.where(IS_DECISION).totals(["payer_id"], ["claims", "paid"])
-    baselines = warehouse.replace(
-        DENIAL_BASELINES, decided.selectExpr("payer_id", "claims AS past_decisions", "claims - paid AS past_denials")
-    )
+    past = decided.selectExpr("payer_id", "claims AS past_decisions", "claims - paid AS past_denials")
+    baselines = materialize_summary(past, "denial-baselines")
 
     decisions = cleaning.clean_records(feed).where(f"{IS_DECISION} AND payer_id IS NOT NULL")
     once = decisions.select("record_id", "changed_at", "payer_id", "is_denied").dropDuplicates(["record_id"])

@@ -2,14 +2,18 @@
 
 import math
 from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from claimstar.operators.joins import BROADCAST_SETTING
+from claimstar.sources import files
 
 NOTHING_BROADCAST = {BROADCAST_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -85,6 +89,24 @@ def settings(spark, values):
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stop_before_commit(number):
+    """Expect the code inside to be killed when it has written everything for a warehouse commit but the manifest."""
+    publish, commits = files.publish, count(1)
+
+    def publish_or_stop(spark, draft, path):
+        if "/_commits/" in path and next(commits) == number:
+            raise Stopped("killed before the commit")
+        publish(spark, draft, path)
+
+    with patch.object(files, "publish", publish_or_stop), pytest.raises(Exception, match="killed before the commit"):
+        yield
+
+
 def _agree(left, right):
     if isinstance(left, float) and isinstance(right, float):
         return math.isclose(left, right, rel_tol=1e-10, abs_tol=1e-12)
