@@ -104,7 +104,10 @@ SAFE_CAST_DATE = _conversions("service_date submitted_date paid_date", _DATES)
 SAFE_CAST_MONEY = _conversions("billed_amount allowed_amount paid_amount", _AMOUNTS)
 CANONICAL_STATUS = _conversions("claim_status", _STATUS)
 
-REJECT_INVALID = f"SELECT *, {FIRST_BROKEN_RULE} AS rejection_reason FROM ({TYPED_CLAIMS}) WHERE rejection_reason NOTNULL"
+REJECT_INVALID = f"""
+    SELECT *, {FIRST_BROKEN_RULE} AS rejection_reason FROM ({TYPED_CLAIMS}) WHERE rejection_reason NOTNULL
+"""
+
 ACCEPT_VALID = f"SELECT * FROM ({TYPED_CLAIMS}) WHERE {FIRST_BROKEN_RULE} IS NULL AND submitted_date IS NOT NULL"
 FILL_DEFAULTS = with_defaults(TYPED_CLAIMS)
 

@@ -32,7 +32,8 @@ def refresh_measure_model(spark: SparkSession, folder: str, output: str | None =
 
 def slicer_cube(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Precompute the measures for every combination of one or all values of the dashboard's four slicers."""
-    return Warehouse(spark, output).replace(dashboard.SLICER_CUBE, dashboard.slicer_cube(Star.from_folder(spark, folder)))
+    cube = dashboard.slicer_cube(Star.from_folder(spark, folder))
+    return Warehouse(spark, output).replace(dashboard.SLICER_CUBE, cube)
 
 
 def executive_summary(spark: SparkSession, folder: str) -> DataFrame:

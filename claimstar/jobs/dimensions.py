@@ -105,5 +105,6 @@ def _load_archived(warehouse: Warehouse, folder: str, wanted: Sequence[Dimension
     with warehouse.transaction():
         stage = partial(staging.stage_lines, warehouse, {each: lines[each] for each in wanted})
         run_together(warehouse.spark, [stage, partial(_seed, warehouse, folder, wanted)])
-        inserted = dimensions.load_dimensions(warehouse, {each: staging.staged_rows(warehouse, each) for each in wanted})
+        staged = {each: staging.staged_rows(warehouse, each) for each in wanted}
+        inserted = dimensions.load_dimensions(warehouse, staged)
     return {each: flag_matches(warehouse.read(each.name), inserted[each], each.key, "inserted") for each in wanted}

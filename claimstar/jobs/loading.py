@@ -23,8 +23,8 @@ def strict_load(spark: SparkSession, folder: str, output: str | None = None) ->
     """Build the star so that nothing vanishes: every claim ends in the fact or in the quarantine log."""
     warehouse = _rebuilt(spark, folder, output, OnViolation.QUARANTINE)
     loaded = facts.read_fact(warehouse).selectExpr("claim_id", "'loaded' AS outcome")
-    logged = warehouse.read(loading.QUARANTINE_LOG).selectExpr("claim_id", "'quarantined' AS outcome", "rejection_reason")
-    return union_all([loaded, logged])
+    log = warehouse.read(loading.QUARANTINE_LOG)
+    return union_all([loaded, log.selectExpr("claim_id", "'quarantined' AS outcome", "rejection_reason")])
 
 
 def load_reconciliation(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -96,8 +96,8 @@ def surrogate_key(spark: SparkSession, folder: str) -> DataFrame:
 def _rebuilt(
     spark: SparkSession, folder: str, output: str | None, on_violation: OnViolation = OnViolation.SET_ASIDE
 ) -> Warehouse:
-    warehouse = Warehouse(spark, output)
-    loading.rebuild_star(warehouse, read_table(spark, folder, RAW_CLAIMS), Star.from_folder(spark, folder), on_violation)
+    warehouse, raw = Warehouse(spark, output), read_table(spark, folder, RAW_CLAIMS)
+    loading.rebuild_star(warehouse, raw, Star.from_folder(spark, folder), on_violation)
     return warehouse
 
 

@@ -1,4 +1,4 @@
-"""Each measure at the grain at which the dashboard shows it. For any other, call `claimstar.model.measures.evaluate`."""
+"""Each measure at the grain at which the dashboard shows it, and `evaluate_measures` for any other."""
 
 from __future__ import annotations
 
@@ -52,7 +52,8 @@ def denial_rate(spark: SparkSession, folder: str) -> DataFrame:
 
 def paid_claims(spark: SparkSession, folder: str) -> DataFrame:
     """Show each payer's paid claims beside its claims under the slicer Denied, which the paid count ignores."""
-    return evaluate_measures(spark, folder, ["total_claims", "paid_claims"], ["payer_name"], {"claim_status": ["Denied"]})
+    denied = {"claim_status": ["Denied"]}
+    return evaluate_measures(spark, folder, ["total_claims", "paid_claims"], ["payer_name"], denied)
 
 
 def pending_claims(spark: SparkSession, folder: str) -> DataFrame:

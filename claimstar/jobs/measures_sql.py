@@ -24,7 +24,9 @@ def share(part: str, whole: str) -> str:
 
 TOTAL_CLAIMS = f"SELECT year, month, count(*) AS total_claims FROM fact_claims {DAYS} GROUP BY ALL"
 
-DENIED_CLAIMS = f"SELECT payer_name, denial_code, {DENIED_COUNT} AS denied_claims FROM fact_claims {PAYERS} GROUP BY ALL"
+DENIED_CLAIMS = f"""
+    SELECT payer_name, denial_code, {DENIED_COUNT} AS denied_claims FROM fact_claims {PAYERS} GROUP BY ALL
+"""
 
 DENIAL_RATE = f"SELECT department, payer_type, {RATE} AS denial_rate FROM fact_claims {PAYERS} {PROVIDERS} GROUP BY ALL"
 

@@ -81,7 +81,10 @@ CLAIM_STATUS_MIX = f"""
 """
 
 PUBLISH_REPORTS = " UNION ALL ".join(
-    f"SELECT '{name}' AS report, count(*) AS row_count, coalesce(sum({claims}), 0)::BIGINT AS claims_covered FROM ({sql})"
+    f"""
+    SELECT '{name}' AS report, count(*) AS row_count, coalesce(sum({claims}), 0)::BIGINT AS claims_covered
+    FROM ({sql})
+    """
     for name, sql, claims in [
         ("denial_rate_by_payer", DENIAL_RATE_BY_PAYER, "total_claims"),
         ("denial_reasons_by_payer", DENIAL_REASONS_BY_PAYER, "denial_count"),

@@ -6,22 +6,23 @@ ordinary aggregate, how much more often than predicted each class occurred for t
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimstar.functions.numbers import fraction
 from claimstar.learning.features import FEATURES, PRIOR_STRENGTH, apply_model, fit_on_cells
+from claimstar.learning.store import load_model, save_model
 from claimstar.operators.joins import lookup
 from claimstar.sources.scratch import materialize
 from claimstar.sources.warehouse import Warehouse
 
 # Added to a provider's observed and expected count of a class, so that a few claims move its factor only a little.
-PROVIDER_PRIOR = 3.0
+PROVIDER_PRIOR = 3
 
 LIKELIEST_CLASS = "array_max(transform(map_entries(probabilities), entry -> struct(entry.value, entry.key))).key"
 
@@ -47,16 +48,9 @@ class ClaimClassifier:
         indexed = examples.withColumn("label", F.array_position(F.lit(list(counts)), F.col(label)) - 1)
         cells = materialize(indexed.groupBy(*FEATURES, "label").agg(F.sum("weight").alias("weight")), "cells")
         penalty = PRIOR_STRENGTH / sum(counts.values())
-        regression = LogisticRegression(weightCol="weight", regParam=penalty, standardization=False, tol=1e-4, maxIter=40)
-        model = fit_on_cells(regression, cells)
-
-        factors = (
-            f"(sum(if(label = {index}, weight, 0)) + {PROVIDER_PRIOR}d) / (sum(weight * base[{index}]) + {PROVIDER_PRIOR}d)"
-            for index in range(len(counts))
-        )
-        per_provider = _with_base(model, indexed).groupBy("provider_id")
-        provider_factors = per_provider.agg(F.expr(f"array({', '.join(factors)}) AS factors"))
-        return cls(counts, model, materialize(provider_factors, "provider-factors"))
+        solver = LogisticRegression(weightCol="weight", regParam=penalty, standardization=False, tol=1e-4, maxIter=40)
+        model = fit_on_cells(solver, cells)
+        return cls(counts, model, materialize(_provider_factors(model, indexed, len(counts)), "provider-factors"))
 
     def probabilities(self, claims: DataFrame, key_source: DataFrame | None = None) -> DataFrame:
         """Add `probabilities`, a map from each class seen in training to its probability."""
@@ -71,24 +65,24 @@ class ClaimClassifier:
         return total.select(*claims.columns, F.map_from_arrays(classes, shares).alias("probabilities"))
 
     def save(self, warehouse: Warehouse, name: str) -> None:
-        """Store the classifier in a warehouse, replacing any earlier one of that name."""
-        folder = f"_models/{name}-{uuid.uuid4().hex}" if self.model else None
         with warehouse.transaction():
-            if self.model:
-                self.model.save(f"{warehouse.root}/{folder}")
+            save_model(warehouse, name, self.model, self.counts)
+            if self.model is not None:
                 warehouse.replace(f"{name}_provider_factors", self.provider_factors)
-            warehouse.set_mark(name, {"counts": self.counts, "folder": folder})
 
     @classmethod
     def load(cls, warehouse: Warehouse, name: str) -> ClaimClassifier:
-        """The classifier that was last saved under a name."""
-        saved = warehouse.mark(name)
-        if saved is None:
-            raise LookupError(f"no model {name} in {warehouse.root}")
-        if saved["folder"] is None:
-            return cls(saved["counts"])
-        model = PipelineModel.load(f"{warehouse.root}/{saved['folder']}")
-        return cls(saved["counts"], model, warehouse.read(f"{name}_provider_factors"))
+        model, counts = load_model(warehouse, name)
+        return cls(counts) if model is None else cls(counts, model, warehouse.read(f"{name}_provider_factors"))
+
+
+def _provider_factors(model: PipelineModel, examples: DataFrame, classes: int) -> DataFrame:
+    def factor(index: int) -> Column:
+        observed, expected = f"sum(if(label = {index}, weight, 0))", f"sum(weight * base[{index}])"
+        return fraction(f"{observed} + {PROVIDER_PRIOR}", f"{expected} + {PROVIDER_PRIOR}")
+
+    providers = _with_base(model, examples).groupBy("provider_id")
+    return providers.agg(F.array(*map(factor, range(classes))).alias("factors"))
 
 
 def _with_base(model: PipelineModel, claims: DataFrame) -> DataFrame:

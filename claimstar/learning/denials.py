@@ -1,11 +1,13 @@
 """Predicting whether a claim will be denied, and for which kind of reason.
 
 Both models learn from the claims submitted before a cut-off day and are judged on later ones, as they would be in use.
+Each saves the model, its predictions and their quality in one commit.
 """
 
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 from claimstar.functions.numbers import fraction
 from claimstar.learning.classifier import LIKELIEST_CLASS, ClaimClassifier
 from claimstar.learning.features import claim_features
-from claimstar.model.star import Star
+from claimstar.model.star import IS_DECIDED, Star
 from claimstar.operators.joins import lookup
 from claimstar.schema import DIM_DENIAL_REASON, NO_DENIAL_CODE
 from claimstar.session import run_together
@@ -32,25 +34,29 @@ DENIED = "denied"
 def score_risk(classifier: ClaimClassifier, star: Star) -> DataFrame:
     """Each claim's `denial_risk` and the billed dollars times that risk, beside what became of the claim."""
     scored = classifier.probabilities(claim_features(star), key_source=star.claims())
-    risk = scored.withColumn("denial_risk", F.expr(f"round(coalesce(try_element_at(probabilities, '{DENIED}'), 0d), 6)"))
-    return risk.selectExpr(
-        "claim_id", "denial_risk", "denial_risk * double(billed_amount) AS dollars_at_risk", "claim_status", "is_denied"
+    return scored.selectExpr(
+        "claim_id",
+        f"round(coalesce(try_element_at(probabilities, '{DENIED}'), 0d), 6) AS denial_risk",
+        "denial_risk * double(billed_amount) AS dollars_at_risk",
+        "claim_status",
+        "is_denied",
     )
 
 
 def model_denial_risk(star: Star, warehouse: Warehouse, cutoff: date) -> None:
-    """Train on the decided claims before the cut-off; save the model, the scores of all later claims and their quality."""
-    decided = star.where(f"submitted_date < DATE '{cutoff}' AND claim_status IN ('Paid', 'Denied')")
-    labelled = claim_features(decided).withColumn("decision", F.expr(f"if(is_denied = 1, '{DENIED}', 'not denied')"))
-    classifier = ClaimClassifier.fit(labelled, "decision")
+    """Train on the decided claims submitted before the cut-off, and score all later claims."""
+    is_earlier = f"submitted_date < DATE '{cutoff}'"
+    decided = claim_features(star.where(is_earlier).where(IS_DECIDED))
+    decision = F.expr(f"if(is_denied = 1, '{DENIED}', 'not denied')")
+    classifier = ClaimClassifier.fit(decided.withColumn("decision", decision), "decision")
     training_rate = classifier.counts.get(DENIED, 0) / max(1, sum(classifier.counts.values()))
 
     def score() -> None:
-        scores = warehouse.replace(RISK_SCORES, score_risk(classifier, star.where(f"submitted_date >= DATE '{cutoff}'")))
+        scores = warehouse.replace(RISK_SCORES, score_risk(classifier, star.where(f"NOT {is_earlier}")))
         warehouse.replace(RISK_QUALITY, risk_quality(scores, training_rate))
 
     with warehouse.transaction():
-        run_together(warehouse.spark, [score, lambda: classifier.save(warehouse, RISK_MODEL)])
+        run_together(warehouse.spark, [score, partial(classifier.save, warehouse, RISK_MODEL)])
 
 
 def risk_quality(scores: DataFrame, training_rate: float) -> DataFrame:
@@ -58,7 +64,7 @@ def risk_quality(scores: DataFrame, training_rate: float) -> DataFrame:
 
     Scores are ranked in ten thousand steps, so the claims are summed rather than sorted.
     """
-    steps = scores.where("claim_status IN ('Paid', 'Denied')").groupBy(F.round("denial_risk", 4).alias("step")).agg(
+    steps = scores.where(IS_DECIDED).groupBy(F.round("denial_risk", 4).alias("step")).agg(
         F.expr("count_if(is_denied = 1) AS denied"),
         F.expr("count_if(is_denied != 1) AS others"),
         F.expr("sum(pow(is_denied - denial_risk, 2)) AS error"),
@@ -74,7 +80,7 @@ def risk_quality(scores: DataFrame, training_rate: float) -> DataFrame:
 
 
 def model_denial_category(star: Star, warehouse: Warehouse, cutoff: date) -> None:
-    """Train on the coded denials before the cut-off; save the model, a category for every other denial and the quality."""
+    """Train on the coded denials submitted before the cut-off, and suggest a category for every other denial."""
     reasons = star.members(DIM_DENIAL_REASON).where(F.col("denial_code") != NO_DENIAL_CODE)
     categories = reasons.selectExpr("denial_code", "denial_category AS actual_category")
     denied = star.where("is_denied = 1")
@@ -95,4 +101,4 @@ def model_denial_category(star: Star, warehouse: Warehouse, cutoff: date) -> Non
         warehouse.replace(CATEGORY_QUALITY, quality)
 
     with warehouse.transaction():
-        run_together(warehouse.spark, [predict, lambda: classifier.save(warehouse, CATEGORY_MODEL)])
+        run_together(warehouse.spark, [predict, partial(classifier.save, warehouse, CATEGORY_MODEL)])

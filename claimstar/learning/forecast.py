@@ -17,14 +17,19 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimstar.functions.dates import month_start
 from claimstar.functions.numbers import fraction, money_total
 from claimstar.model.star import Star
 from claimstar.sources.scratch import materialize
 
+# The months that set a payer's current volume, and the age at which a claim counts half in its rates.
 RECENT_MONTHS = 3
-HALF_LIFE_MONTHS = 6
+HALF_LIFE_DAYS = 180
+
+# How many decisions and denials of an average payer are added to each payer's own.
 PRIOR_DECISIONS = 50
 PRIOR_DENIALS = 100
+
 Z_90 = 1.645
 
 
@@ -35,7 +40,9 @@ def forecast_denials(star: Star, months: int = 3) -> DataFrame:
     totals = ["claims", "pending", "denials", "denied_billed", "denied_billed_squares"]
     daily = materialize(star.totals(["payer_name", "date_key"], totals), "daily-totals")
     first, last = daily.selectExpr("min(date_key)", "max(date_key)").first()
-    first, last = first or date.today(), last or date.today()
+    if last is None:
+        # Without claims there are no rows, whichever day is assumed.
+        first = last = date(2000, 1, 1)
 
     outlook = _volumes(daily, first, last, months).join(_rates(daily, last), "payer_name")
     expected = outlook.selectExpr(
@@ -59,7 +66,10 @@ def forecast_denials(star: Star, months: int = 3) -> DataFrame:
 
 
 def backtest(star: Star, through: date, months: int = 3) -> DataFrame:
-    """The forecast made from the service days up to `through`, beside what happened and a repeat of the last month."""
+    """The forecast made from the service days up to `through`, beside what happened and a repeat of the last month.
+
+    It uses the claims' statuses as they are now, so it knows a little more about the last weeks than was known then.
+    """
     forecast = forecast_denials(star.where(f"service_date <= DATE '{through}'"), months)
     span = star.served_between(_month(through, 0), _month(through, months + 1) - timedelta(days=1))
     monthly = span.totals(["payer_name", "month_start"], ["claims", "denials", "denied_billed"])
@@ -73,7 +83,8 @@ def backtest(star: Star, through: date, months: int = 3) -> DataFrame:
     compared = forecast.join(actual, ["payer_name", "forecast_month"], "left").join(
         naive.selectExpr("payer_name", "actual_denied_billed AS last_month_denied_billed"), "payer_name", "left"
     )
-    return compared.withColumns({name: money_total(name) for name in ("actual_denied_billed", "last_month_denied_billed")})
+    amounts = ("actual_denied_billed", "last_month_denied_billed")
+    return compared.withColumns({name: money_total(name) for name in amounts})
 
 
 def _month(day: date, months_later: int) -> date:
@@ -89,7 +100,7 @@ def _volumes(daily: DataFrame, first: date, last: date, months: int) -> DataFram
         return f"sum(if(date_key >= DATE '{start}' AND date_key < DATE '{end}', claims, 0)) / {(end - start).days}"
 
     recent_start, year_ago_start = _month(last, 1 - RECENT_MONTHS), _month(last, -11 - RECENT_MONTHS)
-    targets_year_ago = (claims_per_day(_month(last, ahead - 12), _month(last, ahead - 11)) for ahead in range(1, months + 1))
+    targets_year_ago = (claims_per_day(_month(last, n - 12), _month(last, n - 11)) for n in range(1, months + 1))
     payers = daily.groupBy("payer_name").agg(
         F.expr(claims_per_day(max(first, recent_start), last + timedelta(days=1))).alias("recent"),
         F.expr(claims_per_day(year_ago_start, _month(last, -11))).alias("recent_year_ago"),
@@ -106,12 +117,12 @@ def _volumes(daily: DataFrame, first: date, last: date, months: int) -> DataFram
 
 
 def _rates(daily: DataFrame, last: date) -> DataFrame:
-    """Each payer's eventual denial `rate`, the mean and mean square of a denial's amount, and the evidence behind them."""
-    by_month = daily.groupBy(F.trunc("date_key", "month")).agg(F.expr("1 - sum(pending) / sum(claims) AS decided_share"))
+    """Each payer's eventual denial `rate`, the mean and mean square of a denied amount, and the decisions seen."""
+    by_month = daily.groupBy(month_start("date_key")).agg(F.expr("1 - sum(pending) / sum(claims) AS decided_share"))
     ever_decided = by_month.agg(F.median("decided_share")).scalar()
 
-    weighted = daily.withColumn("weight", F.expr(f"pow(0.5d, months_between(DATE '{last}', date_key) / {HALF_LIFE_MONTHS})"))
-    payers = weighted.groupBy("payer_name").agg(
+    weight = F.expr(f"pow(0.5d, datediff(DATE '{last}', date_key) / {HALF_LIFE_DAYS})")
+    payers = daily.withColumn("weight", weight).groupBy("payer_name").agg(
         F.expr("sum(weight * (claims - pending)) AS decisions"),
         F.expr("sum(weight * denials) AS denied"),
         F.expr("coalesce(sum(weight * double(denied_billed)), 0d) AS dollars"),

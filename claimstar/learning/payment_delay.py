@@ -2,56 +2,90 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimstar.learning.features import FEATURES, PRIOR_STRENGTH, apply_model, claim_features, fit_on_cells
+from claimstar.learning.store import load_model, save_model
 from claimstar.model.star import Star
+from claimstar.session import run_together
 from claimstar.sources.scratch import materialize
 from claimstar.sources.warehouse import Warehouse
 
+DELAY_MODEL = "payment_delay_model"
 DELAY_PREDICTIONS = "payment_delay_predictions"
 DELAY_QUALITY = "payment_delay_quality"
 
-ACTUAL_DAYS = "if(claim_status = 'Paid' AND paid_date >= submitted_date, datediff(paid_date, submitted_date), NULL)"
+HAS_DELAY = "claim_status = 'Paid' AND paid_date >= submitted_date"
+ACTUAL_DAYS = f"if({HAS_DELAY}, datediff(paid_date, submitted_date), NULL) AS actual_days"
 
 
-def model_payment_delay(star: Star, warehouse: Warehouse, cutoff: date) -> None:
-    """Train on the payments before the cut-off; save predictions for later paid and all pending claims, and the quality.
+@dataclass(frozen=True)
+class DelayModel:
+    """A regression on the logarithm of the delay, with the range and median of the delays it learned from.
 
-    Delays are skewed and their causes multiply, so the regression is on their logarithm. Its prediction is then close
-    to the median delay, which is the guess with the least absolute error.
+    Delays are skewed and their causes multiply. Predicting the logarithm gives about the median delay, which is the
+    guess with the least absolute error. Without two different delays to learn from there is no regression.
     """
-    claims = claim_features(star).withColumn("actual_days", F.expr(ACTUAL_DAYS))
-    examples = claims.where(f"submitted_date < DATE '{cutoff}' AND actual_days IS NOT NULL")
-    cells = materialize(examples.groupBy(*FEATURES, "actual_days").agg(F.count("*").alias("weight")), "cells")
-    seen = cells.selectExpr(
-        "sum(weight) AS claims",
-        "percentile(actual_days, 0.5, weight) AS median",
-        "min(actual_days) AS shortest",
-        "max(actual_days) AS longest",
-    ).first()
-
-    wanted = claims.where(f"claim_status = 'Pending' OR claim_status = 'Paid' AND submitted_date >= DATE '{cutoff}'")
-    if seen.shortest == seen.longest:
-        predicted = wanted.withColumn("predicted_days", F.lit(seen.median or 0.0))
-    else:
-        regression = LinearRegression(weightCol="weight", regParam=PRIOR_STRENGTH / seen.claims, standardization=False)
-        model = fit_on_cells(regression, cells.withColumn("label", F.log1p("actual_days")))
-        days = f"round(least(greatest(expm1(prediction), {seen.shortest}d), {seen.longest}d), 2)"
-        predicted = apply_model(model, wanted).withColumn("predicted_days", F.expr(days))
 
-    with warehouse.transaction():
-        written = warehouse.replace(DELAY_PREDICTIONS, predicted.select("claim_id", "actual_days", "predicted_days"))
-        warehouse.replace(DELAY_QUALITY, _quality(written, seen.median))
+    regression: PipelineModel | None
+    shortest: float
+    median: float
+    longest: float
+
+    @classmethod
+    def fit(cls, star: Star) -> DelayModel:
+        """Learn from the star's paid claims."""
+        delays = claim_features(star.where(HAS_DELAY)).groupBy(*FEATURES, F.expr(ACTUAL_DAYS))
+        cells = materialize(delays.agg(F.expr("count(*) AS weight")), "cells")
+        spread = cells.selectExpr("percentile(actual_days, array(0, 0.5, 1), weight)").first()[0]
+        shortest, median, longest = spread or (0.0, 0.0, 0.0)
+        if shortest == longest:
+            return cls(None, shortest, median, longest)
+        penalty = PRIOR_STRENGTH / cells.selectExpr("sum(weight)").first()[0]
+        regression = LinearRegression(weightCol="weight", regParam=penalty, standardization=False)
+        fitted = fit_on_cells(regression, cells.withColumn("label", F.log1p("actual_days")))
+        return cls(fitted, shortest, median, longest)
+
+    def predict(self, star: Star) -> DataFrame:
+        """Each claim's `predicted_days`, within the range seen in training, beside its `actual_days` if known."""
+        claims, days = claim_features(star), f"{self.median}d"
+        if self.regression is not None:
+            claims = apply_model(self.regression, claims)
+            days = f"round(least(greatest(expm1(prediction), {self.shortest}d), {self.longest}d), 2)"
+        return claims.selectExpr("claim_id", ACTUAL_DAYS, f"{days} AS predicted_days")
+
+    def save(self, warehouse: Warehouse, name: str = DELAY_MODEL) -> None:
+        save_model(warehouse, name, self.regression, [self.shortest, self.median, self.longest])
+
+    @classmethod
+    def load(cls, warehouse: Warehouse, name: str = DELAY_MODEL) -> DelayModel:
+        regression, spread = load_model(warehouse, name)
+        return cls(regression, *spread)
 
 
-def _quality(predictions: DataFrame, training_median: float | None) -> DataFrame:
-    return predictions.select(
-        F.expr("count(actual_days) AS held_out_claims"),
-        F.expr("avg(abs(actual_days - predicted_days)) AS mean_absolute_error"),
-        F.avg(F.abs(F.col("actual_days") - F.lit(training_median))).alias("baseline_mean_absolute_error"),
-    )
+def model_payment_delay(star: Star, warehouse: Warehouse, cutoff: date) -> None:
+    """Train on the claims submitted before the cut-off, and predict for later paid claims and all pending ones.
+
+    The model, the predictions and their quality on the held-out claims are saved in one commit.
+    """
+    is_earlier = f"submitted_date < DATE '{cutoff}'"
+    model = DelayModel.fit(star.where(is_earlier))
+
+    def predict() -> None:
+        wanted = star.where(f"claim_status = 'Pending' OR (claim_status = 'Paid' AND NOT {is_earlier})")
+        quality = warehouse.replace(DELAY_PREDICTIONS, model.predict(wanted)).selectExpr(
+            "count(actual_days) AS held_out_claims",
+            "avg(abs(actual_days - predicted_days)) AS mean_absolute_error",
+            f"avg(abs(actual_days - {model.median}d)) AS baseline_mean_absolute_error",
+        )
+        warehouse.replace(DELAY_QUALITY, quality)
+
+    with warehouse.transaction():
+        run_together(warehouse.spark, [predict, partial(model.save, warehouse)])

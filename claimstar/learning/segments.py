@@ -9,6 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimstar.functions.rules import quoted
 from claimstar.model.star import Star
 from claimstar.operators.joins import lookup
 from claimstar.schema import DIM_DENIAL_REASON, MIN_CLAIMS, NO_DENIAL_CODE
@@ -48,7 +49,7 @@ def segment_providers(
 def _profiles(star: Star, reasons: DataFrame, categories: list[str], min_claims: int) -> DataFrame:
     codes = star.totals(["provider_id", "denial_code"], ["claims", "denials"])
     categorized = lookup(codes, reasons, ["denial_code"], "left", key_source=star.claims())
-    per_category = (F.sum(F.when(F.col("denial_category") == name, F.col("denials")).otherwise(0)) for name in categories)
+    per_category = (F.expr(f"sum(if(denial_category = {quoted(name)}, denials, 0))") for name in categories)
     providers = categorized.groupBy("provider_id").agg(
         F.expr("sum(claims) AS claims"),
         F.expr("sum(if(denial_category IS NULL, 0, denials)) AS coded_denials"),

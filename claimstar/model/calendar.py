@@ -36,6 +36,7 @@ def fill_years(calendar: DataFrame) -> DataFrame:
 
 
 def _describe_days(span: DataFrame) -> DataFrame:
+    """Days are counted as numbers and named through stand-in dates, so a day that a time zone skips does no harm."""
     days = span.where("first_day <= last_day").selectExpr(
         "explode(sequence(unix_date(first_day), unix_date(last_day))) AS day_number"
     )
@@ -57,7 +58,7 @@ def with_period_starts(calendar: DataFrame) -> DataFrame:
 
 
 def month_earlier(days: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Move each group's set of days back one month, giving the `by` columns and the earlier `date_key` values.
+    """Move each group's set of days back one month, giving the `by` columns and each `earlier_date`.
 
     A day goes to the same day number, or to the last day of a shorter month. A whole month goes to the whole month
     before, so April reaches 31 March too.

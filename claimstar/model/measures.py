@@ -182,7 +182,8 @@ def _uses_of_days(star: Star, levels: Sequence[Sequence[str]], slicers: Slicers)
     for position, level in enumerate(levels):
         period = [name for name in level if name in dated]
         own = selected.selectExpr("date_key AS service_date", f"{position} AS level", "false AS is_earlier", *period)
-        parts.append(own.union(month_earlier(selected, period).selectExpr("earlier_date", str(position), "true", *period)))
+        earlier = month_earlier(selected, period).selectExpr("earlier_date", str(position), "true", *period)
+        parts.append(own.union(earlier))
     uses = union_all(parts).join(calendar.selectExpr("date_key AS service_date"), "service_date", "left_semi")
     per_day = uses.groupBy("service_date").agg(F.collect_list(F.struct(*uses.columns[1:])).alias("uses"))
     return materialize_summary(per_day, "uses-of-days")

@@ -30,6 +30,8 @@ Slicers = Mapping[str, Sequence]
 # The warehouse partitions the fact by this column.
 SERVICE_MONTH = "service_month"
 
+IS_DECIDED = "claim_status IN ('Paid', 'Denied')"
+
 # What each claim adds to each total. All totals are plain sums, so they can be taken in any number of steps.
 TOTALS = {
     "claims": "1",
@@ -168,8 +170,8 @@ class Star:
         sums = rows.groupBy(*dict.fromkeys(keys)).agg(*(F.expr(f"sum({TOTALS[name]}) AS {name}") for name in totals))
         if not late:
             return sums
-        if len(set(keys)) == 1:
-            described = sums.join(self._attributes(late[0], by), keys[0])
+        if len(late) == 1:
+            described = sums.join(self._attributes(late[0], by), late[0].fact_column)
         else:
             described = self._join(sums, late, by)
         return described.groupBy(*by).agg(*(F.expr(f"sum({name}) AS {name}") for name in totals))

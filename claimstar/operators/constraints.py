@@ -41,12 +41,12 @@ def unknown_keys(
 ) -> DataFrame:
     """One row per row and foreign key whose value its parent table lacks."""
     rules = unknown_rules(parents)
-    findings = [
-        F.when(F.expr(broken), F.struct(F.lit(name).alias("column_name"), F.col(name).cast("string").alias("bad_value")))
+    findings = ", ".join(
+        f"if({broken}, struct('{name}' AS column_name, string(`{name}`) AS bad_value), NULL)"
         for name, broken in zip(parents, rules.values())
-    ]
+    )
     orphans = flag_foreign_keys(rows, parents, key_source).where(any_match(rules))
-    return orphans.select(row_id, F.inline(F.array_compact(F.array(*findings))))
+    return orphans.selectExpr(row_id, f"inline(array_compact(array({findings})))")
 
 
 def repeated_keys(rows: DataFrame, key: str) -> DataFrame:

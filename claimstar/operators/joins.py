@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from claimstar.sources.scratch import materialize
 from claimstar.sources.tables import literal_table
 
-BROADCAST_SETTING = "spark.claimstar.broadcastLimitBytes"
-BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
+# Tables this small, such as the payers, are broadcast even where Spark's own threshold is lower or switched off.
+TINY_TABLE_SETTING = "spark.claimstar.tinyTableBytes"
+TINY_TABLE_BYTES = 16 * 1024
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -21,8 +22,10 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate, which for stored tables is their size on disk, is within the limit."""
-    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_LIMIT_BYTES)))
+    """Whether a table's estimated size, for a stored one its size on disk, is within the session's broadcast limit."""
+    spark = rows.sparkSession
+    tiny = int(spark.conf.get(TINY_TABLE_SETTING, str(TINY_TABLE_BYTES)))
+    limit = max(tiny, spark._jconf.autoBroadcastJoinThreshold())
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
 

@@ -50,7 +50,8 @@ def running_total(rows: DataFrame, group: str, order: Sequence[Column | str], we
 
     ends = sliced.groupBy("_slice").agg(F.array_distinct(F.array(F.min(group), F.max(group))).alias("ends"))
     border_groups = materialize_summary(ends.select("_slice", F.explode("ends").alias(group)), "slice-borders")
-    parts = lookup(sliced, border_groups, ["_slice", group]).groupBy("_slice", group).agg(F.sum("_weight").alias("part"))
+    at_borders = lookup(sliced, border_groups, ["_slice", group])
+    parts = at_borders.groupBy("_slice", group).agg(F.sum("_weight").alias("part"))
     carried = F.sum("part").over(Window.partitionBy(group).orderBy("_slice")) - F.col("part")
     carries = materialize_summary(parts.select("_slice", group, carried.alias("_carry")), "slice-carries")
 

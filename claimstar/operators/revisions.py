@@ -18,7 +18,9 @@ def revisions(history: DataFrame, arrivals: DataFrame, key: str, order: Sequence
     fields = [*order, *(name for name in arrivals.columns if name not in (key, *order))]
     version = f"struct({', '.join(fields)}) AS version"
     versions = history.selectExpr(key, version, "true AS is_known").union(arrivals.selectExpr(key, version, "false"))
-    winners = versions.groupBy(key).agg(F.expr("max(if(is_known, version, NULL)) AS old"), F.expr("max(version) AS new"))
+    winners = versions.groupBy(key).agg(
+        F.expr("max(if(is_known, version, NULL)) AS old"), F.expr("max(version) AS new")
+    )
     signed = winners.where("old IS NULL OR new > old").selectExpr(key, "stack(2, 1, new, -1, old) AS (sign, version)")
     values = (name if name == key else f"version.{name}" for name in arrivals.columns)
     return signed.where("version IS NOT NULL").selectExpr(*values, "sign")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -74,7 +73,8 @@ def adjusted_denial_factors(star: Star, sweeps: int = 10) -> DataFrame:
     stored = materialize(star.totals(["provider_id", "payer_id", "cpt_code"], ["claims", "denials"]), "factor-cells")
     rate = stored.select(fraction("sum(denials)", "sum(claims)")).first()[0] or 0.0
     weighted = stored.withColumn("baseline", F.col("claims") * rate)
-    cells = weighted.repartition("provider_id").sortWithinPartitions("provider_id").persist(StorageLevel.MEMORY_AND_DISK)
+    cells = weighted.repartition("provider_id").sortWithinPartitions("provider_id").persist()
+    provider_factor = F.expr(_factor("payer * procedure", "OVER (PARTITION BY provider_id)"))
 
     def attach(rows: DataFrame, factors: DataFrame, key: str, name: str) -> DataFrame:
         return lookup(rows.drop(name), factors.selectExpr(key, f"factor AS {name}"), [key], key_source=stored)
@@ -86,7 +86,7 @@ def adjusted_denial_factors(star: Star, sweeps: int = 10) -> DataFrame:
             current = attach(current, payers, "payer_id", "payer")
             procedures = materialize_summary(_refit(current, "cpt_code", "payer * provider"), "procedure-factors")
             fitted = attach(attach(cells, payers, "payer_id", "payer"), procedures, "cpt_code", "procedure")
-            current = fitted.withColumn("provider", F.expr(_factor("payer * procedure", "OVER (PARTITION BY provider_id)")))
+            current = fitted.withColumn("provider", provider_factor)
         providers = materialize(_refit(fitted, "provider_id", "payer * procedure"), "provider-factors")
     finally:
         cells.unpersist()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 from itertools import combinations
 
 from pyspark.sql import DataFrame
@@ -17,6 +18,7 @@ from claimstar.plans import reports
 from claimstar.plans.audits import repeated_key_report
 from claimstar.plans.facts import ConstraintError, copy_star
 from claimstar.schema import DIM_DATE, DIMENSIONS, MIN_CLAIMS
+from claimstar.session import run_together
 from claimstar.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -35,20 +37,23 @@ def refresh_model(star: Star, model: Warehouse) -> None:
     """Import the six star tables into the dashboard's model and compute the core measures per payer and in total.
 
     A dimension with a repeated key would multiply claims, so it fails the refresh and the previous model stays.
-    Days missing from the calendar, which would distort period comparisons, are listed in `calendar_gaps`.
+    Days missing from the calendar would distort period comparisons; they are logged and noted in the model's commit.
     """
     repeated = repeated_key_report((each.name, star.members(each), each.key) for each in DIMENSIONS)
-    if examples := repeated.take(5):
+    gaps = missing_days(star.members(DIM_DATE)).selectExpr(
+        "count(*) AS days", "string(min(date_key)) AS first", "string(max(date_key)) AS last"
+    )
+    examples, gap = run_together(model.spark, [partial(repeated.take, 5), gaps.first])
+    if examples:
         raise ConstraintError(f"relationships are not one-to-many, for example: {[tuple(row) for row in examples]}")
+    if gap.days:
+        logger.warning("the calendar lacks %d days between %s and %s", *gap)
 
     with model.transaction():
         copy_star(star, model)
-        imported = Star(model.read)
-        measures = evaluate_levels(imported, CORE_MEASURES, [["payer_name"], []]).drop("level")
-        gaps = missing_days(imported.members(DIM_DATE)).select("date_key")
-        model.replace_all({PAYER_MEASURES: measures, CALENDAR_GAPS: gaps})
-    if not model.read(CALENDAR_GAPS).isEmpty():
-        logger.warning("the calendar has gaps; see table %s in %s", CALENDAR_GAPS, model.root)
+        measures = evaluate_levels(Star(model.read), CORE_MEASURES, [["payer_name"], []])
+        model.replace(PAYER_MEASURES, measures.drop("level"))
+        model.set_mark(CALENDAR_GAPS, gap.asDict())
 
 
 def slicer_cube(star: Star, attributes: Sequence[str] = SLICER_ATTRIBUTES) -> DataFrame:

@@ -26,8 +26,8 @@ def set_aside_table(dimension: Dimension) -> str:
 
 def reset_dimensions(warehouse: Warehouse) -> None:
     """Empty the five dimensions, leaving only the reason that stands for no denial."""
-    spark = warehouse.spark
-    warehouse.replace_all({each.name: warehouse_form(each, literal_table(spark, [], each.schema)) for each in DIMENSIONS})
+    empty = {each: literal_table(warehouse.spark, [], each.schema) for each in DIMENSIONS}
+    warehouse.replace_all({each.name: warehouse_form(each, rows) for each, rows in empty.items()})
 
 
 def insert_missing(warehouse: Warehouse, dimension: Dimension, staged: DataFrame) -> DataFrame:
@@ -62,13 +62,11 @@ def upsert(warehouse: Warehouse, dimension: Dimension, staged: DataFrame) -> Dat
     usable = judged.where("rejection_reason IS NULL")
     compared = usable.join(stored.select(dimension.key, F.struct(*columns).alias("stored")), dimension.key, "left")
     changed = compared.where(~F.col("stored").eqNullSafe(F.struct(*columns)))
-    changes = materialize(changed.selectExpr(*columns, "if(stored IS NULL, 'inserted', 'updated') AS action"), "changes")
-    warehouse.replace_all(
-        {
-            dimension.name: stored.join(changes, dimension.key, "left_anti").select(*columns).union(changes.drop("action")),
-            set_aside_table(dimension): judged.where("rejection_reason IS NOT NULL"),
-        }
-    )
+    labelled = changed.selectExpr(*columns, "if(stored IS NULL, 'inserted', 'updated') AS action")
+    changes = materialize(labelled, "member-changes")
+    merged = stored.join(changes, dimension.key, "left_anti").select(*columns).union(changes.drop("action"))
+    refused = judged.where("rejection_reason IS NOT NULL")
+    warehouse.replace_all({dimension.name: merged, set_aside_table(dimension): refused})
     return changes
 
 

@@ -104,7 +104,7 @@ def write_claims(warehouse: Warehouse, claims: DataFrame) -> DataFrame:
     Rows are gathered by month, so that no task writes a sliver of every month. A month with most of the rows is
     salted by runs of keys, and Spark splits it further by size.
     """
-    salted = with_service_month(claims).withColumn("salt", F.expr("pmod(claim_key DIV 50000, 16)"))
+    salted = with_service_month(claims).withColumn("salt", F.expr("pmod(claim_key DIV 200000, 16)"))
     return warehouse.append(FACT, salted.hint("rebalance", SERVICE_MONTH, "salt"))
 
 

@@ -96,7 +96,7 @@ def _compare_with_fact(warehouse: Warehouse, loadable: DataFrame) -> DataFrame:
     stored = facts.among(warehouse.read(FACT), loadable).selectExpr(
         "claim_id", "claim_key AS stored_key", f"{SERVICE_MONTH} AS stored_month", f"{values} AS stored"
     )
-    action = f"CASE WHEN stored_key IS NULL THEN 'inserted' WHEN stored <=> {values} THEN 'unchanged' ELSE 'updated' END"
+    action = f"if(stored_key IS NULL, 'inserted', if(stored <=> {values}, 'unchanged', 'updated'))"
     return latest.join(stored, "claim_id", "left").selectExpr(
         *CLEAN_COLUMNS, *VERSION_ORDER, "stored_key", "stored_month", f"{action} AS action"
     )

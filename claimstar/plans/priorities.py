@@ -26,12 +26,14 @@ def denial_priority_list(star: Star) -> DataFrame:
     The windows span the summed pairs only, of which there are at most payers times codes.
     """
     by_dollars = "OVER (ORDER BY total_denied_billed DESC)"
-    return denials_by(star, ["payer_name", "denial_code"]).select(
+    share_so_far = fraction(f"sum(total_denied_billed) {by_dollars}", "sum(total_denied_billed) OVER ()")
+    ranked = denials_by(star, ["payer_name", "denial_code"]).select(
         "*",
         F.expr(f"bigint(rank() {by_dollars}) AS dollar_rank"),
         F.expr("bigint(rank() OVER (ORDER BY denial_count DESC)) AS count_rank"),
-        fraction(f"sum(total_denied_billed) {by_dollars}", "sum(total_denied_billed) OVER ()").alias("cumulative_share"),
-    ).orderBy("dollar_rank", "payer_name", "denial_code")
+        share_so_far.alias("cumulative_share"),
+    )
+    return ranked.orderBy("dollar_rank", "payer_name", "denial_code")
 
 
 def scrub_rule_candidates(star: Star, min_claims: int = MIN_CLAIMS) -> DataFrame:

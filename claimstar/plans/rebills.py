@@ -20,9 +20,10 @@ CORRECTABLE = ("provider_id", "cpt_code", "billed_amount")
 
 
 def denial_recovery(fact: DataFrame) -> DataFrame:
-    """Each denied claim with the first later claim for the same service that was paid, by any payer, if there is one."""
-    denied = fact.where("is_denied = 1").select(*SERVICE, "submitted_date", "claim_id", "denial_code", "billed_amount")
-    paid = fact.where("claim_status = 'Paid'").select(*SERVICE, "submitted_date", "claim_key", "claim_id", "paid_amount")
+    """Each denied claim with the first later claim for the same service that any payer paid, if there is one."""
+    identity = [*SERVICE, "submitted_date"]
+    denied = fact.where("is_denied = 1").select(*identity, "claim_id", "denial_code", "billed_amount")
+    paid = fact.where("claim_status = 'Paid'").select(*identity, "claim_key", "claim_id", "paid_amount")
     return join_next(denied, paid, SERVICE, "submitted_date").selectExpr(
         "claim_id",
         "denial_code",
@@ -41,7 +42,9 @@ def rebill_clusters(fact: DataFrame) -> DataFrame:
     """
     claims = _claims_of_shared_days(fact)
     components = connected_components(_links(claims)).withColumnRenamed("node", "claim_key")
-    sizes = components.groupBy("component").agg(F.expr("min(claim_key) AS cluster_key"), F.expr("count(*) AS cluster_size"))
+    sizes = components.groupBy("component").agg(
+        F.expr("min(claim_key) AS cluster_key"), F.expr("count(*) AS cluster_size")
+    )
     members = lookup(components, sizes, ["component"]).join(claims, "claim_key")
     attempts = members.select("claim_id", "claim_status", "cluster_key", "cluster_size", "submitted_date", "claim_key")
     numbered = running_total(attempts, "cluster_key", ["submitted_date", "claim_key"], F.lit(1), "attempt_no")

@@ -60,8 +60,8 @@ def denial_rate_monthly(star: Star) -> DataFrame:
 def denial_reasons_by_payer(star: Star) -> DataFrame:
     """Each denial code's count and its share of the payer's denials."""
     by = ["payer_name", "denial_code", "denial_category"]
-    counts = denials_by(star, by).withColumn("payer_denials", F.expr("sum(denial_count) OVER (PARTITION BY payer_name)"))
-    shares = counts.select(*by, "denial_count", percent("denial_count", "payer_denials").alias("pct_of_payers_denials"))
+    share = percent("denial_count", "sum(denial_count) OVER (PARTITION BY payer_name)")
+    shares = denials_by(star, by).select(*by, "denial_count", share.alias("pct_of_payers_denials"))
     return shares.orderBy("payer_name", F.desc("denial_count"), "denial_code")
 
 

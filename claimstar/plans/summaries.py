@@ -28,7 +28,7 @@ class RunningSummary:
     """A table of totals in which every claim counts once, at its newest version.
 
     `counts` and `amounts` map its columns to the star's totals. Beside it lies a ledger of the versions that were
-    counted and taken back, so an update touches only the claims that arrive.
+    counted and taken back, so an update recounts only the claims that arrive.
     """
 
     name: str

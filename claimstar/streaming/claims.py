@@ -99,7 +99,8 @@ def overdue_claims(feed: DataFrame, warehouse: Warehouse, days_allowed: int = AG
 def _update_overdue(warehouse: Warehouse, days_allowed: int, events: DataFrame) -> None:
     arrived = warehouse.append(CLAIM_EVENTS, events.distinct())
     touched = arrived.select("claim_id").distinct()
-    waiting = _not_decided_in_time(lookup(warehouse.read(CLAIM_EVENTS), touched, ["claim_id"], "left_semi"), days_allowed)
+    histories = lookup(warehouse.read(CLAIM_EVENTS), touched, ["claim_id"], "left_semi")
+    waiting = _not_decided_in_time(materialize(histories, "claim-histories"), days_allowed)
     if OPEN_CLAIMS in warehouse:
         waiting = warehouse.read(OPEN_CLAIMS).join(touched, "claim_id", "left_anti").unionByName(waiting)
     open_claims = warehouse.replace(OPEN_CLAIMS, waiting)
@@ -121,5 +122,6 @@ def _not_decided_in_time(events: DataFrame, days_allowed: int) -> DataFrame:
     )
     waits = materialize(first_pending, "waits")
     decisions = lookup(events.where("NOT is_pending").select("claim_id", *VERSION_ORDER), waits, ["claim_id"])
-    decided = decisions.where("changed_at >= pending_since").groupBy("claim_id").agg(F.expr("min(changed_at) AS decided_at"))
+    answers = decisions.where("changed_at >= pending_since")
+    decided = answers.groupBy("claim_id").agg(F.expr("min(changed_at) AS decided_at"))
     return waits.join(decided, "claim_id", "left").where("decided_at IS NULL OR decided_at > due_at")

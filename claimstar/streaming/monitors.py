@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from claimstar.functions.dates import utc_date
 from claimstar.functions.numbers import fraction, money_total, percent, rate_exceeds
 from claimstar.functions.rules import first_match
-from claimstar.model.star import Star
+from claimstar.model.star import IS_DECIDED, Star
 from claimstar.plans import cleaning
 from claimstar.plans.summaries import COUNTED_COLUMNS, RunningSummary
 from claimstar.schema import MIN_CLAIMS, VERSION_ORDER
@@ -30,8 +30,6 @@ PAYER_TOTALS = RunningSummary(
     amounts={"total_denied_billed": "denied_billed"},
 )
 
-IS_DECISION = "claim_status IN ('Paid', 'Denied')"
-
 # Spark counts windows from 1970-01-01 UTC, a Thursday.
 MONDAY_OFFSET = "4 days"
 
@@ -78,11 +76,11 @@ def denial_alerts(
     A window is an alert when it has enough decisions and their denial rate is above a multiple of the payer's rate
     among the decided claims of `history`. Those baselines are computed once, when the job is set up.
     """
-    decided = history.where(IS_DECISION).totals(["payer_id"], ["claims", "paid"])
+    decided = history.where(IS_DECIDED).totals(["payer_id"], ["claims", "paid"])
     past = decided.selectExpr("payer_id", "claims AS past_decisions", "claims - paid AS past_denials")
     baselines = materialize_summary(past, "denial-baselines")
 
-    decisions = cleaning.clean_records(feed).where(f"{IS_DECISION} AND payer_id IS NOT NULL")
+    decisions = cleaning.clean_records(feed).where(f"{IS_DECIDED} AND payer_id IS NOT NULL")
     once = decisions.select("record_id", "changed_at", "payer_id", "is_denied").dropDuplicates(["record_id"])
     window = F.window("changed_at", f"{window_weeks} weeks", "1 week", MONDAY_OFFSET)
     counts = once.groupBy("payer_id", window).agg(F.expr("count(*) AS decisions"), F.expr("sum(is_denied) AS denials"))

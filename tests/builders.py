@@ -54,7 +54,9 @@ def fact_row(key, **changes):
     defaults = {"claim_id": f"C{key}", "denial_code": "NONE", "allowed_amount": "0", "paid_amount": "0"}
     claim = {**SOUND_CLAIM, **defaults, **changes}
     convert = {schema.ID: int, schema.DATE: date.fromisoformat, schema.MONEY: Decimal, schema.TEXT: str}
-    values = [None if claim[name] is None else convert[kind](str(claim[name])) for name, kind in schema.CLAIM_TYPES.items()]
+    values = [
+        None if claim[name] is None else convert[kind](str(claim[name])) for name, kind in schema.CLAIM_TYPES.items()
+    ]
     return (key, *values, int(claim["claim_status"] == "Denied"))
 
 

@@ -70,7 +70,7 @@ DIMENSION_FILES = {
         *(f"13,{'n' * 101},Private", f"14,{'😀' * 100},Private", "9223372036854775808,Huge,Private", '15,"Open,Private'),
     ],
     "dim_provider.csv": ["", "provider_id,provider_name,specialty,department", "20,A,B,C", '"21","A","","C"', "22,A,B"],
-    "dim_cpt.csv": ["header", "007,Zeros,Scan", "7,No zeros,Scan", f"8,{'d' * 151},Scan", '9,In"side,Scan', '10,"a"b,c'],
+    "dim_cpt.csv": ["header", "007,Zeros,Scan", "7,Plain,Scan", f"8,{'d' * 151},Scan", '9,In"side,Scan', '10,"a"b,c'],
     "dim_denial_reason.csv": [
         *("header", "30,NONE,Other,Not the sentinel", "1,R30,Other,Id taken", "31,R31,Other,Id twice"),
         *("31,R1,Other,Known code", "32,R32,Other,Fine", "0,R33,Other,Id of the sentinel"),

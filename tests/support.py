@@ -12,10 +12,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from claimstar.operators.joins import BROADCAST_SETTING
+from claimstar.operators.joins import TINY_TABLE_SETTING
 from claimstar.sources import files
 
-NOTHING_BROADCAST = {BROADCAST_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+NOTHING_BROADCAST = {TINY_TABLE_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def write_table(path, table, rows):

@@ -37,7 +37,8 @@ def write_claims(path, *claims, extra=""):
 @pytest.fixture
 def source_files(tmp_path):
     folder = tmp_path / "files"
-    write_claims(folder / "raw_claims_1.csv", raw_claim("C1", claim_status="denied"), raw_claim("C2"), extra='C9,"open\n')
+    denied = raw_claim("C1", claim_status="denied")
+    write_claims(folder / "raw_claims_1.csv", denied, raw_claim("C2"), extra='C9,"open\n')
     write_claims(folder / "raw_claims_2.csv", raw_claim("C2 "), raw_claim("C3", billed_amount="0"), raw_claim("C4"))
     for dimension, members in DIMENSION_ROWS.items():
         (folder / f"{dimension.name}.csv").write_text(as_csv([dimension.columns, *members], quoting=csv.QUOTE_ALL))

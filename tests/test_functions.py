@@ -50,7 +50,8 @@ def test_words_are_repaired_for_ascii_case_only(spark):
 
 def test_rule_labels_may_hold_any_text_and_null_conditions_do_not_hold(spark):
     named = {"it's \\ large": "x > 10", "positive": "x > 0"}
-    assert convert(spark, rules.first_match(named), [11, 1, None], "int") == {11: "it's \\ large", 1: "positive", None: None}
+    firsts = {11: "it's \\ large", 1: "positive", None: None}
+    assert convert(spark, rules.first_match(named), firsts, "int") == firsts
     assert convert(spark, rules.all_matches(named), [11, None], "int") == {11: list(named), None: []}
 
 

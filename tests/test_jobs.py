@@ -12,7 +12,11 @@ from tests.support import NOTHING_BROADCAST
 # The odd tables are also run the way big data is, with every join shuffled, and in a zone with daylight saving.
 SESSION_SETTINGS = {
     "sample": {},
-    "odd": {**NOTHING_BROADCAST, "spark.sql.session.timeZone": "America/Los_Angeles", "spark.sql.shuffle.partitions": "3"},
+    "odd": {
+        **NOTHING_BROADCAST,
+        "spark.sql.session.timeZone": "America/Los_Angeles",
+        "spark.sql.shuffle.partitions": "3",
+    },
     "empty": {"spark.sql.shuffle.partitions": "1"},
 }
 

@@ -31,7 +31,8 @@ POPULATIONS = {
         WHERE is_denied = 1 AND ({IS_LATER} OR denial_category ISNULL)""",
     models.payment_delay_model: f"""
         SELECT claim_id,
-            if(claim_status = 'Paid' AND paid_date >= submitted_date, paid_date - submitted_date, NULL)::INT AS actual_days
+            if(claim_status = 'Paid' AND paid_date >= submitted_date, paid_date - submitted_date, NULL)::INT
+                AS actual_days
         FROM fact_claims WHERE claim_status = 'Pending' OR claim_status = 'Paid' AND {IS_LATER}""",
     models.provider_denial_segments: f"""
         SELECT provider_id, count(*) AS coded_denials FROM ({CODED_DENIALS})
@@ -64,19 +65,23 @@ def test_denial_risk_beats_the_base_rate_and_the_saved_model_ignores_outcomes(sp
     baseline = ((held_out.is_denied - decided.is_denied[~decided.later].mean()) ** 2).mean()
     assert area >= 0.66 and error < baseline
     assert np.allclose(held_out.dollars_at_risk, held_out.denial_risk * held_out.billed_amount.astype(float))
-    assert rows_of(warehouse.read(denials.RISK_QUALITY)) == [pytest.approx((len(held_out), area, error, baseline), abs=1e-3)]
+    [reported] = rows_of(warehouse.read(denials.RISK_QUALITY))
+    assert reported == pytest.approx((len(held_out), area, error, baseline), abs=1e-3)
 
     saved = ClaimClassifier.load(warehouse, denials.RISK_MODEL)
-    altered = with_other_outcomes(spark, tables, claim_status="'Denied'", is_denied="1", denial_code="'X'", paid_date="NULL")
+    outcomes = {"claim_status": "'Denied'", "is_denied": "1", "denial_code": "'X'", "paid_date": "NULL"}
+    altered = with_other_outcomes(spark, tables, **outcomes)
     rescored = denials.score_risk(saved, altered.where(IS_LATER)).select("claim_id", "denial_risk")
     assert dict(rows_of(rescored)) == dict(zip(scores.claim_id, scores.denial_risk))
 
 
 def test_denial_categories_beat_the_commonest_one_and_ignore_the_scored_codes(spark, tables, tmp_path):
     predictions, warehouse = run(models.denial_category_model, spark, tables, tmp_path)
-    commonest = rows_of(query(tables, f"SELECT mode(denial_category) FROM ({CODED_DENIALS}) WHERE NOT {IS_LATER}"))[0][0]
+    training = f"FROM ({CODED_DENIALS}) WHERE NOT {IS_LATER}"
+    commonest = rows_of(query(tables, f"SELECT mode(denial_category) {training}"))[0][0]
     coded = predictions.dropna()
-    accuracy, baseline = (coded.predicted_category == coded.actual_category).mean(), (coded.actual_category == commonest).mean()
+    accuracy = (coded.predicted_category == coded.actual_category).mean()
+    baseline = (coded.actual_category == commonest).mean()
     assert accuracy >= baseline + 0.05
     assert rows_of(warehouse.read(denials.CATEGORY_QUALITY)) == [pytest.approx((len(coded), accuracy, baseline))]
 
@@ -97,11 +102,14 @@ def test_payment_delays_beat_the_median_and_ignore_the_scored_payments(spark, ta
     payment_delay.model_payment_delay(with_other_outcomes(spark, tables, paid_date="submitted_date"), warehouse, CUTOFF)
     retrained = warehouse.read(payment_delay.DELAY_PREDICTIONS).select("claim_id", "predicted_days")
     assert dict(rows_of(retrained)) == dict(zip(predictions.claim_id, predictions.predicted_days))
+    reloaded = payment_delay.DelayModel.load(warehouse).predict(Star.from_folder(spark, tables))
+    assert set(rows_of(retrained)) < set(rows_of(reloaded.drop("actual_days")))
 
 
 def test_segments_are_tight_and_every_provider_is_in_the_nearest(spark, tables, tmp_path):
     found, warehouse = run(models.provider_denial_segments, spark, tables, tmp_path)
-    counts = query(tables, CODED_DENIALS).to_pandas().groupby(["provider_id", "denial_category"]).size().unstack(fill_value=0)
+    coded = query(tables, CODED_DENIALS).to_pandas()
+    counts = coded.groupby(["provider_id", "denial_category"]).size().unstack(fill_value=0)
     profiles = counts.loc[found.provider_id].to_numpy() / found.coded_denials.to_numpy()[:, None]
     means = np.array([profiles[found.segment == segment].mean(axis=0) for segment in (1, 2, 3, 4)])
     distances = np.linalg.norm(profiles[:, None] - means, axis=2)
@@ -137,7 +145,11 @@ def test_models_cope_with_nothing_or_one_outcome_to_learn_from(spark, warehouse)
 def test_the_forecast_is_not_fooled_by_a_last_month_that_is_still_pending(spark):
     days = [date(2021, 1, 1) + timedelta(offset) for offset in range(348)]
     statuses = ["Denied", "Paid", "Paid", "Paid"]
-    claims = [{"service_date": day, "claim_status": "Pending" if day.month == 12 else each} for day in days for each in statuses]
+    claims = [
+        {"service_date": day, "claim_status": "Pending" if day.month == 12 else status}
+        for day in days
+        for status in statuses
+    ]
     found = forecast.forecast_denials(star_of(spark, claims)).collect()
     assert [row.forecast_month for row in found] == [date(2022, month, 1) for month in (1, 2, 3)]
     assert [row.denial_rate for row in found] == pytest.approx([0.25] * 3)

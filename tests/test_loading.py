@@ -50,9 +50,17 @@ def test_a_stopped_and_then_repeated_load_inserts_each_claim_once(spark, loaded)
 
     assert loading.load_export(reopened(loaded), raw) == StageCounts(6, 5, 1, 3, 1, inserted=1)
     assert loading.load_export(reopened(loaded), raw, logged_at=noon).inserted == 0
-    assert stored(loaded, "claim_key", "claim_status") == [("C1", 1, "Pending"), ("C2", 2, "Pending"), ("N1", 3, "Pending")]
-    assert rows_of(reopened(loaded).read(loading.QUARANTINE_LOG)) == [("N2", "Missing or unparseable service_date", noon)]
-    assert reasons(loaded, loading.SET_ASIDE) == [("N3", "Missing or unparseable submitted_date"), ("N4", "Unknown payer_id")]
+    assert stored(loaded, "claim_key", "claim_status") == [
+        ("C1", 1, "Pending"),
+        ("C2", 2, "Pending"),
+        ("N1", 3, "Pending"),
+    ]
+    log = reopened(loaded).read(loading.QUARANTINE_LOG)
+    assert rows_of(log) == [("N2", "Missing or unparseable service_date", noon)]
+    assert reasons(loaded, loading.SET_ASIDE) == [
+        ("N3", "Missing or unparseable submitted_date"),
+        ("N4", "Unknown payer_id"),
+    ]
     assert rows_of(loading.reconcile(reopened(loaded), raw)) == [(6, 5, 3, 1, 1, 1, 1)]
     assert rows_of(loading.reconcile(reopened(loaded), raw, whole_fact=False)) == [(6, 5, 2, 1, 2, 1, 1)]
 

@@ -75,7 +75,8 @@ def measures_under(claims, filters, calendar):
     own, any_status = passing(claims, filters), passing(claims, filters, {"claim_status"})
     earlier = a_month_earlier({day["date_key"] for day in passing(calendar, filters, filters.keys() - DATE_ATTRIBUTES)})
     prior = [claim for claim in passing(claims, filters, DATE_ATTRIBUTES) if claim["service_date"] in earlier]
-    lags = [(row["paid_date"] - row["submitted_date"]).days for row in own if row["claim_status"] == "Paid" and row["paid_date"]]
+    paid = passing(own, {"claim_status": ["Paid"]})
+    lags = [(row["paid_date"] - row["submitted_date"]).days for row in paid if row["paid_date"]]
     rate = len(denied(own)) / len(own) if own else 0.0
     prior_rate = len(denied(prior)) / len(prior) if prior else None
     all_reasons = total(denied(passing(claims, filters, REASON_ATTRIBUTES)))

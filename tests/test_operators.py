@@ -36,11 +36,13 @@ def test_dedup_keeps_the_first_row_by_bytes_whatever_the_order_and_partitioning(
     for row in sorted(rows, key=lambda row: [(text is None, (text or "").encode()) for text in row]):
         groups.setdefault(row[0] and row[0].strip(" "), []).append(row)
     table = literal_table(spark, rows, "id string, a string, b string").repartition(partitions)
-    assert rows_of(dedup_by_key(table, "id")) == in_order((key, *group[0][1:], len(group)) for key, group in groups.items())
+    survivors = [(key, *group[0][1:], len(group)) for key, group in groups.items()]
+    assert rows_of(dedup_by_key(table, "id")) == in_order(survivors)
 
 
 def test_first_and_last_per_key_keep_whole_rows(spark):
-    rows = literal_table(spark, [("z", 1, 1), (None, 1, 3), ("a", 1, 2), ("only", None, 1)], "text string, id int, at int")
+    versions = [("z", 1, 1), (None, 1, 3), ("a", 1, 2), ("only", None, 1)]
+    rows = literal_table(spark, versions, "text string, id int, at int")
     assert rows_of(first_per_key(rows, ["id"], ["at"])) == [("only", None, 1), ("z", 1, 1)]
     assert rows_of(last_per_key(rows, ["id"], ["at"])) == [("only", None, 1), (None, 1, 3)]
 
@@ -72,7 +74,8 @@ def test_join_next_finds_the_first_strictly_later_event(spark):
         "day",
     )
     later = {row: [(on, event) for of, on, event in events if of == key and on > day] for key, day, row in rows}
-    assert dict(rows_of(joined.select("row", "next.event"))) == {row: min(e)[1] if e else None for row, e in later.items()}
+    expected = {row: min(found)[1] if found else None for row, found in later.items()}
+    assert dict(rows_of(joined.select("row", "next.event"))) == expected
 
 
 def test_row_numbers_have_no_gaps_and_do_not_depend_on_how_files_are_read(spark):
@@ -99,7 +102,8 @@ def test_ranks_are_shared_by_ties(spark, many_tasks):
     pick = random.Random(3)
     rows = [(pick.choice("aaab"), pick.randrange(25) / 8) for _ in range(300)]
     expected = [(g, value, 1 + sum(other == g and higher > value for other, higher in rows)) for g, value in rows]
-    assert rows_of(rank_descending(literal_table(spark, rows, "g string, v double"), "g", "v", "rank")) == in_order(expected)
+    ranked = rank_descending(literal_table(spark, rows, "g string, v double"), "g", "v", "rank")
+    assert rows_of(ranked) == in_order(expected)
 
 
 def test_components_follow_long_chains_stars_and_cycles(spark):
@@ -116,8 +120,9 @@ def test_components_follow_long_chains_stars_and_cycles(spark):
 
 def test_revisions_take_back_only_what_is_superseded(spark):
     schema = "id string, version int, amount int"
-    history = literal_table(spark, [("newer", 1, 5), ("newer", 2, 6), ("late", 9, 1), ("seen", 1, 1), ("base", None, 4)], schema)
-    arrivals = literal_table(spark, [("newer", 3, 7), ("late", 8, 2), ("seen", 1, 1), ("base", 1, 3), ("new", 1, 8)] * 2, schema)
+    known = [("newer", 1, 5), ("newer", 2, 6), ("late", 9, 1), ("seen", 1, 1), ("base", None, 4)]
+    arriving = [("newer", 3, 7), ("late", 8, 2), ("seen", 1, 1), ("base", 1, 3), ("new", 1, 8)] * 2
+    history, arrivals = literal_table(spark, known, schema), literal_table(spark, arriving, schema)
     assert rows_of(revisions(history, arrivals, "id", ["version"])) == in_order(
         [("newer", 3, 7, 1), ("newer", 2, 6, -1), ("base", 1, 3, 1), ("base", None, 4, -1), ("new", 1, 8, 1)]
     )

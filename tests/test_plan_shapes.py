@@ -6,7 +6,6 @@ import pytest
 
 from claimstar.catalog import JOBS
 from claimstar.model.star import Star
-from claimstar.operators.joins import BROADCAST_SETTING
 from claimstar.plans import cleaning, facts, loading, reports
 from claimstar.schema import RAW_CLAIMS
 from claimstar.sources.tables import read_table
@@ -46,7 +45,7 @@ def test_claims_are_summed_before_they_meet_a_large_dimension(spark, small_table
 def test_a_dimension_is_broadcast_only_below_the_size_limit(spark, small_tables, nothing_broadcast):
     claims = Star.from_folder(spark, small_tables).claims
     assert "SortMergeJoin [provider_id" in plan_of(claims(["specialty"]))
-    with settings(spark, {BROADCAST_SETTING: "100000"}):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
         assert "BroadcastHashJoin [provider_id" in plan_of(claims(["specialty"]))
 
 

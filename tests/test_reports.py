@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimstar.catalog import JOBS
+from claimstar.model.calendar import build_calendar
 from claimstar.plans import dashboard, measure_audit, rebills, reports
 from claimstar.plans.facts import ConstraintError
-from claimstar.schema import DIM_DATE, DIM_PAYER
+from claimstar.schema import DIM_DATE, DIM_PAYER, DIMENSIONS
 from tests.builders import DIMENSION_ROWS, star_of
 from tests.support import rows_of
 
@@ -34,8 +35,8 @@ def test_report_order(spark, small_tables, name):
 
 
 def test_aging_buckets_come_in_order_of_age_and_empty_ones_are_absent(spark):
-    lags = [-2, 0, 5, 6, 100, 101]
-    claims = [{"claim_status": "Paid", "paid_date": date(2021, 12, 1) + timedelta(lag), "paid_amount": 1} for lag in lags]
+    days = [date(2021, 12, 1) + timedelta(lag) for lag in (-2, 0, 5, 6, 100, 101)]
+    claims = [{"claim_status": "Paid", "paid_date": day, "paid_amount": 1} for day in days]
     star = star_of(spark, [*claims, {"claim_status": "Paid"}, {"paid_amount": 7}])
     assert reports.payment_aging(star, bounds=(5, 10, 20, 100)).collect() == [
         ("0-5 days", 3, 3),
@@ -71,7 +72,10 @@ def test_reconciliation_lists_wrong_missing_and_surplus_report_rows(spark, wareh
         "total_billed_denied", F.expr("total_billed_denied + 0.01")
     )
     found = measure_audit.reconcile_measures(star, warehouse, published)
-    assert rows_of(found.where("mismatches > 0")) == [("denial_rate_by_payer", 3, 2), ("denied_dollars_by_category", 1, 1)]
+    assert rows_of(found.where("mismatches > 0")) == [
+        ("denial_rate_by_payer", 3, 2),
+        ("denied_dollars_by_category", 1, 1),
+    ]
     assert rows_of(warehouse.read(measure_audit.MISMATCHES).select("measure_value", "report_value")) == [
         ("0.0", None),
         ("100.00", "100.01"),
@@ -82,8 +86,8 @@ def test_reconciliation_lists_wrong_missing_and_surplus_report_rows(spark, wareh
 def test_the_model_holds_the_star_reports_calendar_gaps_and_refuses_repeated_keys(spark, warehouse):
     days = DIMENSION_ROWS[DIM_DATE]
     dashboard.refresh_model(star_of(spark, [{}], dim_date=days[:3] + days[4:]), warehouse)
-    assert rows_of(warehouse.read(dashboard.CALENDAR_GAPS)) == [(date(2020, 1, 4),)]
-    assert len(warehouse.table_names) == 6 + 2
+    assert warehouse.mark(dashboard.CALENDAR_GAPS) == {"days": 1, "first": "2020-01-04", "last": "2020-01-04"}
+    assert set(warehouse.table_names) == {"fact_claims", *(each.name for each in DIMENSIONS), dashboard.PAYER_MEASURES}
 
     with pytest.raises(ConstraintError, match="dim_payer"):
         dashboard.refresh_model(star_of(spark, dim_payer=DIMENSION_ROWS[DIM_PAYER] * 2), warehouse)
@@ -97,4 +101,14 @@ def test_rebills_follow_a_chain_whose_ends_have_nothing_in_common(spark):
     fourth = third | {"billed_amount": 20, "submitted_date": "2021-04-01"}
     strangers = [first | {"patient_id": "P2"}, first | {"cpt_code": "C", "billed_amount": 30}]
     clusters = rebills.rebill_clusters(star_of(spark, [*strangers, first, second, third, fourth]).claims())
-    assert rows_of(clusters.drop("claim_status")) == [("C3", 3, 4, 4), ("C4", 3, 4, 2), ("C5", 3, 4, 3), ("C6", 3, 4, 1)]
+    attempts = {"C3": 4, "C4": 2, "C5": 3, "C6": 1}
+    assert rows_of(clusters) == [(claim_id, "Pending", 3, 4, attempt) for claim_id, attempt in attempts.items()]
+
+
+def test_a_calendar_can_be_built_for_any_span(spark):
+    assert rows_of(build_calendar(spark, date(2020, 2, 28), date(2020, 3, 1))) == [
+        (date(2020, 2, 28), 28, 2, "February", 1, 2020, "Friday", 0),
+        (date(2020, 2, 29), 29, 2, "February", 1, 2020, "Saturday", 1),
+        (date(2020, 3, 1), 1, 3, "March", 1, 2020, "Sunday", 1),
+    ]
+    assert build_calendar(spark, date(2020, 3, 1), date(2020, 2, 28)).isEmpty()

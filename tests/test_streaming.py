@@ -17,7 +17,13 @@ from tests.expectations import check_result
 from tests.odd_tables import odd_tables, write_tables
 from tests.support import Stopped, rows_of, settings, stop_before_commit, write_table
 
-ORDER_FREE = ["stream_claim_status", "stream_overdue_claims", "stream_denial_rate", "stream_quality_windows", "stream_denial_alerts"]
+ORDER_FREE = [
+    "stream_claim_status",
+    "stream_overdue_claims",
+    "stream_denial_rate",
+    "stream_quality_windows",
+    "stream_denial_alerts",
+]
 
 
 @pytest.fixture(autouse=True)
@@ -96,7 +102,8 @@ def test_the_fact_load_resumes_and_quarantines_each_bad_record_once(spark, wareh
         (2, "B", "Pending"),
         (3, "A", "Pending"),
     ]
-    assert rows_of(restarted.read(QUARANTINED_RECORDS).select("record_id", "rejection_reason")) == [(9, "Unknown payer_id")]
+    quarantined = restarted.read(QUARANTINED_RECORDS).select("record_id", "rejection_reason")
+    assert rows_of(quarantined) == [(9, "Unknown payer_id")]
 
 
 def test_a_timely_decision_that_arrives_late_withdraws_the_flag(spark, warehouse, inbox):
@@ -113,7 +120,8 @@ def test_a_timely_decision_that_arrives_late_withdraws_the_flag(spark, warehouse
 
 
 def test_an_alert_needs_volume_a_baseline_and_a_rate_strictly_above_the_limit(spark, warehouse, inbox):
-    history = [{"payer_id": payer, "claim_status": status} for payer in (1, 2, 3) for status in ["Denied"] + ["Paid"] * 4]
+    one_in_five = ["Denied"] + ["Paid"] * 4
+    history = [{"payer_id": payer, "claim_status": status} for payer in (1, 2, 3) for status in one_in_five]
     denied_of_all = {1: (16, 50), 2: (15, 50), 3: (49, 49), 4: (50, 50)}
     records = [
         feed_record(100 * payer + n, 1, 2, None, payer_id=str(payer), claim_status="Denied" if n < denied else "Paid")
