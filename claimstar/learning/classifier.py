@@ -38,15 +38,14 @@ class ClaimClassifier:
     @classmethod
     def fit(cls, claims: DataFrame, label: str) -> ClaimClassifier:
         """Learn to predict a text column of claims that have their features."""
-        grouped = claims.groupBy("provider_id", *FEATURES, label).agg(F.count("*").alias("weight"))
-        examples = materialize(grouped, "examples")
-        sizes = examples.groupBy(label).sum("weight").collect()
+        examples = materialize(claims.selectExpr("provider_id", *FEATURES, label), "examples")
+        sizes = examples.groupBy(label).count().collect()
         counts = dict(sorted(sizes, key=lambda size: (-size[1], size[0])))
         if len(counts) < 2:
             return cls(counts)
 
         indexed = examples.withColumn("label", F.array_position(F.lit(list(counts)), F.col(label)) - 1)
-        cells = materialize(indexed.groupBy(*FEATURES, "label").agg(F.sum("weight").alias("weight")), "cells")
+        cells = materialize(indexed.groupBy(*FEATURES, "label").agg(F.count("*").alias("weight")), "cells")
         penalty = PRIOR_STRENGTH / sum(counts.values())
         solver = LogisticRegression(weightCol="weight", regParam=penalty, standardization=False, tol=1e-4, maxIter=40)
         model = fit_on_cells(solver, cells)
@@ -78,7 +77,7 @@ class ClaimClassifier:
 
 def _provider_factors(model: PipelineModel, examples: DataFrame, classes: int) -> DataFrame:
     def factor(index: int) -> Column:
-        observed, expected = f"sum(if(label = {index}, weight, 0))", f"sum(weight * base[{index}])"
+        observed, expected = f"count_if(label = {index})", f"sum(base[{index}])"
         return fraction(f"{observed} + {PROVIDER_PRIOR}", f"{expected} + {PROVIDER_PRIOR}")
 
     providers = _with_base(model, examples).groupBy("provider_id")

@@ -27,11 +27,9 @@ def missing_days(calendar: DataFrame, through: date | None = None) -> DataFrame:
 
 
 def fill_years(calendar: DataFrame) -> DataFrame:
-    """A calendar with every day added that it lacks in the years it spans."""
-    span = calendar.selectExpr(
-        "trunc(min(date_key), 'year') AS first_day", "make_date(year(max(date_key)), 12, 31) AS last_day"
-    )
-    added = _describe_days(span).join(calendar, "date_key", "left_anti")
+    """A calendar with every day added that it lacks in the years it touches."""
+    years = calendar.selectExpr("trunc(date_key, 'year') AS first_day", "make_date(year(date_key), 12, 31) AS last_day")
+    added = _describe_days(years.distinct()).join(calendar, "date_key", "left_anti")
     return calendar.select(*added.columns).unionByName(added)
 
 

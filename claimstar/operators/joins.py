@@ -1,4 +1,4 @@
-"""Many-to-one joins that stay balanced whatever the size of the one side and the skew of the many side."""
+"""Joins that stay balanced and avoid needless shuffles, whatever the sizes and the skew of their sides."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimstar.session import shuffle_partitions
 from claimstar.sources.scratch import materialize
 from claimstar.sources.tables import literal_table
 
@@ -15,18 +16,27 @@ from claimstar.sources.tables import literal_table
 TINY_TABLE_SETTING = "spark.claimstar.tinyTableBytes"
 TINY_TABLE_BYTES = 16 * 1024
 
+# A Bloom filter has at most this many 64-bit words, 16 MiB in all. With ten million keys it lets 1% of others pass.
+BLOOM_WORDS = 2**21
+# It pays off for a table that is at least this many times larger than the keys sought in it.
+BLOOM_MIN_RATIO = 16
+
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name. A column that a table lacks is null in its rows."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), parts)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark plans with. For a stored table it is the size on disk of the columns in use."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether a table's estimated size, for a stored one its size on disk, is within the session's broadcast limit."""
+    """Whether a table is within the session's broadcast limit."""
     spark = rows.sparkSession
     tiny = int(spark.conf.get(TINY_TABLE_SETTING, str(TINY_TABLE_BYTES)))
-    limit = max(tiny, spark._jconf.autoBroadcastJoinThreshold())
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    return estimated_bytes(rows) <= max(tiny, spark._jconf.autoBroadcastJoinThreshold())
 
 
 def lookup(
@@ -68,7 +78,7 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
 
     By that definition there are fewer than four such keys per partition, however large the table is.
     """
-    pieces = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pieces = 4 * shuffle_partitions(rows.sparkSession)
     counts = rows.groupBy(F.xxhash64(*keys).alias("key_hash")).count()
     rows_per_piece = counts.selectExpr(f"ceil(sum(count) / {pieces})").scalar()
     ways = counts.select("key_hash", F.ceil(F.col("count") / rows_per_piece).alias("ways"))
@@ -83,6 +93,24 @@ def flag_matches(
     return matched.withColumn(flag, F.expr(f"{flag} IS NOT NULL"))
 
 
+def among(stored: DataFrame, arrivals: DataFrame, key: str) -> DataFrame:
+    """The stored rows whose key occurs among some arrivals, without shuffling a table that is far larger than they are.
+
+    Few keys are broadcast as they are. More are folded into a Bloom filter of bounded size, which stops nearly all
+    other rows at the scan; the exact join then sees only what is left.
+    """
+    keys = arrivals.selectExpr(key).distinct()
+    if fits_broadcast(keys):
+        return stored.join(F.broadcast(keys), key, "left_semi")
+    if estimated_bytes(stored) >= BLOOM_MIN_RATIO * estimated_bytes(keys):
+        word = f"pmod(xxhash64({key}), {BLOOM_WORDS}) AS _word"
+        bits = " | ".join(f"shiftleft(1L, shiftright(hash({key}), {shift}) & 63)" for shift in (0, 6, 12))
+        bloom = arrivals.groupBy(F.expr(word)).agg(F.expr(f"bit_or({bits}) AS _bits"))
+        probed = stored.selectExpr("*", word).join(F.broadcast(bloom), "_word")
+        stored = probed.where(f"(_bits | {bits}) = _bits").drop("_word", "_bits")
+    return stored.join(keys, key, "left_semi")
+
+
 def join_next(rows: DataFrame, events: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
     """Give each row the first event with its keys on a strictly later day, as the struct `next`.
 

@@ -5,13 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimstar.functions.numbers import fraction, money_total
+from claimstar.functions.numbers import fraction, fraction_or_zero, money_total
 from claimstar.model.star import Star
 from claimstar.operators.joins import lookup, union_all
 from claimstar.operators.numbering import rank_descending
 from claimstar.schema import MIN_CLAIMS
+from claimstar.session import shuffle_partitions
 from claimstar.sources.scratch import materialize, materialize_summary
 
+# Spark does not merge the small partitions of a cached table, and the fitting reads this one many times.
+MIN_CELLS_PER_TASK = 20_000
+
 
 def payer_excess_denials(star: Star) -> DataFrame:
     """Each payer's denials beside those it would have if it denied every procedure at that procedure's overall rate.
@@ -71,9 +75,10 @@ def adjusted_denial_factors(star: Star, sweeps: int = 10) -> DataFrame:
     if sweeps < 1:
         raise ValueError("at least one sweep is needed")
     stored = materialize(star.totals(["provider_id", "payer_id", "cpt_code"], ["claims", "denials"]), "factor-cells")
-    rate = stored.select(fraction("sum(denials)", "sum(claims)")).first()[0] or 0.0
+    rate, size = stored.select(fraction_or_zero("sum(denials)", "sum(claims)"), F.count("*")).first()
     weighted = stored.withColumn("baseline", F.col("claims") * rate)
-    cells = weighted.repartition("provider_id").sortWithinPartitions("provider_id").persist()
+    tasks = min(1 + size // MIN_CELLS_PER_TASK, shuffle_partitions(stored.sparkSession))
+    cells = weighted.repartition(tasks, "provider_id").sortWithinPartitions("provider_id").persist()
     provider_factor = F.expr(_factor("payer * procedure", "OVER (PARTITION BY provider_id)"))
 
     def attach(rows: DataFrame, factors: DataFrame, key: str, name: str) -> DataFrame:

@@ -12,6 +12,7 @@ from claimstar.functions.dates import month_start
 from claimstar.functions.rules import any_match, first_match
 from claimstar.model.star import SERVICE_MONTH, Star
 from claimstar.operators.constraints import flag_foreign_keys, missing_rules, unknown_rules, width_rules
+from claimstar.operators.joins import among
 from claimstar.operators.numbering import Numbered, number_stored_rows
 from claimstar.plans.cleaning import VALIDITY_RULES, complete, standardize
 from claimstar.schema import DATE, DIMENSIONS, FACT_CLAIMS, NO_DENIAL_CODE, Dimension
@@ -102,19 +103,17 @@ def write_claims(warehouse: Warehouse, claims: DataFrame) -> DataFrame:
     """Add keyed claims to the fact in files of even size, and return them as written.
 
     Rows are gathered by month, so that no task writes a sliver of every month. A month with most of the rows is
-    salted by runs of keys, and Spark splits it further by size.
+    salted by runs of keys, and Spark splits it further by size. Within a file, denials and each payer's claims lie
+    together, which lets the many queries that filter on them skip the rest.
     """
     salted = with_service_month(claims).withColumn("salt", F.expr("pmod(claim_key DIV 200000, 16)"))
-    return warehouse.append(FACT, salted.hint("rebalance", SERVICE_MONTH, "salt"))
+    gathered = salted.hint("rebalance", SERVICE_MONTH, "salt")
+    return warehouse.append(FACT, gathered.sortWithinPartitions(SERVICE_MONTH, "is_denied", "payer_id"))
 
 
-def among(stored: DataFrame, arrivals: DataFrame, key: str = "claim_id") -> DataFrame:
-    """The stored rows whose key occurs among some arrivals.
-
-    Joining a small load to this, rather than to the whole table, lets Spark broadcast the load's keys and merely scan
-    the table. Every month is searched, because a resent claim can carry another service date.
-    """
-    return stored.join(arrivals.selectExpr(key).distinct(), key, "left_semi")
+def known_ids(warehouse: Warehouse, claims: DataFrame) -> DataFrame:
+    """The ids of some claims that the fact has. All months are searched: a resent claim can carry another date."""
+    return among(warehouse.read(FACT).selectExpr("claim_id"), claims, "claim_id")
 
 
 def issue_keys(warehouse: Warehouse, stored_claims: DataFrame) -> Numbered:

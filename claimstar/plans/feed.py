@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from claimstar.model.star import SERVICE_MONTH, Star
 from claimstar.operators.dedup import first_per_key, last_per_key
-from claimstar.operators.joins import union_all
+from claimstar.operators.joins import among, union_all
 from claimstar.plans import cleaning, facts
 from claimstar.plans.facts import FACT
 from claimstar.plans.loading import QUARANTINE_LOG
@@ -44,7 +44,7 @@ def _quarantine(warehouse: Warehouse, refused: DataFrame) -> None:
     """Log each refused record once, however often it is delivered."""
     entries = refused.select("record_id", "batch_no", "claim_id", "rejection_reason").distinct()
     if QUARANTINED_RECORDS in warehouse:
-        logged = facts.among(warehouse.read(QUARANTINED_RECORDS), refused, "record_id")
+        logged = among(warehouse.read(QUARANTINED_RECORDS), refused, "record_id")
         entries = entries.join(logged, "record_id", "left_anti")
     warehouse.append(QUARANTINED_RECORDS, cleaning.stamp(entries))
 
@@ -58,7 +58,7 @@ def insert_first_versions(warehouse: Warehouse, feed: DataFrame) -> None:
 
     def insert() -> None:
         first = first_per_key(loadable, ["claim_id"], ["batch_no", "record_id"])
-        known = facts.among(warehouse.read(FACT).select("claim_id"), loadable)
+        known = facts.known_ids(warehouse, loadable)
         facts.append_claims(warehouse, warehouse.append(INSERTED_RECORDS, first.join(known, "claim_id", "left_anti")))
 
     with warehouse.transaction():
@@ -88,12 +88,12 @@ def _compare_with_fact(warehouse: Warehouse, loadable: DataFrame) -> DataFrame:
     """Each claim's latest version, if newer than any merged so far, with its `action` and where it is stored."""
     contenders = [loadable.withColumn("is_merged", F.lit(False))]
     if MERGED_VERSIONS in warehouse:
-        merged = facts.among(warehouse.read(MERGED_VERSIONS), loadable)
+        merged = among(warehouse.read(MERGED_VERSIONS), loadable, "claim_id")
         contenders.append(merged.selectExpr("claim_id", *VERSION_ORDER, "true AS is_merged"))
     latest = last_per_key(union_all(contenders), ["claim_id"], [*VERSION_ORDER, "is_merged"]).where("NOT is_merged")
 
     values = f"struct({', '.join(CLEAN_COLUMNS)})"
-    stored = facts.among(warehouse.read(FACT), loadable).selectExpr(
+    stored = among(warehouse.read(FACT), loadable, "claim_id").selectExpr(
         "claim_id", "claim_key AS stored_key", f"{SERVICE_MONTH} AS stored_month", f"{values} AS stored"
     )
     action = f"if(stored_key IS NULL, 'inserted', if(stored <=> {values}, 'unchanged', 'updated'))"

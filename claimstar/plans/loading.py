@@ -115,7 +115,7 @@ def screen(claims: DataFrame) -> Screening:
 
 def loaded_ids_of(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     """The claim ids of an export that the fact has already."""
-    return facts.among(warehouse.read(FACT).select("claim_id"), cleaning.trim_text(raw, ["claim_id"]))
+    return facts.known_ids(warehouse, cleaning.trim_text(raw, ["claim_id"]))
 
 
 def load_export(
@@ -159,7 +159,7 @@ def reconcile(warehouse: Warehouse, raw: DataFrame, whole_fact: bool = True) ->
     """
     loaded = warehouse.read(FACT)
     if not whole_fact:
-        loaded = facts.among(loaded, cleaning.clean_export(raw))
+        loaded = facts.known_ids(warehouse, materialize(cleaning.clean_export(raw).select("claim_id"), "accepted-ids"))
     is_undated = f"rejection_reason = {quoted(cleaning.UNDATED)}"
     counts = union_all(
         [

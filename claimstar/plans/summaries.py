@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from claimstar.functions.numbers import money_total
 from claimstar.model.star import TOTALS, Star
-from claimstar.operators.joins import union_all
+from claimstar.operators.joins import among, union_all
 from claimstar.operators.revisions import add_up, revisions
-from claimstar.plans import facts
 from claimstar.plans.batches import BatchJournal
+from claimstar.plans.facts import with_service_month
 from claimstar.plans.feed import loadable_records
 from claimstar.schema import VERSION_ORDER
 from claimstar.sources.scratch import materialize
@@ -55,7 +55,7 @@ class RunningSummary:
             earlier.append(originals.selectExpr(*COUNTED_COLUMNS))
         if self.ledger in warehouse:
             earlier.append(warehouse.read(self.ledger).where("sign = 1").drop("sign"))
-        history = facts.among(union_all(earlier), arrivals)
+        history = among(union_all(earlier), arrivals, "claim_id")
 
         with warehouse.transaction():
             signed = warehouse.append(self.ledger, revisions(history, arrivals, "claim_id", VERSION_ORDER))
@@ -66,7 +66,7 @@ class RunningSummary:
     def _summarize(self, signed: DataFrame) -> DataFrame:
         counts = (F.expr(f"sum(sign * {TOTALS[total]}) AS {name}") for name, total in self.counts.items())
         amounts = (money_total(f"sum(sign * {TOTALS[total]})").alias(name) for name, total in self.amounts.items())
-        return facts.with_service_month(signed).groupBy(*self.by).agg(*counts, *amounts)
+        return with_service_month(signed).groupBy(*self.by).agg(*counts, *amounts)
 
 
 MONTHLY_SUMMARY = RunningSummary(
@@ -91,7 +91,7 @@ def refresh_monthly_summary(warehouse: Warehouse, star: Star, feed: DataFrame) -
         return
     loadable = loadable_records(feed.where(F.col("batch_no").isin(pending)), star)
     records = materialize(loadable.selectExpr(*COUNTED_COLUMNS, *VERSION_ORDER, "batch_no"), "records", ["batch_no"])
-    originals = materialize(facts.among(star.claims().selectExpr(*COUNTED_COLUMNS), records), "original-claims")
+    originals = materialize(among(star.claims().selectExpr(*COUNTED_COLUMNS), records, "claim_id"), "original-claims")
     for batch_no in pending:
         with warehouse.transaction():
             MONTHLY_SUMMARY.update(warehouse, records.where(F.col("batch_no") == batch_no), originals)

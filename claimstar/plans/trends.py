@@ -17,10 +17,18 @@ from claimstar.sources.scratch import materialize
 def rolling_denial_rate(star: Star, window_days: int = 30, min_claims: int = MIN_CLAIMS) -> DataFrame:
     """Each payer's denial rate over the trailing days of service, for every calendar day of its active span.
 
-    The windows see one summed row per payer and day.
+    The windows see one summed row per payer and day. Claims far outside the calendar are moved to just beyond the
+    reach of its windows, so that one mistyped year does not add centuries of empty days.
     """
+    calendar = star.members(DIM_DATE).select("date_key")
+    reach = calendar.selectExpr(f"struct(min(date_key) - {window_days:d} AS before, max(date_key) + 1 AS after)")
+    claims = star.claims().withColumn("reach", reach.scalar())
+    day = F.expr("least(greatest(service_date, reach.before), reach.after) AS service_date")
+    daily = claims.groupBy("payer_id", day).agg(
+        F.expr("count(*) AS claims"), F.expr("count_if(is_denied = 1) AS denials")
+    )
+
     timeline = Window.partitionBy("payer_id").orderBy("service_date")
-    daily = star.totals(["payer_id", "service_date"], ["claims", "denials"])
     days_to_next = F.datediff(F.lead("service_date").over(timeline), "service_date")
     gaps = daily.withColumn("gap", F.coalesce(days_to_next, F.lit(1)))
     every_day = gaps.select("*", F.expr("explode(sequence(0, gap - 1)) AS step")).selectExpr(
@@ -36,7 +44,7 @@ def rolling_denial_rate(star: Star, window_days: int = 30, min_claims: int = MIN
         F.sum("claims").over(trailing).alias("total_claims"),
         F.sum("denials").over(trailing).alias("denied_claims"),
     )
-    in_calendar = sums.join(star.members(DIM_DATE), "date_key", "left_semi").select(*sums.columns)
+    in_calendar = sums.join(calendar, "date_key", "left_semi").select(*sums.columns)
     return in_calendar.withColumn("rate_min_volume", rate_with_min_volume("denied_claims", "total_claims", min_claims))
 
 

@@ -9,6 +9,8 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimstar.session import is_single_machine
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_INLINE_ROWS = 20_000
 
@@ -24,7 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not context.master.startswith("local"):
+    if not is_single_machine(spark):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
     context.setCheckpointDir(_process_folder().name)
     return context.getCheckpointDir()

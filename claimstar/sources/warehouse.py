@@ -41,6 +41,7 @@ class Warehouse:
         self.root = str(root).rstrip("/") if root else new_folder(spark, "warehouse")
         self._tables: dict[str, _Entry] = {}
         self._marks: dict[str, Any] = {}
+        self._last_read: dict[str, tuple[_Entry, DataFrame]] = {}
         self._version = 0
         self._in_transaction = False
         if manifests := files.matching(spark, f"{self.root}/_commits/*.json"):
@@ -60,7 +61,12 @@ class Warehouse:
         """A table as it stands now. Later writes do not affect the DataFrame."""
         if name not in self:
             raise LookupError(f"no table {name} in {self.root}")
-        return self._read(name, self._tables[name].folders)
+        # Listing a large table's files is slow, and written folders never change.
+        entry, rows = self._last_read.get(name, (None, None))
+        if entry is not self._tables[name]:
+            rows = self._read(name, self._tables[name].folders)
+            self._last_read[name] = self._tables[name], rows
+        return rows
 
     def folders(self, name: str) -> list[str]:
         """The Parquet folders that hold a table now, for tools that read them directly."""

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from claimstar.plans.cleaning import clean_records
 from claimstar.schema import CLAIM_FEED
+from claimstar.session import is_single_machine
 from claimstar.sources import files
 from claimstar.sources.tables import literal_table
 from claimstar.sources.warehouse import Warehouse
@@ -82,7 +83,7 @@ class StreamJob:
         """Start the job with the arguments of Spark's `trigger`, such as `processingTime="5 minutes"`."""
         writer = self.updates.writeStream.outputMode(self.output_mode).foreachBatch(self._apply_once)
         writer = writer.option("checkpointLocation", f"{self.warehouse.root}/_streams/{self.name}")
-        with _default_settings(self.updates.sparkSession, STATE_SETTINGS):
+        with _state_settings(self.updates.sparkSession):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> None:
@@ -107,8 +108,11 @@ class StreamJob:
 
 
 @contextmanager
-def _default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session has not chosen itself. A stream keeps those it was started with."""
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Apply the state settings that the session has not chosen itself. A stream keeps those it was started with."""
+    settings = dict(STATE_SETTINGS)
+    if is_single_machine(spark):
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, settings[name])

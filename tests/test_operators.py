@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from claimstar.operators.components import connected_components
 from claimstar.operators.dedup import dedup_by_key, first_per_key, last_per_key
-from claimstar.operators.joins import join_next, lookup
+from claimstar.operators.joins import among, join_next, lookup
 from claimstar.operators.numbering import number_rows, rank_descending, running_total
 from claimstar.operators.revisions import add_up, revisions
 from claimstar.sources.tables import literal_table
@@ -63,6 +63,14 @@ def test_lookup_spreads_a_key_with_half_the_rows(spark, nothing_broadcast, many_
     assert max(size for _, size in rows_of(joined.groupBy(F.spark_partition_id()).count())) < 20_000 / 3
 
 
+def test_a_bloom_filter_in_front_of_a_semi_join_changes_no_result(spark, nothing_broadcast):
+    stored = spark.range(200_000).selectExpr("if(id = 5, NULL, concat('C', id DIV 2)) AS key", "id AS value")
+    arrivals = spark.range(-10, 3000).selectExpr("if(id = 1, NULL, concat('C', id DIV 3 * 101)) AS key")
+    found = among(stored, arrivals, "key")
+    assert "bit_or" in support.plan_of(found)
+    assert rows_of(found) == rows_of(stored.join(arrivals, "key", "left_semi"))
+
+
 def test_join_next_finds_the_first_strictly_later_event(spark):
     pick, start = random.Random(1).randrange, date(2021, 1, 1)
     rows = [(pick(4), start + timedelta(pick(12)), number) for number in range(80)]

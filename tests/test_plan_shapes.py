@@ -1,7 +1,9 @@
 """Properties of the physical plans on which the behaviour at scale rests."""
 
 import re
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from claimstar.catalog import JOBS
@@ -58,8 +60,11 @@ def test_a_load_shuffles_its_rows_once_after_reducing_each_tasks_copies(spark, s
     assert above_scan.index("partial_min") > above_scan.index("Exchange")
 
 
-def test_a_calendar_slicer_prunes_the_warehouses_partitions(spark, small_tables, warehouse):
+def test_the_facts_layout_lets_slicers_skip_months_and_undenied_claims(spark, small_tables, warehouse):
     facts.copy_star(Star.from_folder(spark, small_tables), warehouse)
+    flags = pq.read_table(next(Path(warehouse.root).glob("fact_claims/*/*2021-03-01/*.parquet")))["is_denied"]
+    assert flags.to_pylist() == sorted(flags.to_pylist())
+
     sliced = Star(warehouse.read).sliced({"year": [2021], "quarter": [2]})
     [scan] = fact_scans(plan_of(reports.denial_rate_by_payer(sliced)))
     assert re.search(r"PartitionFilters: \[[^\]]*>= 2021-04-01[^\]]*<= 2021-06-30", scan)
