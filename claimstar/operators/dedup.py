@@ -1,13 +1,15 @@
 """Choosing one row per key.
 
-These are aggregates rather than windows: each task reduces its own copies of a key to one before the shuffle, so a
-key that holds most of the rows costs no more than any other.
+None of this uses a window: each task reduces its own copies of a key before the shuffle, so a key that holds most of
+the rows costs no more than any other.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,6 +38,23 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return _extreme_per_key(rows, keys, order, "max")
 
 
+def once_per_id(stream: DataFrame, id_column: str) -> DataFrame:
+    """Let each integer id of a stream pass once, ever.
+
+    Spark's streaming deduplication shuffles every copy of an id to the one task that remembers it, and a stream cannot
+    aggregate in front of it. So copies that lie close together are dropped first, where they are read. Only the ids
+    go to Python for that, in Arrow batches.
+    """
+
+    def is_first_in_batch(ids: pa.Array) -> pa.Array:
+        keep = np.zeros(len(ids), dtype=bool)
+        keep[np.unique(ids.to_numpy(), return_index=True)[1]] = True
+        return pa.array(keep)
+
+    is_first = F.arrow_udf(is_first_in_batch, "boolean").asNondeterministic()
+    return stream.where(is_first(id_column)).dropDuplicates([id_column])
+
+
 def _extreme_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], extreme: str) -> DataFrame:
     fields = [*order, *(name for name in rows.columns if name not in (*keys, *order))]
     packed = rows.selectExpr(*keys, f"struct({', '.join(fields)}) AS _row")

@@ -58,7 +58,7 @@ def load_batches(warehouse: Warehouse, feed: DataFrame) -> None:
     if not pending:
         return
     raw = feed.where(F.col("batch_no").isin(pending))
-    claims = facts.judge(cleaning.deduplicate(raw, ["batch_no"]), Star(warehouse.read), facts.foreign_keys_of(raw))
+    claims = facts.judge(cleaning.deduplicate(raw, ["batch_no"]), Star(warehouse.read), key_source=raw)
     preparations = [
         partial(materialize, claims, "judged-claims", partition_by=["batch_no"]),
         partial(materialize, loaded_ids_of(warehouse, raw), "loaded-ids"),

@@ -51,9 +51,12 @@ def judge(raw: DataFrame, star: Star, key_source: DataFrame | None = None) -> Da
 
     The validity rules come first, then missing values, over-long values and unknown keys. A code that its dimension
     has is good at any length; otherwise being too long is the better explanation for not being found.
+
+    If `raw` is costly to compute, pass the raw rows it was made from as `key_source`.
     """
     claims = complete(standardize(raw))
-    flagged = flag_foreign_keys(claims, dimension_keys(star), key_source)
+    similar = claims if key_source is None else foreign_keys_of(key_source)
+    flagged = flag_foreign_keys(claims, dimension_keys(star), similar)
     is_refused = any_match({**VALIDITY_RULES, **_MISSING, **_OVERLONG_IDS, **_UNKNOWN})
     reason = first_match({**VALIDITY_RULES, **_MISSING, **_OVERLONG_IDS, **_OVERLONG_CODES, **_UNKNOWN})
     judged = flagged.withColumn("rejection_reason", F.when(is_refused, reason))

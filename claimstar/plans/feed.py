@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from claimstar.model.star import SERVICE_MONTH, Star
 from claimstar.operators.dedup import first_per_key, last_per_key
-from claimstar.operators.joins import among, union_all
+from claimstar.operators.joins import among, fits_broadcast, union_all
 from claimstar.plans import cleaning, facts
 from claimstar.plans.facts import FACT
 from claimstar.plans.loading import QUARANTINE_LOG
-from claimstar.schema import CLEAN_COLUMNS, FACT_CLAIMS, VERSION_ORDER
+from claimstar.schema import CLEAN_COLUMNS, DIMENSIONS, FACT_CLAIMS, VERSION_ORDER
 from claimstar.session import run_together
 from claimstar.sources.scratch import materialize
 from claimstar.sources.warehouse import Warehouse
@@ -30,12 +30,18 @@ RELEASED_CLAIMS = "released_claims"
 
 def loadable_records(feed: DataFrame, star: Star) -> DataFrame:
     """The cleaned records that could go into the fact."""
-    return facts.judge(feed, star).where("rejection_reason IS NULL").drop("rejection_reason")
+    return _judge(feed, star).where("rejection_reason IS NULL").drop("rejection_reason")
+
+
+def _judge(feed: DataFrame, star: Star) -> DataFrame:
+    """If checking the keys takes a shuffle, repeats of a record are merged first, since no salt would split them."""
+    is_shuffled = not all(fits_broadcast(star.read(dimension.name)) for dimension in DIMENSIONS)
+    return facts.judge(feed.distinct(), star, key_source=feed) if is_shuffled else facts.judge(feed, star)
 
 
 def _screen(feed: DataFrame, star: Star) -> tuple[DataFrame, DataFrame]:
     """Clean a feed once, and return its loadable and its refused records."""
-    judged = facts.judge(feed, star).withColumn("is_loadable", F.expr("rejection_reason IS NULL"))
+    judged = _judge(feed, star).withColumn("is_loadable", F.expr("rejection_reason IS NULL"))
     records = materialize(judged, "screened-records", partition_by=["is_loadable"])
     return records.where("is_loadable").drop("is_loadable", "rejection_reason"), records.where("NOT is_loadable")
 

@@ -96,8 +96,10 @@ class Screening:
         )
 
 
-def mark_loaded(claims: DataFrame, loaded_ids: DataFrame) -> DataFrame:
+def mark_loaded(claims: DataFrame, loaded_ids: DataFrame | None) -> DataFrame:
     """Add `is_loaded` to deduplicated claims. Right after the deduplication, this reuses its shuffle."""
+    if loaded_ids is None:
+        return claims.withColumn("is_loaded", F.lit(False))
     return claims.join(loaded_ids.selectExpr("claim_id", "true AS is_loaded"), "claim_id", "left")
 
 
@@ -128,8 +130,17 @@ def load_export(
 
     All of it is one commit, so a load that stopped can be run again, and a second run inserts nothing.
     """
-    marked = mark_loaded(cleaning.deduplicate(raw), loaded_ids_of(warehouse, raw))
-    screening = screen(facts.judge(marked, Star(warehouse.read), facts.foreign_keys_of(raw)))
+    screening = _screen_export(raw, Star(warehouse.read), loaded_ids_of(warehouse, raw))
+    return _write_export(warehouse, screening, on_violation, logged_at)
+
+
+def _screen_export(raw: DataFrame, dimensions: Star, loaded_ids: DataFrame | None) -> Screening:
+    return screen(facts.judge(mark_loaded(cleaning.deduplicate(raw), loaded_ids), dimensions, key_source=raw))
+
+
+def _write_export(
+    warehouse: Warehouse, screening: Screening, on_violation: OnViolation, logged_at: datetime | None = None
+) -> StageCounts:
     if on_violation == OnViolation.FAIL and (violations := screening.count(Outcome.VIOLATION)):
         examples = screening.rows(Outcome.VIOLATION).select("claim_id", "rejection_reason").take(5)
         raise ConstraintError(f"{violations} claims break a constraint, such as {[tuple(row) for row in examples]}")
@@ -192,8 +203,9 @@ def rebuild_star(
     """
     with warehouse.transaction():
         facts.create_fact(warehouse)
-        facts.copy_dimensions(dimensions, warehouse)
-        counts = load_export(warehouse, raw, on_violation)
+        steps = [partial(_screen_export, raw, dimensions, None), partial(facts.copy_dimensions, dimensions, warehouse)]
+        screening, _ = run_together(warehouse.spark, steps)
+        counts = _write_export(warehouse, screening, on_violation)
         written = warehouse.replace(RECONCILIATION, reconcile(warehouse, raw)).first()
         placed = written.loaded_to_fact + written.quarantined + written.no_submitted_date + written.constraint_breakers
         if placed != counts.deduplicated:

@@ -16,6 +16,13 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in storage.globStatus(location) or ())
 
 
+def last_matching(spark: SparkSession, pattern: str) -> str | None:
+    """The last path by name that matches a glob pattern, without fetching the others."""
+    storage, location = _locate(spark, pattern)
+    found = storage.globStatus(location)
+    return found[len(found) - 1].getPath().toString() if found else None
+
+
 def base_name(path: str) -> str:
     """The last part of a path."""
     return path.rsplit("/", 1)[-1]

@@ -44,8 +44,8 @@ class Warehouse:
         self._last_read: dict[str, tuple[_Entry, DataFrame]] = {}
         self._version = 0
         self._in_transaction = False
-        if manifests := files.matching(spark, f"{self.root}/_commits/*.json"):
-            latest = json.loads(files.read_text(spark, manifests[-1]))
+        if manifest := files.last_matching(spark, f"{self.root}/_commits/*.json"):
+            latest = json.loads(files.read_text(spark, manifest))
             self._tables = {name: _Entry(**entry) for name, entry in latest["tables"].items()}
             self._marks = latest["marks"]
             self._version = latest["version"]

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimstar.functions.dates import AGING_BOUNDS, days_later
-from claimstar.operators.dedup import first_per_key, last_per_key
+from claimstar.operators.dedup import first_per_key, last_per_key, once_per_id
 from claimstar.operators.joins import lookup
 from claimstar.plans.feed import insert_first_versions
 from claimstar.schema import VERSION_ORDER
@@ -48,7 +48,7 @@ def backfill(stored_feed: DataFrame, warehouse: Warehouse) -> None:
 def claim_status(feed: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Keep each claim's newest status and a digest of its history. Read the result with `current_statuses`."""
     columns = ["claim_id", *VERSION_ORDER, "claim_status", "denial_code", "paid_amount"]
-    versions = valid_records(feed).select(*columns).dropDuplicates(["record_id"])
+    versions = once_per_id(valid_records(feed).select(*columns), "record_id")
     digests = versions.groupBy("claim_id").agg(
         F.max(F.struct(*columns[1:])).alias("newest"),
         F.expr("min(changed_at) AS first_changed_at"),

@@ -12,6 +12,7 @@ from claimstar.functions.dates import utc_date
 from claimstar.functions.numbers import fraction, money_total, percent, rate_exceeds
 from claimstar.functions.rules import first_match
 from claimstar.model.star import IS_DECIDED, Star
+from claimstar.operators.dedup import once_per_id
 from claimstar.plans import cleaning
 from claimstar.plans.summaries import COUNTED_COLUMNS, RunningSummary
 from claimstar.schema import MIN_CLAIMS, VERSION_ORDER
@@ -58,7 +59,7 @@ def quality_windows(feed: DataFrame, warehouse: Warehouse) -> StreamJob:
         F.coalesce(first_match(cleaning.VALIDITY_RULES), F.lit("Accepted")).alias("outcome"),
         "billed_amount",
     )
-    days = outcomes.dropDuplicates(["record_id"]).groupBy("change_date", "outcome")
+    days = once_per_id(outcomes, "record_id").groupBy("change_date", "outcome")
     counts = days.agg(F.expr("count(*) AS record_count"), money_total("sum(billed_amount)").alias("total_billed"))
     return StreamJob("quality_windows", warehouse, counts, partial(warehouse.replace, DAILY_QUALITY), "complete")
 
@@ -81,7 +82,7 @@ def denial_alerts(
     baselines = materialize_summary(past, "denial-baselines")
 
     decisions = cleaning.clean_records(feed).where(f"{IS_DECIDED} AND payer_id IS NOT NULL")
-    once = decisions.select("record_id", "changed_at", "payer_id", "is_denied").dropDuplicates(["record_id"])
+    once = once_per_id(decisions.select("record_id", "changed_at", "payer_id", "is_denied"), "record_id")
     window = F.window("changed_at", f"{window_weeks} weeks", "1 week", MONDAY_OFFSET)
     counts = once.groupBy("payer_id", window).agg(F.expr("count(*) AS decisions"), F.expr("sum(is_denied) AS denials"))
 

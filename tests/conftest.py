@@ -9,7 +9,13 @@ from tests.support import NOTHING_BROADCAST, settings
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"})
+    tuning = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
+        # The tests run thousands of tiny queries, none of which lasts long enough to repay the optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    }
+    session = build_session("local[*]", tuning)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -85,6 +85,15 @@ def test_a_micro_batch_that_was_committed_is_not_applied_again(spark, warehouse,
     assert rows_of(job().warehouse.read("records")) == [(1,), (2,)]
 
 
+def test_copies_of_one_record_are_thinned_before_they_are_shuffled(spark, warehouse, inbox):
+    inbox.deliver(*[feed_record(1, 1, 0, "A")] * 25_000, feed_record(2, 1, 0, "B"))
+    stream = monitors.quality_windows(inbox.stream(spark), warehouse).start(availableNow=True)
+    stream.awaitTermination()
+    [dedup] = [each for each in stream.lastProgress.stateOperators if each.operatorName == "dedupe"]
+    assert dedup.customMetrics["numDroppedDuplicateRows"] < 10
+    assert rows_of(warehouse.read(monitors.DAILY_QUALITY)) == [(date(2022, 1, 1), "Accepted", 2, 200)]
+
+
 def test_the_fact_load_resumes_and_quarantines_each_bad_record_once(spark, warehouse):
     facts.seeded(warehouse, star_of(spark, [{}]))
     bad = feed_record(9, 1, 0, "A", payer_id="99")
