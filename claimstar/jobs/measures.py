@@ -6,85 +6,87 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimstar.model.measures import CORE_MEASURES, MEASURES, evaluate, evaluate_levels
+from claimstar.model.measures import CORE_MEASURES, MEASURES, Measures, evaluate, evaluate_levels
 from claimstar.model.star import Slicers, Star
 from claimstar.plans.dashboard import period_trend
 
 REPORTING_YEAR: Slicers = {"year": [2021]}
 
+# Decided claims of the reporting year that were not denied, or were denied for something the billing office can avoid.
+AVOIDABLE_DENIALS: Slicers = {
+    **REPORTING_YEAR,
+    "denial_category": ["Not Denied", "Billing Error", "Approval Missing"],
+    "claim_status": ["Paid", "Denied"],
+}
+
 
 def evaluate_measures(
     spark: SparkSession,
     folder: str,
-    measures: Sequence[str] = tuple(MEASURES),
-    by: Sequence[str] = ("year", "quarter", "payer_type", "specialty", "category", "denial_category"),
-    slicers: Slicers | None = None,
+    measures: Measures = tuple(MEASURES),
+    by: Sequence[str] = ("year", "quarter", "payer_type", "specialty", "category"),
+    slicers: Slicers = AVOIDABLE_DENIALS,
 ) -> DataFrame:
     """Evaluate any measures by any attributes under any slicers; by default all 13, across all five dimensions."""
-    return evaluate(Star.from_folder(spark, folder), measures, by, slicers)
+    return _evaluate(spark, folder, measures, by, slicers)
 
 
 def sliced_measures(spark: SparkSession, folder: str) -> DataFrame:
     """Evaluate the core measures per payer and status under all four slicers."""
-    slicers = {
-        **REPORTING_YEAR,
-        "payer_type": ["Private", "Public Assistance"],
-        "denial_category": ["Not Denied", "Billing Error", "Approval Missing"],
-        "claim_status": ["Paid", "Denied"],
-    }
-    return evaluate_measures(spark, folder, CORE_MEASURES, ["payer_name", "claim_status"], slicers)
+    slicers = {**AVOIDABLE_DENIALS, "payer_type": ["Private", "Public Assistance"]}
+    return _evaluate(spark, folder, CORE_MEASURES, ["payer_name", "claim_status"], slicers)
 
 
 def total_claims(spark: SparkSession, folder: str) -> DataFrame:
     """Count the claims of each month of service."""
-    return evaluate_measures(spark, folder, ["total_claims"], ["year", "month"])
+    return _evaluate(spark, folder, ["total_claims"], ["year", "month"])
 
 
 def denied_claims(spark: SparkSession, folder: str) -> DataFrame:
     """Count the denied claims of each payer and denial code."""
-    return evaluate_measures(spark, folder, ["denied_claims"], ["payer_name", "denial_code"])
+    return _evaluate(spark, folder, ["denied_claims"], ["payer_name", "denial_code"])
 
 
 def denial_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Give the denial rate of each department with each type of payer, as an unrounded fraction."""
-    return evaluate_measures(spark, folder, ["denial_rate"], ["department", "payer_type"])
+    return _evaluate(spark, folder, ["denial_rate"], ["department", "payer_type"])
 
 
 def paid_claims(spark: SparkSession, folder: str) -> DataFrame:
     """Show each payer's paid claims beside its claims under the slicer Denied, which the paid count ignores."""
     denied = {"claim_status": ["Denied"]}
-    return evaluate_measures(spark, folder, ["total_claims", "paid_claims"], ["payer_name"], denied)
+    return _evaluate(spark, folder, ["total_claims", "paid_claims"], ["payer_name"], denied)
 
 
 def pending_claims(spark: SparkSession, folder: str) -> DataFrame:
     """Count the claims of each payer and year that still await a decision."""
-    return evaluate_measures(spark, folder, ["pending_claims"], ["payer_name", "year"])
+    return _evaluate(spark, folder, ["pending_claims"], ["payer_name", "year"])
 
 
 def total_billed(spark: SparkSession, folder: str) -> DataFrame:
     """Sum the dollars billed for each procedure category and year."""
-    return evaluate_measures(spark, folder, ["total_billed"], ["category", "year"])
+    return _evaluate(spark, folder, ["total_billed"], ["category", "year"])
 
 
 def total_denied_billed(spark: SparkSession, folder: str) -> DataFrame:
     """Sum the denied dollars of each specialty and denial category."""
-    return evaluate_measures(spark, folder, ["total_denied_billed"], ["specialty", "denial_category"])
+    return _evaluate(spark, folder, ["total_denied_billed"], ["specialty", "denial_category"])
 
 
 def total_paid(spark: SparkSession, folder: str) -> DataFrame:
     """Sum the dollars paid by each type of payer, by status, as payments also occur on claims not marked Paid."""
-    return evaluate_measures(spark, folder, ["total_paid"], ["payer_type", "claim_status"])
+    return _evaluate(spark, folder, ["total_paid"], ["payer_type", "claim_status"])
 
 
 def avg_days_to_payment(spark: SparkSession, folder: str) -> DataFrame:
     """Give each payer's mean days from submission to payment."""
-    return evaluate_measures(spark, folder, ["avg_days_to_payment"], ["payer_name"])
+    return _evaluate(spark, folder, ["avg_days_to_payment"], ["payer_name"])
 
 
 def denial_rate_mom_change(spark: SparkSession, folder: str) -> DataFrame:
     """Show each payer's monthly denial rate in the reporting year beside the previous month's, and the change."""
     measures = ["total_claims", "denial_rate", "prior_rate", "mom_change"]
-    return evaluate_measures(spark, folder, measures, ["payer_name", "year", "month"], REPORTING_YEAR)
+    return _evaluate(spark, folder, measures, ["payer_name", "year", "month"], REPORTING_YEAR)
 
 
 def denial_rate_prior_period(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,7 +98,7 @@ def share_of_denied_dollars(spark: SparkSession, folder: str) -> DataFrame:
     """Show three categories' share of each payer's denied dollars, against a total that ignores the category slicer."""
     measures = ["total_denied_billed", "all_reasons_denied_billed", "share_of_denied_dollars"]
     slicers = {**REPORTING_YEAR, "denial_category": ["Approval Missing", "Clinical Basis", "Billing Error"]}
-    return evaluate_measures(spark, folder, measures, ["payer_name", "denial_category"], slicers)
+    return _evaluate(spark, folder, measures, ["payer_name", "denial_category"], slicers)
 
 
 def provider_rate_min_volume(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,3 +106,9 @@ def provider_rate_min_volume(spark: SparkSession, folder: str) -> DataFrame:
     measures = ["total_claims", "denied_claims", "rate_min_volume"]
     levels = [["provider_name", "year"], ["provider_name"]]
     return evaluate_levels(Star.from_folder(spark, folder), measures, levels).drop("level")
+
+
+def _evaluate(
+    spark: SparkSession, folder: str, measures: Measures, by: Sequence[str], slicers: Slicers | None = None
+) -> DataFrame:
+    return evaluate(Star.from_folder(spark, folder), measures, by, slicers)

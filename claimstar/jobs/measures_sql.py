@@ -106,19 +106,24 @@ PROVIDER_RATE_MIN_VOLUME = f"""
     FROM fact_claims {PROVIDERS} {DAYS} GROUP BY GROUPING SETS ((provider_name, year), (provider_name))
 """
 
+_GROUP = "year, quarter, payer_type, specialty, category"
+
 EVALUATE_MEASURES = f"""
-    WITH claims AS MATERIALIZED (SELECT * FROM fact_claims {PAYERS} {PROVIDERS} {PROCEDURES} {REASONS} {DAYS}),
-    own AS (
-        SELECT year, quarter, payer_type, specialty, category, denial_category, {CORE_MEASURES}
-        FROM claims GROUP BY ALL),
+    WITH claims AS MATERIALIZED (
+        SELECT *, claim_status IN ('Paid', 'Denied') AS has_status,
+            denial_category IN ('Not Denied', 'Billing Error', 'Approval Missing') AS has_reason
+        FROM fact_claims {PAYERS} {PROVIDERS} {PROCEDURES} {REASONS} {DAYS}),
+    own AS (SELECT {_GROUP}, {CORE_MEASURES} FROM claims WHERE has_status AND has_reason AND year = 2021 GROUP BY ALL),
+    any_status AS (
+        SELECT {_GROUP}, {PAID_COUNT} AS paid, {PENDING_COUNT} AS pending FROM claims WHERE has_reason GROUP BY ALL),
+    any_reason AS (SELECT {_GROUP}, {DENIED_DOLLARS} AS dollars FROM claims WHERE has_status GROUP BY ALL),
     prior AS (
-        SELECT year(later) AS year, quarter(later) AS quarter, payer_type, specialty, category, denial_category,
-            {RATE} AS prior_rate
-        FROM (SELECT * EXCLUDE (year, quarter), service_date + INTERVAL 1 MONTH AS later FROM claims) GROUP BY ALL),
-    all_reasons AS (
-        SELECT year, quarter, payer_type, specialty, category, {DENIED_DOLLARS} AS dollars FROM claims GROUP BY ALL)
-    SELECT own.*, prior_rate, denial_rate - coalesce(prior_rate, 0) AS mom_change,
+        SELECT year(later) AS year, quarter(later) AS quarter, payer_type, specialty, category, {RATE} AS prior_rate
+        FROM (SELECT * EXCLUDE (year, quarter), service_date + INTERVAL 1 MONTH AS later FROM claims)
+        WHERE has_status AND has_reason GROUP BY ALL)
+    SELECT own.* REPLACE (paid AS paid_claims, pending AS pending_claims),
+        prior_rate, denial_rate - coalesce(prior_rate, 0) AS mom_change,
         {share("total_denied_billed", "dollars")} AS share_of_denied_dollars,
         if(total_claims >= 50, denial_rate, NULL) AS rate_min_volume
-    FROM own NATURAL JOIN all_reasons NATURAL LEFT JOIN prior
+    FROM own NATURAL JOIN any_status NATURAL JOIN any_reason NATURAL LEFT JOIN prior
 """

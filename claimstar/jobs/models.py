@@ -10,7 +10,7 @@ from claimstar.learning import denials, forecast, payment_delay, segments
 from claimstar.model.star import Star
 from claimstar.sources.warehouse import Warehouse
 
-# Models learn from what came before this day and are judged on the rest.
+# Models learn from what came before this day and are evaluated on the rest.
 CUTOFF = date(2021, 7, 1)
 
 

@@ -13,16 +13,17 @@ ignores, and each measure then adds up the cells that it may see.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from enum import Enum
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimstar.functions.numbers import fraction, fraction_or_zero, money_total
 from claimstar.model.calendar import fill_years, month_earlier, with_period_starts
-from claimstar.model.star import Slicers, Star, attributes_of, check_slicers, matches
+from claimstar.model.star import TOTALS, Slicers, Star, attributes_of, check_slicers, matches
 from claimstar.operators.joins import union_all
 from claimstar.schema import DIM_DATE, DIM_DENIAL_REASON, MIN_CLAIMS
 from claimstar.sources.scratch import materialize_summary
@@ -43,19 +44,20 @@ class Scope(Enum):
         return self.value
 
 
-Terms = dict[str, tuple[str, Scope]]
+class Term(NamedTuple):
+    """A sum that measures are made of: one of the star's totals, taken in a scope."""
 
-# The sums that measures are made of: one of the star's totals, taken in a scope.
-TERMS: Terms = {
-    **{
-        name: (name, Scope.OWN)
-        for name in ("claims", "denials", "billed", "denied_billed", "payments", "payment_days", "dated_payments")
-    },
-    "any_status_paid": ("paid", Scope.ANY_STATUS),
-    "any_status_pending": ("pending", Scope.ANY_STATUS),
-    "any_reason_denied_billed": ("denied_billed", Scope.ANY_REASON),
-    "earlier_claims": ("claims", Scope.MONTH_EARLIER),
-    "earlier_denials": ("denials", Scope.MONTH_EARLIER),
+    total: str
+    scope: Scope = Scope.OWN
+
+
+TERMS = {
+    **{name: Term(name) for name in TOTALS},
+    "any_status_paid": Term("paid", Scope.ANY_STATUS),
+    "any_status_pending": Term("pending", Scope.ANY_STATUS),
+    "any_reason_denied_billed": Term("denied_billed", Scope.ANY_REASON),
+    "earlier_claims": Term("claims", Scope.MONTH_EARLIER),
+    "earlier_denials": Term("denials", Scope.MONTH_EARLIER),
 }
 
 
@@ -67,6 +69,10 @@ class Measure:
     terms: tuple[str, ...]
 
 
+# Names from `MEASURES`, or measures of the caller's own by the names their columns should have.
+Measures = Sequence[str] | Mapping[str, Measure]
+
+
 def rate_with_min_volume(denials: str, claims: str, min_claims: int = MIN_CLAIMS) -> Column:
     """The denial rate, or null where it rests on too few claims."""
     return F.when(F.col(claims) >= min_claims, fraction(denials, claims))
@@ -111,75 +117,98 @@ CORE_MEASURES = (
 )
 
 
-def evaluate(star: Star, measures: Sequence[str], by: Sequence[str] = (), slicers: Slicers | None = None) -> DataFrame:
-    """The measures for each combination of `by` that has a claim under the slicers; without `by`, one total row."""
+def evaluate(star: Star, measures: Measures, by: Sequence[str] = (), slicers: Slicers | None = None) -> DataFrame:
+    """The measures for each combination of `by` that has a claim under the slicers; without `by`, one total row.
+
+    Measures can look past `slicers`, but never past a restriction of the star itself.
+    """
     return evaluate_levels(star, measures, [by], slicers).drop("level")
 
 
 def evaluate_levels(
-    star: Star, measures: Sequence[str], levels: Sequence[Sequence[str]], slicers: Slicers | None = None
+    star: Star, measures: Measures, levels: Sequence[Sequence[str]], slicers: Slicers | None = None
 ) -> DataFrame:
     """Evaluate measures at several groupings together, such as details and their totals.
 
-    `level` is the position of a row's grouping in `levels`, and attributes outside that grouping are null. Measures
-    can look past `slicers`, but never past a restriction of the star itself.
+    `level` is the position of a row's grouping in `levels`, and attributes outside that grouping are null.
     """
-    check_slicers(slicers := slicers or {})
     chosen = _look_up(measures)
-    terms = {name: TERMS[name] for name in ["claims", *(term for each in chosen.values() for term in each.terms)]}
-    by = list(dict.fromkeys(name for level in levels for name in level))
-    if len({frozenset(level) for level in levels}) < len(levels):
-        raise ValueError("each grouping can be given only once")
+    needed = ["claims", *(term for measure in chosen.values() for term in measure.terms)]
+    request = _Request({name: TERMS[name] for name in needed}, levels, slicers or {})
 
-    sums = _sum_terms(_cells(star, terms, levels, slicers), terms, levels, by, slicers)
-    grand_totals = [position for position, level in enumerate(levels) if not level]
-    shown = sums.where((F.col("claims") > 0) | F.col("level").isin(grand_totals))
-    return shown.select("level", *by, *(each.formula(*each.terms).alias(name) for name, each in chosen.items()))
+    star = star.sliced(request.binding_slicers)
+    cells = _cells_with_prior(star, request) if Scope.MONTH_EARLIER in request.scopes else _cells(star, request)
+    shown = _sum_terms(cells, request).where((F.col("claims") > 0) | F.col("level").isin(request.grand_totals))
+    return shown.select("level", *request.by, *(each.formula(*each.terms).alias(name) for name, each in chosen.items()))
 
 
-def _look_up(names: Sequence[str]) -> dict[str, Measure]:
+def _look_up(measures: Measures) -> Mapping[str, Measure]:
+    if isinstance(measures, Mapping):
+        return measures
     known = MEASURES | SUPPORTING_MEASURES
-    if unknown := [name for name in names if name not in known]:
+    if unknown := [name for name in measures if name not in known]:
         raise ValueError(f"unknown measures {unknown}; choose from {list(known)}")
-    return {name: known[name] for name in names}
+    return {name: known[name] for name in measures}
+
+
+class _Request:
+    """The terms, groupings and slicers of one evaluation, and what follows from them."""
 
+    def __init__(self, terms: Mapping[str, Term], levels: Sequence[Sequence[str]], slicers: Slicers) -> None:
+        check_slicers(slicers)
+        if len({frozenset(level) for level in levels}) < len(levels):
+            raise ValueError("each grouping can be given only once")
+        self.terms = terms
+        self.levels = levels
+        self.scopes = {term.scope for term in terms.values()}
+        self.totals = list(dict.fromkeys(term.total for term in terms.values()))
+        self.by = list(dict.fromkeys(name for level in levels for name in level))
+        self.grand_totals = [position for position, level in enumerate(levels) if not level]
 
-def _cells(star: Star, terms: Terms, levels: Sequence[Sequence[str]], slicers: Slicers) -> DataFrame:
-    """Totals by the grouped attributes and those of relaxed slicers, once per `level` and `is_earlier` they serve."""
-    scopes = {scope for _, scope in terms.values()}
-    relaxed = [name for name in slicers if any(name in scope.attributes for scope in scopes)]
-    star = star.sliced({name: values for name, values in slicers.items() if name not in relaxed})
-    grain = list(dict.fromkeys([*(name for level in levels for name in level), *relaxed]))
-    totals = list(dict.fromkeys(total for total, _ in terms.values()))
-    every_level = ", ".join(f"struct({position} AS level, false AS is_earlier)" for position in range(len(levels)))
-    if Scope.MONTH_EARLIER not in scopes:
-        return star.totals(grain, totals).selectExpr("*", f"inline(array({every_level}))")
+        # A slicer that binds every term filters the claims. One that some term looks past must wait for the cells.
+        relaxed = {name for scope in self.scopes for name in scope.attributes}
+        self.binding_slicers = {name: values for name, values in slicers.items() if name not in relaxed}
+        self.relaxed_slicers = {name: values for name, values in slicers.items() if name in relaxed}
+        self.grain = list(dict.fromkeys([*self.by, *self.relaxed_slicers]))
 
-    if "service_date" in (*grain, *slicers):
+    @property
+    def own_use_at_every_level(self) -> str:
+        uses = (f"struct({position} AS level, false AS is_earlier)" for position in range(len(self.levels)))
+        return f"array({', '.join(uses)})"
+
+
+def _cells(star: Star, request: _Request) -> DataFrame:
+    """Totals at the request's grain, repeated for each `level`."""
+    return star.totals(request.grain, request.totals).selectExpr("*", f"inline({request.own_use_at_every_level})")
+
+
+def _cells_with_prior(star: Star, request: _Request) -> DataFrame:
+    """Like `_cells`, but a day's totals also appear, as `is_earlier`, under the periods that look back at that day."""
+    if "service_date" in (*request.grain, *request.binding_slicers):
         raise ValueError("use date_key rather than service_date to compare with the prior period")
-    days = _uses_of_days(star, levels, slicers)
-    undated = [name for name in grain if name not in Scope.MONTH_EARLIER.attributes]
-    if undated == grain:
+    days = _uses_of_days(star, request)
+    undated = [name for name in request.grain if name not in Scope.MONTH_EARLIER.attributes]
+    if undated == request.grain:
         # Nothing names the calendar, so a claim outside it still counts in its own row.
-        uses = f"coalesce(uses, array({every_level}))"
+        uses = f"coalesce(uses, {request.own_use_at_every_level})"
     else:
-        uses, star = "uses", star.served_between(*days.selectExpr("min(service_date)", "max(service_date)").first())
-    daily = star.totals([*undated, "service_date"], totals)
+        uses = "uses"
+        star = star.served_between(*days.selectExpr("min(service_date)", "max(service_date)").first())
+    daily = star.totals([*undated, "service_date"], request.totals)
     return daily.join(days, "service_date", "left").selectExpr(*daily.columns, f"inline({uses})")
 
 
-def _uses_of_days(star: Star, levels: Sequence[Sequence[str]], slicers: Slicers) -> DataFrame:
-    """For each service date, its `uses`: the levels and periods that count it as their own or as a month earlier.
+def _uses_of_days(star: Star, request: _Request) -> DataFrame:
+    """For each service date, its few `uses`: the levels and periods that count it as their own or as a month earlier.
 
     Periods are taken whole even where the calendar has gaps; only afterwards do the days it lacks drop out.
     """
     dated = Scope.MONTH_EARLIER.attributes
     calendar = star.members(DIM_DATE)
-    selected = with_period_starts(fill_years(calendar)).where(
-        matches({name: values for name, values in slicers.items() if name in dated})
-    )
+    date_slicers = {name: values for name, values in request.relaxed_slicers.items() if name in dated}
+    selected = with_period_starts(fill_years(calendar)).where(matches(date_slicers))
     parts = []
-    for position, level in enumerate(levels):
+    for position, level in enumerate(request.levels):
         period = [name for name in level if name in dated]
         own = selected.selectExpr("date_key AS service_date", f"{position} AS level", "false AS is_earlier", *period)
         earlier = month_earlier(selected, period).selectExpr("earlier_date", str(position), "true", *period)
@@ -189,35 +218,35 @@ def _uses_of_days(star: Star, levels: Sequence[Sequence[str]], slicers: Slicers)
     return materialize_summary(per_day, "uses-of-days")
 
 
-def _sum_terms(
-    cells: DataFrame, terms: Terms, levels: Sequence[Sequence[str]], by: Sequence[str], slicers: Slicers
-) -> DataFrame:
+def _sum_terms(cells: DataFrame, request: _Request) -> DataFrame:
     """One row per level and combination of its attributes, with a column per term."""
-    scopes = {scope for _, scope in terms.values()} & {Scope.ANY_STATUS, Scope.ANY_REASON}
-    relaxed = {name: values for name, values in slicers.items() if any(name in scope.attributes for scope in scopes)}
 
     def visible_in(scope: Scope) -> Column:
-        obeyed = {name: values for name, values in relaxed.items() if name not in scope.attributes}
+        # Slicers on the calendar have already decided which uses a day has.
+        ignored = scope.attributes | Scope.MONTH_EARLIER.attributes
+        obeyed = {name: values for name, values in request.relaxed_slicers.items() if name not in ignored}
         return matches(obeyed) & (F.col("is_earlier") == (scope is Scope.MONTH_EARLIER))
 
     def at_own_levels(name: str) -> Column:
-        positions = [position for position, level in enumerate(levels) if name in level]
-        if len(positions) == len(levels):
+        positions = [position for position, level in enumerate(request.levels) if name in level]
+        if len(positions) == len(request.levels):
             return F.col(name)
         return F.when(F.col("level").isin(positions), F.col(name)).alias(name)
 
     # A grand total has a row even without claims.
-    if grand_totals := [(position,) for position, level in enumerate(levels) if not level]:
-        cells = union_all([cells, literal_table(cells.sparkSession, grand_totals, "level int")])
-    visible = {scope: visible_in(scope) for _, scope in terms.values()}
-    sums = cells.groupBy("level", *map(at_own_levels, by)).agg(
-        *(F.sum(F.when(visible[scope], F.col(total))).alias(name) for name, (total, scope) in terms.items())
+    if request.grand_totals:
+        cells = union_all([cells, literal_table(cells.sparkSession, zip(request.grand_totals), "level int")])
+    visible = {scope: visible_in(scope) for scope in request.scopes}
+    sums = cells.groupBy("level", *map(at_own_levels, request.by)).agg(
+        *(F.sum(F.when(visible[term.scope], F.col(term.total))).alias(name) for name, term in request.terms.items())
     )
 
     # Ignoring a grouped attribute means adding up the sibling rows, of which there is one per status or reason.
-    widened = {
-        name: F.sum(name).over(Window.partitionBy("level", *(each for each in by if each not in scope.attributes)))
-        for name, (_, scope) in terms.items()
-        if scope in scopes and scope.attributes.intersection(by)
+    siblings = {
+        scope: Window.partitionBy("level", *(name for name in request.by if name not in scope.attributes))
+        for scope in (Scope.ANY_STATUS, Scope.ANY_REASON)
+        if scope.attributes.intersection(request.by)
     }
-    return sums.withColumns(widened)
+    return sums.withColumns(
+        {name: F.sum(name).over(siblings[term.scope]) for name, term in request.terms.items() if term.scope in siblings}
+    )

@@ -58,16 +58,16 @@ def load_batches(warehouse: Warehouse, feed: DataFrame) -> None:
     if not pending:
         return
     raw = feed.where(F.col("batch_no").isin(pending))
-    claims = facts.judge(cleaning.deduplicate(raw, ["batch_no"]), Star(warehouse.read), key_source=raw)
+    claims = facts.assess(cleaning.deduplicate(raw, ["batch_no"]), Star(warehouse.read), key_source=raw)
     preparations = [
-        partial(materialize, claims, "judged-claims", partition_by=["batch_no"]),
+        partial(materialize, claims, "assessed-claims", partition_by=["batch_no"]),
         partial(materialize, loaded_ids_of(warehouse, raw), "loaded-ids"),
         warehouse.read(facts.FACT).count,
     ]
-    judged, loaded_ids, fact_rows = run_together(warehouse.spark, preparations)
+    assessed, loaded_ids, fact_rows = run_together(warehouse.spark, preparations)
 
     for batch_no in pending:
-        screening = screen(mark_loaded(judged.where(f"batch_no = {batch_no}"), loaded_ids))
+        screening = screen(mark_loaded(assessed.where(f"batch_no = {batch_no}"), loaded_ids))
         with warehouse.transaction():
             counts = _write_batch(warehouse, screening)
             fact_rows += counts.inserted

@@ -37,10 +37,10 @@ def insert_missing(warehouse: Warehouse, dimension: Dimension, staged: DataFrame
     field is null or if a text is too long.
     """
     stored = warehouse.read(dimension.name)
-    judged = _judge(dimension, staged, stored, repeats_conflict=True)
-    new = lookup(judged, stored.select(dimension.key), [dimension.key], "left_anti", key_source=staged)
+    assessed = _assess(dimension, staged, stored, repeats_conflict=True)
+    new = lookup(assessed, stored.select(dimension.key), [dimension.key], "left_anti", key_source=staged)
     route = F.expr(f"if(rejection_reason IS NULL, '{dimension.name}', '{set_aside_table(dimension)}')")
-    set_aside = {set_aside_table(dimension): judged.columns}
+    set_aside = {set_aside_table(dimension): assessed.columns}
     return warehouse.write_routed(new, route, replace=set_aside, append=[dimension.name])[dimension.name]
 
 
@@ -58,19 +58,19 @@ def upsert(warehouse: Warehouse, dimension: Dimension, staged: DataFrame) -> Dat
     """
     stored = warehouse.read(dimension.name)
     columns = list(dimension.columns)
-    judged = materialize(_judge(dimension, staged, stored, repeats_conflict=False), "staged-members")
-    usable = judged.where("rejection_reason IS NULL")
+    assessed = materialize(_assess(dimension, staged, stored, repeats_conflict=False), "staged-members")
+    usable = assessed.where("rejection_reason IS NULL")
     compared = usable.join(stored.select(dimension.key, F.struct(*columns).alias("stored")), dimension.key, "left")
     changed = compared.where(~F.col("stored").eqNullSafe(F.struct(*columns)))
     labelled = changed.selectExpr(*columns, "if(stored IS NULL, 'inserted', 'updated') AS action")
     changes = materialize(labelled, "member-changes")
     merged = stored.join(changes, dimension.key, "left_anti").select(*columns).union(changes.drop("action"))
-    refused = judged.where("rejection_reason IS NOT NULL")
+    refused = assessed.where("rejection_reason IS NOT NULL")
     warehouse.replace_all({dimension.name: merged, set_aside_table(dimension): refused})
     return changes
 
 
-def _judge(dimension: Dimension, staged: DataFrame, stored: DataFrame, repeats_conflict: bool) -> DataFrame:
+def _assess(dimension: Dimension, staged: DataFrame, stored: DataFrame, repeats_conflict: bool) -> DataFrame:
     """The different staged rows, each with its `copies` and the `rejection_reason` that applies, if any."""
     key, columns = dimension.key, list(dimension.columns)
     staged = with_weekend_flag(staged) if dimension is DIM_DATE else staged

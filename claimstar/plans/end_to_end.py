@@ -74,8 +74,4 @@ def _reset(warehouse: Warehouse, base_dimensions: Star | None) -> None:
 def _load(warehouse: Warehouse, on_violation: OnViolation) -> None:
     delivered = [each for each in DIMENSIONS if warehouse.folders(staging.staging_table(each))]
     dimensions.load_dimensions(warehouse, {each: staging.staged_rows(warehouse, each) for each in delivered})
-
-    raw = staging.staged_rows(warehouse, RAW_CLAIMS)
-    is_first_export = warehouse.mark(facts.LAST_CLAIM_KEY) == 0
-    loading.load_export(warehouse, raw, on_violation)
-    warehouse.replace(loading.RECONCILIATION, loading.reconcile(warehouse, raw, whole_fact=is_first_export))
+    loading.load_export(warehouse, staging.staged_rows(warehouse, RAW_CLAIMS), on_violation, audited=True)

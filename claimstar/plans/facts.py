@@ -46,7 +46,7 @@ def foreign_keys_of(raw: DataFrame) -> DataFrame:
     return standardize(raw, columns).fillna(NO_DENIAL_CODE, "denial_code")
 
 
-def judge(raw: DataFrame, star: Star, key_source: DataFrame | None = None) -> DataFrame:
+def assess(raw: DataFrame, star: Star, key_source: DataFrame | None = None) -> DataFrame:
     """Clean every row and add the `rejection_reason` that keeps it out of the fact, null if it can be loaded.
 
     The validity rules come first, then missing values, over-long values and unknown keys. A code that its dimension
@@ -59,8 +59,8 @@ def judge(raw: DataFrame, star: Star, key_source: DataFrame | None = None) -> Da
     flagged = flag_foreign_keys(claims, dimension_keys(star), similar)
     is_refused = any_match({**VALIDITY_RULES, **_MISSING, **_OVERLONG_IDS, **_UNKNOWN})
     reason = first_match({**VALIDITY_RULES, **_MISSING, **_OVERLONG_IDS, **_OVERLONG_CODES, **_UNKNOWN})
-    judged = flagged.withColumn("rejection_reason", F.when(is_refused, reason))
-    return judged.selectExpr(*claims.columns, "rejection_reason")
+    assessed = flagged.withColumn("rejection_reason", F.when(is_refused, reason))
+    return assessed.selectExpr(*claims.columns, "rejection_reason")
 
 
 def create_fact(warehouse: Warehouse, claims: DataFrame | None = None) -> None:

@@ -1,6 +1,6 @@
 """Applying a feed of claim versions: merging them into the fact, or using them to release quarantined claims.
 
-Unlike an export, a feed is not deduplicated by claim id. Each record is judged alone, so a bad version never hides a
+Unlike an export, a feed is not deduplicated by claim id. Each record is checked alone, so a bad version never hides a
 good one. Versions are ordered by `changed_at`, then `record_id`.
 """
 
@@ -30,19 +30,19 @@ RELEASED_CLAIMS = "released_claims"
 
 def loadable_records(feed: DataFrame, star: Star) -> DataFrame:
     """The cleaned records that could go into the fact."""
-    return _judge(feed, star).where("rejection_reason IS NULL").drop("rejection_reason")
+    return _assess(feed, star).where("rejection_reason IS NULL").drop("rejection_reason")
 
 
-def _judge(feed: DataFrame, star: Star) -> DataFrame:
+def _assess(feed: DataFrame, star: Star) -> DataFrame:
     """If checking the keys takes a shuffle, repeats of a record are merged first, since no salt would split them."""
     is_shuffled = not all(fits_broadcast(star.read(dimension.name)) for dimension in DIMENSIONS)
-    return facts.judge(feed.distinct(), star, key_source=feed) if is_shuffled else facts.judge(feed, star)
+    return facts.assess(feed.distinct(), star, key_source=feed) if is_shuffled else facts.assess(feed, star)
 
 
 def _screen(feed: DataFrame, star: Star) -> tuple[DataFrame, DataFrame]:
     """Clean a feed once, and return its loadable and its refused records."""
-    judged = _judge(feed, star).withColumn("is_loadable", F.expr("rejection_reason IS NULL"))
-    records = materialize(judged, "screened-records", partition_by=["is_loadable"])
+    assessed = _assess(feed, star).withColumn("is_loadable", F.expr("rejection_reason IS NULL"))
+    records = materialize(assessed, "screened-records", partition_by=["is_loadable"])
     return records.where("is_loadable").drop("is_loadable", "rejection_reason"), records.where("NOT is_loadable")
 
 

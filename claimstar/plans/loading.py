@@ -104,7 +104,7 @@ def mark_loaded(claims: DataFrame, loaded_ids: DataFrame | None) -> DataFrame:
 
 
 def screen(claims: DataFrame) -> Screening:
-    """Sort an export's claims, deduplicated, judged and marked as loaded or not, into outcomes."""
+    """Sort an export's claims, deduplicated, assessed and marked as loaded or not, into outcomes."""
     rules = {
         Outcome.REJECTED: f"rejection_reason IN ({', '.join(map(quoted, cleaning.REJECTION_RULES))})",
         Outcome.UNDATED: f"rejection_reason = {quoted(cleaning.UNDATED)}",
@@ -124,18 +124,39 @@ def load_export(
     warehouse: Warehouse,
     raw: DataFrame,
     on_violation: OnViolation = OnViolation.SET_ASIDE,
+    audited: bool = False,
     logged_at: datetime | None = None,
 ) -> StageCounts:
     """Append an export's new claims to the fact and replace the log, the set-aside claims and the stage counts.
 
-    All of it is one commit, so a load that stopped can be run again, and a second run inserts nothing.
+    All of it is one commit, so a load that stopped can be run again, and a second run inserts nothing. An `audited`
+    load also writes its reconciliation, at the price of a second search of the fact, and commits only if every claim
+    is found in one of the written tables.
     """
-    screening = _screen_export(raw, Star(warehouse.read), loaded_ids_of(warehouse, raw))
-    return _write_export(warehouse, screening, on_violation, logged_at)
+    is_first = not warehouse.folders(FACT)
+    screening = _screen_export(raw, Star(warehouse.read), None if is_first else loaded_ids_of(warehouse, raw))
+    with warehouse.transaction():
+        counts = _write_export(warehouse, screening, on_violation, logged_at)
+        if audited:
+            _audit(warehouse, raw, counts, None if is_first else screening.rows(Outcome.KNOWN, Outcome.NEW))
+    return counts
+
+
+def rebuild_star(
+    warehouse: Warehouse, raw: DataFrame, dimensions: Star, on_violation: OnViolation = OnViolation.SET_ASIDE
+) -> StageCounts:
+    """Replace the star by the given dimensions and an audited load of one export. On an error, the old star stays."""
+    with warehouse.transaction():
+        facts.create_fact(warehouse)
+        steps = [partial(_screen_export, raw, dimensions, None), partial(facts.copy_dimensions, dimensions, warehouse)]
+        screening, _ = run_together(warehouse.spark, steps)
+        counts = _write_export(warehouse, screening, on_violation)
+        _audit(warehouse, raw, counts)
+    return counts
 
 
 def _screen_export(raw: DataFrame, dimensions: Star, loaded_ids: DataFrame | None) -> Screening:
-    return screen(facts.judge(mark_loaded(cleaning.deduplicate(raw), loaded_ids), dimensions, key_source=raw))
+    return screen(facts.assess(mark_loaded(cleaning.deduplicate(raw), loaded_ids), dimensions, key_source=raw))
 
 
 def _write_export(
@@ -161,16 +182,21 @@ def _write_export(
     return counts
 
 
-def reconcile(warehouse: Warehouse, raw: DataFrame, whole_fact: bool = True) -> DataFrame:
+def _audit(warehouse: Warehouse, raw: DataFrame, counts: StageCounts, accepted: DataFrame | None = None) -> None:
+    written = warehouse.replace(RECONCILIATION, reconcile(warehouse, raw, accepted)).first()
+    placed = written.loaded_to_fact + written.quarantined + written.no_submitted_date + written.constraint_breakers
+    if placed != counts.deduplicated:
+        raise ConstraintError(f"{counts.deduplicated} claims came in, but {placed} were written")
+
+
+def reconcile(warehouse: Warehouse, raw: DataFrame, accepted: DataFrame | None = None) -> DataFrame:
     """One row that compares the claim ids of the last export with the tables as they were written.
 
     `unaccounted_for` is explained by the claims without a submission date and those that break a constraint, less
-    one if some claim id is null. When the fact holds other exports too, pass `whole_fact=False` to count only the
-    claims that this one accepted.
+    one if some claim id is null. When the fact holds other exports too, pass this one's `accepted` claims to count
+    only those.
     """
-    loaded = warehouse.read(FACT)
-    if not whole_fact:
-        loaded = facts.known_ids(warehouse, materialize(cleaning.clean_export(raw).select("claim_id"), "accepted-ids"))
+    loaded = warehouse.read(FACT) if accepted is None else facts.known_ids(warehouse, accepted)
     is_undated = f"rejection_reason = {quoted(cleaning.UNDATED)}"
     counts = union_all(
         [
@@ -191,23 +217,3 @@ def reconcile(warehouse: Warehouse, raw: DataFrame, whole_fact: bool = True) ->
         "no_submitted_date",
         "constraint_breakers",
     )
-
-
-def rebuild_star(
-    warehouse: Warehouse, raw: DataFrame, dimensions: Star, on_violation: OnViolation = OnViolation.SET_ASIDE
-) -> StageCounts:
-    """Replace the star by the given dimensions and the claims of one export, and write the reconciliation.
-
-    The written tables are audited before they are published: if any claim is in none of the fact, the log and the
-    set-aside table, the old star stays.
-    """
-    with warehouse.transaction():
-        facts.create_fact(warehouse)
-        steps = [partial(_screen_export, raw, dimensions, None), partial(facts.copy_dimensions, dimensions, warehouse)]
-        screening, _ = run_together(warehouse.spark, steps)
-        counts = _write_export(warehouse, screening, on_violation)
-        written = warehouse.replace(RECONCILIATION, reconcile(warehouse, raw)).first()
-        placed = written.loaded_to_fact + written.quarantined + written.no_submitted_date + written.constraint_breakers
-        if placed != counts.deduplicated:
-            raise ConstraintError(f"{counts.deduplicated} claims came in, but {placed} were written")
-    return counts

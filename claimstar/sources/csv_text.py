@@ -86,8 +86,8 @@ def parse_lines(lines: DataFrame, table: Table, max_field_width: int | None = No
     faults += [f"`{name} text` IS NOT NULL AND `{name}` IS NULL" for name in names if table.columns[name] != TEXT]
     if max_field_width is not None:
         faults += [f"(length(`{name} text`) > {max_field_width}) IS TRUE" for name in names]
-    judged = typed.withColumn("is_malformed", F.expr(" OR ".join(faults)))
-    return judged.selectExpr(
+    assessed = typed.withColumn("is_malformed", F.expr(" OR ".join(faults)))
+    return assessed.selectExpr(
         *lines.columns, "is_malformed", *(f"if(is_malformed, NULL, `{name}`) AS `{name}`" for name in names)
     )
 

@@ -80,7 +80,7 @@ PARTLY_OPEN = (
     approx_payment_percentiles,
 )
 
-# Models have no fixed result; they are judged on held-out data instead.
+# Models have no fixed result; they are evaluated on held-out data instead.
 STATED_JOBS = [name for name, job in JOBS.items() if job.__module__ != models.__name__]
 
 

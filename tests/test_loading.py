@@ -49,7 +49,7 @@ def test_a_stopped_and_then_repeated_load_inserts_each_claim_once(spark, loaded)
     assert stored(loaded) == [("C1",), ("C2",)]
 
     assert loading.load_export(reopened(loaded), raw) == StageCounts(6, 5, 1, 3, 1, inserted=1)
-    assert loading.load_export(reopened(loaded), raw, logged_at=noon).inserted == 0
+    assert loading.load_export(reopened(loaded), raw, audited=True, logged_at=noon).inserted == 0
     assert stored(loaded, "claim_key", "claim_status") == [
         ("C1", 1, "Pending"),
         ("C2", 2, "Pending"),
@@ -62,7 +62,7 @@ def test_a_stopped_and_then_repeated_load_inserts_each_claim_once(spark, loaded)
         ("N4", "Unknown payer_id"),
     ]
     assert rows_of(loading.reconcile(reopened(loaded), raw)) == [(6, 5, 3, 1, 1, 1, 1)]
-    assert rows_of(loading.reconcile(reopened(loaded), raw, whole_fact=False)) == [(6, 5, 2, 1, 2, 1, 1)]
+    assert rows_of(reopened(loaded).read(loading.RECONCILIATION)) == [(6, 5, 2, 1, 2, 1, 1)]
 
 
 def test_a_violation_can_fail_a_rebuild_and_leave_the_old_star(spark, loaded):
@@ -72,6 +72,14 @@ def test_a_violation_can_fail_a_rebuild_and_leave_the_old_star(spark, loaded):
     assert loading.QUARANTINE_LOG not in reopened(loaded)
 
 
+def test_an_audited_load_that_loses_a_claim_is_not_published(spark, loaded, monkeypatch):
+    write_claims = facts.write_claims
+    monkeypatch.setattr(facts, "write_claims", lambda warehouse, claims: write_claims(warehouse, claims.limit(1)))
+    with pytest.raises(facts.ConstraintError, match="2 claims came in, but 1 were written"):
+        loading.load_export(loaded, export(spark, raw_claim("N1"), raw_claim("N2")), audited=True)
+    assert stored(loaded) == [("C1",), ("C2",)]
+
+
 def test_batches_load_all_or_nothing_and_resume_after_a_stop(spark, loaded):
     records = builders.feed(
         spark,

@@ -2,11 +2,13 @@
 
 from calendar import monthrange
 from datetime import date, timedelta
+from functools import partial
 
 import pytest
 
 from claimstar import schema
-from claimstar.model.measures import MEASURES, evaluate, evaluate_levels
+from claimstar.functions.numbers import fraction
+from claimstar.model.measures import MEASURES, Measure, evaluate, evaluate_levels, rate_with_min_volume
 from claimstar.model.star import Star
 from tests.builders import star_of
 from tests.odd_tables import calendar_row, odd_tables, write_tables
@@ -128,6 +130,15 @@ def test_measures_cannot_see_past_a_restriction_of_the_star(spark):
     assert rows_of(evaluate(star.sliced(denied), ["paid_claims"])) == [(0,)]
 
 
+def test_an_analyst_can_define_further_measures(spark):
+    star = star_of(spark, [{"claim_status": "Denied"}, {"claim_status": "Paid", "paid_amount": 50}, {"payer_id": 2}])
+    own = {
+        "collection_rate": Measure(fraction, ("payments", "billed")),
+        "rate_from_two": Measure(partial(rate_with_min_volume, min_claims=2), ("denials", "claims")),
+    }
+    assert rows_of(evaluate(star, own, ["payer_name"])) == [("Alder", 0.25, 0.5), ("Birch", 0.0, None)]
+
+
 def test_mistakes_in_a_request_are_named(star):
     with pytest.raises(ValueError, match="unknown measures.*profit"):
         evaluate(star, ["profit"])

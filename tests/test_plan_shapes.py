@@ -54,7 +54,7 @@ def test_a_dimension_is_broadcast_only_below_the_size_limit(spark, small_tables,
 def test_a_load_shuffles_its_rows_once_after_reducing_each_tasks_copies(spark, small_tables):
     raw, star = read_table(spark, small_tables, RAW_CLAIMS), Star.from_folder(spark, small_tables)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        plan = plan_of(facts.judge(loading.mark_loaded(cleaning.deduplicate(raw), star.claims()), star))
+        plan = plan_of(facts.assess(loading.mark_loaded(cleaning.deduplicate(raw), star.claims()), star))
     above_scan = plan.partition("/raw_claims")[0]
     assert above_scan.count("Exchange") == 1
     assert above_scan.index("partial_min") > above_scan.index("Exchange")
