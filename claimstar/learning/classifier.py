@@ -18,7 +18,7 @@ from claimstar.functions.numbers import fraction
 from claimstar.learning.features import FEATURES, PRIOR_STRENGTH, apply_model, fit_on_cells
 from claimstar.learning.store import load_model, save_model
 from claimstar.operators.joins import lookup
-from claimstar.sources.scratch import materialize
+from claimstar.sources.scratch import discard, materialize
 from claimstar.sources.warehouse import Warehouse
 
 # Added to a provider's observed and expected count of a class, so that a few claims move its factor only a little.
@@ -49,7 +49,9 @@ class ClaimClassifier:
         penalty = PRIOR_STRENGTH / sum(counts.values())
         solver = LogisticRegression(weightCol="weight", regParam=penalty, standardization=False, tol=1e-4, maxIter=40)
         model = fit_on_cells(solver, cells)
-        return cls(counts, model, materialize(_provider_factors(model, indexed, len(counts)), "provider-factors"))
+        provider_factors = materialize(_provider_factors(model, indexed, len(counts)), "provider-factors")
+        discard(examples, cells)
+        return cls(counts, model, provider_factors)
 
     def probabilities(self, claims: DataFrame, key_source: DataFrame | None = None) -> DataFrame:
         """Add `probabilities`, a map from each class seen in training to its probability."""

@@ -1,7 +1,7 @@
 """Predicting whether a claim will be denied, and for which kind of reason.
 
-Both models learn from the claims submitted before a cut-off day and are evaluated on later ones, as they would be in use.
-Each saves the model, its predictions and their quality in one commit.
+Both models learn from the claims submitted before a cut-off day and are evaluated on later ones, as they would be
+in use. Each saves the model, its predictions and their quality in one commit.
 """
 
 from __future__ import annotations

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimstar.operators.joins import lookup
-from claimstar.sources.scratch import materialize
+from claimstar.sources.scratch import discard, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -21,12 +21,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     while not merges or not edges.isEmpty():
         merges.append(materialize(_choose_neighbours(edges, seed=len(merges)), "merges"))
-        edges = materialize(_contract(edges, merges[-1]), "edges")
+        previous, edges = edges, materialize(_remaining_edges(edges, merges[-1]), "edges")
+        discard(previous)
+    discard(edges)
 
     labels = merges.pop()
     for earlier in reversed(merges):
         followed = lookup(earlier, labels.toDF("component", "final"), ["component"], "left")
-        labels = materialize(followed.select("node", F.coalesce("final", "component").alias("component")), "labels")
+        resolved = followed.selectExpr("node", "coalesce(final, component) AS component")
+        previous, labels = labels, materialize(resolved, "labels")
+        discard(previous, earlier)
     return labels
 
 
@@ -41,7 +45,7 @@ def _choose_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min_by("neighbour", "hash").alias("component"))
 
 
-def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:
+def _remaining_edges(edges: DataFrame, merges: DataFrame) -> DataFrame:
     """The distinct edges that remain between merged nodes."""
     moved = edges
     for end in ("a", "b"):

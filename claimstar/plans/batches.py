@@ -13,7 +13,7 @@ from claimstar.model.star import Star
 from claimstar.plans import cleaning, facts
 from claimstar.plans.loading import Outcome, Screening, StageCounts, loaded_ids_of, mark_loaded, screen
 from claimstar.session import run_together
-from claimstar.sources.scratch import materialize
+from claimstar.sources.scratch import discard, materialize
 from claimstar.sources.tables import literal_table
 from claimstar.sources.warehouse import Warehouse
 
@@ -64,17 +64,22 @@ def load_batches(warehouse: Warehouse, feed: DataFrame) -> None:
         partial(materialize, loaded_ids_of(warehouse, raw), "loaded-ids"),
         warehouse.read(facts.FACT).count,
     ]
-    assessed, loaded_ids, fact_rows = run_together(warehouse.spark, preparations)
+    assessed, earlier_ids, fact_rows = run_together(warehouse.spark, preparations)
 
+    inserted_batches: list[int] = []
     for batch_no in pending:
-        screening = screen(mark_loaded(assessed.where(f"batch_no = {batch_no}"), loaded_ids))
+        since = assessed.where(F.col("batch_no").isin(inserted_batches) & F.col("rejection_reason").isNull())
+        loaded_ids = earlier_ids.union(since.select("claim_id")).distinct()
+        screening = screen(mark_loaded(assessed.where(F.col("batch_no") == batch_no), loaded_ids))
         with warehouse.transaction():
             counts = _write_batch(warehouse, screening)
             fact_rows += counts.inserted
             journal.record(batch_no, **counts._asdict(), fact_rows=fact_rows)
+        discard(screening.claims)
         logger.info("batch %d: %s", batch_no, counts)
         if counts.inserted:
-            loaded_ids = loaded_ids.union(screening.rows(Outcome.NEW).select("claim_id"))
+            inserted_batches.append(batch_no)
+    discard(assessed, earlier_ids)
 
 
 def _write_batch(warehouse: Warehouse, screening: Screening) -> StageCounts:

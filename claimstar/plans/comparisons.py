@@ -11,7 +11,7 @@ from claimstar.operators.joins import lookup, union_all
 from claimstar.operators.numbering import rank_descending
 from claimstar.schema import MIN_CLAIMS
 from claimstar.session import shuffle_partitions
-from claimstar.sources.scratch import materialize, materialize_summary
+from claimstar.sources.scratch import discard, materialize, materialize_summary
 
 # Spark does not merge the small partitions of a cached table, and the fitting reads this one many times.
 MIN_CELLS_PER_TASK = 20_000
@@ -95,6 +95,7 @@ def adjusted_denial_factors(star: Star, sweeps: int = 10) -> DataFrame:
         providers = materialize(_refit(fitted, "provider_id", "payer * procedure"), "provider-factors")
     finally:
         cells.unpersist()
+    discard(stored)
 
     members = {"payer": payers, "procedure": procedures, "provider": providers}
     return union_all(

@@ -14,7 +14,7 @@ from claimstar.operators.constraints import missing_rules, repeated_keys, width_
 from claimstar.operators.joins import flag_matches, lookup
 from claimstar.schema import DIM_DATE, DIMENSIONS, Dimension
 from claimstar.session import run_together
-from claimstar.sources.scratch import materialize
+from claimstar.sources.scratch import discard, materialize
 from claimstar.sources.tables import literal_table
 from claimstar.sources.warehouse import Warehouse
 
@@ -67,6 +67,7 @@ def upsert(warehouse: Warehouse, dimension: Dimension, staged: DataFrame) -> Dat
     merged = stored.join(changes, dimension.key, "left_anti").select(*columns).union(changes.drop("action"))
     refused = assessed.where("rejection_reason IS NOT NULL")
     warehouse.replace_all({dimension.name: merged, set_aside_table(dimension): refused})
+    discard(assessed)
     return changes
 
 

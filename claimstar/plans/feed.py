@@ -6,6 +6,8 @@ good one. Versions are ordered by `changed_at`, then `record_id`.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -19,7 +21,7 @@ from claimstar.plans.facts import FACT
 from claimstar.plans.loading import QUARANTINE_LOG
 from claimstar.schema import CLEAN_COLUMNS, DIMENSIONS, FACT_CLAIMS, VERSION_ORDER
 from claimstar.session import run_together
-from claimstar.sources.scratch import materialize
+from claimstar.sources.scratch import discard, materialize
 from claimstar.sources.warehouse import Warehouse
 
 QUARANTINED_RECORDS = "quarantined_records"
@@ -39,11 +41,13 @@ def _assess(feed: DataFrame, star: Star) -> DataFrame:
     return facts.assess(feed.distinct(), star, key_source=feed) if is_shuffled else facts.assess(feed, star)
 
 
-def _screen(feed: DataFrame, star: Star) -> tuple[DataFrame, DataFrame]:
-    """Clean a feed once, and return its loadable and its refused records."""
+@contextmanager
+def _screened(feed: DataFrame, star: Star) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Clean a feed once, and lend out its loadable and its refused records."""
     assessed = _assess(feed, star).withColumn("is_loadable", F.expr("rejection_reason IS NULL"))
     records = materialize(assessed, "screened-records", partition_by=["is_loadable"])
-    return records.where("is_loadable").drop("is_loadable", "rejection_reason"), records.where("NOT is_loadable")
+    yield records.where("is_loadable").drop("is_loadable", "rejection_reason"), records.where("NOT is_loadable")
+    discard(records)
 
 
 def _quarantine(warehouse: Warehouse, refused: DataFrame) -> None:
@@ -60,15 +64,15 @@ def insert_first_versions(warehouse: Warehouse, feed: DataFrame) -> None:
 
     `inserted_records` tells which record each such claim came from. Applying the same records again changes nothing.
     """
-    loadable, refused = _screen(feed, Star(warehouse.read))
+    with _screened(feed, Star(warehouse.read)) as (loadable, refused), warehouse.transaction():
+        steps = [partial(_insert_new, warehouse, loadable), partial(_quarantine, warehouse, refused)]
+        run_together(warehouse.spark, steps)
 
-    def insert() -> None:
-        first = first_per_key(loadable, ["claim_id"], ["batch_no", "record_id"])
-        known = facts.known_ids(warehouse, loadable)
-        facts.append_claims(warehouse, warehouse.append(INSERTED_RECORDS, first.join(known, "claim_id", "left_anti")))
 
-    with warehouse.transaction():
-        run_together(warehouse.spark, [insert, partial(_quarantine, warehouse, refused)])
+def _insert_new(warehouse: Warehouse, loadable: DataFrame) -> None:
+    first = first_per_key(loadable, ["claim_id"], ["batch_no", "record_id"])
+    new = first.join(facts.known_ids(warehouse, loadable), "claim_id", "left_anti")
+    facts.append_claims(warehouse, warehouse.append(INSERTED_RECORDS, new))
 
 
 def merge_latest_versions(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
@@ -78,16 +82,16 @@ def merge_latest_versions(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     the months that hold an updated claim are rewritten. `merged_versions` remembers what was applied, so a version
     that turns up in a later merge cannot overwrite a newer one.
     """
-    loadable, refused = _screen(feed, Star(warehouse.read))
-    changes = materialize(_compare_with_fact(warehouse, loadable), "claim-changes", partition_by=["action"])
-    with warehouse.transaction():
+    with _screened(feed, Star(warehouse.read)) as (loadable, refused), warehouse.transaction():
+        changes = materialize(_compare_with_fact(warehouse, loadable), "claim-changes", partition_by=["action"])
         steps = [
             partial(_apply_changes, warehouse, changes),
             partial(warehouse.append, MERGED_VERSIONS, changes.select("claim_id", *VERSION_ORDER, "action")),
             partial(_quarantine, warehouse, refused),
         ]
-        run_together(warehouse.spark, steps)
-    return changes.where("action != 'unchanged'").select("claim_id", "action")
+        _, merged, _ = run_together(warehouse.spark, steps)
+    discard(changes)
+    return merged.where("action != 'unchanged'").select("claim_id", "action")
 
 
 def _compare_with_fact(warehouse: Warehouse, loadable: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from claimstar.operators.joins import union_all
 from claimstar.plans import cleaning, facts
 from claimstar.plans.facts import FACT, ConstraintError
 from claimstar.session import run_together
-from claimstar.sources.scratch import materialize
+from claimstar.sources.scratch import discard, materialize
 from claimstar.sources.tables import literal_table
 from claimstar.sources.warehouse import Warehouse
 
@@ -139,6 +139,7 @@ def load_export(
         counts = _write_export(warehouse, screening, on_violation, logged_at)
         if audited:
             _audit(warehouse, raw, counts, None if is_first else screening.rows(Outcome.KNOWN, Outcome.NEW))
+    discard(screening.claims)
     return counts
 
 
@@ -152,6 +153,7 @@ def rebuild_star(
         screening, _ = run_together(warehouse.spark, steps)
         counts = _write_export(warehouse, screening, on_violation)
         _audit(warehouse, raw, counts)
+    discard(screening.claims)
     return counts
 
 

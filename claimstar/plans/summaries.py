@@ -16,7 +16,7 @@ from claimstar.plans.batches import BatchJournal
 from claimstar.plans.facts import with_service_month
 from claimstar.plans.feed import loadable_records
 from claimstar.schema import VERSION_ORDER
-from claimstar.sources.scratch import materialize
+from claimstar.sources.scratch import discard, materialize
 from claimstar.sources.warehouse import Warehouse
 
 # What a summary needs to know about a claim, to count it and to take it back later.
@@ -96,3 +96,4 @@ def refresh_monthly_summary(warehouse: Warehouse, star: Star, feed: DataFrame) -
         with warehouse.transaction():
             MONTHLY_SUMMARY.update(warehouse, records.where(F.col("batch_no") == batch_no), originals)
             journal.record(batch_no)
+    discard(records, originals)

@@ -2,23 +2,25 @@
 
 from __future__ import annotations
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system and path objects for a path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, sorted. A missing folder matches nothing."""
-    storage, location = _locate(spark, pattern)
+    storage, location = locate(spark, pattern)
     return sorted(status.getPath().toString() for status in storage.globStatus(location) or ())
 
 
 def last_matching(spark: SparkSession, pattern: str) -> str | None:
     """The last path by name that matches a glob pattern, without fetching the others."""
-    storage, location = _locate(spark, pattern)
+    storage, location = locate(spark, pattern)
     found = storage.globStatus(location)
     return found[len(found) - 1].getPath().toString() if found else None
 
@@ -30,19 +32,19 @@ def base_name(path: str) -> str:
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The total size of the files under a path."""
-    storage, location = _locate(spark, path)
+    storage, location = locate(spark, path)
     return storage.getContentSummary(location).getLength()
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless it exists."""
-    storage, location = _locate(spark, path)
+    storage, location = locate(spark, path)
     storage.mkdirs(location)
 
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
-    storage, location = _locate(spark, path)
+    storage, location = locate(spark, path)
     stream = storage.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -52,7 +54,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file. An existing file is never overwritten."""
-    storage, location = _locate(spark, path)
+    storage, location = locate(spark, path)
     stream = storage.create(location, False)
     try:
         stream.write(text.encode())
@@ -62,8 +64,8 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 def publish(spark: SparkSession, draft: str, path: str) -> None:
     """Give a finished file or folder its final name, so that readers see all of it or nothing."""
-    storage, target = _locate(spark, path)
+    storage, target = locate(spark, path)
     if storage.exists(target):
         raise FileExistsError(path)
-    if not storage.rename(_locate(spark, draft)[1], target):
+    if not storage.rename(locate(spark, draft)[1], target):
         raise OSError(f"could not rename {draft} to {path}")

@@ -6,14 +6,18 @@ import tempfile
 import uuid
 from collections.abc import Sequence
 from functools import cache
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from claimstar.session import is_single_machine
+from claimstar.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_INLINE_ROWS = 20_000
 
+_own_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 @cache
 def _process_folder() -> tempfile.TemporaryDirectory:
@@ -45,7 +49,21 @@ def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -
     spark = rows.sparkSession
     folder = new_folder(spark, label)
     rows.write.partitionBy(*partition_by).parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    stored = spark.read.schema(rows.schema).parquet(folder)
+    _own_folders[stored] = folder
+    return stored
+
+
+def discard(*tables: DataFrame) -> None:
+    """Free the space of tables that `materialize` returned and that nothing will read again.
+
+    Only folders that this process made for those very tables can be removed; any other DataFrame is refused.
+    """
+    for table in tables:
+        if table not in _own_folders:
+            raise ValueError("only a table from materialize can be discarded, and only once")
+        storage, own_folder = files.locate(table.sparkSession, _own_folders.pop(table))
+        storage.delete(own_folder, True)
 
 
 def materialize_summary(rows: DataFrame, label: str, max_inline_rows: int = MAX_INLINE_ROWS) -> DataFrame:

@@ -12,7 +12,7 @@ from claimstar.operators.dedup import first_per_key, last_per_key, once_per_id
 from claimstar.operators.joins import lookup
 from claimstar.plans.feed import insert_first_versions
 from claimstar.schema import VERSION_ORDER
-from claimstar.sources.scratch import materialize
+from claimstar.sources.scratch import discard, materialize
 from claimstar.sources.warehouse import Warehouse
 from claimstar.streaming.runner import StreamJob, deliver_batches, read_feed, valid_records
 
@@ -99,11 +99,13 @@ def overdue_claims(feed: DataFrame, warehouse: Warehouse, days_allowed: int = AG
 def _update_overdue(warehouse: Warehouse, days_allowed: int, events: DataFrame) -> None:
     arrived = warehouse.append(CLAIM_EVENTS, events.distinct())
     touched = arrived.select("claim_id").distinct()
-    histories = lookup(warehouse.read(CLAIM_EVENTS), touched, ["claim_id"], "left_semi")
-    waiting = _not_decided_in_time(materialize(histories, "claim-histories"), days_allowed)
+    histories = materialize(lookup(warehouse.read(CLAIM_EVENTS), touched, ["claim_id"], "left_semi"), "histories")
+    waits = materialize(_first_pending(histories, days_allowed), "waits")
+    waiting = _not_decided_in_time(waits, histories)
     if OPEN_CLAIMS in warehouse:
         waiting = warehouse.read(OPEN_CLAIMS).join(touched, "claim_id", "left_anti").unionByName(waiting)
     open_claims = warehouse.replace(OPEN_CLAIMS, waiting)
+    discard(histories, waits)
 
     latest = F.greatest(F.max(F.unix_micros("changed_at")), F.lit(warehouse.mark(FEED_CLOCK)))
     clock = arrived.select(latest).first()[0]
@@ -111,16 +113,18 @@ def _update_overdue(warehouse: Warehouse, days_allowed: int, events: DataFrame)
     warehouse.replace(OVERDUE_CLAIMS, open_claims.where(F.unix_micros("due_at") < F.lit(clock)))
 
 
-def _not_decided_in_time(events: DataFrame, days_allowed: int) -> DataFrame:
-    """The claims that were pending and have no decision by their due time, whether or not that time has come."""
-    first_pending = first_per_key(events.where("is_pending"), ["claim_id"], VERSION_ORDER).select(
+def _first_pending(events: DataFrame, days_allowed: int) -> DataFrame:
+    return first_per_key(events.where("is_pending"), ["claim_id"], VERSION_ORDER).select(
         "claim_id",
         "payer_id",
         "billed_amount",
         F.col("changed_at").alias("pending_since"),
         days_later("changed_at", days_allowed).alias("due_at"),
     )
-    waits = materialize(first_pending, "waits")
+
+
+def _not_decided_in_time(waits: DataFrame, events: DataFrame) -> DataFrame:
+    """The waits that have no decision by their due time, whether or not that time has come."""
     decisions = lookup(events.where("NOT is_pending").select("claim_id", *VERSION_ORDER), waits, ["claim_id"])
     answers = decisions.where("changed_at >= pending_since")
     decided = answers.groupBy("claim_id").agg(F.expr("min(changed_at) AS decided_at"))

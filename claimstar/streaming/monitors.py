@@ -16,7 +16,7 @@ from claimstar.operators.dedup import once_per_id
 from claimstar.plans import cleaning
 from claimstar.plans.summaries import COUNTED_COLUMNS, RunningSummary
 from claimstar.schema import MIN_CLAIMS, VERSION_ORDER
-from claimstar.sources.scratch import materialize, materialize_summary
+from claimstar.sources.scratch import discard, materialize, materialize_summary
 from claimstar.sources.warehouse import Warehouse
 from claimstar.streaming.runner import StreamJob, valid_records
 
@@ -39,7 +39,9 @@ def denial_rate(feed: DataFrame, warehouse: Warehouse, payers: DataFrame) -> Str
     """Keep `live_denial_rate`, in which each claim counts once, so that a denial that is later paid is taken back."""
 
     def update(records: DataFrame) -> None:
-        totals = PAYER_TOTALS.update(warehouse, materialize(records, "arrivals"))
+        arrivals = materialize(records, "arrivals")
+        totals = PAYER_TOTALS.update(warehouse, arrivals)
+        discard(arrivals)
         report = totals.join(payers, "payer_id").groupBy("payer_name", "payer_type").agg(
             F.expr("sum(total_claims) AS total_claims"),
             F.expr("sum(denied_claims) AS denied_claims"),

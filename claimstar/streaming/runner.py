@@ -37,8 +37,8 @@ def read_feed(spark: SparkSession, path: str, max_bytes_per_trigger: int | None
     if max_bytes_per_trigger:
         reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     # The file source refuses the path of a single file, but takes a pattern that matches only that file.
-    folder, name = path.rstrip("/").rsplit("/", 1)
-    return reader.parquet(f"{folder}/{{{name}}}")
+    folder, slash, name = path.rstrip("/").rpartition("/")
+    return reader.parquet(f"{folder}{slash}{{{name}}}")
 
 
 def valid_records(feed: DataFrame) -> DataFrame:

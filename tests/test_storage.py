@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from claimstar.sources.scratch import CHECKPOINT_SETTING, materialize_summary, shared_folder
+from claimstar.sources.scratch import CHECKPOINT_SETTING, discard, materialize, materialize_summary, shared_folder
 from claimstar.sources.warehouse import Warehouse
 from tests.support import rows_of, stop_before_commit
 
@@ -95,6 +95,17 @@ def test_partitions_can_be_dropped_and_small_appends_merged(spark, warehouse):
     assert rows_of(reopened(warehouse).read("a")) == [(0, 0), (3, 0), (4, 1), (6, 0), (9, 0)]
 
 
+def test_only_scratch_tables_of_this_process_can_be_discarded(spark, warehouse):
+    kept, scratch = warehouse.replace("a", spark.range(3)), materialize(spark.range(3), "numbers")
+    written = [Path(path.removeprefix("file://")) for path in scratch.inputFiles()]
+    assert written and all(path.exists() for path in written)
+    discard(scratch)
+    assert not any(path.exists() for path in written)
+    with pytest.raises(ValueError):
+        discard(kept)
+    assert ids(kept) == [0, 1, 2]
+
+
 def cluster_session(settings):
     return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
 
