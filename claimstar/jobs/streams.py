@@ -22,7 +22,7 @@ MICRO_BATCH_BYTES = 64 * 1024**3
 
 
 def stream_fact_load(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Load claims as the feed's batches arrive one by one: validate, quarantine, and insert each new claim once."""
+    """Load claims as the feed's batches arrive in order: validate, quarantine, and insert each new claim once."""
     warehouse = facts.seeded(Warehouse(spark, output), Star.from_folder(spark, folder))
     claims.backfill(read_table(spark, folder, CLAIM_FEED), warehouse)
     last_given_key = read_table(spark, folder, FACT_CLAIMS).selectExpr("coalesce(max(claim_key), 0)").scalar()

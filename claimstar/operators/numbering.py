@@ -32,7 +32,10 @@ def number_stored_rows(stored: DataFrame, name: str, start: int = 1) -> Numbered
     count per file, which is less than the file listing that Spark holds anyway.
     """
     located = stored.selectExpr("*", "_metadata.file_path AS _file", "_metadata.row_index AS _position")
-    sizes = dict(sorted(located.groupBy("_file").count().collect()))
+    per_file = sorted(located.groupBy("_file").agg(F.expr("count(*)"), F.expr("max(_position)")).collect())
+    if any(size != last_position + 1 for _, size, last_position in per_file):
+        raise ValueError("some rows of the files are filtered out or repeated; use number_rows")
+    sizes = {file: size for file, size, _ in per_file}
     firsts = zip(sizes, accumulate(sizes.values(), initial=start))
     joined = lookup(located, literal_table(stored.sparkSession, firsts, "_file string, _first long"), ["_file"])
     return Numbered(joined.selectExpr(f"_first + _position AS {name}", *stored.columns), sum(sizes.values()))

@@ -14,7 +14,7 @@ from claimstar.sources.tables import literal_table
 LOG2_REGISTERS = 14
 
 # A quantile's position is off by at most one in this many of its group's values.
-QUANTILE_ACCURACY = 2000
+QUANTILE_ACCURACY = 1000
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 

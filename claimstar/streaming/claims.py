@@ -32,17 +32,17 @@ def fact_load(feed: DataFrame, warehouse: Warehouse) -> StreamJob:
     return StreamJob("fact_load", warehouse, feed, partial(insert_first_versions, warehouse))
 
 
-def backfill(stored_feed: DataFrame, warehouse: Warehouse) -> None:
-    """Stream a stored feed into the fact, one batch per micro-batch, whatever files the feed happens to lie in."""
+def backfill(stored_feed: DataFrame, warehouse: Warehouse, batches_at_once: int = 3) -> None:
+    """Stream a stored feed into the fact in whole batches and in order, whatever files the feed happens to lie in.
+
+    Every micro-batch searches the fact for its ids, so a backlog is best taken a few batches at a time.
+    """
     inbox = f"{warehouse.root}/_streams/inbox"
     job = fact_load(read_feed(warehouse.spark, f"{inbox}/*"), warehouse)
-    has_run = False
-    for _ in deliver_batches(stored_feed, inbox):
-        job.catch_up()
-        has_run = True
-    if not has_run:
-        # An earlier run may have stopped between its last delivery and loading it.
-        job.catch_up()
+    for delivered, _ in enumerate(deliver_batches(stored_feed, inbox), start=1):
+        if delivered % batches_at_once == 0:
+            job.catch_up()
+    job.catch_up()
 
 
 def claim_status(feed: DataFrame, warehouse: Warehouse) -> StreamJob:

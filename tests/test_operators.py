@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from claimstar.operators.components import connected_components
 from claimstar.operators.dedup import dedup_by_key, first_per_key, last_per_key
 from claimstar.operators.joins import among, join_next, lookup
-from claimstar.operators.numbering import number_rows, rank_descending, running_total
+from claimstar.operators.numbering import number_rows, number_stored_rows, rank_descending, running_total
 from claimstar.operators.revisions import add_up, revisions
+from claimstar.sources.scratch import materialize
 from claimstar.sources.tables import literal_table
 from tests import support
 from tests.support import in_order, rows_of
@@ -95,6 +96,11 @@ def test_row_numbers_have_no_gaps_and_do_not_depend_on_how_files_are_read(spark)
     assert numbered.size == 4500
 
 
+def test_part_of_a_file_cannot_be_numbered_in_place(spark):
+    with pytest.raises(ValueError, match="filtered out"):
+        number_stored_rows(materialize(spark.range(100), "numbers").where("id % 2 = 1"), "number")
+
+
 def test_running_total_carries_a_large_group_across_slices(spark, many_tasks):
     pick = random.Random(2)
     rows = [(pick.choice([5, pick.randrange(30)]), position, pick.randrange(-3, 9)) for position in range(600)]

@@ -103,7 +103,7 @@ def test_the_fact_load_resumes_and_quarantines_each_bad_record_once(spark, wareh
         *(feed_record(2, 2, 0, "A"), feed_record(1, 2, 0, "B", claim_status="Paid")),
     )
     with stop_before_commit(2):
-        claims.backfill(stored_feed, warehouse)
+        claims.backfill(stored_feed, warehouse, batches_at_once=1)
     restarted = Warehouse(spark, warehouse.root)
     claims.backfill(stored_feed, restarted)
     assert rows_of(facts.read_fact(restarted).select("claim_key", "claim_id", "claim_status")) == [
