@@ -18,8 +18,9 @@ TINY_TABLE_BYTES = 16 * 1024
 
 # A Bloom filter has at most this many 64-bit words, 16 MiB in all. With ten million keys it lets 1% of others pass.
 BLOOM_WORDS = 2**21
-# It pays off for a table that is at least this many times larger than the keys sought in it.
+# It pays off for a table many times larger than the keys sought in it, unless those would set nearly every bit.
 BLOOM_MIN_RATIO = 16
+BLOOM_MAX_KEY_BYTES = 256 * 1024**2
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -94,21 +95,27 @@ def flag_matches(
 
 
 def among(stored: DataFrame, arrivals: DataFrame, key: str) -> DataFrame:
-    """The stored rows whose key occurs among some arrivals, without shuffling a table that is far larger than they are.
-
-    Few keys are broadcast as they are. More are folded into a Bloom filter of bounded size, which stops nearly all
-    other rows at the scan; the exact join then sees only what is left.
-    """
+    """The stored rows whose key occurs among some arrivals, without shuffling a table far larger than they are."""
     keys = arrivals.selectExpr(key).distinct()
     if fits_broadcast(keys):
         return stored.join(F.broadcast(keys), key, "left_semi")
-    if estimated_bytes(stored) >= BLOOM_MIN_RATIO * estimated_bytes(keys):
-        word = f"pmod(xxhash64({key}), {BLOOM_WORDS}) AS _word"
-        bits = " | ".join(f"shiftleft(1L, shiftright(hash({key}), {shift}) & 63)" for shift in (0, 6, 12))
-        bloom = arrivals.groupBy(F.expr(word)).agg(F.expr(f"bit_or({bits}) AS _bits"))
-        probed = stored.selectExpr("*", word).join(F.broadcast(bloom), "_word")
-        stored = probed.where(f"(_bits | {bits}) = _bits").drop("_word", "_bits")
-    return stored.join(keys, key, "left_semi")
+    return possibly_among(stored, arrivals, key).join(keys, key, "left_semi")
+
+
+def possibly_among(stored: DataFrame, arrivals: DataFrame, key: str) -> DataFrame:
+    """The rows of `among` and some others, found without a shuffle of `stored`. Use it in front of an exact join.
+
+    The arrivals' keys are folded into a Bloom filter of bounded size, which stops most other rows at the scan. Where
+    that would not pay, all rows pass.
+    """
+    key_bytes = estimated_bytes(arrivals.selectExpr(key))
+    if key_bytes > BLOOM_MAX_KEY_BYTES or estimated_bytes(stored) < BLOOM_MIN_RATIO * key_bytes:
+        return stored
+    word = f"pmod(xxhash64({key}), {BLOOM_WORDS}) AS _word"
+    bits = " | ".join(f"shiftleft(1L, shiftright(hash({key}), {shift}) & 63)" for shift in (0, 6, 12))
+    bloom = arrivals.groupBy(F.expr(word)).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    probed = stored.selectExpr("*", word).join(F.broadcast(bloom), "_word")
+    return probed.where(f"(_bits | {bits}) = _bits").drop("_word", "_bits")
 
 
 def join_next(rows: DataFrame, events: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
@@ -119,7 +126,7 @@ def join_next(rows: DataFrame, events: DataFrame, keys: Sequence[str], day: str)
     """
     details = [name for name in events.columns if name not in (*keys, day)]
     asked = rows.select(*keys, day, F.lit(True).alias("asked"))
-    happened = events.select(*keys, day, F.struct(day, *details).alias("event"))
+    happened = _events_after_a_row(rows, events, keys, day).select(*keys, day, F.struct(day, *details).alias("event"))
     days = union_all([asked, happened]).groupBy(*keys, day)
     timeline = days.agg(F.max("asked").alias("asked"), F.min("event").alias("event"))
 
@@ -127,3 +134,12 @@ def join_next(rows: DataFrame, events: DataFrame, keys: Sequence[str], day: str)
     answered = timeline.withColumn("next", F.last("event", ignorenulls=True).over(later))
     answers = materialize(answered.where("asked AND next IS NOT NULL").select(*keys, day, "next"), "next-events")
     return lookup(rows, answers, [*keys, day], "left")
+
+
+def _events_after_a_row(rows: DataFrame, events: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
+    """Drop the events of keys without an earlier row, shuffling only hashes and days. A collision merely keeps more."""
+    key_hash = F.xxhash64(*keys).alias("_keys")
+    dated = union_all([rows.select(key_hash, F.col(day).alias("asked")), events.select(key_hash, day)])
+    spans = dated.groupBy("_keys").agg((F.min("asked") < F.max(day)).alias("has_next"))
+    promising = materialize(spans.where("has_next").select("_keys"), "keys-with-next")
+    return lookup(events.select("*", key_hash), promising, ["_keys"], "left_semi").drop("_keys")

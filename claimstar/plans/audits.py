@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from claimstar.functions.rules import Rules, all_matches, any_match
 from claimstar.model.star import Star
 from claimstar.operators.constraints import repeated_keys, unknown_keys
-from claimstar.operators.joins import fits_broadcast, union_all
+from claimstar.operators.joins import fits_broadcast, lookup, possibly_among, union_all
 from claimstar.plans import cleaning, facts
 from claimstar.schema import CLAIM_COLUMNS, CLAIM_TYPES, NO_DENIAL_CODE, TEXT
 from claimstar.sources.scratch import materialize
@@ -62,16 +62,9 @@ def quality_profile(raw: DataFrame) -> DataFrame:
 
 
 def conflicting_duplicates(raw: DataFrame) -> DataFrame:
-    """Claim ids whose copies differ in more than padding, with the columns they disagree about.
-
-    When the repeated ids are few enough to broadcast, all other rows are dropped before anything wide is shuffled.
-    """
+    """Claim ids whose copies differ in more than padding, with the columns they disagree about."""
     fields = [name for name in CLAIM_COLUMNS if name != "claim_id"]
-    trimmed = cleaning.trim_text(raw, CLAIM_COLUMNS).where("claim_id != ''")
-    repeated = materialize(repeated_keys(trimmed, "claim_id").drop("row_count"), "repeated-ids")
-    if fits_broadcast(repeated):
-        trimmed = trimmed.join(F.broadcast(repeated), "claim_id", "left_semi")
-    versions = trimmed.groupBy(*CLAIM_COLUMNS).agg(F.count("*").alias("copies"))
+    versions = _versions_of_repeated_ids(cleaning.trim_text(raw, CLAIM_COLUMNS).where("claim_id != ''"))
     differing = ", ".join(
         f"if(min({name}) != max({name}) OR count({name}) NOT IN (0, count(*)), '{name}', NULL)" for name in fields
     )
@@ -83,6 +76,22 @@ def conflicting_duplicates(raw: DataFrame) -> DataFrame:
     return claims.where("versions > 1")
 
 
+def _versions_of_repeated_ids(rows: DataFrame) -> DataFrame:
+    """The different rows of the ids that occur more than once, with their `copies`.
+
+    If those ids can be broadcast, other rows are dropped before anything wide is shuffled. If not, exact copies are
+    counted up first, so that the join can spread a hot id.
+    """
+
+    def count_copies(candidates: DataFrame) -> DataFrame:
+        return candidates.groupBy(*CLAIM_COLUMNS).agg(F.expr("count(*) AS copies"))
+
+    repeated = materialize(repeated_keys(rows, "claim_id").drop("row_count"), "repeated-ids")
+    if fits_broadcast(repeated):
+        return count_copies(lookup(rows, repeated, ["claim_id"], "left_semi"))
+    return lookup(count_copies(rows), repeated, ["claim_id"], "left_semi", key_source=rows)
+
+
 def lost_values(raw: DataFrame) -> DataFrame:
     """Per converted column, how many values are missing, parsed and lost, and the text that is lost most often."""
     trimmed = cleaning.trim_text(raw, CONVERTED_COLUMNS)
@@ -116,7 +125,8 @@ def stale_claims(raw: DataFrame, fact: DataFrame) -> DataFrame:
     """Loaded claims that an export resends with another outcome, which an insert-only load would ignore."""
     outcome = "struct(claim_status, denial_code, paid_date, paid_amount)"
     resent = cleaning.clean_export(raw).selectExpr("claim_id", f"{outcome} AS resent")
-    pairs = fact.selectExpr("claim_id", f"{outcome} AS loaded").join(resent, "claim_id")
+    loaded = fact.selectExpr("claim_id", f"{outcome} AS loaded")
+    pairs = possibly_among(loaded, cleaning.trim_text(raw, ["claim_id"]), "claim_id").join(resent, "claim_id")
     return pairs.where("loaded IS DISTINCT FROM resent").selectExpr(
         "claim_id",
         "loaded.claim_status AS loaded_status",

@@ -58,7 +58,7 @@ def load_batches(warehouse: Warehouse, feed: DataFrame) -> None:
     if not pending:
         return
     raw = feed.where(F.col("batch_no").isin(pending))
-    claims = facts.assess(cleaning.deduplicate(raw, ["batch_no"]), Star(warehouse.read), key_source=raw)
+    claims = facts.assess(cleaning.deduplicate(raw, ["batch_no"]), Star(warehouse.read), export=raw)
     preparations = [
         partial(materialize, claims, "assessed-claims", partition_by=["batch_no"]),
         partial(materialize, loaded_ids_of(warehouse, raw), "loaded-ids"),

@@ -41,22 +41,23 @@ def dimension_keys(star: Star) -> dict[str, DataFrame]:
 
 
 def foreign_keys_of(raw: DataFrame) -> DataFrame:
-    """The cleaned foreign keys of raw rows: a cheap way to learn which keys are hot before deduplicating."""
+    """Raw rows with just their foreign keys cleaned, to look at the keys without deduplicating first."""
     columns = [dimension.fact_column for dimension in DIMENSIONS]
     return standardize(raw, columns).fillna(NO_DENIAL_CODE, "denial_code")
 
 
-def assess(raw: DataFrame, star: Star, key_source: DataFrame | None = None) -> DataFrame:
+def assess(raw: DataFrame, star: Star, export: DataFrame | None = None) -> DataFrame:
     """Clean every row and add the `rejection_reason` that keeps it out of the fact, null if it can be loaded.
 
     The validity rules come first, then missing values, over-long values and unknown keys. A code that its dimension
     has is good at any length; otherwise being too long is the better explanation for not being found.
 
-    If `raw` is costly to compute, pass the raw rows it was made from as `key_source`.
+    If `raw` was deduplicated, pass the `export` it came from, which is cheaper to search for keys. Otherwise exact
+    copies of a row may come back as one.
     """
     claims = complete(standardize(raw))
-    similar = claims if key_source is None else foreign_keys_of(key_source)
-    flagged = flag_foreign_keys(claims, dimension_keys(star), similar)
+    keys = foreign_keys_of(raw if export is None else export)
+    flagged = flag_foreign_keys(claims, dimension_keys(star), keys, merge_copies=export is None)
     is_refused = any_match({**VALIDITY_RULES, **_MISSING, **_OVERLONG_IDS, **_UNKNOWN})
     reason = first_match({**VALIDITY_RULES, **_MISSING, **_OVERLONG_IDS, **_OVERLONG_CODES, **_UNKNOWN})
     assessed = flagged.withColumn("rejection_reason", F.when(is_refused, reason))

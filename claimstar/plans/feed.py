@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from claimstar.model.star import SERVICE_MONTH, Star
 from claimstar.operators.dedup import first_per_key, last_per_key
-from claimstar.operators.joins import among, fits_broadcast, union_all
+from claimstar.operators.joins import among, union_all
 from claimstar.plans import cleaning, facts
 from claimstar.plans.facts import FACT
 from claimstar.plans.loading import QUARANTINE_LOG
-from claimstar.schema import CLEAN_COLUMNS, DIMENSIONS, FACT_CLAIMS, VERSION_ORDER
+from claimstar.schema import CLEAN_COLUMNS, FACT_CLAIMS, VERSION_ORDER
 from claimstar.session import run_together
 from claimstar.sources.scratch import discard, materialize
 from claimstar.sources.warehouse import Warehouse
@@ -32,19 +32,13 @@ RELEASED_CLAIMS = "released_claims"
 
 def loadable_records(feed: DataFrame, star: Star) -> DataFrame:
     """The cleaned records that could go into the fact."""
-    return _assess(feed, star).where("rejection_reason IS NULL").drop("rejection_reason")
-
-
-def _assess(feed: DataFrame, star: Star) -> DataFrame:
-    """If checking the keys takes a shuffle, repeats of a record are merged first, since no salt would split them."""
-    is_shuffled = not all(fits_broadcast(star.read(dimension.name)) for dimension in DIMENSIONS)
-    return facts.assess(feed.distinct(), star, key_source=feed) if is_shuffled else facts.assess(feed, star)
+    return facts.assess(feed, star).where("rejection_reason IS NULL").drop("rejection_reason")
 
 
 @contextmanager
 def _screened(feed: DataFrame, star: Star) -> Iterator[tuple[DataFrame, DataFrame]]:
     """Clean a feed once, and lend out its loadable and its refused records."""
-    assessed = _assess(feed, star).withColumn("is_loadable", F.expr("rejection_reason IS NULL"))
+    assessed = facts.assess(feed, star).withColumn("is_loadable", F.expr("rejection_reason IS NULL"))
     records = materialize(assessed, "screened-records", partition_by=["is_loadable"])
     yield records.where("is_loadable").drop("is_loadable", "rejection_reason"), records.where("NOT is_loadable")
     discard(records)

@@ -158,7 +158,7 @@ def rebuild_star(
 
 
 def _screen_export(raw: DataFrame, dimensions: Star, loaded_ids: DataFrame | None) -> Screening:
-    return screen(facts.assess(mark_loaded(cleaning.deduplicate(raw), loaded_ids), dimensions, key_source=raw))
+    return screen(facts.assess(mark_loaded(cleaning.deduplicate(raw), loaded_ids), dimensions, export=raw))
 
 
 def _write_export(

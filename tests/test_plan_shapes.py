@@ -51,8 +51,10 @@ def test_a_dimension_is_broadcast_only_below_the_size_limit(spark, small_tables,
         assert "BroadcastHashJoin [provider_id" in plan_of(claims(["specialty"]))
 
 
-def test_a_load_shuffles_its_rows_once_after_reducing_each_tasks_copies(spark, small_tables):
-    raw, star = read_table(spark, small_tables, RAW_CLAIMS), Star.from_folder(spark, small_tables)
+def test_a_load_shuffles_its_rows_once_even_with_too_many_providers_to_broadcast(spark, small_tables):
+    raw, given = read_table(spark, small_tables, RAW_CLAIMS), Star.from_folder(spark, small_tables)
+    providers = spark.range(7_000_000_000, 7_000_100_000).toDF("provider_id")
+    star = Star(lambda name: providers if name == "dim_provider" else given.read(name))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         plan = plan_of(facts.assess(loading.mark_loaded(cleaning.deduplicate(raw), star.claims()), star))
     above_scan = plan.partition("/raw_claims")[0]
