@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from claimstar.model.star import Star
 from claimstar.plans import facts
-from claimstar.plans.feed import INSERTED_RECORDS
 from claimstar.schema import CLAIM_FEED, DIM_PAYER, FACT_CLAIMS
 from claimstar.sources.tables import read_table, table_path
 from claimstar.sources.warehouse import Warehouse
@@ -27,7 +26,7 @@ def stream_fact_load(spark: SparkSession, folder: str, output: str | None = None
     claims.backfill(read_table(spark, folder, CLAIM_FEED), warehouse)
     last_given_key = read_table(spark, folder, FACT_CLAIMS).selectExpr("coalesce(max(claim_key), 0)").scalar()
     inserted = facts.read_fact(warehouse).where(F.col("claim_key") > last_given_key)
-    origins = warehouse.read(INSERTED_RECORDS).select("claim_id", "record_id", "batch_no")
+    origins = warehouse.read(facts.INSERTED_RECORDS).select("claim_id", "record_id", "batch_no")
     return inserted.join(origins, "claim_id").selectExpr(*FACT_CLAIMS.columns, "record_id", "batch_no")
 
 

@@ -24,6 +24,9 @@ from claimstar.sources.warehouse import Warehouse
 # Added to a provider's observed and expected count of a class, so that a few claims move its factor only a little.
 PROVIDER_PRIOR = 3
 
+# Each step reads all feature combinations, and later ones gain next to nothing.
+SOLVER_STEPS = 20
+
 LIKELIEST_CLASS = "array_max(transform(map_entries(probabilities), entry -> struct(entry.value, entry.key))).key"
 
 
@@ -47,7 +50,7 @@ class ClaimClassifier:
         indexed = examples.withColumn("label", F.array_position(F.lit(list(counts)), F.col(label)) - 1)
         cells = materialize(indexed.groupBy(*FEATURES, "label").agg(F.count("*").alias("weight")), "cells")
         penalty = PRIOR_STRENGTH / sum(counts.values())
-        solver = LogisticRegression(weightCol="weight", regParam=penalty, standardization=False, tol=1e-4, maxIter=40)
+        solver = LogisticRegression(weightCol="weight", regParam=penalty, standardization=False, maxIter=SOLVER_STEPS)
         model = fit_on_cells(solver, cells)
         provider_factors = materialize(_provider_factors(model, indexed, len(counts)), "provider-factors")
         discard(examples, cells)

@@ -21,7 +21,6 @@ logger = logging.getLogger(__name__)
 
 BATCH_LOG = "batch_quarantine_log"
 BATCH_SET_ASIDE = "batch_claims_set_aside"
-LOADED_BATCHES = "loaded_batches"
 
 
 @dataclass(frozen=True)
@@ -53,7 +52,7 @@ def load_batches(warehouse: Warehouse, feed: DataFrame) -> None:
 
     What does not depend on earlier batches is done once for all of them: the cleaning, and the search of the fact.
     """
-    journal = BatchJournal(warehouse, LOADED_BATCHES)
+    journal = BatchJournal(warehouse, facts.LOADED_BATCHES)
     pending = journal.pending(feed)
     if not pending:
         return
@@ -98,6 +97,6 @@ def _write_batch(warehouse: Warehouse, screening: Screening) -> StageCounts:
 def batch_counts(warehouse: Warehouse) -> DataFrame:
     """One row per loaded batch: its stage counts, and the size of the fact after it."""
     counts = [*StageCounts._fields, "fact_rows"]
-    entries = BatchJournal(warehouse, LOADED_BATCHES).entries
+    entries = BatchJournal(warehouse, facts.LOADED_BATCHES).entries
     rows = [[entry[name] for name in ("batch_no", *counts)] for entry in entries]
     return literal_table(warehouse.spark, rows, ", ".join(["batch_no int", *(f"{name} long" for name in counts)]))

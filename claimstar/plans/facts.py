@@ -20,7 +20,13 @@ from claimstar.session import run_together
 from claimstar.sources.warehouse import Warehouse
 
 FACT = FACT_CLAIMS.name
+
+# What the warehouse remembers about its fact: two tables and three marks. They start afresh with each new fact.
+MERGED_VERSIONS = "merged_versions"
+INSERTED_RECORDS = "inserted_records"
 LAST_CLAIM_KEY = "last_claim_key"
+LOADED_BATCHES = "loaded_batches"
+FACT_GENERATION = "fact_generation"
 
 # Cleaning guarantees the other required columns.
 _MISSING = missing_rules(["claim_id", "patient_id", "provider_id", "payer_id", "cpt_code"])
@@ -68,6 +74,9 @@ def create_fact(warehouse: Warehouse, claims: DataFrame | None = None) -> None:
     """Replace the fact table by the given keyed claims, or by none. It is partitioned by month of service."""
     with warehouse.transaction():
         warehouse.create(FACT, FACT_CLAIMS.schema.add(SERVICE_MONTH, DATE), partition_by=SERVICE_MONTH)
+        warehouse.drop(MERGED_VERSIONS, INSERTED_RECORDS)
+        warehouse.set_mark(LOADED_BATCHES, [])
+        warehouse.set_mark(FACT_GENERATION, warehouse.mark(FACT_GENERATION, 0) + 1)
         last_key = None
         if claims is not None:
             last_key = write_claims(warehouse, claims).agg(F.max("claim_key")).first()[0]

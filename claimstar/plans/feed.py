@@ -17,7 +17,7 @@ from claimstar.model.star import SERVICE_MONTH, Star
 from claimstar.operators.dedup import first_per_key, last_per_key
 from claimstar.operators.joins import among, union_all
 from claimstar.plans import cleaning, facts
-from claimstar.plans.facts import FACT
+from claimstar.plans.facts import FACT, INSERTED_RECORDS, MERGED_VERSIONS
 from claimstar.plans.loading import QUARANTINE_LOG
 from claimstar.schema import CLEAN_COLUMNS, FACT_CLAIMS, VERSION_ORDER
 from claimstar.session import run_together
@@ -25,8 +25,6 @@ from claimstar.sources.scratch import discard, materialize
 from claimstar.sources.warehouse import Warehouse
 
 QUARANTINED_RECORDS = "quarantined_records"
-MERGED_VERSIONS = "merged_versions"
-INSERTED_RECORDS = "inserted_records"
 RELEASED_CLAIMS = "released_claims"
 
 
@@ -121,7 +119,8 @@ def _apply_changes(warehouse: Warehouse, changes: DataFrame) -> None:
 def replay_quarantine(warehouse: Warehouse, log: DataFrame, feed: DataFrame, star: Star) -> None:
     """Split a quarantine log into `released_claims`, ready to load, and the log of the claims that stay.
 
-    A claim is released with the values of its earliest loadable record. Null and empty ids match nothing.
+    A claim is released with the values of its earliest loadable record. Null and empty ids match nothing. Both
+    tables are replaced, so load the released claims before replaying the remaining log.
     """
     corrections = first_per_key(loadable_records(feed, star).where("claim_id != ''"), ["claim_id"], VERSION_ORDER)
     replayed = log.join(corrections.withColumnRenamed("changed_at", "corrected_at"), "claim_id", "left")

@@ -148,6 +148,12 @@ class Warehouse:
                 self.create(name, StructType([rows.schema[column] for column in columns]))
             return {name: self._add(name, self._subfolders(folder, f"table={name}")) for name in (*replace, *append)}
 
+    def drop(self, *names: str) -> None:
+        """Take tables out of the warehouse, if it has them. Their files stay where they are."""
+        with self.transaction():
+            for name in names:
+                self._tables.pop(name, None)
+
     def drop_partitions(self, name: str, values: Collection) -> None:
         """Take the partitions with the given values out of a table. Their files stay where they are."""
         entry = self._tables[name]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from claimstar.functions.dates import AGING_BOUNDS, days_later
 from claimstar.operators.dedup import first_per_key, last_per_key, once_per_id
 from claimstar.operators.joins import lookup
+from claimstar.plans.facts import FACT_GENERATION
 from claimstar.plans.feed import insert_first_versions
 from claimstar.schema import VERSION_ORDER
 from claimstar.sources.scratch import discard, materialize
@@ -29,7 +30,7 @@ FOLD_AT_SHARE = 0.25
 
 def fact_load(feed: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Insert each new claim into the warehouse's fact once, and quarantine each bad record once."""
-    return StreamJob("fact_load", warehouse, feed, partial(insert_first_versions, warehouse))
+    return StreamJob(_load_name(warehouse), warehouse, feed, partial(insert_first_versions, warehouse))
 
 
 def backfill(stored_feed: DataFrame, warehouse: Warehouse, batches_at_once: int = 3) -> None:
@@ -37,7 +38,7 @@ def backfill(stored_feed: DataFrame, warehouse: Warehouse, batches_at_once: int
 
     Every micro-batch searches the fact for its ids, so a backlog is best taken a few batches at a time.
     """
-    inbox = f"{warehouse.root}/_streams/inbox"
+    inbox = f"{warehouse.root}/_streams/{_load_name(warehouse)}_inbox"
     job = fact_load(read_feed(warehouse.spark, f"{inbox}/*"), warehouse)
     for delivered, _ in enumerate(deliver_batches(stored_feed, inbox), start=1):
         if delivered % batches_at_once == 0:
@@ -45,6 +46,11 @@ def backfill(stored_feed: DataFrame, warehouse: Warehouse, batches_at_once: int
     job.catch_up()
 
 
+def _load_name(warehouse: Warehouse) -> str:
+    """A fact that was replaced has seen none of the feed, so its stream starts over under a new name."""
+    return f"fact_load_{warehouse.mark(FACT_GENERATION)}"
+
+
 def claim_status(feed: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Keep each claim's newest status and a digest of its history. Read the result with `current_statuses`."""
     columns = ["claim_id", *VERSION_ORDER, "claim_status", "denial_code", "paid_amount"]

@@ -10,6 +10,7 @@ from claimstar.plans.loading import OnViolation, StageCounts
 from claimstar.schema import DIM_PAYER
 from claimstar.sources.tables import literal_table
 from claimstar.sources.warehouse import Warehouse
+from claimstar.streaming.claims import backfill
 from tests import builders
 from tests.builders import export, feed_record, raw_claim, star_of
 from tests.support import assert_keys_continue, rows_of, stop_before_commit
@@ -131,6 +132,18 @@ def test_a_merge_rewrites_only_affected_months_and_never_goes_back_to_an_older_v
     assert reasons(loaded, feed.QUARANTINED_RECORDS, "record_id") == [(2, "Unrecognized claim_status")]
 
 
+@pytest.mark.parametrize(
+    "apply",
+    [batches.load_batches, feed.merge_latest_versions, lambda warehouse, records: backfill(records, warehouse)],
+    ids=["batches", "merge", "stream"],
+)
+def test_a_replaced_fact_takes_the_same_feed_again(spark, warehouse, apply):
+    for _ in range(2):
+        facts.copy_star(star_of(spark, [{}]), warehouse)
+        apply(warehouse, builders.feed(spark, feed_record(1, 1, 0, "N1")))
+        assert stored(warehouse, "claim_key") == [("C1", 1), ("N1", 2)]
+
+
 def test_released_claims_are_ready_to_load(spark, loaded):
     log = literal_table(spark, [("A", "bad"), ("B", "bad"), ("", "bad")], "claim_id string, rejection_reason string")
     records = builders.feed(
