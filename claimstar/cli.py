@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from claimstar.catalog import JOBS, writes_tables
 from claimstar.model.measures import MEASURES, evaluate
 from claimstar.model.star import Star
-from claimstar.plans.end_to_end import Stage, run_from_files
+from claimstar.plans.end_to_end import Stage, StageOrderError, run_from_files
+from claimstar.plans.facts import ConstraintError
 from claimstar.plans.loading import RECONCILIATION, OnViolation
 from claimstar.session import build_session
 from claimstar.sources.warehouse import Warehouse
@@ -32,7 +33,10 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("claimstar").setLevel(logging.INFO)
-    result = options.handler(build_session(), options)
+    try:
+        result = options.handler(build_session(), options)
+    except (ConstraintError, StageOrderError, FileNotFoundError) as refusal:
+        parser.exit(1, f"{type(refusal).__name__}: {refusal}\n")
     if result is None:
         return
     if options.save:

@@ -7,8 +7,9 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimstar.operators.asof import join_next
 from claimstar.operators.components import connected_components
-from claimstar.operators.joins import join_next, lookup
+from claimstar.operators.joins import lookup
 from claimstar.operators.numbering import running_total
 from claimstar.sources.scratch import materialize
 

@@ -49,23 +49,23 @@ _ODD_DATES = [
 ]
 _ODD_AMOUNTS = [
     *(None, "", "0", "-5", "0.004", "0.005", "-0.005", "1.005", ".5", "5.", ".", "+7", "1e3", "$5", "1,000.00", "NaN"),
-    *("99999999.99", "99999999.995", "100000000", "1.2.3", "5 ", "0" * 50 + "12.3" + "4" * 50, "9" * 60),
+    *("99999999.99", "99999999.995", "100000000", "1.2.3", "5\u00a0", "0" * 50 + "12.3" + "4" * 50, "9" * 60),
 ]
 ODD_TEXTS = {
-    "claim_id": [None, "", "  ", "c1", "C1\t", "X" * 15, "X" * 16, "😀" * 15, "é", "é"],
-    "patient_id": [None, "", "P" * 16, "😀" * 15, "￿", "note " * 80],
+    "claim_id": [None, "", "  ", "c1", "C1\t", "X" * 15, "X" * 16, "😀" * 15, "e\u0301", "é"],
+    "patient_id": [None, "", "P" * 16, "😀" * 15, "\uffff", "note " * 80],
     "provider_id": _ODD_IDS,
     "payer_id": _ODD_IDS,
     "cpt_code": [None, "", "0100", "TWELVE-WIDE!", "ELEVEN-WIDE"],
     "denial_code": [None, "", " ", "NONE", "none", "R9", "R" * 11],
     **dict.fromkeys(["service_date", "submitted_date", "paid_date"], _ODD_DATES),
     **dict.fromkeys(["billed_amount", "allowed_amount", "paid_amount"], _ODD_AMOUNTS),
-    "claim_status": [None, "", "paid", "DENIED", "pEnDiNg", "Paıd", "PAİD", "Paid\t", "Denied\r", "Paid ", "Lost"],
+    "claim_status": [None, "", "paid", "DENIED", "pEnDiNg", "Paıd", "PAİD", "Paid\t", "Denied\r", "Paid\u00a0", "Lost"],
 }
 
 DIMENSION_FILES = {
     "dim_payer.csv": [
-        *("﻿payer_id,payer_name,payer_type", "1,Renamed,Private", '8,"New, ""quoted""",Private\r', "", "\r", "  "),
+        *("\ufeffpayer_id,payer_name,payer_type", "1,Renamed,Private", '8,"New, ""quoted""",Private\r', "", "\r", "  "),
         *("9,Twice,Private", "9,Twice,Private", "+10,Signed,Private", " 11,Padded,Private", "12,,Private", ",No id,x"),
         *(f"13,{'n' * 101},Private", f"14,{'😀' * 100},Private", "9223372036854775808,Huge,Private", '15,"Open,Private'),
     ],
@@ -125,11 +125,11 @@ class _Maker:
     def fact_row(self, number):
         claim = self.claim(number)
         contradictions = {
-            "provider_id": [99],
-            "payer_id": [99],
-            "cpt_code": ["none"],
+            "provider_id": [99, 2**63 - 1],
+            "payer_id": [99, -(2**63)],
+            "cpt_code": ["none", "o'clock\\"],
             "denial_code": ["R9", "R1", "NONE"],
-            "service_date": [date(2021, 5, 10), date(2019, 1, 1), date(2022, 2, 27)],
+            "service_date": [date(2021, 5, 10), date(2019, 1, 1), date(2022, 2, 27), date.min, date.max],
             "paid_date": [None, date(2021, 1, 1)],
             "billed_amount": [Decimal("0.00"), Decimal("-40.00"), Decimal("99999999.99")],
             "paid_amount": [Decimal("-1.00"), Decimal("5000.00")],
@@ -168,7 +168,7 @@ class _Maker:
     def claim_files(self):
         header = ",".join(schema.CLAIM_COLUMNS)
         return {
-            "raw_claims_00001.csv": ["﻿" + header, *(self.claim_line() for _ in range(400)), header],
+            "raw_claims_00001.csv": ["\ufeff" + header, *(self.claim_line() for _ in range(400)), header],
             "raw_claims_00002.csv": [self.claim_line() for _ in range(100)],
             "raw_claims_00003.csv": [header],
         }

@@ -38,3 +38,9 @@ def test_a_job_that_writes_nothing_takes_no_warehouse(capsys):
     with pytest.raises(SystemExit):
         main(["run", "payment_aging", "--tables", "anywhere", "--warehouse", "anywhere"])
     assert "keeps no warehouse" in capsys.readouterr().err
+
+
+def test_a_refused_stage_ends_with_a_message_and_a_failure_code(spark, tmp_path, capsys):
+    with pytest.raises(SystemExit, match="1"):
+        main(["load-files", "--files", str(tmp_path), "--warehouse", str(tmp_path), "--stages", "publish"])
+    assert "needs stage 'load'" in capsys.readouterr().err

@@ -9,9 +9,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from claimstar.operators.asof import join_next
 from claimstar.operators.components import connected_components
 from claimstar.operators.dedup import dedup_by_key, first_per_key, last_per_key
-from claimstar.operators.joins import among, join_next, lookup
+from claimstar.operators.joins import among, lookup
 from claimstar.operators.numbering import number_rows, number_stored_rows, rank_descending, running_total
 from claimstar.operators.revisions import add_up, revisions
 from claimstar.sources.scratch import materialize
@@ -27,7 +28,7 @@ def many_tasks(spark):
         yield
 
 
-texts = st.sampled_from([None, "", " ", "a", " a", "a ", "a\t", "A", "é", "￿", "😀"])
+texts = st.sampled_from([None, "", " ", "a", " a", "a ", "a\t", "A", "é", "\uffff", "😀"])
 
 
 @settings(max_examples=8, deadline=None, database=None)

@@ -1,5 +1,7 @@
 """The streams when the feed comes in several deliveries, with restarts and stops in between."""
 
+import os
+import time
 from datetime import date
 
 import pytest
@@ -85,6 +87,25 @@ def test_a_micro_batch_that_was_committed_is_not_applied_again(spark, warehouse,
     assert rows_of(job().warehouse.read("records")) == [(1,), (2,)]
 
 
+def test_a_running_stream_works_through_a_backlog_however_old_its_files_are(spark, warehouse, inbox):
+    inbox.deliver(feed_record(1, 1, 0, "A", claim_status="Denied"))
+    inbox.deliver(feed_record(2, 2, 1, "A", claim_status="Paid"), feed_record(3, 2, 1, "B", claim_status="Denied"))
+    one_file_at_a_time = read_feed(spark, str(inbox.path), max_bytes_per_trigger=1)
+    job = monitors.denial_rate(one_file_at_a_time, warehouse, star_of(spark).read("dim_payer"))
+    stream = job.start(processingTime="100 milliseconds")
+    try:
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert sorted(each.numInputRows for each in stream.recentProgress if each.numInputRows) == [1, 2]
+    assert rows_of(warehouse.read(monitors.LIVE_DENIAL_RATE)) == [("Alder", "Private", 2, 1, 50, 100)]
+
+    inbox.deliver(feed_record(4, 3, 2, "B", claim_status="Paid"))
+    os.utime(inbox.path / "2.parquet", (0, time.time() - 400 * 86_400))
+    job.catch_up()
+    assert rows_of(warehouse.read(monitors.LIVE_DENIAL_RATE)) == [("Alder", "Private", 2, 0, 0, 0)]
+
+
 def test_copies_of_one_record_are_thinned_before_they_are_shuffled(spark, warehouse, inbox):
     inbox.deliver(*[feed_record(1, 1, 0, "A")] * 25_000, feed_record(2, 1, 0, "B"))
     stream = monitors.quality_windows(inbox.stream(spark), warehouse).start(availableNow=True)
