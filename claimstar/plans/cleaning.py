@@ -107,6 +107,11 @@ def clean_records(records: DataFrame) -> DataFrame:
     return complete(accept_valid(standardize(records)))
 
 
+def claim_versions(records: DataFrame) -> DataFrame:
+    """The acceptable records of a feed that name a claim."""
+    return clean_records(records).where("claim_id != ''")
+
+
 def stamp(rows: DataFrame, logged_at: datetime | None = None) -> DataFrame:
     """Add `logged_at`: the given local time, or that of the run."""
     moment = F.localtimestamp() if logged_at is None else F.lit(logged_at.isoformat()).cast("timestamp_ntz")

@@ -9,7 +9,7 @@ from claimstar.functions.dates import MICROSECONDS_PER_DAY
 from claimstar.model.measures import rate_with_min_volume
 from claimstar.model.star import Star
 from claimstar.operators.numbering import running_total
-from claimstar.plans.cleaning import clean_records
+from claimstar.plans.cleaning import claim_versions
 from claimstar.schema import DIM_DATE, MIN_CLAIMS, VERSION_ORDER
 from claimstar.sources.scratch import materialize
 
@@ -83,7 +83,7 @@ def status_transitions(feed: DataFrame) -> DataFrame:
     Versions are numbered and joined to their successors, rather than windowed by claim, so that a claim id with very
     many versions is spread over many tasks.
     """
-    versions = clean_records(feed).where("claim_id != ''").select("claim_id", *VERSION_ORDER, "claim_status").distinct()
+    versions = claim_versions(feed).select("claim_id", *VERSION_ORDER, "claim_status").distinct()
     ordered = running_total(materialize(versions, "versions"), "claim_id", VERSION_ORDER, F.lit(1), "version_no")
     numbered = materialize(ordered, "numbered-versions")
     before = numbered.selectExpr(

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from claimstar.functions.dates import AGING_BOUNDS, days_later
 from claimstar.operators.dedup import first_per_key, last_per_key, once_per_id
 from claimstar.operators.joins import lookup
+from claimstar.plans.cleaning import claim_versions
 from claimstar.plans.facts import FACT_GENERATION
 from claimstar.plans.feed import insert_first_versions
 from claimstar.schema import VERSION_ORDER
 from claimstar.sources.scratch import discard, materialize
 from claimstar.sources.warehouse import Warehouse
-from claimstar.streaming.runner import StreamJob, deliver_batches, read_feed, valid_records
+from claimstar.streaming.runner import StreamJob, deliver_batches, read_feed
 
 STATUSES = "claim_statuses"
 STATUS_UPDATES = "claim_status_updates"
@@ -54,7 +55,7 @@ def _load_name(warehouse: Warehouse) -> str:
 def claim_status(feed: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Keep each claim's newest status and a digest of its history. Read the result with `current_statuses`."""
     columns = ["claim_id", *VERSION_ORDER, "claim_status", "denial_code", "paid_amount"]
-    versions = once_per_id(valid_records(feed).select(*columns), "record_id")
+    versions = once_per_id(claim_versions(feed).select(*columns), "record_id")
     digests = versions.groupBy("claim_id").agg(
         F.max(F.struct(*columns[1:])).alias("newest"),
         F.expr("min(changed_at) AS first_changed_at"),
@@ -96,7 +97,7 @@ def overdue_claims(feed: DataFrame, warehouse: Warehouse, days_allowed: int = AG
     Time is the feed's own, its latest `changed_at`. A late record can move the start of the wait or bring a timely
     decision, so each claim that a micro-batch touches is worked out again from all its stored events.
     """
-    events = valid_records(feed).selectExpr(
+    events = claim_versions(feed).selectExpr(
         "claim_id", *VERSION_ORDER, "claim_status = 'Pending' AS is_pending", "payer_id", "billed_amount"
     )
     return StreamJob("overdue_claims", warehouse, events, partial(_update_overdue, warehouse, days_allowed))

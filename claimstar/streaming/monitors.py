@@ -18,7 +18,7 @@ from claimstar.plans.summaries import COUNTED_COLUMNS, RunningSummary
 from claimstar.schema import MIN_CLAIMS, VERSION_ORDER
 from claimstar.sources.scratch import discard, materialize, materialize_summary
 from claimstar.sources.warehouse import Warehouse
-from claimstar.streaming.runner import StreamJob, valid_records
+from claimstar.streaming.runner import StreamJob
 
 LIVE_DENIAL_RATE = "live_denial_rate"
 DAILY_QUALITY = "daily_quality"
@@ -50,7 +50,8 @@ def denial_rate(feed: DataFrame, warehouse: Warehouse, payers: DataFrame) -> Str
         )
         warehouse.replace(LIVE_DENIAL_RATE, report)
 
-    return StreamJob("denial_rate", warehouse, valid_records(feed).select(*COUNTED_COLUMNS, *VERSION_ORDER), update)
+    versions = cleaning.claim_versions(feed).select(*COUNTED_COLUMNS, *VERSION_ORDER)
+    return StreamJob("denial_rate", warehouse, versions, update)
 
 
 def quality_windows(feed: DataFrame, warehouse: Warehouse) -> StreamJob:

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from claimstar.plans.cleaning import clean_records
 from claimstar.schema import CLAIM_FEED
 from claimstar.session import is_single_machine
 from claimstar.sources import files
@@ -41,13 +40,8 @@ def read_feed(spark: SparkSession, path: str, max_bytes_per_trigger: int | None
     return reader.parquet(f"{folder}{slash}{{{name}}}")
 
 
-def valid_records(feed: DataFrame) -> DataFrame:
-    """The cleaned records that are acceptable and name a claim."""
-    return clean_records(feed).where("claim_id != ''")
-
-
 def deliver_batches(feed: DataFrame, inbox: str) -> Iterator[int]:
-    """Replay a stored feed: put its batches into folders under `inbox`, whole and in order, pausing after each.
+    """Replay a stored feed: put its batches into folders under `inbox`, whole and in order, yielding after each.
 
     Batches that are in the inbox already are skipped.
     """

@@ -1,3 +1,5 @@
+"""The column expressions. The damaged values are made up for the tests."""
+
 import math
 from datetime import UTC, date, datetime
 from decimal import Decimal
