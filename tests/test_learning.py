@@ -54,7 +54,7 @@ def with_other_outcomes(spark, folder, **outcomes):
     return Star(lambda name: star.read(name).withColumns(changes) if name == "fact_claims" else star.read(name))
 
 
-def test_denial_risk_beats_the_base_rate_and_the_saved_model_ignores_outcomes(spark, tables, tmp_path):
+def test_denial_risk_beats_the_base_rate_and_ignores_the_scored_outcomes(spark, tables, tmp_path):
     scores, warehouse = run(models.denial_risk_model, spark, tables, tmp_path)
     decided = query(tables, f"SELECT *, {IS_LATER} AS later FROM fact_claims WHERE claim_status IN ('Paid', 'Denied')")
     decided = decided.to_pandas()
@@ -73,6 +73,8 @@ def test_denial_risk_beats_the_base_rate_and_the_saved_model_ignores_outcomes(sp
     altered = with_other_outcomes(spark, tables, **outcomes)
     rescored = denials.score_risk(saved, altered.where(IS_LATER)).select("claim_id", "denial_risk")
     assert dict(rows_of(rescored)) == dict(zip(scores.claim_id, scores.denial_risk))
+    denials.model_denial_risk(altered, warehouse, CUTOFF)
+    assert rows_of(warehouse.read(denials.RISK_SCORES).select("claim_id", "denial_risk")) == rows_of(rescored)
 
 
 def test_denial_categories_beat_the_commonest_one_and_ignore_the_scored_codes(spark, tables, tmp_path):
