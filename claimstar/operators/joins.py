@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimstar.session import shuffle_partitions
-from claimstar.sources.tables import literal_table
+from claimstar.sources.tables import constant_table
 
 # Tables this small, such as the payers, are broadcast even where Spark's own threshold is lower or switched off.
 TINY_TABLE_SETTING = "spark.claimstar.tinyTableBytes"
@@ -45,12 +45,14 @@ def lookup(
     keys: Sequence[str],
     how: str = "inner",
     key_source: DataFrame | None = None,
+    key_count: str | None = None,
 ) -> DataFrame:
     """Join rows to members that are unique by `keys`. `how` is inner, left, left_semi or left_anti.
 
     Members that pass the size check are broadcast. Otherwise both sides are shuffled, with each hot key spread over
     as many tasks as its share of the rows calls for and its one member copied to each of them. Finding the hot keys
     takes a pass over the key columns; if `rows` is costly to compute, name a cheaper `key_source` with similar keys.
+    If that is an aggregate of the rows, `key_count` names the column that says how many each of its rows stands for.
 
     The salt is a hash of the row, so a retried task sends every row where it went before. Exact copies therefore
     stay together: count them up first if there can be very many.
@@ -58,11 +60,11 @@ def lookup(
     keys = list(keys)
     if fits_broadcast(members):
         return rows.join(F.broadcast(members), keys, how)
-    spread = _hot_keys(rows if key_source is None else key_source, keys)
+    spread = _hot_keys(rows if key_source is None else key_source, keys, key_count)
     if not spread:
         return rows.join(members, keys, how)
 
-    hot = F.broadcast(literal_table(rows.sparkSession, spread.items(), "_key_hash long, _ways int"))
+    hot = F.broadcast(constant_table(rows.sparkSession, spread.items(), "_key_hash long, _ways int"))
 
     def with_ways(side: DataFrame) -> DataFrame:
         return side.join(hot, F.xxhash64(*keys) == F.col("_key_hash"), "left").fillna({"_ways": 1})
@@ -73,13 +75,13 @@ def lookup(
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+def _hot_keys(rows: DataFrame, keys: Sequence[str], key_count: str | None) -> dict[int, int]:
     """How many ways to split each key hash that would fill over a quarter of a shuffle partition.
 
     By that definition there are fewer than four such keys per partition, however large the table is.
     """
     pieces = 4 * shuffle_partitions(rows.sparkSession)
-    counts = rows.groupBy(F.xxhash64(*keys).alias("key_hash")).count()
+    counts = rows.groupBy(F.xxhash64(*keys).alias("key_hash")).agg(F.sum(key_count or F.lit(1)).alias("count"))
     rows_per_piece = counts.selectExpr(f"ceil(sum(count) / {pieces})").scalar()
     ways = counts.select("key_hash", F.ceil(F.col("count") / rows_per_piece).alias("ways"))
     return dict(ways.where("ways > 1").collect())

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimstar.operators.joins import lookup
-from claimstar.sources.scratch import materialize, materialize_summary
+from claimstar.sources.scratch import materialize
 from claimstar.sources.tables import literal_table
 
 
@@ -52,11 +52,11 @@ def running_total(rows: DataFrame, group: str, order: Sequence[Column | str], we
     sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()), "slices")
 
     ends = sliced.groupBy("_slice").agg(F.array_distinct(F.array(F.min(group), F.max(group))).alias("ends"))
-    border_groups = materialize_summary(ends.select("_slice", F.explode("ends").alias(group)), "slice-borders")
+    border_groups = materialize(ends.select("_slice", F.explode("ends").alias(group)), "slice-borders")
     at_borders = lookup(sliced, border_groups, ["_slice", group])
     parts = at_borders.groupBy("_slice", group).agg(F.sum("_weight").alias("part"))
     carried = F.sum("part").over(Window.partitionBy(group).orderBy("_slice")) - F.col("part")
-    carries = materialize_summary(parts.select("_slice", group, carried.alias("_carry")), "slice-carries")
+    carries = materialize(parts.select("_slice", group, carried.alias("_carry")), "slice-carries")
 
     within = Window.partitionBy("_slice", group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     total = F.sum("_weight").over(within) + F.coalesce("_carry", F.lit(0))
@@ -68,4 +68,4 @@ def rank_descending(rows: DataFrame, group: str, value: str, name: str) -> DataF
     levels = rows.groupBy(group, value).agg(F.count("*").alias("_tied"))
     reached = running_total(levels, group, [F.desc(value)], F.col("_tied"), "_reached")
     ranks = reached.select(group, value, (F.col("_reached") - F.col("_tied") + 1).alias(name))
-    return lookup(rows, materialize_summary(ranks, "ranks"), [group, value]).select(*rows.columns, name)
+    return lookup(rows, materialize(ranks, "ranks"), [group, value]).select(*rows.columns, name)
