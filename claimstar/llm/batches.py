@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # A task works on this much text at a time, which bounds its memory whatever the size of its partition.
-BLOCK_BYTES = 8 * 1024**2
+BLOCK_BYTES = 4 * 1024**2
 
 
 def text_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
@@ -20,6 +20,7 @@ def text_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int = BLOCK_BYTE
         marks = np.linspace(0, starts[-1], starts[-1] // block_bytes + 1, endpoint=False)
         for begin, stop in pairwise(np.unique([*np.searchsorted(starts[:-1], marks), batch.num_rows])):
             yield batch.slice(begin, stop - begin)
+            pa.default_memory_pool().release_unused()
 
 
 def offsets_of(lengths: np.ndarray | list[int]) -> np.ndarray:

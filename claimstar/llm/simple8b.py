@@ -20,7 +20,7 @@ COUNTS = (240, 0, 60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1)
 WIDTHS = (0, 0, 1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60)
 
 _WIDEST_FIRST = (*range(SINGLE, ESCAPE, -1), 0)
-_SLICE_IDS = 1024 * BLOCK_IDS
+_SLICE_IDS = 512 * BLOCK_IDS
 
 
 def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -90,7 +90,7 @@ def write_token_files(
             lists = cache().encode(block["text"])
             offsets = lists.offsets.to_numpy()
             ended = np.insert(lists.values.to_numpy(), offsets[1:], end_id)
-            yield pa.record_batch({"doc_id": block["doc_id"], "ids": id_lists(offsets + np.arange(len(offsets)), ended)})
+            yield block.drop_columns("text").append_column("ids", id_lists(offsets + np.arange(len(offsets)), ended))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, rows in enumerate(_fill_files(encode(batches), ids_per_file)):

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from array import array
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -17,7 +18,7 @@ from claimstar.sources import files
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 WORD_CACHE_BYTES = 48 * 1024**2
-WORDS_PER_CALL = 256
+CHARS_PER_CALL = 2048
 
 WordEncoder = Callable[[list[str]], pa.ListArray]
 
@@ -33,23 +34,26 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 def read_definition(spark: SparkSession, path: str) -> str:
     """The JSON of a tokenizer, from a local file or any URL that Spark can read. Executors never need the file.
 
-    Only tokenizers that end a token wherever white space begins are accepted, as the usual word-splitting BPEs do.
+    Only tokenizers that end a token wherever `split_words` cuts are accepted, as the usual word-splitting BPEs do.
     """
     definition = files.read_text(spark, path) if "://" in path else Path(path).read_text(encoding="utf-8")
     tokenizer = load_tokenizer(definition)
     by_words = WordCache(library_encoder(definition)).encode(pa.array([_PROBE]))[0].as_py()
-    added = tokenizer.get_added_tokens_decoder().values()
-    plain = all(len(each.content.split()) == 1 and not (each.lstrip or each.rstrip or each.single_word) for each in added)
-    if not plain or by_words != tokenizer.encode(_PROBE, add_special_tokens=False).ids:
-        raise ValueError(f"the tokens of {path} can reach across the start of white space")
+    spreading = any(
+        token.lstrip or token.rstrip or token.single_word or len(split_words(pa.array([f"x{token.content}"]))[0]) > 1
+        for token in tokenizer.get_added_tokens_decoder().values()
+    )
+    if spreading or by_words != tokenizer.encode(_PROBE, add_special_tokens=False).ids:
+        raise ValueError(f"the tokens of {path} can reach across white space or punctuation")
     return definition
 
 
 def load_tokenizer(definition: str) -> Tokenizer:
-    """The library's tokenizer, set to neither truncate nor pad."""
+    """The library's tokenizer, set to neither truncate, pad nor trim its offsets."""
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    tokenizer.post_processor = None
     return tokenizer
 
 
@@ -58,13 +62,13 @@ def library_encoder(definition: str) -> WordEncoder:
     tokenizer = load_tokenizer(definition)
 
     def encode_words(words: list[str]) -> pa.ListArray:
-        ids, lengths = [np.empty(0, np.int32)], [np.empty(0, np.int64)]
-        for begin in range(0, len(words), WORDS_PER_CALL):
-            some = words[begin : begin + WORDS_PER_CALL]
-            encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, np.int32))
-            lengths.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
-        return id_lists(offsets_of(np.concatenate(lengths)), np.concatenate(ids))
+        ids, ends, done = array("i"), array("q"), 0
+        for run in _joined_runs(words):
+            encoding = tokenizer.encode(run, add_special_tokens=False)
+            ids.extend(encoding.ids)
+            ends.extend([done + end for _, end in encoding.offsets])
+            done += len(run)
+        return id_lists(np.searchsorted(ends, offsets_of(list(map(len, words))), side="right"), np.asarray(ids))
 
     return encode_words
 
@@ -96,20 +100,20 @@ class WordCache:
         words, first_words = split_words(texts)
         coded = words.dictionary_encode()
         known = pc.index_in(self._words, value_set=coded.dictionary)
-        entries = np.full(len(coded.dictionary), -1)
-        entries[known.drop_null().to_numpy()] = pc.indices_nonzero(known.is_valid()).to_numpy()
-
-        unknown = np.flatnonzero(entries < 0)
-        entries[unknown] = len(self._words) + np.arange(len(unknown))
+        places = known.drop_null().to_numpy()
+        unknown = np.delete(np.arange(len(coded.dictionary)), places)
         new_words = coded.dictionary.take(unknown)
-        ids = pa.concat_arrays([self._ids, self._encode_words(new_words.to_pylist())])
-        if ids.nbytes + self._words.nbytes + new_words.nbytes <= self._max_bytes:
-            self._words, self._ids = pa.concat_arrays([self._words, new_words]), ids
-        return join_lists(ids.take(entries).take(coded.indices), first_words)
+        new_ids = self._encode_words(new_words.to_pylist())
+        ids = pa.concat_arrays([self._ids.filter(known.is_valid()), new_ids])
+
+        if sum(each.nbytes for each in (self._words, self._ids, new_words, new_ids)) <= self._max_bytes:
+            self._words = pa.concat_arrays([self._words, new_words])
+            self._ids = pa.concat_arrays([self._ids, new_ids])
+        return join_lists(ids.take(np.append(places, unknown).argsort()).take(coded.indices), first_words)
 
 
 def split_words(texts: pa.Array) -> tuple[pa.StringArray, np.ndarray]:
-    """Cut texts in front of each space or line feed that follows no white space. Nothing is dropped or copied.
+    """Cut texts where white space begins and where punctuation follows a letter. Nothing is dropped or copied.
 
     Returns the pieces, and the index of each text's first piece followed by their total.
     """
@@ -123,9 +127,23 @@ def split_words(texts: pa.Array) -> tuple[pa.StringArray, np.ndarray]:
     solid = (octets > 0x20) & (octets < 0x80)
     solid[1:] |= octets[:-1] >= 0xC3
     solid[2:] |= octets[:-2] >= 0xE4
+    letter = (octets | 0x20) - ord("a") < 26
     cuts = np.zeros(len(octets) + 1, bool)
-    cuts[1:-1] = ((octets[1:] == 0x20) | (octets[1:] == 0x0A)) & solid[:-1]
+    for before, characters in ((solid, b" \n"), (letter, b".,;:!?")):
+        for character in characters:
+            cuts[1:-1] |= before[:-1] & (octets[1:] == character)
     cuts[bounds] = True
     starts = np.flatnonzero(cuts).astype(np.int32)
     words = pa.StringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), data)
     return words, np.searchsorted(starts, bounds)
+
+
+def _joined_runs(words: list[str]) -> Iterator[str]:
+    """Join words wherever white space begins between them, as the library is quicker on one string than on many."""
+    run = ""
+    for word in words:
+        if run and (len(run) > CHARS_PER_CALL or word[0] not in " \n" or run[-1].isspace()):
+            yield run
+            run = ""
+        run += word
+    yield run
