@@ -28,14 +28,14 @@ def unknown_rules(columns: Iterable[str]) -> Rules:
 
 
 def flag_foreign_keys(
-    rows: DataFrame, parents: Mapping[str, DataFrame], key_source: DataFrame | None = None, merge_copies: bool = False
+    rows: DataFrame, parents: Mapping[str, DataFrame], key_source: DataFrame | None = None, split_copies: bool = False
 ) -> DataFrame:
     """Add a flag `known_<column>` per foreign key. Each parent holds its unique key under that column's name.
 
     A parent too large to broadcast is not joined to the rows at all. Only the distinct keys are checked against it,
     and the few unknown ones are looked up instead. They are taken from `key_source`, which must hold at least the keys
-    of `rows`. If even those are too many to broadcast, the rows are shuffled after all, and `merge_copies` allows
-    exact copies, which no salt can split, to be merged first.
+    of `rows`. If even those are too many to broadcast, the rows are shuffled after all, and `split_copies` is passed
+    on to `lookup`. Either way every row comes back once.
     """
     key_source = rows if key_source is None else key_source
     for column, parent in parents.items():
@@ -44,9 +44,7 @@ def flag_foreign_keys(
             rows = flag_matches(rows, parent, column, flag)
             continue
         orphans = materialize(key_source.select(column).distinct().join(parent, column, "left_anti"), "unknown-keys")
-        if merge_copies and not fits_broadcast(orphans):
-            rows, merge_copies = rows.distinct(), False
-        rows = flag_matches(rows, orphans, column, flag, key_source).withColumn(flag, F.expr(f"NOT {flag}"))
+        rows = flag_matches(rows, orphans, column, flag, key_source, split_copies).withColumn(flag, ~F.col(flag))
     return rows
 
 

@@ -46,6 +46,7 @@ def lookup(
     how: str = "inner",
     key_source: DataFrame | None = None,
     key_count: str | None = None,
+    split_copies: bool = False,
 ) -> DataFrame:
     """Join rows to members that are unique by `keys`. `how` is inner, left, left_semi or left_anti.
 
@@ -55,7 +56,8 @@ def lookup(
     If that is an aggregate of the rows, `key_count` names the column that says how many each of its rows stands for.
 
     The salt is a hash of the row, so a retried task sends every row where it went before. Exact copies therefore
-    stay together: count them up first if there can be very many.
+    stay together. If there can be very many, `split_copies` also salts by the task that reads them, at the price
+    that later filters no longer reach the scan.
     """
     keys = list(keys)
     if fits_broadcast(members):
@@ -69,7 +71,7 @@ def lookup(
     def with_ways(side: DataFrame) -> DataFrame:
         return side.join(hot, F.xxhash64(*keys) == F.col("_key_hash"), "left").fillna({"_ways": 1})
 
-    row_salt = F.pmod(F.hash(*rows.columns), F.col("_ways"))
+    row_salt = F.pmod(F.hash(*rows.columns, *([F.spark_partition_id()] if split_copies else [])), F.col("_ways"))
     salted = with_ways(rows).select(*rows.columns, row_salt.alias("_salt"))
     copied = with_ways(members).select(*members.columns, F.expr("explode(sequence(0, _ways - 1)) AS _salt"))
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
@@ -88,10 +90,16 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str], key_count: str | None) -> di
 
 
 def flag_matches(
-    rows: DataFrame, members: DataFrame, key: str, flag: str, key_source: DataFrame | None = None
+    rows: DataFrame,
+    members: DataFrame,
+    key: str,
+    flag: str,
+    key_source: DataFrame | None = None,
+    split_copies: bool = False,
 ) -> DataFrame:
     """Add a column that tells whether a row's key is among the members, which are unique by it. The key moves first."""
-    matched = lookup(rows, members.selectExpr(key, f"true AS {flag}"), [key], "left", key_source)
+    flags = members.selectExpr(key, f"true AS {flag}")
+    matched = lookup(rows, flags, [key], "left", key_source, split_copies=split_copies)
     return matched.withColumn(flag, F.expr(f"{flag} IS NOT NULL"))
 
 

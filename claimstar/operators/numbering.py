@@ -3,15 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from claimstar.operators.joins import lookup
 from claimstar.sources.scratch import materialize
-from claimstar.sources.tables import literal_table
 
 
 class Numbered(NamedTuple):
@@ -28,17 +26,24 @@ def number_stored_rows(stored: DataFrame, name: str, start: int = 1) -> Numbered
     """Like `number_rows`, for a DataFrame that reads whole Parquet files.
 
     A row's number is its position in its file plus the rows of the files before. That needs no shuffle of the rows,
-    and as the files never change, a retried task gives every row the number it had. All that is collected is one
-    count per file, which is less than the file listing that Spark holds anyway.
+    and as the files never change, a retried task gives every row the number it had.
     """
-    located = stored.selectExpr("*", "_metadata.file_path AS _file", "_metadata.row_index AS _position")
-    per_file = sorted(located.groupBy("_file").agg(F.expr("count(*)"), F.expr("max(_position)")).collect())
-    if any(size != last_position + 1 for _, size, last_position in per_file):
+    located = stored.selectExpr("*", "xxhash64(_metadata.file_path) AS _file", "_metadata.row_index AS _position")
+    per_file = located.groupBy("_file").agg(F.expr("count(*) AS size"), F.expr("max(_position) + 1 AS span"))
+
+    # The files are added up on 1,024 shelves, so that no task sees more than one shelf's files or the shelves' totals.
+    shelved = per_file.withColumn("shelf", F.expr("_file & 1023"))
+    shelves = shelved.groupBy("shelf").agg(F.expr("sum(size) AS size"), F.expr("sum(span - size) AS gaps"))
+    shelves = shelves.selectExpr("shelf", "gaps", "sum(size) OVER (ORDER BY shelf) - size AS before")
+    first = f"{start} + before + sum(size) OVER (PARTITION BY shelf ORDER BY _file) - size AS _first"
+    seen = Observation()
+    firsts = shelved.join(F.broadcast(shelves), "shelf").selectExpr("*", first)
+    counted = firsts.observe(seen, F.expr("coalesce(sum(size), 0) AS size"), F.expr("count_if(gaps != 0) AS faults"))
+    offsets = materialize(counted.select("_file", "_first", "size"), "file-offsets")
+    if seen.get["faults"]:
         raise ValueError("some rows of the files are filtered out or repeated; use number_rows")
-    sizes = {file: size for file, size, _ in per_file}
-    firsts = zip(sizes, accumulate(sizes.values(), initial=start))
-    joined = lookup(located, literal_table(stored.sparkSession, firsts, "_file string, _first long"), ["_file"])
-    return Numbered(joined.selectExpr(f"_first + _position AS {name}", *stored.columns), sum(sizes.values()))
+    joined = lookup(located, offsets.drop("size"), ["_file"], key_source=offsets, key_count="size")
+    return Numbered(joined.selectExpr(f"_first + _position AS {name}", *stored.columns), seen.get["size"])
 
 
 def running_total(rows: DataFrame, group: str, order: Sequence[Column | str], weight: Column, name: str) -> DataFrame:

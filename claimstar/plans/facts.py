@@ -17,13 +17,16 @@ from claimstar.operators.numbering import Numbered, number_stored_rows
 from claimstar.plans.cleaning import VALIDITY_RULES, complete, standardize
 from claimstar.schema import DATE, DIMENSIONS, FACT_CLAIMS, NO_DENIAL_CODE, Dimension
 from claimstar.session import run_together
+from claimstar.sources.keyed import BucketedTable
+from claimstar.sources.scratch import scratch_scope
 from claimstar.sources.warehouse import Warehouse
 
 FACT = FACT_CLAIMS.name
 
-# What the warehouse remembers about its fact: two tables and three marks. They start afresh with each new fact.
+# What the warehouse remembers about its fact: three tables and three marks. They start afresh with each new fact.
 MERGED_VERSIONS = "merged_versions"
 INSERTED_RECORDS = "inserted_records"
+CLAIM_IDS = BucketedTable("claim_ids", "claim_id")
 LAST_CLAIM_KEY = "last_claim_key"
 LOADED_BATCHES = "loaded_batches"
 FACT_GENERATION = "fact_generation"
@@ -58,12 +61,11 @@ def assess(raw: DataFrame, star: Star, export: DataFrame | None = None) -> DataF
     The validity rules come first, then missing values, over-long values and unknown keys. A code that its dimension
     has is good at any length; otherwise being too long is the better explanation for not being found.
 
-    If `raw` was deduplicated, pass the `export` it came from, which is cheaper to search for keys. Otherwise exact
-    copies of a row may come back as one.
+    If `raw` was deduplicated, pass the `export` it came from, which is cheaper to search for keys.
     """
     claims = complete(standardize(raw))
     keys = foreign_keys_of(raw if export is None else export)
-    flagged = flag_foreign_keys(claims, dimension_keys(star), keys, merge_copies=export is None)
+    flagged = flag_foreign_keys(claims, dimension_keys(star), keys, split_copies=export is None)
     is_refused = any_match({**VALIDITY_RULES, **_MISSING, **_OVERLONG_IDS, **_UNKNOWN})
     reason = first_match({**VALIDITY_RULES, **_MISSING, **_OVERLONG_IDS, **_OVERLONG_CODES, **_UNKNOWN})
     assessed = flagged.withColumn("rejection_reason", F.when(is_refused, reason))
@@ -74,7 +76,7 @@ def create_fact(warehouse: Warehouse, claims: DataFrame | None = None) -> None:
     """Replace the fact table by the given keyed claims, or by none. It is partitioned by month of service."""
     with warehouse.transaction():
         warehouse.create(FACT, FACT_CLAIMS.schema.add(SERVICE_MONTH, DATE), partition_by=SERVICE_MONTH)
-        warehouse.drop(MERGED_VERSIONS, INSERTED_RECORDS)
+        warehouse.drop(MERGED_VERSIONS, INSERTED_RECORDS, CLAIM_IDS.name)
         warehouse.set_mark(LOADED_BATCHES, [])
         warehouse.set_mark(FACT_GENERATION, warehouse.mark(FACT_GENERATION, 0) + 1)
         last_key = None
@@ -124,22 +126,31 @@ def write_claims(warehouse: Warehouse, claims: DataFrame) -> DataFrame:
     return warehouse.append(FACT, gathered.sortWithinPartitions(SERVICE_MONTH, "is_denied", "payer_id"))
 
 
+def index_ids(warehouse: Warehouse) -> None:
+    """Keep the fact's claim ids in hash buckets from now on, which pays where many small loads will look for theirs."""
+    if CLAIM_IDS.name not in warehouse:
+        CLAIM_IDS.append(warehouse, warehouse.read(FACT).select("claim_id"))
+
+
 def known_ids(warehouse: Warehouse, claims: DataFrame) -> DataFrame:
     """The ids of some claims that the fact has. All months are searched: a resent claim can carry another date."""
-    return among(warehouse.read(FACT).selectExpr("claim_id"), claims, "claim_id")
+    stored = CLAIM_IDS.buckets_of(warehouse, claims) if CLAIM_IDS.name in warehouse else warehouse.read(FACT)
+    return among(stored.selectExpr("claim_id"), claims, "claim_id")
 
 
 def issue_keys(warehouse: Warehouse, stored_claims: DataFrame) -> Numbered:
-    """Give materialised claims the next surrogate keys. Call it in the transaction that writes them."""
+    """Give materialised new claims the next surrogate keys. Call it in the transaction that writes them."""
     last_key = warehouse.mark(LAST_CLAIM_KEY)
     keyed = number_stored_rows(stored_claims, "claim_key", start=last_key + 1)
     warehouse.set_mark(LAST_CLAIM_KEY, last_key + keyed.size)
+    if keyed.size and CLAIM_IDS.name in warehouse:
+        CLAIM_IDS.append(warehouse, stored_claims.select("claim_id"))
     return keyed
 
 
 def append_claims(warehouse: Warehouse, stored_claims: DataFrame) -> None:
     """Append materialised new claims to the fact, continuing its keys."""
-    with warehouse.transaction():
+    with warehouse.transaction(), scratch_scope():
         keyed = issue_keys(warehouse, stored_claims)
         if keyed.size:
             write_claims(warehouse, keyed.rows)

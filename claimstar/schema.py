@@ -93,6 +93,8 @@ CLAIM_FEED = Table(
     {"record_id": ID, "batch_no": IntegerType(), "changed_at": TimestampType(), **RAW_CLAIMS.columns},
 )
 
+CLAIM_RESENDS = Table("claim_resends", CLAIM_FEED.columns)
+
 # The versions of one claim in the feed, from oldest to newest.
 VERSION_ORDER = ("changed_at", "record_id")
 
@@ -104,6 +106,11 @@ FACT_CLAIMS = Table(
     optional=("paid_date",),
 )
 
+CLAIM_DECISIONS = Table("claim_decisions", {"claim_key": ID, "decided_date": DATE})
+
+# What a payer's notice of decision gives as the day when the day is not known.
+PLACEHOLDER_DATE = "2099-12-31"
+
 DIM_PROVIDER = Dimension(
     "dim_provider",
     {"provider_id": ID, "provider_name": TEXT, "specialty": TEXT, "department": TEXT},

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Sequence
-from functools import cache
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import cache, wraps
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +19,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_INLINE_ROWS = 20_000
 
 _own_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_tables_in_scope: ContextVar[list[DataFrame]] = ContextVar("tables_in_scope")
 
 
 @cache
@@ -51,6 +54,7 @@ def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -
     rows.write.partitionBy(*partition_by).parquet(folder)
     stored = spark.read.schema(rows.schema).parquet(folder)
     _own_folders[stored] = folder
+    _tables_in_scope.get([]).append(stored)
     return stored
 
 
@@ -66,8 +70,34 @@ def discard(*tables: DataFrame) -> None:
         storage.delete(own_folder, True)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[list[DataFrame]]:
+    """Discard on leaving all that this thread materialises inside, but for tables taken off the yielded list."""
+    tables: list[DataFrame] = []
+    outer = _tables_in_scope.set(tables)
+    try:
+        yield tables
+    finally:
+        _tables_in_scope.reset(outer)
+        discard(*(table for table in tables if table in _own_folders))
+
+
+def keeps_only_result(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function materialise its result and discard every table that it materialised on the way."""
+
+    @wraps(build)
+    def build_and_tidy(*arguments, **options) -> DataFrame:
+        with scratch_scope() as tables:
+            result = materialize(build(*arguments, **options), build.__name__.strip("_"))
+            tables.remove(result)
+        _tables_in_scope.get([]).append(result)
+        return result
+
+    return build_and_tidy
+
+
 def materialize_summary(rows: DataFrame, label: str, max_inline_rows: int = MAX_INLINE_ROWS) -> DataFrame:
-    """Like `materialize`, for an aggregate that is normally tiny: it is inlined in the plan if it proves to be."""
+    """Like `materialize`, for sums by small dimensions, which are inlined in the plan. Not for anything that grows."""
     head = rows.limit(max_inline_rows + 1).toArrow()
     if head.num_rows > max_inline_rows:
         return materialize(rows, label)

@@ -14,6 +14,8 @@ import uuid
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
+from pathlib import PurePosixPath
+from string import Formatter
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,6 +33,7 @@ class _Entry(NamedTuple):
     schema: dict
     folders: list[str]
     partition_by: str | None = None
+    query: str | None = None
 
 
 class Warehouse:
@@ -61,6 +64,9 @@ class Warehouse:
         """A table as it stands now. Later writes do not affect the DataFrame."""
         if name not in self:
             raise LookupError(f"no table {name} in {self.root}")
+        if query := self._tables[name].query:
+            sources = {source for _, source, *_ in Formatter().parse(query) if source}
+            return self.spark.sql(query, **{source: self.read(source) for source in sources})
         # Listing a large table's files is slow, and written folders never change.
         entry, rows = self._last_read.get(name, (None, None))
         if entry is not self._tables[name]:
@@ -69,7 +75,7 @@ class Warehouse:
         return rows
 
     def folders(self, name: str) -> list[str]:
-        """The Parquet folders that hold a table now, for tools that read them directly."""
+        """The Parquet folders and files that hold a table now, for tools that read them directly."""
         return [f"{self.root}/{folder}" for folder in self._tables[name].folders]
 
     def create_views(self) -> None:
@@ -110,6 +116,11 @@ class Warehouse:
         with self.transaction():
             self._tables[name] = _Entry(schema.toNullable().jsonValue(), [], partition_by)
 
+    def define(self, name: str, query: str) -> None:
+        """Let a name stand for a SQL query, in which other tables of the warehouse are written as `{table}`."""
+        with self.transaction():
+            self._tables[name] = _Entry({}, [], query=query)
+
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Create a table or swap its whole content, and return it as written."""
         with self.transaction():
@@ -154,17 +165,20 @@ class Warehouse:
             for name in names:
                 self._tables.pop(name, None)
 
-    def drop_partitions(self, name: str, values: Collection) -> None:
-        """Take the partitions with the given values out of a table. Their files stay where they are."""
+    def take_files(self, name: str, paths: Collection[str]) -> DataFrame:
+        """Take files, named relative to the warehouse, out of a table and return their rows. The files remain."""
+        taken = set(paths)
+        opened = {parent.as_posix() for path in taken for parent in PurePosixPath(path).parents}
+
+        def remaining(path: str) -> list[str]:
+            if path in opened:
+                return [each for child in self._subfolders(path, "[^_.]*") for each in remaining(child)]
+            return [] if path in taken else [path]
+
         entry = self._tables[name]
-        dropped = {f"{entry.partition_by}={value}" for value in values}
-        kept = []
-        for folder in entry.folders:
-            parts = self._subfolders(folder, f"{entry.partition_by}=*") or [folder]
-            remaining = [part for part in parts if files.base_name(part) not in dropped]
-            kept += [folder] if remaining == parts else remaining
         with self.transaction():
-            self._tables[name] = entry._replace(folders=kept)
+            self._tables[name] = entry._replace(folders=[each for path in entry.folders for each in remaining(path)])
+        return self._read(name, sorted(taken))
 
     def compact(self, name: str, below_bytes: int = 1024**3) -> None:
         """Rewrite a table's small appends as one, so that frequent loads do not leave ever more small files to read."""

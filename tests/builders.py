@@ -50,6 +50,12 @@ def feed(spark, *records):
     return literal_table(spark, records, schema.CLAIM_FEED.schema)
 
 
+def notices(spark, *decisions):
+    """Payers' notices from pairs of a claim key and a day."""
+    rows = [(key, day and date.fromisoformat(day)) for key, day in decisions]
+    return literal_table(spark, rows, schema.CLAIM_DECISIONS.schema)
+
+
 def fact_row(key, **changes):
     defaults = {"claim_id": f"C{key}", "denial_code": "NONE", "allowed_amount": "0", "paid_amount": "0"}
     claim = {**SOUND_CLAIM, **defaults, **changes}

@@ -158,6 +158,11 @@ class _Maker:
             records.append((record_id, batch_no, moment, *self.raw_row(number, chance)))
         return records + records[:80]
 
+    def notices(self):
+        odd_days = [None, date(2099, 12, 31), date.min, date.max]
+        keys = [self.pick([-50, *[3 * self.random.randrange(1600) - 50] * 2]) for _ in range(3000)]
+        return [(key, self.sometimes(odd_days, self.pick(self.days), 0.1)) for key in keys] * 2
+
     def claim_line(self):
         fields = [(text or "").replace("\n", "") for text in self.raw_row(self.random.randrange(400), 0.03)]
         plain, quoted = ",".join(fields), ",".join('"' + field.replace('"', '""') + '"' for field in fields)
@@ -200,6 +205,8 @@ def odd_tables(seed=7):
             *((33, "n" * 101, "Skin", "Clinics"), (34, "😀" * 100, "s" * 50, "d" * 50), (35, "New", "s" * 51, "d")),
             (None, None, None, None),
         ],
+        schema.CLAIM_DECISIONS: make.notices(),
+        schema.CLAIM_RESENDS: [(record_id + 10_000, *rest) for record_id, *rest in make.feed()],
     }
 
 

@@ -10,6 +10,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from claimstar.operators.joins import TINY_TABLE_SETTING
@@ -76,6 +77,25 @@ def plan_of(result):
         return result._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def written_plans(spark):
+    """Gather the physical plan of every Parquet table that is written inside."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, *arguments, **options):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *arguments, **options)
+
+    full_paths = settings(spark, {"spark.sql.maxMetadataStringLength": "10000"})
+    with full_paths, patch.object(DataFrameWriter, "parquet", note_and_write):
+        yield plans
+
+
+def scans_of(table, *plans):
+    """The lines of some plans that read a table's files."""
+    return [line for plan in plans for line in plan.splitlines() if "FileScan" in line and f"/{table}" in line]
+
+
 @contextmanager
 def settings(spark, values):
     """Change session settings for a while."""

@@ -80,14 +80,19 @@ def test_one_pass_can_feed_several_tables(spark, warehouse):
     assert reopened(warehouse).read("none").columns == ["note"]
 
 
-def test_partitions_can_be_dropped_and_small_appends_merged(spark, warehouse):
+def test_files_can_be_taken_out_and_small_appends_merged(spark, warehouse):
     rows = spark.range(12).selectExpr("id", "int(id % 3) AS part")
     warehouse.create("a", rows.schema, partition_by="part")
     warehouse.append("a", rows.where("id < 6"))
     warehouse.append("a", rows.where("id >= 6"))
-    warehouse.drop_partitions("a", [1])
+
+    def take(part):
+        paths = [path.partition("/warehouse/")[2] for path in warehouse.read("a").inputFiles() if f"={part}/" in path]
+        return ids(warehouse.take_files("a", paths))
+
+    assert take(1) == [1, 4, 7, 10]
     warehouse.append("a", rows.where("id = 4"))
-    warehouse.drop_partitions("a", [2])
+    assert take(2) == [2, 5, 8, 11]
     assert ids(reopened(warehouse).read("a")) == [0, 3, 4, 6, 9]
 
     warehouse.compact("a")
