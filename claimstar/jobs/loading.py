@@ -55,9 +55,8 @@ def batch_load_with_restart(spark: SparkSession, folder: str, output: str | None
 def upsert_resent_claims(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Merge the feed's latest versions into the fact, so that a claim resent as Paid no longer stays Pending."""
     warehouse = _seeded(spark, folder, output)
-    changes = feed.merge_latest_versions(warehouse, read_table(spark, folder, CLAIM_FEED))
-    merged = facts.read_fact(warehouse).join(changes, "claim_id", "left")
-    return merged.selectExpr(*FACT_CLAIMS.columns, "coalesce(action, 'unchanged') AS action")
+    merge = feed.merge_latest_versions(warehouse, read_table(spark, folder, CLAIM_FEED))
+    return merge.changed.unionByName(merge.unchanged.selectExpr("*", "'unchanged' AS action"))
 
 
 def quarantine_replay(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

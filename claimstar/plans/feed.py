@@ -9,24 +9,36 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimstar.model.star import SERVICE_MONTH, Star
+from claimstar.model.star import Star
 from claimstar.operators.dedup import first_per_key, last_per_key
-from claimstar.operators.joins import among, union_all
+from claimstar.operators.joins import among, possibly_among, union_all
 from claimstar.plans import cleaning, facts
 from claimstar.plans.facts import FACT, INSERTED_RECORDS, MERGED_VERSIONS
 from claimstar.plans.loading import QUARANTINE_LOG
 from claimstar.schema import CLEAN_COLUMNS, FACT_CLAIMS, VERSION_ORDER
 from claimstar.session import run_together
-from claimstar.sources.scratch import discard, materialize
+from claimstar.sources.scratch import discard, materialize, scratch_scope
+from claimstar.sources.tables import literal_table
 from claimstar.sources.warehouse import Warehouse
 
 QUARANTINED_RECORDS = "quarantined_records"
 RELEASED_CLAIMS = "released_claims"
 
+# Files are rewritten in waves, each with a broadcast of at most this many outdated claim keys, or those of one file.
+KEYS_PER_WAVE = 8_000_000
+
+
+class Merge(NamedTuple):
+    """The fact after a merge, in two parts. The changed claims have the `action` inserted or updated."""
+
+    changed: DataFrame
+    unchanged: DataFrame
+
 
 def loadable_records(feed: DataFrame, star: Star) -> DataFrame:
     """The cleaned records that could go into the fact."""
@@ -43,18 +55,22 @@ def _screened(feed: DataFrame, star: Star) -> Iterator[tuple[DataFrame, DataFram
 
 
 def _quarantine(warehouse: Warehouse, refused: DataFrame) -> None:
-    """Log each refused record once, however often it is delivered."""
-    entries = refused.select("record_id", "batch_no", "claim_id", "rejection_reason").distinct()
+    """Log each refused record once, however often it is delivered. Only the log of its own batch is searched."""
+    entries = cleaning.stamp(refused.select("record_id", "claim_id", "rejection_reason", "batch_no").distinct())
     if QUARANTINED_RECORDS in warehouse:
-        logged = among(warehouse.read(QUARANTINED_RECORDS), refused, "record_id")
+        first, last = refused.selectExpr("min(batch_no)", "max(batch_no)").first()
+        logged = warehouse.read(QUARANTINED_RECORDS).where(F.col("batch_no").between(first, last))
         entries = entries.join(logged, "record_id", "left_anti")
-    warehouse.append(QUARANTINED_RECORDS, cleaning.stamp(entries))
+    else:
+        warehouse.create(QUARANTINED_RECORDS, entries.schema, partition_by="batch_no")
+    warehouse.append(QUARANTINED_RECORDS, entries)
 
 
 def insert_first_versions(warehouse: Warehouse, feed: DataFrame) -> None:
     """Insert the first loadable record, by batch and record id, of each claim that the fact lacks.
 
     `inserted_records` tells which record each such claim came from. Applying the same records again changes nothing.
+    The fact is read only the first time, to index its ids.
     """
     with _screened(feed, Star(warehouse.read)) as (loadable, refused), warehouse.transaction():
         steps = [partial(_insert_new, warehouse, loadable), partial(_quarantine, warehouse, refused)]
@@ -62,58 +78,85 @@ def insert_first_versions(warehouse: Warehouse, feed: DataFrame) -> None:
 
 
 def _insert_new(warehouse: Warehouse, loadable: DataFrame) -> None:
+    facts.index_ids(warehouse)
     first = first_per_key(loadable, ["claim_id"], ["batch_no", "record_id"])
     new = first.join(facts.known_ids(warehouse, loadable), "claim_id", "left_anti")
     facts.append_claims(warehouse, warehouse.append(INSERTED_RECORDS, new))
 
 
-def merge_latest_versions(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
+def merge_latest_versions(warehouse: Warehouse, feed: DataFrame, keys_per_wave: int = KEYS_PER_WAVE) -> Merge:
     """Bring each claim in the fact to its latest loadable version, inserting the new ones.
 
-    Returns `claim_id` and `action` for the claims that were inserted or updated. Updated claims keep their key. Only
-    the months that hold an updated claim are rewritten. `merged_versions` remembers what was applied, so a version
-    that turns up in a later merge cannot overwrite a newer one.
+    Updated claims keep their key. Only the files that hold one are rewritten, and the other claims in them are copied
+    without a shuffle. `merged_versions` remembers what was applied, so a version that turns up in a later merge cannot
+    overwrite a newer one.
     """
-    with _screened(feed, Star(warehouse.read)) as (loadable, refused), warehouse.transaction():
+    with scratch_scope(), _screened(feed, Star(warehouse.read)) as (loadable, refused), warehouse.transaction():
         changes = materialize(_compare_with_fact(warehouse, loadable), "claim-changes", partition_by=["action"])
         steps = [
-            partial(_apply_changes, warehouse, changes),
+            partial(_apply_changes, warehouse, changes, keys_per_wave),
             partial(warehouse.append, MERGED_VERSIONS, changes.select("claim_id", *VERSION_ORDER, "action")),
             partial(_quarantine, warehouse, refused),
         ]
-        _, merged, _ = run_together(warehouse.spark, steps)
-    discard(changes)
-    return merged.where("action != 'unchanged'").select("claim_id", "action")
+        return run_together(warehouse.spark, steps)[0]
 
 
 def _compare_with_fact(warehouse: Warehouse, loadable: DataFrame) -> DataFrame:
-    """Each claim's latest version, if newer than any merged so far, with its `action` and where it is stored."""
+    """Each claim's latest version, if newer than any merged so far, with its `action` and where it is stored.
+
+    A stored claim takes part only with its id, its key and hashes of its values and of its file.
+    """
     contenders = [loadable.withColumn("is_merged", F.lit(False))]
     if MERGED_VERSIONS in warehouse:
         merged = among(warehouse.read(MERGED_VERSIONS), loadable, "claim_id")
         contenders.append(merged.selectExpr("claim_id", *VERSION_ORDER, "true AS is_merged"))
     latest = last_per_key(union_all(contenders), ["claim_id"], [*VERSION_ORDER, "is_merged"]).where("NOT is_merged")
 
-    values = f"struct({', '.join(CLEAN_COLUMNS)})"
-    stored = among(warehouse.read(FACT), loadable, "claim_id").selectExpr(
-        "claim_id", "claim_key AS stored_key", f"{SERVICE_MONTH} AS stored_month", f"{values} AS stored"
+    values = f"xxhash64({', '.join(CLEAN_COLUMNS)})"
+    located = warehouse.read(FACT).selectExpr(
+        "claim_id", "claim_key AS stored_key", f"{_file_id('_metadata.file_path')} AS file_id", f"{values} AS stored"
     )
-    action = f"if(stored_key IS NULL, 'inserted', if(stored <=> {values}, 'unchanged', 'updated'))"
-    return latest.join(stored, "claim_id", "left").selectExpr(
-        *CLEAN_COLUMNS, *VERSION_ORDER, "stored_key", "stored_month", f"{action} AS action"
+    action = f"if(stored_key IS NULL, 'inserted', if(stored = {values}, 'unchanged', 'updated'))"
+    return latest.join(possibly_among(located, loadable, "claim_id"), "claim_id", "left").selectExpr(
+        *CLEAN_COLUMNS, *VERSION_ORDER, "stored_key", "file_id", f"{action} AS action"
     )
 
 
-def _apply_changes(warehouse: Warehouse, changes: DataFrame) -> None:
+def _within_warehouse(path: str) -> str:
+    """A fact file lies at table, write, month, file."""
+    return f"substring_index({path}, '/', -4)"
+
+
+def _file_id(path: str) -> str:
+    return f"xxhash64({_within_warehouse(path)})"
+
+
+def _apply_changes(warehouse: Warehouse, changes: DataFrame, keys_per_wave: int) -> Merge:
     updated = changes.where("action = 'updated'").withColumnRenamed("stored_key", "claim_key")
-    inserted = facts.issue_keys(warehouse, changes.where("action = 'inserted'"))
-    months = updated.selectExpr("collect_set(string(stored_month))").first()[0]
-    if months or inserted.size:
-        affected = warehouse.read(FACT).where(F.expr(f"string({SERVICE_MONTH})").isin(months))
-        untouched = affected.join(updated.select("claim_key"), "claim_key", "left_anti")
-        claims = union_all(part.selectExpr(*FACT_CLAIMS.columns) for part in (untouched, updated, inserted.rows))
-        warehouse.drop_partitions(FACT, months)
-        facts.write_claims(warehouse, claims)
+    for wave in _waves(warehouse, updated, keys_per_wave):
+        files = literal_table(warehouse.spark, zip(wave), "file_id long")
+        outdated = F.broadcast(updated.join(files, "file_id", "left_semi").select("claim_key"))
+        warehouse.append(FACT, warehouse.take_files(FACT, wave.values()).join(outdated, "claim_key", "left_anti"))
+
+    unchanged, last_key = facts.read_fact(warehouse), warehouse.mark(facts.LAST_CLAIM_KEY)
+    inserted = facts.issue_keys(warehouse, changes.where("action = 'inserted'")).rows
+    claims = union_all(part.selectExpr(*FACT_CLAIMS.columns) for part in (updated, inserted))
+    action = f"if(claim_key > {last_key}, 'inserted', 'updated') AS action"
+    return Merge(facts.write_claims(warehouse, claims).selectExpr(*FACT_CLAIMS.columns, action), unchanged)
+
+
+def _waves(warehouse: Warehouse, updated: DataFrame, keys_per_wave: int) -> list[dict[int, str]]:
+    """The files that hold updated claims, as paths by id. The manifest needs their names, so they are collected."""
+    listed = literal_table(warehouse.spark, zip(warehouse.read(FACT).inputFiles()), "url string")
+    paths = listed.selectExpr(f"{_file_id('url')} AS file_id", f"{_within_warehouse('url')} AS path")
+    waves, room = [], 0
+    for file in sorted(updated.groupBy("file_id").count().join(paths, "file_id").collect(), key=lambda row: row.path):
+        if file["count"] > room:
+            waves.append({})
+            room = keys_per_wave
+        waves[-1][file.file_id] = file.path
+        room -= file["count"]
+    return waves
 
 
 def replay_quarantine(warehouse: Warehouse, log: DataFrame, feed: DataFrame, star: Star) -> None:

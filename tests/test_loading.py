@@ -10,10 +10,11 @@ from claimstar.plans.loading import OnViolation, StageCounts
 from claimstar.schema import DIM_PAYER
 from claimstar.sources.tables import literal_table
 from claimstar.sources.warehouse import Warehouse
-from claimstar.streaming.claims import backfill
+from claimstar.streaming.claims import fact_load
+from claimstar.streaming.runner import read_feed
 from tests import builders
 from tests.builders import export, feed_record, raw_claim, star_of
-from tests.support import assert_keys_continue, rows_of, stop_before_commit
+from tests.support import NOTHING_BROADCAST, assert_keys_continue, rows_of, settings, stop_before_commit, written_plans
 
 MIXED_CLAIMS = [
     raw_claim("C1", claim_status="Paid", service_date="2020-01-01"),
@@ -118,10 +119,10 @@ def test_a_merge_rewrites_only_affected_months_and_never_goes_back_to_an_older_v
     with stop_before_commit(1):
         feed.merge_latest_versions(loaded, builders.feed(spark, *records))
 
-    changes = feed.merge_latest_versions(reopened(loaded), builders.feed(spark, *records, *records))
-    assert rows_of(changes) == [("C1", "updated"), ("N1", "inserted")]
+    merge = feed.merge_latest_versions(reopened(loaded), builders.feed(spark, *records, *records))
+    assert rows_of(merge.changed.select("claim_id", "action")) == [("C1", "updated"), ("N1", "inserted")]
     late = feed_record(4, 2, 1, "C1", claim_status="Denied")
-    assert feed.merge_latest_versions(reopened(loaded), builders.feed(spark, *records[1:], late)).isEmpty()
+    assert feed.merge_latest_versions(reopened(loaded), builders.feed(spark, *records[1:], late)).changed.isEmpty()
 
     assert stored(loaded, "claim_key", "claim_status", "service_date") == [
         ("C1", 1, "Paid", date(2021, 4, 1)),
@@ -132,11 +133,46 @@ def test_a_merge_rewrites_only_affected_months_and_never_goes_back_to_an_older_v
     assert reasons(loaded, feed.QUARANTINED_RECORDS, "record_id") == [(2, "Unrecognized claim_status")]
 
 
-@pytest.mark.parametrize(
-    "apply",
-    [batches.load_batches, feed.merge_latest_versions, lambda warehouse, records: backfill(records, warehouse)],
-    ids=["batches", "merge", "stream"],
-)
+def test_a_merge_copies_only_the_files_it_changes_and_shuffles_none_of_their_rows(spark, warehouse, nothing_broadcast):
+    with settings(spark, {"spark.sql.files.maxRecordsPerFile": "2"}):
+        facts.seeded(warehouse, star_of(spark, [{}] * 8))
+    before = set(warehouse.read(facts.FACT).inputFiles())
+    updates = builders.feed(spark, *(feed_record(key, 1, 0, f"C{key}", claim_status="Paid") for key in (1, 8)))
+    with written_plans(spark) as plans:
+        merge = feed.merge_latest_versions(warehouse, updates, keys_per_wave=1)
+
+    assert len(before) == 4 and len(before & set(reopened(warehouse).read(facts.FACT).inputFiles())) == 2
+    statuses = ["Paid", *["Pending"] * 6, "Paid"]
+    assert stored(warehouse, "claim_status") == [(f"C{key}", status) for key, status in enumerate(statuses, 1)]
+    assert merge.unchanged.count() == 6
+    comparison, *copies = [plan for plan in plans if "/fact_claims" in plan]
+    assert "AS stored#" in comparison.partition("/fact_claims")[0].rpartition("Exchange")[2]
+    assert len(copies) == 2 and not any("Exchange" in plan.partition("/fact_claims")[0] for plan in copies)
+
+
+def test_assessing_keeps_every_copy_with_and_without_broadcasts(spark):
+    raw = export(spark, *MIXED_CLAIMS * 3)
+    broadcast = rows_of(facts.assess(raw, star_of(spark)))
+    with settings(spark, NOTHING_BROADCAST):
+        assert rows_of(facts.assess(raw, star_of(spark))) == broadcast
+    assert len(broadcast) == 3 * len(MIXED_CLAIMS)
+
+
+def test_the_id_index_follows_every_kind_of_load(spark, loaded):
+    facts.index_ids(loaded)
+    loading.load_export(loaded, export(spark, raw_claim("C1"), raw_claim("N1")))
+    feed.merge_latest_versions(loaded, builders.feed(spark, feed_record(1, 1, 0, "N2")))
+    feed.insert_first_versions(loaded, builders.feed(spark, *(feed_record(n, 1, 0, f"N{n}") for n in (1, 2, 3))))
+    expected = [("C1",), ("C2",), ("N1",), ("N2",), ("N3",)]
+    assert stored(loaded) == rows_of(loaded.read(facts.CLAIM_IDS.name).select("claim_id")) == expected
+
+
+def stream_in(warehouse, records):
+    records.write.mode("ignore").parquet(f"{warehouse.root}-feed")
+    fact_load(read_feed(warehouse.spark, f"{warehouse.root}-feed"), warehouse).catch_up()
+
+
+@pytest.mark.parametrize("apply", [batches.load_batches, feed.merge_latest_versions, stream_in])
 def test_a_replaced_fact_takes_the_same_feed_again(spark, warehouse, apply):
     for _ in range(2):
         facts.copy_star(star_of(spark, [{}]), warehouse)
