@@ -23,7 +23,8 @@ MICRO_BATCH_BYTES = 64 * 1024**3
 def stream_fact_load(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Load claims as the feed's batches arrive in order: validate, quarantine, and insert each new claim once."""
     warehouse = facts.seeded(Warehouse(spark, output), Star.from_folder(spark, folder))
-    claims.backfill(read_table(spark, folder, CLAIM_FEED), warehouse)
+    # Cutting the backlog by size could let a later batch overtake part of an earlier one.
+    claims.fact_load(read_feed(spark, table_path(folder, CLAIM_FEED)), warehouse).catch_up()
     last_given_key = read_table(spark, folder, FACT_CLAIMS).selectExpr("coalesce(max(claim_key), 0)").scalar()
     inserted = facts.read_fact(warehouse).where(F.col("claim_key") > last_given_key)
     origins = warehouse.read(facts.INSERTED_RECORDS).select("claim_id", "record_id", "batch_no")
@@ -34,7 +35,7 @@ def stream_claim_status(spark: SparkSession, folder: str, output: str | None = N
     """Keep each claim's current status up to date from late, repeated and out-of-order versions."""
     warehouse = Warehouse(spark, output)
     claims.claim_status(_feed(spark, folder), warehouse).catch_up()
-    return claims.current_statuses(warehouse)
+    return warehouse.read(claims.STATUSES.name)
 
 
 def stream_overdue_claims(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

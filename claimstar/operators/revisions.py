@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 
 def revisions(history: DataFrame, arrivals: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
@@ -26,6 +28,34 @@ def revisions(history: DataFrame, arrivals: DataFrame, key: str, order: Sequence
     return signed.where("version IS NOT NULL").selectExpr(*values, "sign")
 
 
+def stream_revisions(stream: DataFrame, key: str, time: Column, number: Column, values: Sequence[str]) -> DataFrame:
+    """`revisions` for a stream: the `values` and `sign` of what changes, with each key's newest version as its state.
+
+    Versions are ordered by the integers `time` and `number`. Each Arrow batch is first reduced to its newest version
+    per key where it is read, so a key with most of the rows sends only a trickle to the task that holds its state.
+    """
+
+    def thin(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield batch.sort_values(["time", "number"]).drop_duplicates("key", keep="last")
+
+    def revise(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        old = state.getOption
+        new = max(tuple(version[1:]) for batch in batches for version in batch.to_numpy().tolist())
+        if old is None or new > old:
+            state.update(new)
+            yield pd.DataFrame([[new[-1], old and old[-1]]], columns=["new", "old"])
+
+    version = "time long, number long, content string"
+    packed = stream.select(F.col(key).cast("binary"), time, number, F.to_json(F.struct(*values)))
+    thinned = packed.toDF("key", "time", "number", "content").mapInPandas(thin, f"key binary, {version}")
+    changes = thinned.groupBy("key").applyInPandasWithState(
+        revise, "new string, old string", version, "append", GroupStateTimeout.NoTimeout
+    )
+    signed = changes.selectExpr("stack(2, 1, new, -1, old) AS (sign, content)").where("content IS NOT NULL")
+    return signed.withColumn("row", F.from_json("content", stream.select(*values).schema)).select("row.*", "sign")
+
+
 def add_up(summary: DataFrame, changes: DataFrame, keys: Sequence[str], count: str) -> DataFrame:
     """Add changes to a summary of the same columns, keeping its types. Groups whose `count` falls to 0 disappear."""
     sums = [F.expr(f"CAST(sum({name}) AS {kind}) AS {name}") for name, kind in summary.dtypes if name not in keys]

@@ -27,8 +27,8 @@ COUNTED_COLUMNS = ("claim_id", "payer_id", "service_date", "claim_status", "is_d
 class RunningSummary:
     """A table of totals in which every claim counts once, at its newest version.
 
-    `counts` and `amounts` map its columns to the star's totals. Beside it lies a ledger of the versions that were
-    counted and taken back, so an update recounts only the claims that arrive.
+    `counts` and `amounts` map its columns to the star's totals. `update` keeps a ledger of the versions that were
+    counted and taken back, so it recounts only the claims that arrive. A stream has its state for that and calls `add`.
     """
 
     name: str
@@ -42,7 +42,7 @@ class RunningSummary:
 
     def start(self, warehouse: Warehouse, claims: DataFrame) -> None:
         """Write the summary of the claims that precede the feed."""
-        warehouse.replace(self.name, self._summarize(claims.withColumn("sign", F.lit(1))))
+        warehouse.replace(self.name, self._summarize(with_service_month(claims).withColumn("sign", F.lit(1))))
 
     def update(self, warehouse: Warehouse, records: DataFrame, originals: DataFrame | None = None) -> DataFrame:
         """Count cleaned records, and return the summary. Records that were seen before change nothing.
@@ -59,14 +59,18 @@ class RunningSummary:
 
         with warehouse.transaction():
             signed = warehouse.append(self.ledger, revisions(history, arrivals, "claim_id", VERSION_ORDER))
-            changes = self._summarize(signed)
-            before = warehouse.read(self.name) if self.name in warehouse else changes.limit(0)
-            return warehouse.replace(self.name, add_up(before, changes, self.by, count="total_claims"))
+            return self.add(warehouse, with_service_month(signed))
+
+    def add(self, warehouse: Warehouse, signed: DataFrame) -> DataFrame:
+        """Count the claims with `sign` 1, take back those with -1, and return the summary."""
+        changes = self._summarize(signed)
+        before = warehouse.read(self.name) if self.name in warehouse else changes.limit(0)
+        return warehouse.replace(self.name, add_up(before, changes, self.by, count="total_claims"))
 
     def _summarize(self, signed: DataFrame) -> DataFrame:
         counts = (F.expr(f"sum(sign * {TOTALS[total]}) AS {name}") for name, total in self.counts.items())
         amounts = (money_total(f"sum(sign * {TOTALS[total]})").alias(name) for name, total in self.amounts.items())
-        return with_service_month(signed).groupBy(*self.by).agg(*counts, *amounts)
+        return signed.groupBy(*self.by).agg(*counts, *amounts)
 
 
 MONTHLY_SUMMARY = RunningSummary(

@@ -8,52 +8,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimstar.functions.dates import AGING_BOUNDS, days_later
-from claimstar.operators.dedup import first_per_key, last_per_key, once_per_id
+from claimstar.operators.dedup import once_per_id
 from claimstar.operators.joins import lookup
 from claimstar.plans.cleaning import claim_versions
 from claimstar.plans.facts import FACT_GENERATION
 from claimstar.plans.feed import insert_first_versions
 from claimstar.schema import VERSION_ORDER
+from claimstar.sources.keyed import BucketedTable, LatestRows
 from claimstar.sources.scratch import discard, materialize
 from claimstar.sources.warehouse import Warehouse
-from claimstar.streaming.runner import StreamJob, deliver_batches, read_feed
+from claimstar.streaming.runner import StreamJob
 
-STATUSES = "claim_statuses"
-STATUS_UPDATES = "claim_status_updates"
-CLAIM_EVENTS = "claim_events"
-OPEN_CLAIMS = "open_claims"
+STATUSES = LatestRows("claim_statuses", "claim_id")
+OPEN_CLAIMS = LatestRows("open_claims", "claim_id", keep="decided_at IS NULL OR decided_at > due_at")
+DECISION_TIMES = BucketedTable("decision_times", "claim_id")
 OVERDUE_CLAIMS = "overdue_claims"
 FEED_CLOCK = "feed_clock_micros"
 
-# Status updates are folded into the status table once they amount to this share of it.
-FOLD_AT_SHARE = 0.25
-
 
 def fact_load(feed: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Insert each new claim into the warehouse's fact once, and quarantine each bad record once."""
     return StreamJob(_load_name(warehouse), warehouse, feed, partial(insert_first_versions, warehouse))
 
 
-def backfill(stored_feed: DataFrame, warehouse: Warehouse, batches_at_once: int = 3) -> None:
-    """Stream a stored feed into the fact in whole batches and in order, whatever files the feed happens to lie in.
-
-    Every micro-batch searches the fact for its ids, so a backlog is best taken a few batches at a time.
-    """
-    inbox = f"{warehouse.root}/_streams/{_load_name(warehouse)}_inbox"
-    job = fact_load(read_feed(warehouse.spark, f"{inbox}/*"), warehouse)
-    for delivered, _ in enumerate(deliver_batches(stored_feed, inbox), start=1):
-        if delivered % batches_at_once == 0:
-            job.catch_up()
-    job.catch_up()
-
-
 def _load_name(warehouse: Warehouse) -> str:
     """A fact that was replaced has seen none of the feed, so its stream starts over under a new name."""
     return f"fact_load_{warehouse.mark(FACT_GENERATION)}"
 
 
 def claim_status(feed: DataFrame, warehouse: Warehouse) -> StreamJob:
-    """Keep each claim's newest status and a digest of its history. Read the result with `current_statuses`."""
+    """Keep `claim_statuses`: each claim's newest status and a digest of its history."""
     columns = ["claim_id", *VERSION_ORDER, "claim_status", "denial_code", "paid_amount"]
     versions = once_per_id(claim_versions(feed).select(*columns), "record_id")
     digests = versions.groupBy("claim_id").agg(
@@ -72,67 +56,59 @@ def claim_status(feed: DataFrame, warehouse: Warehouse) -> StreamJob:
         "versions",
         "ever_denied",
     )
-    return StreamJob("claim_status", warehouse, statuses, partial(_store_statuses, warehouse), output_mode="update")
-
-
-def _store_statuses(warehouse: Warehouse, changed: DataFrame) -> None:
-    """Append the changed claims, rewriting the status table only now and then, so a small batch stays cheap."""
-    if STATUSES in warehouse:
-        warehouse.append(STATUS_UPDATES, changed)
-        if warehouse.read(STATUS_UPDATES).count() < FOLD_AT_SHARE * warehouse.read(STATUSES).count():
-            return
-    warehouse.replace(STATUSES, current_statuses(warehouse) if STATUSES in warehouse else changed)
-    warehouse.create(STATUS_UPDATES, changed.schema)
-
-
-def current_statuses(warehouse: Warehouse) -> DataFrame:
-    """One row per claim: the status table, overlaid with the updates that are not folded in yet."""
-    recent = last_per_key(warehouse.read(STATUS_UPDATES), ["claim_id"], ["versions"])
-    return warehouse.read(STATUSES).join(recent, "claim_id", "left_anti").unionByName(recent)
+    return StreamJob("claim_status", warehouse, statuses, partial(STATUSES.update, warehouse), output_mode="update")
 
 
 def overdue_claims(feed: DataFrame, warehouse: Warehouse, days_allowed: int = AGING_BOUNDS[-1]) -> StreamJob:
     """Keep `overdue_claims`: those that got no decision in time after they first became pending.
 
-    Time is the feed's own, its latest `changed_at`. A late record can move the start of the wait or bring a timely
-    decision, so each claim that a micro-batch touches is worked out again from all its stored events.
+    Time is the feed's own, its latest `changed_at`. A claim's state is its first pending record and the times of its
+    first and last decision, however many versions it has. That settles the wait unless the claim was decided both
+    before and after it began. Only then are its stored decisions looked up, in its own bucket.
     """
+    # A decision counts under its claim and once more under its own time, which passes that time on to be stored.
     events = claim_versions(feed).selectExpr(
-        "claim_id", *VERSION_ORDER, "claim_status = 'Pending' AS is_pending", "payer_id", "billed_amount"
+        "*",
+        "if(claim_status = 'Pending', NULL, changed_at) AS decision",
+        "explode(if(claim_status = 'Pending', array(NULL), array(NULL, changed_at))) AS decided_at",
     )
-    return StreamJob("overdue_claims", warehouse, events, partial(_update_overdue, warehouse, days_allowed))
-
-
-def _update_overdue(warehouse: Warehouse, days_allowed: int, events: DataFrame) -> None:
-    arrived = warehouse.append(CLAIM_EVENTS, events.distinct())
-    touched = arrived.select("claim_id").distinct()
-    histories = materialize(lookup(warehouse.read(CLAIM_EVENTS), touched, ["claim_id"], "left_semi"), "histories")
-    waits = materialize(_first_pending(histories, days_allowed), "waits")
-    waiting = _not_decided_in_time(waits, histories)
-    if OPEN_CLAIMS in warehouse:
-        waiting = warehouse.read(OPEN_CLAIMS).join(touched, "claim_id", "left_anti").unionByName(waiting)
-    open_claims = warehouse.replace(OPEN_CLAIMS, waiting)
-    discard(histories, waits)
-
-    latest = F.greatest(F.max(F.unix_micros("changed_at")), F.lit(warehouse.mark(FEED_CLOCK)))
-    clock = arrived.select(latest).first()[0]
-    warehouse.set_mark(FEED_CLOCK, clock)
-    warehouse.replace(OVERDUE_CLAIMS, open_claims.where(F.unix_micros("due_at") < F.lit(clock)))
+    pending = f"if(decision IS NULL, struct({', '.join(VERSION_ORDER)}, payer_id, billed_amount), NULL)"
+    states = events.groupBy("claim_id", "decided_at").agg(
+        F.expr(f"min({pending}) AS first_pending"),
+        F.expr("min(decision) AS first_decision"),
+        F.expr("max(decision) AS last_decision"),
+        F.expr("max(changed_at) AS last_change"),
+    )
+    return StreamJob("overdue_claims", warehouse, states, partial(_update_overdue, warehouse, days_allowed), "update")
 
 
-def _first_pending(events: DataFrame, days_allowed: int) -> DataFrame:
-    return first_per_key(events.where("is_pending"), ["claim_id"], VERSION_ORDER).select(
+def _update_overdue(warehouse: Warehouse, days_allowed: int, changed: DataFrame) -> None:
+    states = materialize(changed, "claim-states")
+    DECISION_TIMES.append(warehouse, states.where("decided_at IS NOT NULL").select("claim_id", "decided_at"))
+    waits = states.where("first_pending IS NOT NULL").selectExpr(
+        "claim_id",
+        "first_pending.payer_id",
+        "first_pending.billed_amount",
+        "first_pending.changed_at AS pending_since",
+        "if(first_decision >= pending_since, first_decision, NULL) AS first_answer",
+        "first_decision < pending_since AND last_decision >= pending_since AS was_reopened",
+    )
+    reopened = waits.where("was_reopened").select("claim_id", "pending_since")
+    decisions = lookup(DECISION_TIMES.buckets_of(warehouse, reopened), reopened, ["claim_id"])
+    later = decisions.where("decided_at >= pending_since")
+    answers = later.groupBy("claim_id").agg(F.expr("min(decided_at) AS answer"))
+    answered = waits.join(answers, "claim_id", "left").select(
         "claim_id",
         "payer_id",
         "billed_amount",
-        F.col("changed_at").alias("pending_since"),
-        days_later("changed_at", days_allowed).alias("due_at"),
+        "pending_since",
+        days_later("pending_since", days_allowed).alias("due_at"),
+        F.coalesce("first_answer", "answer").alias("decided_at"),
     )
+    OPEN_CLAIMS.update(warehouse, answered)
 
-
-def _not_decided_in_time(waits: DataFrame, events: DataFrame) -> DataFrame:
-    """The waits that have no decision by their due time, whether or not that time has come."""
-    decisions = lookup(events.where("NOT is_pending").select("claim_id", *VERSION_ORDER), waits, ["claim_id"])
-    answers = decisions.where("changed_at >= pending_since")
-    decided = answers.groupBy("claim_id").agg(F.expr("min(changed_at) AS decided_at"))
-    return waits.join(decided, "claim_id", "left").where("decided_at IS NULL OR decided_at > due_at")
+    clock = states.select(F.greatest(F.max(F.unix_micros("last_change")), F.lit(warehouse.mark(FEED_CLOCK)))).first()[0]
+    is_due = "false" if clock is None else f"unix_micros(due_at) < {clock}"
+    warehouse.set_mark(FEED_CLOCK, clock)
+    warehouse.define(OVERDUE_CLAIMS, f"SELECT * FROM {{{OPEN_CLAIMS.name}}} WHERE {is_due}")
+    discard(states)

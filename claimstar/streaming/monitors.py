@@ -13,9 +13,10 @@ from claimstar.functions.numbers import fraction, money_total, percent, rate_exc
 from claimstar.functions.rules import first_match
 from claimstar.model.star import IS_DECIDED, Star
 from claimstar.operators.dedup import once_per_id
+from claimstar.operators.revisions import stream_revisions
 from claimstar.plans import cleaning
-from claimstar.plans.summaries import COUNTED_COLUMNS, RunningSummary
-from claimstar.schema import MIN_CLAIMS, VERSION_ORDER
+from claimstar.plans.summaries import RunningSummary
+from claimstar.schema import MIN_CLAIMS
 from claimstar.sources.scratch import discard, materialize, materialize_summary
 from claimstar.sources.warehouse import Warehouse
 from claimstar.streaming.runner import StreamJob
@@ -38,10 +39,10 @@ MONDAY_OFFSET = "4 days"
 def denial_rate(feed: DataFrame, warehouse: Warehouse, payers: DataFrame) -> StreamJob:
     """Keep `live_denial_rate`, in which each claim counts once, so that a denial that is later paid is taken back."""
 
-    def update(records: DataFrame) -> None:
-        arrivals = materialize(records, "arrivals")
-        totals = PAYER_TOTALS.update(warehouse, arrivals)
-        discard(arrivals)
+    def update(signed: DataFrame) -> None:
+        changes = materialize(signed, "revisions")
+        totals = PAYER_TOTALS.add(warehouse, changes)
+        discard(changes)
         report = totals.join(payers, "payer_id").groupBy("payer_name", "payer_type").agg(
             F.expr("sum(total_claims) AS total_claims"),
             F.expr("sum(denied_claims) AS denied_claims"),
@@ -50,8 +51,10 @@ def denial_rate(feed: DataFrame, warehouse: Warehouse, payers: DataFrame) -> Str
         )
         warehouse.replace(LIVE_DENIAL_RATE, report)
 
-    versions = cleaning.claim_versions(feed).select(*COUNTED_COLUMNS, *VERSION_ORDER)
-    return StreamJob("denial_rate", warehouse, versions, update)
+    counted = ["payer_id", "is_denied", "billed_amount"]
+    order = F.unix_micros("changed_at"), F.col("record_id")
+    signed = stream_revisions(cleaning.claim_versions(feed), "claim_id", *order, counted)
+    return StreamJob("denial_rate", warehouse, signed, update)
 
 
 def quality_windows(feed: DataFrame, warehouse: Warehouse) -> StreamJob:

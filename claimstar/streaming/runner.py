@@ -2,18 +2,15 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from claimstar.schema import CLAIM_FEED
 from claimstar.session import is_single_machine
-from claimstar.sources import files
 from claimstar.sources.tables import literal_table
 from claimstar.sources.warehouse import Warehouse
 
@@ -40,25 +37,6 @@ def read_feed(spark: SparkSession, path: str, max_bytes_per_trigger: int | None
     return reader.parquet(f"{folder}{slash}{{{name}}}")
 
 
-def deliver_batches(feed: DataFrame, inbox: str) -> Iterator[int]:
-    """Replay a stored feed: put its batches into folders under `inbox`, whole and in order, yielding after each.
-
-    Batches that are in the inbox already are skipped.
-    """
-    spark = feed.sparkSession
-
-    def batch_folders(parent: str) -> dict[int, str]:
-        return {int(path.rsplit("=", 1)[1]): path for path in files.matching(spark, f"{parent}/batch=*")}
-
-    waiting = f"{inbox}-waiting-{uuid.uuid4().hex}"
-    undelivered = feed.where(~F.col("batch_no").isin(*batch_folders(inbox)))
-    undelivered.withColumn("batch", F.col("batch_no")).write.partitionBy("batch").parquet(waiting)
-    files.make_folder(spark, inbox)
-    for batch_no, folder in sorted(batch_folders(waiting).items()):
-        files.publish(spark, folder, f"{inbox}/batch={batch_no}")
-        yield batch_no
-
-
 @dataclass(frozen=True)
 class StreamJob:
     """A stream of updates, and the function that applies one micro-batch of them to a warehouse.

@@ -1,6 +1,7 @@
 """The streams when the feed comes in several deliveries, with restarts and stops in between."""
 
 import os
+import re
 import time
 from datetime import date
 
@@ -13,11 +14,10 @@ from claimstar.schema import CLAIM_FEED
 from claimstar.sources.warehouse import Warehouse
 from claimstar.streaming import claims, monitors
 from claimstar.streaming.runner import StreamJob, read_feed
-from tests import builders
 from tests.builders import feed_record, star_of
 from tests.expectations import check_result
 from tests.odd_tables import odd_tables, write_tables
-from tests.support import Stopped, rows_of, settings, stop_before_commit, write_table
+from tests.support import Stopped, rows_of, scans_of, settings, stop_before_commit, write_table, written_plans
 
 ORDER_FREE = [
     "stream_claim_status",
@@ -115,18 +115,16 @@ def test_copies_of_one_record_are_thinned_before_they_are_shuffled(spark, wareho
     assert rows_of(warehouse.read(monitors.DAILY_QUALITY)) == [(date(2022, 1, 1), "Accepted", 2, 200)]
 
 
-def test_the_fact_load_resumes_and_quarantines_each_bad_record_once(spark, warehouse):
+def test_the_fact_load_resumes_and_quarantines_each_bad_record_once(spark, warehouse, inbox):
     facts.seeded(warehouse, star_of(spark, [{}]))
     bad = feed_record(9, 1, 0, "A", payer_id="99")
-    stored_feed = builders.feed(
-        spark,
-        *(bad, bad, feed_record(8, 1, 0, "B"), feed_record(7, 1, 0, "C1", claim_status="Paid")),
-        *(feed_record(2, 2, 0, "A"), feed_record(1, 2, 0, "B", claim_status="Paid")),
-    )
-    with stop_before_commit(2):
-        claims.backfill(stored_feed, warehouse, batches_at_once=1)
+    inbox.deliver(bad, bad, feed_record(8, 1, 0, "B"), feed_record(7, 1, 0, "C1", claim_status="Paid"))
+    claims.fact_load(inbox.stream(spark), warehouse).catch_up()
+    inbox.deliver(bad, feed_record(2, 2, 0, "A"), feed_record(1, 2, 0, "B", claim_status="Paid"))
+    with stop_before_commit(1):
+        claims.fact_load(inbox.stream(spark), warehouse).catch_up()
     restarted = Warehouse(spark, warehouse.root)
-    claims.backfill(stored_feed, restarted)
+    claims.fact_load(inbox.stream(spark), restarted).catch_up()
     assert rows_of(facts.read_fact(restarted).select("claim_key", "claim_id", "claim_status")) == [
         (1, "C1", "Pending"),
         (2, "B", "Pending"),
@@ -149,6 +147,57 @@ def test_a_timely_decision_that_arrives_late_withdraws_the_flag(spark, warehouse
     assert overdue_after(feed_record(5, 3, 45, "A", claim_status="Denied")) == ["B"]
 
 
+def test_a_reopened_claim_waits_for_the_first_decision_after_it_became_pending(spark, warehouse, inbox):
+    job = claims.overdue_claims(inbox.stream(spark), warehouse)
+
+    def days_waited_after(*versions):
+        inbox.deliver(*(feed_record(day, 1, day, "A", claim_status=status) for day, status in versions))
+        job.catch_up()
+        return [(row.decided_at - row.pending_since).days for row in warehouse.read(claims.OVERDUE_CLAIMS).collect()]
+
+    assert days_waited_after((0, "Denied"), (70, "Denied"), (200, "Paid")) == []
+    assert days_waited_after((100, "Pending")) == [100]
+    assert days_waited_after((40, "Pending")) == []
+    assert days_waited_after((10, "Pending")) == [60]
+
+
+def test_the_status_table_is_current_after_one_change_among_many(spark, warehouse, inbox):
+    job = claims.claim_status(inbox.stream(spark), warehouse)
+    inbox.deliver(*(feed_record(number, 1, number / 7000, f"C{number}") for number in range(5000)))
+    job.catch_up()
+    base = warehouse.folders("claim_statuses_base")
+    inbox.deliver(feed_record(-1, 2, 1, "C7", claim_status="Paid"))
+    job.catch_up()
+    Warehouse(spark, warehouse.root).create_views()
+    counts = spark.sql("SELECT claim_status, count(*) FROM claim_statuses GROUP BY ALL")
+    assert rows_of(counts) == [("Paid", 1), ("Pending", 4999)]
+    assert warehouse.folders("claim_statuses_base") == base
+
+
+@pytest.mark.parametrize(
+    "build, searched",
+    [
+        (lambda feed, warehouse: monitors.denial_rate(feed, warehouse, warehouse.read("dim_payer")), set()),
+        (claims.overdue_claims, {"decision_times"}),
+        (claims.fact_load, {"claim_ids"}),
+    ],
+    ids=["denial_rate", "overdue_claims", "fact_load"],
+)
+def test_a_micro_batch_of_one_claim_reads_no_history_but_its_own_bucket(spark, warehouse, inbox, build, searched):
+    job = build(inbox.stream(spark), facts.seeded(warehouse, star_of(spark, [{}])))
+    statuses = ["Denied", "Pending", "Pending"]
+    inbox.deliver(*(feed_record(n, 1, n / 7000, f"N{n}", claim_status=statuses[n % 3]) for n in range(6000)))
+    job.catch_up()
+    inbox.deliver(feed_record(-1, 2, 2, "N0"), feed_record(-2, 2, 3, "N0", claim_status="Paid"))
+    growing = [name for name in warehouse.table_names if not name.startswith(("dim_", "payer_totals"))]
+    history = {folder.lstrip("/"): name for name in growing for folder in warehouse.folders(name)}
+    with written_plans(spark) as plans:
+        job.catch_up()
+    assert {name for folder, name in history.items() if scans_of(folder, *plans)} == searched
+    for name in searched:
+        assert all(re.search(r"PartitionFilters: .*\(bucket#\d+ = \d+\)", scan) for scan in scans_of(name, *plans))
+
+
 def test_an_alert_needs_volume_a_baseline_and_a_rate_strictly_above_the_limit(spark, warehouse, inbox):
     one_in_five = ["Denied"] + ["Paid"] * 4
     history = [{"payer_id": payer, "claim_status": status} for payer in (1, 2, 3) for status in one_in_five]
