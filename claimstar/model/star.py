@@ -30,6 +30,10 @@ Slicers = Mapping[str, Sequence]
 # The warehouse partitions the fact by this column.
 SERVICE_MONTH = "service_month"
 
+# An attribute of the claim itself that is worked out rather than stored.
+DAYS_TO_PAYMENT = "days_to_payment"
+
+IS_PAID = "claim_status = 'Paid'"
 IS_DECIDED = "claim_status IN ('Paid', 'Denied')"
 
 # What each claim adds to each total. All totals are plain sums, so they can be taken in any number of steps.
@@ -41,11 +45,18 @@ TOTALS = {
     "billed": "billed_amount",
     "denied_billed": "if(is_denied = 1, billed_amount, NULL)",
     "denied_billed_squares": "if(is_denied = 1, pow(billed_amount, 2), NULL)",
+    "allowed": "allowed_amount",
     "payments": "paid_amount",
     "payment_days": "if(claim_status = 'Paid', datediff(paid_date, submitted_date), NULL)",
     "dated_payments": "if(claim_status = 'Paid' AND paid_date IS NOT NULL, 1, 0)",
 }
 
+# Together with a dimension's key, any of these tells nearly all claims apart.
+_FINE_ATTRIBUTES = frozenset(
+    "claim_key claim_id patient_id date_key service_date submitted_date paid_date "
+    "billed_amount allowed_amount paid_amount".split()
+)
+
 # The dimension behind each attribute. Keys are columns of the fact too, and need no join.
 _OWNERS = {
     **{name: dimension for dimension in DIMENSIONS for name in dimension.columns if name not in FACT_CLAIMS.columns},
@@ -61,7 +72,7 @@ def attributes_of(dimension: Dimension) -> set[str]:
 def dimensions_of(attributes: Iterable[str]) -> list[Dimension]:
     """The dimensions that must be joined to reach some attributes."""
     names = set(attributes)
-    if unknown := names - _OWNERS.keys() - FACT_CLAIMS.columns.keys():
+    if unknown := names - _OWNERS.keys() - FACT_CLAIMS.columns.keys() - {DAYS_TO_PAYMENT}:
         raise ValueError(f"unknown attributes {sorted(unknown)}; choose from {[*FACT_CLAIMS.columns, *_OWNERS]}")
     return [dimension for dimension in DIMENSIONS if any(_OWNERS.get(name) is dimension for name in names)]
 
@@ -110,6 +121,7 @@ class Star:
     slicers: Slicers = field(default_factory=dict)
     conditions: tuple[str, ...] = ()
     required: tuple[Dimension, ...] = ()
+    is_summed: bool = False
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Star:
@@ -117,6 +129,10 @@ class Star:
         tables = {table.name: table for table in (FACT_CLAIMS, *DIMENSIONS)}
         return cls(cache(lambda name: read_table(spark, folder, tables[name])))
 
+    def with_fact(self, rows: DataFrame, is_summed: bool = False) -> Star:
+        """An unrestricted star of the same dimensions around other claims, or around some keys with their `TOTALS`."""
+        return Star(lambda name: rows if name == FACT_CLAIMS.name else self.read(name), is_summed=is_summed)
+
     def where(self, condition: str) -> Star:
         """Keep the claims that meet a SQL condition on the fact's columns."""
         return replace(self, conditions=(*self.conditions, condition))
@@ -161,13 +177,17 @@ class Star:
         Only partial sums are shuffled. A dimension that is the only one, or too large to broadcast, is joined after
         the claims have been summed by its key, so that a member with most of the claims is one row like any other.
         Several small dimensions are joined first, as the combinations of their keys would hardly shrink the claims.
+        So are all dimensions at a grain as fine as patients or days, with the hot members of a large one salted.
         """
         dimensions = self._dimensions_for(by)
         late = [each for each in dimensions if len(dimensions) == 1 or not fits_broadcast(self.read(each.name))]
+        if _FINE_ATTRIBUTES.intersection(by):
+            late = []
         rows = self._join(self._fact(), [each for each in dimensions if each not in late], by)
 
         keys = [name for name in by if _OWNERS.get(name) not in late] + [each.fact_column for each in late]
-        sums = rows.groupBy(*dict.fromkeys(keys)).agg(*(F.expr(f"sum({TOTALS[name]}) AS {name}") for name in totals))
+        terms = (F.expr(f"sum({name if self.is_summed else TOTALS[name]}) AS {name}") for name in totals)
+        sums = rows.groupBy(*dict.fromkeys(keys)).agg(*terms)
         if not late:
             return sums
         if len(late) == 1:
@@ -183,6 +203,8 @@ class Star:
 
     def _fact(self) -> DataFrame:
         rows = reduce(lambda kept, condition: kept.where(condition), self.conditions, self.read(FACT_CLAIMS.name))
+        if not self.is_summed:
+            rows = rows.withColumn(DAYS_TO_PAYMENT, F.datediff("paid_date", "submitted_date"))
         return self._apply_slicers(rows, None)
 
     def _apply_slicers(self, rows: DataFrame, owner: Dimension | None) -> DataFrame:

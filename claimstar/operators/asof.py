@@ -7,32 +7,28 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimstar.operators.joins import lookup, union_all
+from claimstar.operators.joins import lookup, possibly_among, union_all
 from claimstar.sources.scratch import materialize
 
 
 def join_next(rows: DataFrame, events: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
     """Give each row the first event with its keys on a strictly later day, as the struct `next`.
 
-    Events of one day are ordered by their remaining columns. Both sides are first reduced to one row per key and
-    day, so the window sees at most a calendar's worth of rows per key and no pairs are ever formed.
+    Events of one day are ordered by their remaining columns. Both sides are read once and reduced to one row per key
+    and day, so the window sees at most a calendar's worth of rows per key and no pairs are ever formed.
     """
+    rows = materialize(rows, "asking-rows")
+    key_hash = F.xxhash64(*keys).alias("_keys")
+    relevant = possibly_among(events.select("*", key_hash), rows.select(key_hash), "_keys")
+
     details = [name for name in events.columns if name not in (*keys, day)]
-    asked = rows.select(*keys, day, F.lit(True).alias("asked"))
-    happened = _events_after_a_row(rows, events, keys, day).select(*keys, day, F.struct(day, *details).alias("event"))
+    asked = rows.select(*keys, day, F.lit(1).alias("asked"))
+    happened = relevant.select(*keys, day, F.struct(day, *details).alias("event"))
     days = union_all([asked, happened]).groupBy(*keys, day)
-    timeline = days.agg(F.max("asked").alias("asked"), F.min("event").alias("event"))
+    timeline = days.agg(F.count("asked").alias("asked"), F.min("event").alias("event"))
 
     later = Window.partitionBy(*keys).orderBy(F.desc(day)).rowsBetween(Window.unboundedPreceding, -1)
-    answered = timeline.withColumn("next", F.last("event", ignorenulls=True).over(later))
-    answers = materialize(answered.where("asked AND next IS NOT NULL").select(*keys, day, "next"), "next-events")
-    return lookup(rows, answers, [*keys, day], "left")
-
-
-def _events_after_a_row(rows: DataFrame, events: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
-    """Drop the events of keys without an earlier row, shuffling only hashes and days. A collision merely keeps more."""
-    key_hash = F.xxhash64(*keys).alias("_keys")
-    dated = union_all([rows.select(key_hash, F.col(day).alias("asked")), events.select(key_hash, day)])
-    spans = dated.groupBy("_keys").agg((F.min("asked") < F.max(day)).alias("has_next"))
-    promising = materialize(spans.where("has_next").select("_keys"), "keys-with-next")
-    return lookup(events.select("*", key_hash), promising, ["_keys"], "left_semi").drop("_keys")
+    answered = timeline.select(*keys, day, "asked", F.last("event", ignorenulls=True).over(later).alias("next"))
+    # Days with several rows are kept even without an answer, so that the hot ones can be told from this table.
+    answers = materialize(answered.where("asked > 1 OR asked = 1 AND next IS NOT NULL"), "next-events")
+    return lookup(rows, answers.drop("asked"), [*keys, day], "left", key_source=answers, key_count="asked")

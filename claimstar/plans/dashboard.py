@@ -90,11 +90,11 @@ def root_cause_summary(star: Star, slicers: Slicers | None = None) -> DataFrame:
 
 
 def provider_procedure_detail(star: Star, slicers: Slicers | None = None) -> DataFrame:
-    """The third page: provider rates, procedure rates and payment aging of the same claims."""
-    sliced = star.sliced(slicers or {})
+    """The third page: provider rates, procedure rates and payment aging of the same claims, from one scan."""
+    sums = reports.ReportSums.scan(star.sliced(slicers or {}), ["provider", "procedure", "payment_delay"])
 
     def rates(section: str, label: str, detail: str, min_claims: int = 0) -> DataFrame:
-        return reports.rate_by(sliced, [label, detail], min_claims).selectExpr(
+        return reports.rate_by(sums.at(section), [label, detail], min_claims).selectExpr(
             f"'{section}' AS section",
             f"{label} AS label",
             f"{detail} AS detail",
@@ -103,7 +103,7 @@ def provider_procedure_detail(star: Star, slicers: Slicers | None = None) -> Dat
             "denial_rate_pct",
         )
 
-    aging = reports.payment_aging(sliced).selectExpr(
+    aging = reports.payment_aging(sums.at("payment_delay")).selectExpr(
         "'aging' AS section", "payment_aging_bucket AS label", "claim_count", "total_paid"
     )
     providers = rates("provider", "provider_name", "specialty", MIN_CLAIMS)

@@ -58,7 +58,7 @@ def reconcile_measures(
     Groups that disagree are written to `measure_mismatches` with both values, the others to `measure_matches`. The
     reports are computed from the star, unless `published` gives their tables.
     """
-    published = published or {name: reports.PUBLISHED[name][0](star) for name in CHECKS}
+    published = published or {name: reports.PUBLISHED[name].report(star) for name in CHECKS}
     compared = union_all(_compare(star, name, check, published[name]) for name, check in CHECKS.items())
     route = F.when(F.col("agrees"), MATCHES).otherwise(MISMATCHES)
     written = warehouse.write_routed(compared, route, replace=dict.fromkeys([MATCHES, MISMATCHES], compared.columns))

@@ -11,7 +11,7 @@ from claimstar.operators.asof import join_next
 from claimstar.operators.components import connected_components
 from claimstar.operators.joins import lookup
 from claimstar.operators.numbering import running_total
-from claimstar.sources.scratch import materialize
+from claimstar.sources.scratch import keeps_only_result, materialize
 
 SERVICE = ("patient_id", "provider_id", "cpt_code", "service_date")
 PATIENT_DAY = ("patient_id", "service_date")
@@ -20,6 +20,7 @@ PATIENT_DAY = ("patient_id", "service_date")
 CORRECTABLE = ("provider_id", "cpt_code", "billed_amount")
 
 
+@keeps_only_result
 def denial_recovery(fact: DataFrame) -> DataFrame:
     """Each denied claim with the first later claim for the same service that any payer paid, if there is one."""
     identity = [*SERVICE, "submitted_date"]
@@ -35,6 +36,7 @@ def denial_recovery(fact: DataFrame) -> DataFrame:
     )
 
 
+@keeps_only_result
 def rebill_clusters(fact: DataFrame) -> DataFrame:
     """Group the claims of one patient and day that are joined by a chain of corrections, and number the attempts.
 
@@ -56,8 +58,9 @@ def _claims_of_shared_days(fact: DataFrame) -> DataFrame:
     """Drop the many claims that are alone on their patient's day. A hash collision only keeps one needlessly."""
     columns = ["claim_key", "claim_id", "claim_status", "submitted_date", *PATIENT_DAY, *CORRECTABLE]
     hashed = fact.select(*columns, F.xxhash64(*PATIENT_DAY).alias("day_hash"))
-    shared = materialize(hashed.groupBy("day_hash").count().where("count > 1").drop("count"), "shared-days")
-    return materialize(lookup(hashed, shared, ["day_hash"], "left_semi").drop("day_hash"), "shared-day-claims")
+    shared = materialize(hashed.groupBy("day_hash").count().where("count > 1"), "shared-days")
+    kept = lookup(hashed, shared.drop("count"), ["day_hash"], "left_semi", key_source=shared, key_count="count")
+    return materialize(kept.drop("day_hash"), "shared-day-claims")
 
 
 def _links(claims: DataFrame) -> DataFrame:
@@ -72,5 +75,6 @@ def _links(claims: DataFrame) -> DataFrame:
     ]
     signed = claims.select(F.col("claim_key").alias("a"), F.explode(F.array(*signatures)).alias("signature"))
     groups = signed.groupBy("signature").agg(F.min("a").alias("b"), F.count("*").alias("size"))
-    firsts = materialize(groups.where("size > 1").drop("size"), "signatures")
-    return lookup(signed, firsts, ["signature"]).where("a != b").select("a", "b")
+    firsts = materialize(groups.where("size > 1"), "signatures")
+    linked = lookup(signed, firsts.drop("size"), ["signature"], key_source=firsts, key_count="size")
+    return linked.where("a != b").select("a", "b")

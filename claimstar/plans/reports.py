@@ -7,17 +7,52 @@ Windows only ever see summed rows, at most one per payer and denial code. Ties a
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimstar.functions.dates import AGING_BOUNDS, aging_index, aging_label
 from claimstar.functions.numbers import money_total, percent, rounded_quotient
-from claimstar.model.star import Star
+from claimstar.model.star import DAYS_TO_PAYMENT, IS_PAID, TOTALS, Star
 from claimstar.operators.joins import union_all
 from claimstar.schema import MIN_CLAIMS
+from claimstar.sources.scratch import discard, materialize
 from claimstar.sources.warehouse import Warehouse
 
+# The groupings of the fact from which all reports can be made.
+GRAINS = {
+    "payer_and_code": ("payer_id", "denial_code", "is_denied"),
+    "provider": ("provider_id",),
+    "procedure": ("cpt_code",),
+    "day": ("service_date",),
+    "payment_delay": ("claim_status", DAYS_TO_PAYMENT),
+}
+
+
+@dataclass(frozen=True)
+class ReportSums:
+    """A star's claims summed at several `GRAINS` in one scan, so that no report has to read the fact again.
+
+    Only the fact's own keys are grouped by, so a claim that one dimension lacks still counts at every other grain.
+    """
+
+    star: Star
+    cells: DataFrame
+
+    @classmethod
+    def scan(cls, star: Star, grains: Sequence[str] = tuple(GRAINS)) -> ReportSums:
+        claims = star.claims([DAYS_TO_PAYMENT])
+        sums = claims.groupingSets([GRAINS[name] for name in grains], *(key for name in grains for key in GRAINS[name]))
+        grain = F.coalesce(*(F.when(F.grouping(GRAINS[name][0]) == 0, name) for name in grains)).alias("grain")
+        totals = (F.expr(f"sum({TOTALS[name]}) AS {name}") for name in ("claims", "denials", "billed", "payments"))
+        return cls(star, materialize(sums.agg(grain, *totals), "report-sums"))
+
+    def at(self, grain: str) -> Star:
+        """A star that can give the totals of any attributes that follow from the grain's keys."""
+        return self.star.with_fact(self.cells.where(F.col("grain") == grain), is_summed=True)
+
 
 def rate_by(star: Star, by: Sequence[str], min_claims: int = 0) -> DataFrame:
     """Claims, denials and the denial rate in percent for each group with enough claims, in no order."""
@@ -87,9 +122,9 @@ def top_denial_category_by_payer(star: Star) -> DataFrame:
 
 def payment_aging(star: Star, bounds: Sequence[int] = AGING_BOUNDS) -> DataFrame:
     """Paid claims by days from submission to payment. One without a payment date counts as the oldest."""
-    paid = star.where("claim_status = 'Paid'").claims()
-    buckets = paid.groupBy(aging_index(F.datediff("paid_date", "submitted_date"), bounds).alias("bucket"))
-    totals = buckets.agg(F.expr("count(*) AS claim_count"), money_total("sum(paid_amount)").alias("total_paid"))
+    delays = star.where(IS_PAID).totals([DAYS_TO_PAYMENT], ["claims", "payments"])
+    buckets = delays.groupBy(aging_index(F.col(DAYS_TO_PAYMENT), bounds).alias("bucket"))
+    totals = buckets.agg(F.expr("sum(claims) AS claim_count"), money_total("sum(payments)").alias("total_paid"))
     return totals.orderBy("bucket").select(
         aging_label("bucket", bounds).alias("payment_aging_bucket"), "claim_count", "total_paid"
     )
@@ -104,22 +139,31 @@ def claim_status_mix(star: Star) -> DataFrame:
     return shares.orderBy(F.desc("claim_count"), "claim_status")
 
 
-# The published reports, each with the column that counts the claims it covers.
-PUBLISHED: Mapping[str, tuple[Callable[[Star], DataFrame], str]] = {
-    "denial_rate_by_payer": (denial_rate_by_payer, "total_claims"),
-    "denial_reasons_by_payer": (denial_reasons_by_payer, "denial_count"),
-    "denied_dollars_by_category": (denied_dollars_by_category, "denial_count"),
-    "denial_rate_monthly": (denial_rate_monthly, "total_claims"),
-    "denial_rate_by_provider": (denial_rate_by_provider, "total_claims"),
-    "denial_rate_by_procedure": (denial_rate_by_procedure, "total_claims"),
-    "payment_aging": (payment_aging, "claim_count"),
-    "top_denial_category_by_payer": (top_denial_category_by_payer, "denial_count"),
+class Published(NamedTuple):
+    """A report, the grain of sums that it can be made from, and its column that counts the claims it covers."""
+
+    report: Callable[[Star], DataFrame]
+    grain: str
+    claims: str
+
+
+PUBLISHED: Mapping[str, Published] = {
+    "denial_rate_by_payer": Published(denial_rate_by_payer, "payer_and_code", "total_claims"),
+    "denial_reasons_by_payer": Published(denial_reasons_by_payer, "payer_and_code", "denial_count"),
+    "denied_dollars_by_category": Published(denied_dollars_by_category, "payer_and_code", "denial_count"),
+    "denial_rate_monthly": Published(denial_rate_monthly, "day", "total_claims"),
+    "denial_rate_by_provider": Published(denial_rate_by_provider, "provider", "total_claims"),
+    "denial_rate_by_procedure": Published(denial_rate_by_procedure, "procedure", "total_claims"),
+    "payment_aging": Published(payment_aging, "payment_delay", "claim_count"),
+    "top_denial_category_by_payer": Published(top_denial_category_by_payer, "payer_and_code", "denial_count"),
 }
 
 
 def publish(star: Star, warehouse: Warehouse) -> None:
-    """Replace the eight report tables in one commit, so that readers never mix two runs."""
-    warehouse.replace_all({name: report(star) for name, (report, _) in PUBLISHED.items()})
+    """Replace the eight report tables from one scan of the fact and in one commit, so readers never mix two runs."""
+    sums = ReportSums.scan(star)
+    warehouse.replace_all({name: each.report(sums.at(each.grain)) for name, each in PUBLISHED.items()})
+    discard(sums.cells)
 
 
 def published_summary(warehouse: Warehouse) -> DataFrame:
@@ -128,5 +172,5 @@ def published_summary(warehouse: Warehouse) -> DataFrame:
         warehouse.read(name).selectExpr(
             f"'{name}' AS report", "count(*) AS row_count", f"coalesce(sum({claims}), 0) AS claims_covered"
         )
-        for name, (_, claims) in PUBLISHED.items()
+        for name, (*_, claims) in PUBLISHED.items()
     )

@@ -11,17 +11,19 @@ from claimstar.model.star import Star
 from claimstar.plans import cleaning, facts, loading, reports
 from claimstar.schema import RAW_CLAIMS
 from claimstar.sources.tables import read_table
-from tests.support import plan_of, settings
+from tests.builders import star_of
+from tests.support import plan_of, scans_of, settings, written_plans
 
 ONE_PASS_JOBS = [
     *reports.PUBLISHED,
     *("evaluate_measures", "sliced_measures", "denial_rate_prior_period", "executive_summary", "star_join"),
     *("scrub_rule_candidates", "rolling_denial_rate", "receivables_balance", "approx_denied_patients"),
+    *("denial_development", "revenue_waterfall"),
 ]
 
 
 def fact_scans(plan):
-    return [line for line in plan.splitlines() if "FileScan" in line and "/fact_claims" in line]
+    return scans_of("fact_claims", plan)
 
 
 @pytest.mark.parametrize("name", ONE_PASS_JOBS)
@@ -31,6 +33,22 @@ def test_the_fact_is_read_once_and_stays_in_the_jvm(spark, small_tables, name):
     assert not re.search("Python|Pandas|Cartesian|NestedLoop", plan)
 
 
+@pytest.mark.parametrize(
+    "name, scans", [("publish_reports", 1), ("provider_procedure_detail", 1), ("denial_recovery", 2)]
+)
+def test_jobs_of_several_steps_do_not_go_back_to_the_fact(spark, small_tables, name, scans):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), written_plans(spark) as plans:
+        result = JOBS[name](spark, small_tables)
+    assert len(scans_of("fact_claims", *plans, plan_of(result))) == scans
+
+
+def test_a_hot_provider_is_spread_when_patients_are_summed(spark, nothing_broadcast):
+    star = star_of(spark, [{"patient_id": number, "provider_id": 1 + (number < 5)} for number in range(50)])
+    totals = star.totals(["patient_id", "specialty"], ["claims"])
+    assert re.search(r"SortMergeJoin \[provider_id#\w+, _salt", plan_of(totals))
+    assert totals.where("claims = 1").count() == 50
+
+
 def test_a_report_reads_only_its_columns_and_pushes_its_filter(spark, small_tables):
     [scan] = fact_scans(plan_of(JOBS["denied_dollars_by_category"](spark, small_tables)))
     assert "ReadSchema: struct<denial_code:string,billed_amount:decimal(10,2),is_denied:int>" in scan
