@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from claimstar.model.star import Star
 from claimstar.plans import comparisons, priorities, rebills, receivables, sketches, trends
-from claimstar.schema import CLAIM_FEED, FACT_CLAIMS
+from claimstar.schema import CLAIM_DECISIONS, CLAIM_FEED, CLAIM_RESENDS, FACT_CLAIMS
 from claimstar.sources.tables import read_table
 
+# The day on which the books are drawn up.
+AS_OF = date(2021, 12, 31)
+
 
 def denial_priority_list(spark: SparkSession, folder: str) -> DataFrame:
     """Rank payer and denial code pairs by denied dollars and by frequency, to show what to fix first."""
@@ -62,7 +67,8 @@ def denial_rate_change_breakdown(spark: SparkSession, folder: str) -> DataFrame:
 
 def claim_status_transitions(spark: SparkSession, folder: str) -> DataFrame:
     """Count how the feed's claims move between statuses, such as denials that are overturned, and how long it takes."""
-    return trends.status_transitions(read_table(spark, folder, CLAIM_FEED))
+    versions = read_table(spark, folder, CLAIM_FEED).unionByName(read_table(spark, folder, CLAIM_RESENDS))
+    return trends.status_transitions(versions)
 
 
 def pending_claims_aging(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,7 +78,19 @@ def pending_claims_aging(spark: SparkSession, folder: str) -> DataFrame:
 
 def receivables_balance(spark: SparkSession, folder: str) -> DataFrame:
     """Roll each payer's outstanding billed dollars forward month by month, with the days of billing they amount to."""
-    return receivables.monthly_balance(Star.from_folder(spark, folder))
+    notices = read_table(spark, folder, CLAIM_DECISIONS)
+    return receivables.monthly_balance(Star.from_folder(spark, folder), notices, AS_OF)
+
+
+def denial_development(spark: SparkSession, folder: str) -> DataFrame:
+    """Show how each service month's denials build up, to compare young months with older ones at the same age."""
+    notices = read_table(spark, folder, CLAIM_DECISIONS)
+    return receivables.denial_development(Star.from_folder(spark, folder), notices, AS_OF)
+
+
+def revenue_waterfall(spark: SparkSession, folder: str) -> DataFrame:
+    """Trace each payer's billed dollars down to cash, weighing denials against discounts and open claims."""
+    return receivables.revenue_waterfall(Star.from_folder(spark, folder))
 
 
 def underpaid_claims(spark: SparkSession, folder: str) -> DataFrame:

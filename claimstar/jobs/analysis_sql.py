@@ -1,9 +1,9 @@
 """The results of the analysis jobs, stated in SQL for DuckDB. For estimates it gives the exact values."""
 
+from claimstar.jobs.cleaning_sql import accepted
 from claimstar.jobs.dashboard_sql import STAR_JOIN
 from claimstar.jobs.measures_sql import DENIED_COUNT, DENIED_DOLLARS, RATE
-from claimstar.jobs.reports_sql import DAYS, PAYERS, PROVIDERS, aging_bucket, percent, quotient
-from claimstar.jobs.streams_sql import VALID_RECORDS
+from claimstar.jobs.reports_sql import DAYS, PAYERS, PROVIDERS, aging_bucket, percent
 
 DENIAL_PRIORITY_LIST = f"""
     WITH pairs AS (
@@ -154,12 +154,16 @@ DENIAL_RATE_CHANGE_BREAKDOWN = f"""
 """
 
 CLAIM_STATUS_TRANSITIONS = f"""
+    WITH entries AS (
+        FROM ({accepted("FROM claim_feed UNION FROM claim_resends")}) WHERE claim_id <> ''
+        QUALIFY claim_status IS DISTINCT FROM
+            lag(claim_status) OVER (PARTITION BY claim_id ORDER BY changed_at, record_id))
     SELECT from_status, to_status, count(*) AS transitions, avg(days) AS avg_days, max(days) AS max_days
     FROM (
         SELECT lag(claim_status) OVER claim AS from_status, claim_status AS to_status,
             (epoch_us(changed_at) - epoch_us(lag(changed_at) OVER claim)) / 86400000000 AS days
-        FROM ({VALID_RECORDS}) WINDOW claim AS (PARTITION BY claim_id ORDER BY changed_at, record_id))
-    WHERE from_status <> to_status GROUP BY ALL
+        FROM entries WINDOW claim AS (PARTITION BY claim_id ORDER BY changed_at, record_id))
+    WHERE from_status NOTNULL GROUP BY ALL
 """
 
 PENDING_CLAIMS_AGING = f"""
@@ -170,34 +174,74 @@ PENDING_CLAIMS_AGING = f"""
     WHERE claim_status = 'Pending' GROUP BY ALL
 """
 
-RECEIVABLES_BALANCE = """
+_CLOSED_CLAIMS = """
+    SELECT *, CASE WHEN claim_status <> 'Pending' THEN coalesce(
+        (SELECT min(decided_date) FROM claim_decisions d
+            WHERE d.claim_key = f.claim_key AND decided_date >= submitted_date AND decided_date <> '2099-12-31'),
+        if(claim_status = 'Paid' AND paid_date >= submitted_date, paid_date, submitted_date)) END AS closed_date
+    FROM fact_claims f WHERE submitted_date <= '2021-12-31'
+"""
+
+RECEIVABLES_BALANCE = f"""
     WITH claims AS (
         SELECT payer_id, sum(billed_amount) AS dollars, date_trunc('month', submitted_date)::DATE AS opened,
-            if(claim_status = 'Paid', date_trunc('month', greatest(paid_date, submitted_date))::DATE, NULL) AS closed
-        FROM fact_claims WHERE claim_status IN ('Paid', 'Pending') GROUP BY ALL),
+            date_trunc('month', closed_date)::DATE AS closed
+        FROM ({_CLOSED_CLAIMS}) GROUP BY ALL),
     months AS (
-        SELECT payer_id, unnest(generate_series(
-            min(opened), (SELECT max(greatest(opened, closed)) FROM claims), INTERVAL 1 MONTH))::DATE AS month_start
+        SELECT payer_id, unnest(generate_series(min(opened), DATE '2021-12-01', INTERVAL 1 MONTH))::DATE AS month_start
         FROM claims GROUP BY payer_id)
     SELECT payer_id, month_start,
         coalesce(sum(dollars) FILTER (opened = month_start), 0) AS submitted_billed,
         coalesce(sum(dollars) FILTER (closed = month_start), 0) AS settled_billed,
         coalesce(sum(dollars) FILTER (closed ISNULL OR closed > month_start), 0) AS outstanding_billed,
-        outstanding_billed::DOUBLE * (last_day(month_start) - (month_start - INTERVAL 2 MONTH)::DATE + 1)
+        outstanding_billed::DOUBLE
+            * (last_day(month_start) - greatest((month_start - INTERVAL 2 MONTH)::DATE, min(opened)) + 1)
             / nullif(sum(dollars) FILTER (opened >= month_start - INTERVAL 2 MONTH)::DOUBLE, 0) AS days_outstanding
     FROM months JOIN claims USING (payer_id) WHERE opened <= month_start GROUP BY payer_id, month_start
 """
 
-UNDERPAID_CLAIMS = f"""
+DENIAL_DEVELOPMENT = f"""
+    WITH claims AS (
+        SELECT *, date_trunc('month', service_date)::DATE AS service_month,
+            unnest(range(date_diff('month', service_month, DATE '2021-12-01') + 1))::INTEGER AS age_months
+        FROM ({_CLOSED_CLAIMS}) WHERE service_date <= '2021-12-31'),
+    seen AS (
+        SELECT *, last_day(service_month + to_months(age_months)) AS cut_off,
+            submitted_date <= cut_off AS is_submitted, coalesce(closed_date <= cut_off, false) AS is_closed
+        FROM claims)
+    SELECT payer_id, service_month, age_months, count(*) FILTER (is_submitted) AS submitted_claims,
+        count(*) FILTER (is_submitted AND NOT is_closed) AS open_claims,
+        count(*) FILTER (is_closed AND is_denied = 1) AS denied_claims,
+        coalesce(sum(billed_amount) FILTER (is_closed AND is_denied = 1), 0) AS total_denied_billed,
+        coalesce(denied_claims / nullif(submitted_claims, 0), 0) AS denial_rate
+    FROM seen GROUP BY payer_id, service_month, age_months
+"""
+
+REVENUE_WATERFALL = """
+    SELECT payer_id, coalesce(sum(billed_amount), 0) AS total_billed,
+        coalesce(sum(billed_amount) FILTER (claim_status = 'Denied'), 0) AS denied_billed,
+        coalesce(sum(billed_amount) FILTER (claim_status = 'Pending'), 0) AS pending_billed,
+        coalesce(sum(billed_amount) FILTER (claim_status NOT IN ('Denied', 'Pending', 'Paid')), 0) AS other_billed,
+        coalesce(sum(billed_amount - allowed_amount) FILTER (claim_status = 'Paid'), 0) AS contractual_discount,
+        coalesce(sum(allowed_amount - paid_amount) FILTER (claim_status = 'Paid'), 0) AS allowed_unpaid,
+        coalesce(sum(paid_amount) FILTER (claim_status = 'Paid'), 0) AS collected,
+        coalesce(sum(paid_amount) FILTER (claim_status <> 'Paid'), 0) AS paid_on_other_statuses,
+        collected::DOUBLE / nullif(sum(allowed_amount) FILTER (claim_status = 'Paid'), 0)::DOUBLE AS net_collection_rate
+    FROM fact_claims GROUP BY ROLLUP (payer_id)
+"""
+
+UNDERPAID_CLAIMS = """
     WITH compared AS (
-        SELECT *, count(*) OVER pair AS peers, sum(paid_amount) OVER pair AS all_paid,
-            sum(billed_amount) OVER pair AS all_billed
+        SELECT *, (100 * billed_amount)::BIGINT AS billed, (100 * paid_amount)::BIGINT AS paid,
+            count(*) OVER pair AS pair_claims, sum(paid) OVER pair / sum(billed) OVER pair AS pair_share,
+            count(*) OVER payer AS payer_claims, sum(paid) OVER payer / sum(billed) OVER payer AS payer_share,
+            (pair_claims * pair_share + 5 * payer_share) / (pair_claims + 5) AS blended
         FROM fact_claims WHERE claim_status = 'Paid' AND billed_amount > 0
-        WINDOW pair AS (PARTITION BY payer_id, cpt_code))
+        WINDOW pair AS (PARTITION BY payer_id, cpt_code), payer AS (PARTITION BY payer_id))
     SELECT claim_id, payer_id, cpt_code, billed_amount, paid_amount,
-        {quotient("100 * billed_amount * all_paid", "100 * all_billed", 12)} AS expected_paid,
-        expected_paid - paid_amount AS shortfall
-    FROM compared WHERE peers >= 20 AND paid_amount < 0.8 * expected_paid
+        (floor(billed * blended + 0.5)::BIGINT * 0.01)::DECIMAL(22,2) AS expected_paid,
+        (expected_paid - paid_amount)::DECIMAL(22,2) AS shortfall, pair_claims, payer_claims
+    FROM compared WHERE paid_amount < 0.8 * expected_paid
 """
 
 DENIAL_RECOVERY = """

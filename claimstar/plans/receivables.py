@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from datetime import date
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimstar.functions.dates import AGING_BOUNDS, aging_index, aging_label
-from claimstar.functions.numbers import fraction, money_total, rounded_quotient
-from claimstar.model.star import Star
-from claimstar.operators.joins import lookup
-from claimstar.sources.scratch import materialize_summary
+from claimstar.functions.numbers import fraction, fraction_or_zero, money_total
+from claimstar.model.star import IS_PAID, Star
+from claimstar.operators.joins import lookup, union_all
+from claimstar.schema import PLACEHOLDER_DATE
+from claimstar.sources.scratch import materialize
+from claimstar.sources.tables import literal_table
+
+# What a payer pays overall weighs as much as this many claims in what it is expected to pay for one procedure.
+PRIOR_CLAIMS = 5
 
 
 def pending_claims_aging(star: Star, bounds: Sequence[int] = AGING_BOUNDS) -> DataFrame:
@@ -28,57 +34,152 @@ def pending_claims_aging(star: Star, bounds: Sequence[int] = AGING_BOUNDS) -> Da
     )
 
 
-def monthly_balance(star: Star) -> DataFrame:
-    """Per payer and month: billed dollars submitted, settled by payment, and outstanding at the month's end.
+def with_closing_dates(claims: DataFrame, notices: DataFrame) -> DataFrame:
+    """Add `closed_date`, the day on which a claim stopped being owed. It is null for pending claims.
 
-    Only paid and pending claims count, because the fact does not say when a claim was denied or voided. A payment
-    without a usable date settles its claim at once. `days_outstanding` expresses the balance in days of the last three
-    months' submissions. The windows see one summed row per payer and month.
+    Any other claim closes on the earliest day that a payer's notice gives, unless that is before its submission or a
+    placeholder. Without such a notice, a paid claim closes on the day of payment, and failing that it closes at once.
     """
-    entries = star.where("claim_status IN ('Paid', 'Pending')").claims().selectExpr(
-        "payer_id",
-        "billed_amount",
-        "posexplode(if(claim_status = 'Paid', array(submitted_date, greatest(paid_date, submitted_date)),"
-        " array(submitted_date))) AS (is_settlement, day)",
-    )
-    flows = entries.groupBy("payer_id", F.expr("trunc(day, 'month') AS month_start")).agg(
-        F.expr("sum(if(is_settlement = 0, billed_amount, 0)) AS submitted"),
-        F.expr("sum(if(is_settlement = 1, billed_amount, 0)) AS settled"),
-    )
+    dated = notices.where(f"decided_date != DATE '{PLACEHOLDER_DATE}'")
+    days = dated.groupBy("claim_key").agg(F.collect_set("decided_date").alias("notice_days"))
+    noticed = "array_min(filter(notice_days, day -> day >= submitted_date))"
+    assumed = f"greatest(if({IS_PAID}, paid_date, NULL), submitted_date)"
+    closed = f"if(claim_status = 'Pending', NULL, coalesce({noticed}, {assumed})) AS closed_date"
+    return claims.join(days, "claim_key", "left").selectExpr(*claims.columns, closed)
+
+
+def monthly_balance(star: Star, notices: DataFrame, as_of: date) -> DataFrame:
+    """Per payer and month through that of `as_of`: billed dollars submitted, settled, and outstanding at its end.
+
+    A claim is settled by being paid, denied or voided, on the day that `with_closing_dates` gives. What is settled
+    after `as_of` stays outstanding. `days_outstanding` expresses the balance in days of the submissions of the last
+    three months, or of as many as the payer has had. The windows see one summed row per payer and month.
+    """
+    claims = with_closing_dates(star.where(f"submitted_date <= DATE '{as_of}'").claims(), notices)
+    flows = {
+        "submitted": "if(step = 'submitted', billed_amount, 0)",
+        "settled": "if(step = 'closed', billed_amount, 0)",
+    }
+    months = _monthly_flows(claims, ["payer_id"], ["submitted", "closed"], flows, as_of)
+
     timeline = "PARTITION BY payer_id ORDER BY month_start"
-    next_flow = f"coalesce(lead(month_start) OVER ({timeline}), add_months(max(month_start) OVER (), 1))"
-    gaps = flows.withColumn("gap", F.expr(f"int(months_between({next_flow}, month_start))"))
-    every_month = gaps.selectExpr("*", "explode(sequence(0, gap - 1)) AS step").selectExpr(
-        "payer_id",
-        "add_months(month_start, step) AS month_start",
-        "if(step = 0, submitted, 0) AS submitted",
-        "if(step = 0, settled, 0) AS settled",
-    )
-    balance = f"sum(submitted - settled) OVER ({timeline})"
-    quarter_days = F.expr("datediff(add_months(month_start, 1), add_months(month_start, -2))")
-    quarters_outstanding = fraction(balance, f"sum(submitted) OVER ({timeline} ROWS 2 PRECEDING)")
-    return every_month.select(
+    balance, recent = f"sum(submitted - settled) OVER ({timeline})", f"OVER ({timeline} ROWS 2 PRECEDING)"
+    days = F.expr(f"datediff(least(last_day(month_start), DATE '{as_of}'), min(month_start) {recent}) + 1")
+    return months.select(
         "payer_id",
         "month_start",
         money_total("submitted").alias("submitted_billed"),
         money_total("settled").alias("settled_billed"),
         money_total(balance).alias("outstanding_billed"),
-        (quarters_outstanding * quarter_days).alias("days_outstanding"),
+        (fraction(balance, f"sum(submitted) {recent}") * days).alias("days_outstanding"),
+    )
+
+
+def denial_development(star: Star, notices: DataFrame, as_of: date) -> DataFrame:
+    """How each payer's claims of one service month stood at the end of that month and of each later one.
+
+    Counts are cumulative and end at `as_of`, so young months can be compared with older ones at the same `age_months`.
+    A denial counts from the day that `with_closing_dates` gives.
+    """
+    known = star.where(f"service_date <= DATE '{as_of}' AND submitted_date <= DATE '{as_of}'")
+    # Whatever is dated before the service counts from the month of service.
+    claims = with_closing_dates(known.claims(), notices).withColumns(
+        {
+            "service_month": F.expr("trunc(service_date, 'month')"),
+            "submitted_date": F.expr("greatest(submitted_date, service_date)"),
+            "closed_date": F.expr("if(closed_date < service_date, service_date, closed_date)"),
+        }
     )
+    flows = {
+        "submitted": "int(step = 'submitted')",
+        "closed": "int(step = 'closed')",
+        "denied": "int(step = 'closed' AND is_denied = 1)",
+        "denied_billed": "if(step = 'closed' AND is_denied = 1, billed_amount, 0)",
+    }
+    months = _monthly_flows(claims, ["payer_id", "service_month"], ["service", "submitted", "closed"], flows, as_of)
+    so_far = "OVER (PARTITION BY payer_id, service_month ORDER BY month_start)"
+    return months.select(
+        "payer_id",
+        "service_month",
+        F.expr(f"{_months_between('month_start', 'service_month')} AS age_months"),
+        F.expr(f"sum(submitted) {so_far} AS submitted_claims"),
+        F.expr(f"sum(submitted - closed) {so_far} AS open_claims"),
+        F.expr(f"sum(denied) {so_far} AS denied_claims"),
+        money_total(f"sum(denied_billed) {so_far}").alias("total_denied_billed"),
+    ).withColumn("denial_rate", fraction_or_zero("denied_claims", "submitted_claims"))
 
 
-def underpaid_claims(star: Star, below: Decimal = Decimal("0.8"), min_claims: int = 20) -> DataFrame:
-    """Paid claims that got less than a share of their expected payment, with the `shortfall`.
+def _monthly_flows(
+    claims: DataFrame, by: Sequence[str], steps: Sequence[str], flows: Mapping[str, str], as_of: date
+) -> DataFrame:
+    """Sum what each `step` of a claim adds to each flow in the month of its `<step>_date`.
 
-    The expectation is the billed amount times the share of billed dollars that the payer pays for the procedure,
-    where enough paid claims show that share.
+    Every group gets a row for each `month_start` from its first through that of `as_of`.
     """
-    paid = star.where("claim_status = 'Paid' AND billed_amount > 0")
-    pairs = paid.totals(["payer_id", "cpt_code"], ["claims", "billed", "payments"]).where(F.col("claims") >= min_claims)
+    dated = ", ".join(f"'{step}', {step}_date" for step in steps)
+    events = claims.selectExpr("*", f"stack({len(steps)}, {dated}) AS (step, day)").where(f"day <= DATE '{as_of}'")
+    sums = events.groupBy(*by, F.expr("trunc(day, 'month') AS month_start")).agg(
+        *(F.expr(f"sum({flow}) AS {name}") for name, flow in flows.items())
+    )
+    following = f"lead(month_start) OVER (PARTITION BY {', '.join(by)} ORDER BY month_start)"
+    spans = sums.withColumn("last_month", F.expr(f"coalesce(add_months({following}, -1), DATE '{as_of}')"))
+    filled = spans.selectExpr("*", f"explode(sequence(0, {_months_between('last_month', 'month_start')})) AS later")
+    own_flows = (f"if(later = 0, {name}, 0) AS {name}" for name in flows)
+    return filled.selectExpr(*by, "add_months(month_start, later) AS month_start", *own_flows)
+
+
+def _months_between(later: str, earlier: str) -> str:
+    return f"12 * (year({later}) - year({earlier})) + month({later}) - month({earlier})"
+
+
+def revenue_waterfall(star: Star) -> DataFrame:
+    """Where each payer's billed dollars went, and in a row with a null `payer_id` those of all payers.
+
+    The six amounts after `total_billed` add up to it exactly. Payments on claims that are not paid stand outside.
+    """
+    parts = {
+        "total_billed": "billed",
+        "denied_billed": "if(claim_status = 'Denied', billed, 0)",
+        "pending_billed": "if(claim_status = 'Pending', billed, 0)",
+        "other_billed": "if(claim_status IN ('Denied', 'Pending', 'Paid'), 0, billed)",
+        "contractual_discount": f"if({IS_PAID}, billed - allowed, 0)",
+        "allowed_unpaid": f"if({IS_PAID}, allowed - payments, 0)",
+        "collected": f"if({IS_PAID}, payments, 0)",
+        "paid_on_other_statuses": f"if({IS_PAID}, 0, payments)",
+    }
+    cells = star.totals(["payer_id", "claim_status"], ["billed", "allowed", "payments"])
+    # Each cell counts for its payer and for the total, which has a row even without claims.
+    doubled = cells.withColumn("payer_id", F.expr("explode(array(payer_id, NULL))"))
+    rows = union_all([doubled, literal_table(cells.sparkSession, [(None,)], "payer_id long")])
+    sums = rows.groupBy("payer_id").agg(*(money_total(f"sum({part})").alias(name) for name, part in parts.items()))
+    return sums.withColumn("net_collection_rate", fraction("collected", "collected + allowed_unpaid"))
+
+
+def underpaid_claims(star: Star, below: Decimal = Decimal("0.8"), prior_claims: int = PRIOR_CLAIMS) -> DataFrame:
+    """Paid claims that got less than a share of their expected payment, with the `shortfall`. All are assessed.
+
+    The expectation is the billed amount times the share of billed dollars that the payer pays for the procedure, as
+    `pair_claims` paid claims show it. Where those are few, it leans on the share over all the payer's `payer_claims`.
+    """
+    paid = star.where(f"{IS_PAID} AND billed_amount > 0")
+    pairs = paid.totals(["payer_id", "cpt_code"], ["claims", "billed", "payments"])
+    payer = "OVER (PARTITION BY payer_id)"
+    own_share = fraction("100 * payments", "100 * billed")
+    payer_share = fraction(f"100 * sum(payments) {payer}", f"100 * sum(billed) {payer}")
+    shares = pairs.select(
+        "payer_id",
+        "cpt_code",
+        ((F.col("claims") * own_share + prior_claims * payer_share) / (F.col("claims") + prior_claims)).alias("share"),
+        F.expr("claims AS pair_claims"),
+        F.expr(f"sum(claims) {payer} AS payer_claims"),
+    )
+    stored = materialize(shares, "payment-shares")
     claims = paid.claims().select("claim_id", "payer_id", "cpt_code", "billed_amount", "paid_amount")
-    compared = lookup(claims, materialize_summary(pairs, "payment-shares"), ["payer_id", "cpt_code"])
-    expected = rounded_quotient("billed_amount * 100 * payments", "billed * 100", precision=12)
-    short = compared.select(*claims.columns, expected.alias("expected_paid")).where(
-        F.col("paid_amount") < F.col("expected_paid") * below
+    compared = lookup(claims, stored, ["payer_id", "cpt_code"], key_source=stored, key_count="pair_claims").selectExpr(
+        *claims.columns,
+        "CAST(floor(double(100 * billed_amount) * share + 0.5d) * 0.01 AS decimal(22,2)) AS expected_paid",
+        "CAST(expected_paid - paid_amount AS decimal(22,2)) AS shortfall",
+        "pair_claims",
+        "payer_claims",
     )
-    return short.withColumn("shortfall", F.expr("expected_paid - paid_amount"))
+    return compared.where(F.col("paid_amount") < F.col("expected_paid") * below)

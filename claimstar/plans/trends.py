@@ -11,7 +11,7 @@ from claimstar.model.star import Star
 from claimstar.operators.numbering import running_total
 from claimstar.plans.cleaning import claim_versions
 from claimstar.schema import DIM_DATE, MIN_CLAIMS, VERSION_ORDER
-from claimstar.sources.scratch import materialize
+from claimstar.sources.scratch import keeps_only_result, materialize
 
 
 def rolling_denial_rate(star: Star, window_days: int = 30, min_claims: int = MIN_CLAIMS) -> DataFrame:
@@ -77,20 +77,30 @@ def rate_change_breakdown(star: Star, by: str = "payer_name") -> DataFrame:
     return effects.where("is_comparable").drop("is_comparable")
 
 
+@keeps_only_result
 def status_transitions(feed: DataFrame) -> DataFrame:
-    """How often claims move from one status to another between successive versions, and how long that takes.
+    """How often claims move from one status to another, and after how many days in the first.
+
+    The days run from the version that brought the status, however often it was sent again since.
+    """
+    versions = claim_versions(feed).select("claim_id", *VERSION_ORDER, "claim_status").distinct()
+    entries = _with_predecessors(versions).where("NOT claim_status <=> from_status").select(*versions.columns)
+    moves = _with_predecessors(entries).where("from_status IS NOT NULL")
+    days = (F.unix_micros("changed_at") - F.unix_micros("since")) / MICROSECONDS_PER_DAY
+    return moves.groupBy("from_status", F.expr("claim_status AS to_status")).agg(
+        F.expr("count(*) AS transitions"), F.avg(days).alias("avg_days"), F.max(days).alias("max_days")
+    )
+
+
+def _with_predecessors(versions: DataFrame) -> DataFrame:
+    """Add the status and time of each claim's previous version as `from_status` and `since`.
 
     Versions are numbered and joined to their successors, rather than windowed by claim, so that a claim id with very
     many versions is spread over many tasks.
     """
-    versions = claim_versions(feed).select("claim_id", *VERSION_ORDER, "claim_status").distinct()
     ordered = running_total(materialize(versions, "versions"), "claim_id", VERSION_ORDER, F.lit(1), "version_no")
     numbered = materialize(ordered, "numbered-versions")
     before = numbered.selectExpr(
         "claim_id", "version_no + 1 AS version_no", "claim_status AS from_status", "changed_at AS since"
     )
-    moves = numbered.join(before, ["claim_id", "version_no"]).where("claim_status != from_status")
-    days = (F.unix_micros("changed_at") - F.unix_micros("since")) / MICROSECONDS_PER_DAY
-    return moves.groupBy("from_status", F.expr("claim_status AS to_status")).agg(
-        F.expr("count(*) AS transitions"), F.avg(days).alias("avg_days"), F.max(days).alias("max_days")
-    )
+    return numbered.join(before, ["claim_id", "version_no"], "left")
