@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimstar.learning import denials, forecast, payment_delay, segments
 from claimstar.model.star import Star
+from claimstar.schema import CLAIM_DECISIONS
+from claimstar.sources.tables import read_table
 from claimstar.sources.warehouse import Warehouse
 
 # Models learn from what came before this day and are evaluated on the rest.
@@ -49,4 +51,5 @@ def denied_dollars_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 def forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """Make the forecast as of the cut-off, and set it beside what happened, to show how far it can be trusted."""
-    return forecast.backtest(Star.from_folder(spark, folder), through=CUTOFF - timedelta(days=1))
+    notices = read_table(spark, folder, CLAIM_DECISIONS)
+    return forecast.backtest(Star.from_folder(spark, folder), notices, through=CUTOFF - timedelta(days=1))

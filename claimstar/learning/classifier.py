@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimstar.functions.numbers import fraction
-from claimstar.learning.features import FEATURES, PRIOR_STRENGTH, apply_model, fit_on_cells
+from claimstar.learning.features import FEATURES, PRIOR_STRENGTH, SOLVER_SETTINGS, apply_model, fit_on_cells
 from claimstar.learning.store import load_model, save_model
 from claimstar.operators.joins import lookup
 from claimstar.sources.scratch import discard, materialize
@@ -24,9 +24,6 @@ from claimstar.sources.warehouse import Warehouse
 # Added to a provider's observed and expected count of a class, so that a few claims move its factor only a little.
 PROVIDER_PRIOR = 3
 
-# Each step reads all feature combinations, and later ones gain next to nothing.
-SOLVER_STEPS = 20
-
 LIKELIEST_CLASS = "array_max(transform(map_entries(probabilities), entry -> struct(entry.value, entry.key))).key"
 
 
@@ -45,13 +42,13 @@ class ClaimClassifier:
         sizes = examples.groupBy(label).count().collect()
         counts = dict(sorted(sizes, key=lambda size: (-size[1], size[0])))
         if len(counts) < 2:
+            discard(examples)
             return cls(counts)
 
         indexed = examples.withColumn("label", F.array_position(F.lit(list(counts)), F.col(label)) - 1)
         cells = materialize(indexed.groupBy(*FEATURES, "label").agg(F.count("*").alias("weight")), "cells")
         penalty = PRIOR_STRENGTH / sum(counts.values())
-        solver = LogisticRegression(weightCol="weight", regParam=penalty, standardization=False, maxIter=SOLVER_STEPS)
-        model = fit_on_cells(solver, cells)
+        model = fit_on_cells(LogisticRegression(regParam=penalty, **SOLVER_SETTINGS), cells)
         provider_factors = materialize(_provider_factors(model, indexed, len(counts)), "provider-factors")
         discard(examples, cells)
         return cls(counts, model, provider_factors)

@@ -1,14 +1,14 @@
-"""What is known about a claim before its payer decides, in a form that keeps training independent of the data's size.
+"""What is known about a claim before its payer decides, and fitting linear models on it.
 
-Every feature has a small number of values. Claims that agree in all of them are summed into one weighted row, so the
-fact is read once and the solver iterates on a table whose size is bounded by the dimensions.
+Claims that agree in all features are summed into one weighted row, so the fact is read once and the solver iterates on
+a distributed table of those combinations. It is nearly as long as the fact at first, and levels off as they fill up.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import Estimator, Model, Pipeline, PipelineModel
 from pyspark.ml.feature import CountVectorizer, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimstar.functions.dates import FILING_BOUNDS, aging_index
@@ -18,8 +18,10 @@ ATTRIBUTES = ("payer_type", "specialty", "department", "category")
 CATEGORICAL = ("payer_id", "cpt_code", *ATTRIBUTES, "filing_band")
 FEATURES = (*CATEGORICAL, "amount_doublings")
 
-# The most frequent feature values get a coefficient; rarer ones are treated like values never seen.
-MAX_COEFFICIENTS = 4000
+# Spark wants a bound on the vocabulary and on the solver's steps. This one is never reached: every feature value gets
+# a coefficient, and the solver stops when its objective improves by less than the tolerance.
+UNBOUNDED = 2**31 - 1
+SOLVER_SETTINGS = {"weightCol": "weight", "standardization": False, "maxIter": UNBOUNDED, "tol": 1e-4}
 
 # The ridge penalty in units of claims: a value needs a few claims of its own before its coefficient moves.
 PRIOR_STRENGTH = 8.0
@@ -37,9 +39,16 @@ def claim_features(star: Star) -> DataFrame:
 
 def fit_on_cells(estimator: Estimator, cells: DataFrame) -> PipelineModel:
     """Fit a linear model on rows of `FEATURES`, with one indicator per categorical value."""
-    indicators = CountVectorizer(inputCol="tokens", outputCol="indicators", vocabSize=MAX_COEFFICIENTS)
+    indicators = CountVectorizer(inputCol="tokens", outputCol="indicators", vocabSize=UNBOUNDED)
     assembler = VectorAssembler(inputCols=["indicators", "amount_doublings"], outputCol="features")
-    return Pipeline(stages=[indicators, assembler, estimator]).fit(_with_tokens(cells))
+    fitted = Pipeline(stages=[indicators, assembler, estimator]).fit(_with_tokens(cells))
+    drop_summary(fitted.stages[-1])
+    return fitted
+
+
+def drop_summary(model: Model) -> None:
+    """A training summary holds the session, which cannot be sent to tasks once any job has observed a metric in it."""
+    model._java_obj.setSummary(SparkSession.active()._jvm.scala.Option.empty())
 
 
 def apply_model(model: PipelineModel, claims: DataFrame) -> DataFrame:

@@ -3,7 +3,8 @@
 The newest months are mostly still pending, so their denied dollars say little, and extending that series would
 forecast a collapse. The forecast is instead the product of three parts that are each known early:
 
-* claims: the payer's recent claims per day, moved by how all payers' volume moved over the same months a year before;
+* claims: the payer's recent claims per day, allowing for those served but not yet submitted, moved by how all payers'
+  volume moved over the same months a year before;
 * denial rate: denials among decided claims, recent months weighing more, times the share that is ever decided;
 * dollars per denial, weighted in the same way.
 
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from claimstar.functions.dates import month_start
 from claimstar.functions.numbers import fraction, money_total
 from claimstar.model.star import Star
+from claimstar.plans.receivables import with_closing_dates
 from claimstar.sources.scratch import materialize
 
 # The months that set a payer's current volume, and the age at which a claim counts half in its rates.
@@ -30,21 +32,29 @@ HALF_LIFE_DAYS = 180
 PRIOR_DECISIONS = 50
 PRIOR_DENIALS = 100
 
+# A day shows regular business if it, and the fortnight up to it, reach this share of the usual daily submissions.
+REGULAR_SHARE = 0.25
+FORTNIGHT = 14
+
 Z_90 = 1.645
 
 
-def forecast_denials(star: Star, months: int = 3) -> DataFrame:
-    """One row per payer and each of the months of service after the last one with a claim, at most twelve."""
+def forecast_denials(star: Star, months: int = 3, as_of: date | None = None) -> DataFrame:
+    """One row per payer and each of the months of service after that of `as_of`, at most twelve.
+
+    Only claims served and submitted by `as_of` are used. It defaults to the last day of regular submissions, which a
+    few mistyped dates do not move.
+    """
     if not 1 <= months <= 12:
         raise ValueError("the horizon must be from 1 to 12 months")
+    filings = materialize(star.totals(["date_key", "submitted_date"], ["claims"]), "filings")
+    as_of = as_of or _last_regular_day(filings)
+    known = star.where(f"service_date <= DATE '{as_of}' AND submitted_date <= DATE '{as_of}'")
     totals = ["claims", "pending", "denials", "denied_billed", "denied_billed_squares"]
-    daily = materialize(star.totals(["payer_name", "date_key"], totals), "daily-totals")
-    first, last = daily.selectExpr("min(date_key)", "max(date_key)").first()
-    if last is None:
-        # Without claims there are no rows, whichever day is assumed.
-        first = last = date(2000, 1, 1)
+    daily = materialize(known.totals(["payer_name", "date_key"], totals), "daily-totals")
+    first = daily.selectExpr("min(date_key)").first()[0] or as_of
 
-    outlook = _volumes(daily, first, last, months).join(_rates(daily, last), "payer_name")
+    outlook = _volumes(daily, filings, first, as_of, months).join(_rates(daily, as_of), "payer_name")
     expected = outlook.selectExpr(
         "*",
         "expected_claims * rate AS denials",
@@ -65,12 +75,20 @@ def forecast_denials(star: Star, months: int = 3) -> DataFrame:
     ).orderBy("payer_name", "forecast_month")
 
 
-def backtest(star: Star, through: date, months: int = 3) -> DataFrame:
-    """The forecast made from the service days up to `through`, beside what happened and a repeat of the last month.
+def backtest(star: Star, notices: DataFrame, through: date, months: int = 3) -> DataFrame:
+    """The forecast from what was known on the day `through`, beside what happened and a repeat of the last month.
 
-    It uses the claims' statuses as they are now, so it knows a little more about the last weeks than was known then.
+    A claim that the payers' `notices` show to have been decided later counts as pending. The repeated month has the
+    advantage of hindsight: it is taken as it finally turned out.
     """
-    forecast = forecast_denials(star.where(f"service_date <= DATE '{through}'"), months)
+    is_closed = f"closed_date <= DATE '{through}'"
+    as_known = with_closing_dates(star.claims(), notices).withColumns(
+        {
+            "claim_status": F.expr(f"if({is_closed}, claim_status, 'Pending')"),
+            "is_denied": F.expr(f"if({is_closed}, is_denied, 0)"),
+        }
+    )
+    forecast = forecast_denials(star.with_fact(as_known), months, as_of=through)
     span = star.served_between(_month(through, 0), _month(through, months + 1) - timedelta(days=1))
     monthly = span.totals(["payer_name", "month_start"], ["claims", "denials", "denied_billed"])
     actual = monthly.select(
@@ -93,16 +111,40 @@ def _month(day: date, months_later: int) -> date:
     return date(year, month + 1, 1)
 
 
-def _volumes(daily: DataFrame, first: date, last: date, months: int) -> DataFrame:
+def _last_regular_day(filings: DataFrame) -> date:
+    """The windows see one row per day. With too few claims to tell it is the busiest day, and without any, any day."""
+    days = filings.groupBy("submitted_date").agg(F.expr("sum(claims) AS claims")).selectExpr(
+        "*",
+        f"{REGULAR_SHARE}d * median(claims) OVER () AS enough",
+        f"sum(claims) OVER (ORDER BY submitted_date RANGE {FORTNIGHT - 1} PRECEDING) / {FORTNIGHT} AS lately",
+    )
+    regular = "max(if(least(claims, lately) >= enough, submitted_date, NULL))"
+    busiest = "max(struct(claims, submitted_date)).submitted_date"
+    return days.selectExpr(f"coalesce({regular}, {busiest}, DATE '2000-01-01')").first()[0]
+
+
+def _days_seen(filings: DataFrame, start: date, last: date) -> float:
+    """How many days' worth of the claims served from `start` on had been submitted by `last`.
+
+    Each day counts with the share of earlier claims that were submitted within as many days as have passed since.
+    """
+    days = (last - start).days + 1
+    earlier = filings.where(f"date_key < DATE '{start}' AND submitted_date <= DATE '{last}'")
+    missed = f"least(greatest(datediff(submitted_date, date_key), 0), {days - 1})"
+    return days - (earlier.selectExpr(f"sum(claims * {missed}) / sum(claims)").first()[0] or 0)
+
+
+def _volumes(daily: DataFrame, filings: DataFrame, first: date, last: date, months: int) -> DataFrame:
     """Each payer's `expected_claims` in each month ahead."""
 
     def claims_per_day(start: date, end: date) -> str:
         return f"sum(if(date_key >= DATE '{start}' AND date_key < DATE '{end}', claims, 0)) / {(end - start).days}"
 
-    recent_start, year_ago_start = _month(last, 1 - RECENT_MONTHS), _month(last, -11 - RECENT_MONTHS)
+    recent_start, year_ago_start = max(first, _month(last, 1 - RECENT_MONTHS)), _month(last, -11 - RECENT_MONTHS)
+    recent_claims = F.expr(f"sum(if(date_key >= DATE '{recent_start}', claims, 0))")
     targets_year_ago = (claims_per_day(_month(last, n - 12), _month(last, n - 11)) for n in range(1, months + 1))
     payers = daily.groupBy("payer_name").agg(
-        F.expr(claims_per_day(max(first, recent_start), last + timedelta(days=1))).alias("recent"),
+        (recent_claims / _days_seen(filings, recent_start, last)).alias("recent"),
         F.expr(claims_per_day(year_ago_start, _month(last, -11))).alias("recent_year_ago"),
         F.array(*map(F.expr, targets_year_ago)).alias("targets_year_ago"),
     )

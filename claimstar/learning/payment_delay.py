@@ -11,11 +11,18 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimstar.learning.features import FEATURES, PRIOR_STRENGTH, apply_model, claim_features, fit_on_cells
+from claimstar.learning.features import (
+    FEATURES,
+    PRIOR_STRENGTH,
+    SOLVER_SETTINGS,
+    apply_model,
+    claim_features,
+    fit_on_cells,
+)
 from claimstar.learning.store import load_model, save_model
 from claimstar.model.star import Star
 from claimstar.session import run_together
-from claimstar.sources.scratch import materialize
+from claimstar.sources.scratch import materialize, scratch_scope
 from claimstar.sources.warehouse import Warehouse
 
 DELAY_MODEL = "payment_delay_model"
@@ -40,6 +47,7 @@ class DelayModel:
     longest: float
 
     @classmethod
+    @scratch_scope()
     def fit(cls, star: Star) -> DelayModel:
         """Learn from the star's paid claims."""
         delays = claim_features(star.where(HAS_DELAY)).groupBy(*FEATURES, F.expr(ACTUAL_DAYS))
@@ -49,7 +57,7 @@ class DelayModel:
         if shortest == longest:
             return cls(None, shortest, median, longest)
         penalty = PRIOR_STRENGTH / cells.selectExpr("sum(weight)").first()[0]
-        regression = LinearRegression(weightCol="weight", regParam=penalty, standardization=False)
+        regression = LinearRegression(regParam=penalty, **SOLVER_SETTINGS)
         fitted = fit_on_cells(regression, cells.withColumn("label", F.log1p("actual_days")))
         return cls(fitted, shortest, median, longest)
 

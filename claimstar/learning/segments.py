@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimstar.functions.rules import quoted
+from claimstar.learning.features import drop_summary
 from claimstar.model.star import Star
 from claimstar.operators.joins import lookup
 from claimstar.schema import DIM_DENIAL_REASON, MIN_CLAIMS, NO_DENIAL_CODE
@@ -66,4 +67,5 @@ def _cluster(profiles: DataFrame, segments: int, starts: int) -> DataFrame:
     points = profiles.withColumn("features", array_to_vector(F.col("profile")))
     fits = [partial(KMeans(k=segments, seed=seed, maxIter=100).fit, points) for seed in range(starts)]
     best = min(run_together(profiles.sparkSession, fits), key=lambda model: model.summary.trainingCost)
+    drop_summary(best)
     return best.transform(points).selectExpr(*profiles.columns, "prediction + 1 AS segment")

@@ -5,15 +5,17 @@ from datetime import date, timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from claimstar.jobs import models
 from claimstar.jobs.models import CUTOFF
 from claimstar.learning import denials, forecast, payment_delay, segments
 from claimstar.learning.classifier import ClaimClassifier
+from claimstar.learning.features import claim_features
 from claimstar.model.star import Star
 from claimstar.sources.warehouse import Warehouse
-from tests.builders import star_of
+from tests.builders import notices, star_of
 from tests.odd_tables import odd_tables, write_tables
 from tests.support import assert_matches_sql, query, rows_of
 
@@ -40,6 +42,12 @@ POPULATIONS = {
 }
 
 
+@pytest.fixture(scope="module", autouse=True)
+def session_that_has_observed_a_metric(spark):
+    """Loads do so, and models must work in the same session afterwards."""
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+
+
 def run(job, spark, folder, output):
     """Run a model job, check that it answers for the right rows, and return its result and its warehouse."""
     result = job(spark, folder, str(output))
@@ -148,7 +156,7 @@ def test_the_forecast_is_not_fooled_by_a_last_month_that_is_still_pending(spark)
     days = [date(2021, 1, 1) + timedelta(offset) for offset in range(348)]
     statuses = ["Denied", "Paid", "Paid", "Paid"]
     claims = [
-        {"service_date": day, "claim_status": "Pending" if day.month == 12 else status}
+        {"service_date": day, "submitted_date": day, "claim_status": "Pending" if day.month == 12 else status}
         for day in days
         for status in statuses
     ]
@@ -159,6 +167,41 @@ def test_the_forecast_is_not_fooled_by_a_last_month_that_is_still_pending(spark)
     assert all(row.denied_billed_low < row.denied_billed < row.denied_billed_high for row in found)
 
 
+def steady_claims(days, lag):
+    """Eight claims served on each day from the start of 2021, two of them denied, all submitted `lag` days later."""
+    served = [date(2021, 1, 1) + timedelta(offset) for offset in range(days)]
+    return [
+        {"service_date": day, "submitted_date": day + timedelta(lag), "claim_status": status}
+        for day in served
+        for status in ["Denied", "Paid", "Paid", "Paid"] * 2
+    ]
+
+
+def test_the_forecast_allows_for_unsubmitted_claims_and_ignores_a_stray_date(spark):
+    strays = [{"service_date": "2021-07-01", "submitted_date": "2021-07-01"}, {"service_date": "2021-11-15"}]
+    found = forecast.forecast_denials(star_of(spark, [*steady_claims(days=161, lag=20), *strays])).collect()
+    assert [row.forecast_month for row in found] == [date(2021, month, 1) for month in (7, 8, 9)]
+    assert [row.denied_billed for row in found] == [6200, 6200, 6000]
+
+
+def test_the_backtest_knows_nothing_that_happened_after_its_day(spark):
+    def forecast_with(*later_claims):
+        star = star_of(spark, [*later_claims, *steady_claims(days=181, lag=0)])
+        tested = forecast.backtest(star, notices(spark, (1, "2021-07-05")), date(2021, 6, 30))
+        return rows_of(tested.select("forecast_month", "expected_claims", "denied_billed"))
+
+    undecided = {"service_date": "2021-06-20", "submitted_date": "2021-06-21", "billed_amount": 9000}
+    unsubmitted = {**undecided, "submitted_date": "2021-07-01", "claim_status": "Denied"}
+    assert forecast_with(undecided) == forecast_with({**undecided, "claim_status": "Denied"}, unsubmitted)
+
+
+def test_every_feature_value_gets_a_coefficient(spark):
+    claims = [{"cpt_code": code, "claim_status": ["Paid", "Denied"][code % 2]} for code in range(4500)]
+    features = claim_features(star_of(spark, claims))
+    scored = ClaimClassifier.fit(features, "claim_status").probabilities(features)
+    assert scored.where("probabilities[claim_status] <= 0.505").isEmpty()
+
+
 def test_the_forecast_beats_repeating_the_last_month_and_its_bounds_hold(spark, data_root):
     test = models.forecast_backtest(spark, f"{data_root}/sf0.1").toArrow().to_pandas()
     actual = test.actual_denied_billed
