@@ -15,7 +15,9 @@ from claimstar.model.measures import MEASURES, evaluate
 from claimstar.model.star import Star
 from claimstar.plans.end_to_end import Stage, StageOrderError, run_from_files
 from claimstar.plans.facts import ConstraintError
+from claimstar.plans.file_audit import FILE_AUDIT
 from claimstar.plans.loading import RECONCILIATION, OnViolation
+from claimstar.plans.staging import staging_row_counts
 from claimstar.session import build_session
 from claimstar.sources.warehouse import Warehouse
 
@@ -51,7 +53,19 @@ def _run_job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _load_files(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
-    warehouse = run_from_files(spark, options.files, options.warehouse, options.stages, on_violation=options.violations)
+    warehouse = run_from_files(
+        spark,
+        options.files,
+        options.warehouse,
+        options.stages,
+        on_violation=options.violations,
+        other_date_formats=options.date_formats,
+        audit_files=options.audit_files,
+    )
+    if Stage.STAGE in options.stages:
+        staging_row_counts(warehouse).orderBy("tbl").show(truncate=False)
+    if Stage.LOAD in options.stages and options.audit_files:
+        warehouse.read(FILE_AUDIT).orderBy("kind", "file_name").show(options.rows, truncate=False)
     return warehouse.read(RECONCILIATION) if Stage.LOAD in options.stages else None
 
 
@@ -103,6 +117,8 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--warehouse", required=True, metavar="FOLDER")
     load.add_argument("--stages", nargs="+", type=Stage, choices=list(Stage), default=list(Stage))
     load.add_argument("--violations", type=OnViolation, choices=list(OnViolation), default=OnViolation.SET_ASIDE)
+    load.add_argument("--date-formats", nargs="+", default=[], metavar="PATTERN", help="also accept dates like these")
+    load.add_argument("--audit-files", action="store_true", help="report what became of each file's lines")
     load.set_defaults(handler=_load_files)
 
     measure = commands.add_parser("measure", parents=[results], help="evaluate measures by attributes under slicers")

@@ -37,7 +37,8 @@ def parse_decimal(text: str, kind: DecimalType) -> Column:
 def parse_date(text: str, other_formats: Sequence[str] = ()) -> Column:
     """A real day written exactly as `yyyy-MM-dd`, or in one of the other Spark datetime patterns given."""
     iso = _cast_if_shaped(text, DATE_SHAPE, DateType())
-    return F.coalesce(iso, *(F.try_to_date(F.expr(text), pattern) for pattern in other_formats))
+    others = (F.try_to_date(F.expr(text), pattern) for pattern in other_formats)
+    return F.coalesce(iso, *(F.when(F.year(day).between(1, 9999), day) for day in others))
 
 
 def parse_as(text: str, kind: DataType) -> Column:

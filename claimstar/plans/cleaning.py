@@ -36,9 +36,21 @@ DEFAULTS = {"denial_code": NO_DENIAL_CODE, "allowed_amount": 0, "paid_amount": 0
 def deduplicate(raw: DataFrame, export_columns: Sequence[str] = ()) -> DataFrame:
     """One raw row per trimmed claim id, with its number of `copies`. Nothing is validated first.
 
-    If the rows come from several exports, `export_columns` tell them apart and each export is treated alone.
+    If the rows come from several exports, `export_columns` tell them apart and each export is treated alone. Rows
+    that have a `file_name` keep it, and of identical ones that of the first file survives.
     """
-    return dedup_by_key(raw.selectExpr(*CLAIM_COLUMNS, *export_columns), "claim_id", within=export_columns)
+    origin = ["file_name"] if "file_name" in raw.columns else []
+    return dedup_by_key(raw.selectExpr(*CLAIM_COLUMNS, *export_columns, *origin), "claim_id", within=export_columns)
+
+
+def reformat_dates(raw: DataFrame, formats: Sequence[str]) -> DataFrame:
+    """Rewrite dates that come in one of some Spark datetime patterns as `yyyy-MM-dd`, and add `is_reformatted`."""
+    if not formats:
+        return raw
+    texts = {name: f"trim({name})" for name, kind in CLAIM_TYPES.items() if kind == DATE}
+    days = {name: F.when(parse_date(text).isNull(), parse_date(text, formats)) for name, text in texts.items()}
+    rewritten = {name: F.coalesce(day.cast("string"), name) for name, day in days.items()}
+    return raw.withColumns({**rewritten, "is_reformatted": F.coalesce(*days.values()).isNotNull()})
 
 
 def trim_text(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
@@ -46,22 +58,18 @@ def trim_text(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     return rows.withColumns({name: F.expr(f"trim(`{name}`)") for name in columns})
 
 
-def typed_value(name: str, other_date_formats: Sequence[str] = ()) -> Column:
+def typed_value(name: str) -> Column:
     """The value of one trimmed raw column in its proper type, or null if the text does not make one."""
     if name == "claim_status":
         return canonical_word(name, CLAIM_STATUSES)
     if name == "denial_code":
         return blank_to_null(name)
-    if CLAIM_TYPES[name] == DATE:
-        return parse_date(name, other_date_formats)
     return parse_as(name, CLAIM_TYPES[name])
 
 
-def standardize(
-    raw: DataFrame, columns: Sequence[str] = CLAIM_COLUMNS, other_date_formats: Sequence[str] = ()
-) -> DataFrame:
+def standardize(raw: DataFrame, columns: Sequence[str] = CLAIM_COLUMNS) -> DataFrame:
     """Trim the claim columns and convert them to their types. No value can fail the job."""
-    return trim_text(raw, columns).withColumns({name: typed_value(name, other_date_formats) for name in columns})
+    return trim_text(raw, columns).withColumns({name: typed_value(name) for name in columns})
 
 
 def typed_claims(raw: DataFrame) -> DataFrame:

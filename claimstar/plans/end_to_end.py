@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from enum import StrEnum, auto
 
 from pyspark.sql import SparkSession
 
 from claimstar.model.star import Star
-from claimstar.plans import dimensions, facts, loading, reports, staging
+from claimstar.plans import dimensions, facts, file_audit, loading, reports, staging
 from claimstar.plans.loading import OnViolation
 from claimstar.schema import DIMENSIONS, RAW_CLAIMS
 from claimstar.sources.warehouse import Warehouse
@@ -39,27 +39,44 @@ def run_from_files(
     stages: Iterable[Stage] = tuple(Stage),
     base_dimensions: Star | None = None,
     on_violation: OnViolation = OnViolation.SET_ASIDE,
+    other_date_formats: Sequence[str] = (),
+    audit_files: bool = False,
 ) -> Warehouse:
     """Reset the star, stage the files, load dimensions and claims, reconcile, and publish the eight reports.
 
     The dimensions start from `base_dimensions`, or empty, and gain the new members of the folder's dimension files.
-    Each stage is one commit. Leave out `Stage.RESET` to add a further export to the star.
+    The stages of one call are one commit, so a run that fails leaves the old star as it was. Leave out `Stage.RESET` to
+    add a further export to the star. Claim dates may also come in `other_date_formats`, such as `MM/dd/yyyy`, and
+    `audit_files` adds a table of what became of each file's lines.
     """
-    warehouse = Warehouse(spark, output_folder)
+    warehouse, stages = Warehouse(spark, output_folder), list(stages)
+    if Stage.STAGE in stages:
+        staging.source_paths(spark, input_folder)
+
+    def load() -> None:
+        delivered = [each for each in DIMENSIONS if warehouse.folders(staging.staging_table(each))]
+        staged = {each: staging.staged_rows(warehouse, each) for each in delivered}
+        new_members = dimensions.load_dimensions(warehouse, staged)
+        claims = warehouse.read(staging.staging_table(RAW_CLAIMS)).drop(*([] if audit_files else ["file_name"]))
+        loading.load_export(warehouse, claims, on_violation, audited=True, other_date_formats=other_date_formats)
+        warehouse.drop(file_audit.FILE_AUDIT, file_audit.STAGING_COUNTS)
+        if audit_files:
+            file_audit.write_file_audit(warehouse, input_folder, new_members)
+
     steps = {
         Stage.RESET: lambda: _reset(warehouse, base_dimensions),
         Stage.STAGE: lambda: staging.stage_files(warehouse, input_folder),
-        Stage.LOAD: lambda: _load(warehouse, on_violation),
+        Stage.LOAD: load,
         Stage.PUBLISH: lambda: reports.publish(Star(warehouse.read), warehouse),
     }
-    for stage in stages:
-        position = list(Stage).index(stage)
-        if position > warehouse.mark(FINISHED_STAGE, -1) + 1:
-            raise StageOrderError(f"stage '{stage}' needs stage '{list(Stage)[position - 1]}' to finish first")
-        with warehouse.transaction():
+    with warehouse.transaction():
+        for stage in stages:
+            position = list(Stage).index(stage)
+            if position > warehouse.mark(FINISHED_STAGE, -1) + 1:
+                raise StageOrderError(f"stage '{stage}' needs stage '{list(Stage)[position - 1]}' to finish first")
             steps[stage]()
             warehouse.set_mark(FINISHED_STAGE, position)
-        logger.info("finished stage '%s' in %s", stage, warehouse.root)
+            logger.info("finished stage '%s' in %s", stage, warehouse.root)
     return warehouse
 
 
@@ -69,9 +86,3 @@ def _reset(warehouse: Warehouse, base_dimensions: Star | None) -> None:
         dimensions.reset_dimensions(warehouse)
     else:
         facts.copy_dimensions(base_dimensions, warehouse)
-
-
-def _load(warehouse: Warehouse, on_violation: OnViolation) -> None:
-    delivered = [each for each in DIMENSIONS if warehouse.folders(staging.staging_table(each))]
-    dimensions.load_dimensions(warehouse, {each: staging.staged_rows(warehouse, each) for each in delivered})
-    loading.load_export(warehouse, staging.staged_rows(warehouse, RAW_CLAIMS), on_violation, audited=True)

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import logging
 from collections import Counter
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from enum import StrEnum, auto
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from claimstar.functions.rules import first_match, quoted
@@ -29,6 +30,7 @@ QUARANTINE_LOG = "quarantine_log"
 SET_ASIDE = "claims_set_aside"
 STAGE_COUNTS = "stage_row_counts"
 RECONCILIATION = "load_reconciliation"
+FILE_OUTCOMES = "claim_outcomes_by_file"
 
 
 class Outcome(StrEnum):
@@ -71,13 +73,18 @@ class Screening:
     claims: DataFrame
     sizes: Counter[Outcome]
     raw_rows: int
+    distinct_ids: int
 
     @classmethod
     def write(cls, screened: DataFrame) -> Screening:
-        claims = materialize(screened, "screened-claims", partition_by=["outcome"])
-        tallies = claims.groupBy("outcome").agg(F.expr("count(*)"), F.expr("sum(copies)")).collect()
-        sizes = Counter({Outcome(name): size for name, size, _ in tallies})
-        return cls(claims, sizes, raw_rows=sum(copies for _, _, copies in tallies))
+        """Write the claims and count them in the same pass."""
+        seen = Observation()
+        tallies = [f"count_if(outcome = '{outcome}') AS {outcome}" for outcome in Outcome]
+        tallies += ["coalesce(sum(copies), 0) AS raw_rows", "count(claim_id) AS distinct_ids"]
+        claims = materialize(screened.observe(seen, *map(F.expr, tallies)), "screened-claims", ["outcome"])
+        counts = seen.get
+        sizes = Counter({outcome: counts[outcome] for outcome in Outcome})
+        return cls(claims, sizes, counts["raw_rows"], counts["distinct_ids"])
 
     def rows(self, *outcomes: Outcome) -> DataFrame:
         return self.claims.where(F.col("outcome").isin(*map(str, outcomes))).drop("outcome", "copies")
@@ -126,19 +133,22 @@ def load_export(
     on_violation: OnViolation = OnViolation.SET_ASIDE,
     audited: bool = False,
     logged_at: datetime | None = None,
+    other_date_formats: Sequence[str] = (),
 ) -> StageCounts:
     """Append an export's new claims to the fact and replace the log, the set-aside claims and the stage counts.
 
     All of it is one commit, so a load that stopped can be run again, and a second run inserts nothing. An `audited`
     load also writes its reconciliation, at the price of a second search of the fact, and commits only if every claim
-    is found in one of the written tables.
+    is found in one of the written tables. Dates may also come in `other_date_formats`, which are Spark datetime
+    patterns. If the rows have a `file_name`, what became of each file's claims is written as well.
     """
     is_first = not warehouse.folders(FACT)
-    screening = _screen_export(raw, Star(warehouse.read), None if is_first else loaded_ids_of(warehouse, raw))
+    loaded_ids = None if is_first else loaded_ids_of(warehouse, raw)
+    screening = _screen_export(raw, Star(warehouse.read), loaded_ids, other_date_formats)
     with warehouse.transaction():
         counts = _write_export(warehouse, screening, on_violation, logged_at)
         if audited:
-            _audit(warehouse, raw, counts, None if is_first else screening.rows(Outcome.KNOWN, Outcome.NEW))
+            _audit(warehouse, screening, None if is_first else screening.rows(Outcome.KNOWN, Outcome.NEW))
     discard(screening.claims)
     return counts
 
@@ -152,13 +162,16 @@ def rebuild_star(
         steps = [partial(_screen_export, raw, dimensions, None), partial(facts.copy_dimensions, dimensions, warehouse)]
         screening, _ = run_together(warehouse.spark, steps)
         counts = _write_export(warehouse, screening, on_violation)
-        _audit(warehouse, raw, counts)
+        _audit(warehouse, screening)
     discard(screening.claims)
     return counts
 
 
-def _screen_export(raw: DataFrame, dimensions: Star, loaded_ids: DataFrame | None) -> Screening:
-    return screen(facts.assess(mark_loaded(cleaning.deduplicate(raw), loaded_ids), dimensions, export=raw))
+def _screen_export(
+    raw: DataFrame, dimensions: Star, loaded_ids: DataFrame | None, date_formats: Sequence[str] = ()
+) -> Screening:
+    claims, export = (cleaning.reformat_dates(rows, date_formats) for rows in (cleaning.deduplicate(raw), raw))
+    return screen(facts.assess(mark_loaded(claims, loaded_ids), dimensions, export))
 
 
 def _write_export(
@@ -177,18 +190,31 @@ def _write_export(
         SET_ASIDE: screening.rows(*set_aside),
         STAGE_COUNTS: literal_table(warehouse.spark, counts._asdict().items(), "stage string, row_count long"),
     }
+    if "file_name" in screening.claims.columns:
+        side_tables[FILE_OUTCOMES] = _outcomes_by_file(screening.claims, logged, set_aside)
     with warehouse.transaction():
+        warehouse.drop(FILE_OUTCOMES)
         insert = partial(facts.append_claims, warehouse, screening.rows(Outcome.NEW))
         run_together(warehouse.spark, [insert, partial(warehouse.replace_all, side_tables)])
     logger.info("loaded an export: %s", counts)
     return counts
 
 
-def _audit(warehouse: Warehouse, raw: DataFrame, counts: StageCounts, accepted: DataFrame | None = None) -> None:
-    written = warehouse.replace(RECONCILIATION, reconcile(warehouse, raw, accepted)).first()
+def _outcomes_by_file(claims: DataFrame, logged: Sequence[Outcome], set_aside: Sequence[Outcome]) -> DataFrame:
+    fates = {"quarantined": logged, "loaded": [Outcome.NEW], "set_aside": set_aside}
+    tests = {name: F.col("outcome").isin(list(map(str, outcomes))) for name, outcomes in fates.items()}
+    is_reformatted = F.col("is_reformatted") if "is_reformatted" in claims.columns else F.lit(False)
+    tests["reformatted"] = tests["loaded"] & is_reformatted
+    return claims.groupBy("file_name").agg(*(F.count_if(test).alias(name) for name, test in tests.items()))
+
+
+def _audit(warehouse: Warehouse, screening: Screening, accepted: DataFrame | None = None) -> None:
+    sizes = [(screening.raw_rows, screening.distinct_ids)]
+    export = literal_table(warehouse.spark, sizes, "raw_rows long, distinct_claim_ids long")
+    written = warehouse.replace(RECONCILIATION, _compare_counts(warehouse, export, accepted)).first()
     placed = written.loaded_to_fact + written.quarantined + written.no_submitted_date + written.constraint_breakers
-    if placed != counts.deduplicated:
-        raise ConstraintError(f"{counts.deduplicated} claims came in, but {placed} were written")
+    if placed != screening.count(*Outcome):
+        raise ConstraintError(f"{screening.count(*Outcome)} claims came in, but {placed} were written")
 
 
 def reconcile(warehouse: Warehouse, raw: DataFrame, accepted: DataFrame | None = None) -> DataFrame:
@@ -198,11 +224,16 @@ def reconcile(warehouse: Warehouse, raw: DataFrame, accepted: DataFrame | None =
     one if some claim id is null. When the fact holds other exports too, pass this one's `accepted` claims to count
     only those.
     """
+    export = raw.selectExpr("count(*) AS raw_rows", "count(DISTINCT trim(claim_id)) AS distinct_claim_ids")
+    return _compare_counts(warehouse, export, accepted)
+
+
+def _compare_counts(warehouse: Warehouse, export: DataFrame, accepted: DataFrame | None) -> DataFrame:
     loaded = warehouse.read(FACT) if accepted is None else facts.known_ids(warehouse, accepted)
     is_undated = f"rejection_reason = {quoted(cleaning.UNDATED)}"
     counts = union_all(
         [
-            raw.selectExpr("count(*) AS raw_rows", "count(DISTINCT trim(claim_id)) AS distinct_claim_ids"),
+            export,
             loaded.selectExpr("count(*) AS loaded_to_fact"),
             warehouse.read(QUARANTINE_LOG).selectExpr("count(*) AS quarantined"),
             warehouse.read(SET_ASIDE).selectExpr(

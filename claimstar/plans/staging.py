@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimstar.operators.joins import union_all
@@ -56,13 +56,18 @@ def stage_lines(warehouse: Warehouse, sources: Mapping[Table, DataFrame]) -> Non
         run_together(warehouse.spark, [partial(stage, table, lines) for table, lines in sources.items()])
 
 
+def source_paths(spark: SparkSession, folder: str) -> dict[Table, list[str]]:
+    """What a folder holds for each source. A folder that is missing, or holds nothing for any, is refused."""
+    paths = {table: files.matching(spark, f"{folder}/{pattern}") for table, pattern in FILE_PATTERNS.items()}
+    if not any(paths.values()):
+        raise FileNotFoundError(f"no source files in {folder}")
+    return paths
+
+
 def stage_files(warehouse: Warehouse, folder: str) -> None:
     """Replace the six staging tables by the CSV files of a folder. A source without files becomes empty."""
-    spark = warehouse.spark
-    if not files.matching(spark, folder):
-        raise FileNotFoundError(folder)
-    paths = {table: files.matching(spark, f"{folder}/{pattern}") for table, pattern in FILE_PATTERNS.items()}
-    stage_lines(warehouse, {table: read_lines(spark, found) for table, found in paths.items()})
+    paths = source_paths(warehouse.spark, folder)
+    stage_lines(warehouse, {table: read_lines(warehouse.spark, found) for table, found in paths.items()})
 
 
 def staged_rows(warehouse: Warehouse, table: Table) -> DataFrame:

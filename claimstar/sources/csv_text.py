@@ -22,6 +22,7 @@ from claimstar.sources.tables import literal_table
 FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 
 LINE_COLUMNS = ("file_name", "line_text")
+PARTS_DIRECTORY = "/file_name="
 
 
 def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -31,13 +32,36 @@ def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     text = spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True)
     opened_file = F.expr("if(_metadata.file_block_start = 0, xxhash64(_metadata.file_path) | 1, 0L)")
     lines = text.select(
-        F.expr("_metadata.file_name AS file_name"),
+        _file_name(F.col("_metadata.file_path")),
         F.expr("value AS line_text"),
         _starts_run(opened_file).alias("is_header"),
     )
     return _data_lines(lines, F.col("is_header"))
 
 
+def list_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Each `file_name` that `read_lines` would read, and whether the file is `present` with at least one line."""
+    if not paths:
+        return literal_table(spark, [], "file_name string, present boolean")
+    stored = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
+    listed = literal_table(spark, zip(stored.inputFiles()), "url string").selectExpr("url", "false AS present")
+    parts = listed.union(stored.selectExpr("_metadata.file_path", "length > 0"))
+    return parts.groupBy(_file_name(F.col("url"))).agg(F.bool_or("present").alias("present"))
+
+
+def _file_name(url: Column) -> Column:
+    """A file's own name, or for the parts in a directory `file_name=<name>`, as Spark partitions by it, that name."""
+
+    def unescape(text: Column) -> Column:
+        return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+    directory = F.substring_index(F.substring_index(url, PARTS_DIRECTORY, -1), "/", 1)
+    parted = F.when(directory.contains("%"), unescape(unescape(directory))).otherwise(directory)
+    own = F.substring_index(url, "/", -1)
+    named = F.when(url.contains(PARTS_DIRECTORY), parted).when(own.contains("%"), unescape(own)).otherwise(own)
+    return named.alias("file_name")
+
+
 def archived_lines(archive: DataFrame) -> DataFrame:
     """The data lines of files that are kept in a table as `file_name`, `line_no` and `line_text`."""
     return _data_lines(archive, F.expr("line_no = 1"))

@@ -3,6 +3,7 @@
 import csv
 import gzip
 import io
+import re
 from decimal import Decimal
 
 import pytest
@@ -13,6 +14,7 @@ from claimstar import schema
 from claimstar.cli import main
 from claimstar.plans import loading, reports, staging
 from claimstar.plans.end_to_end import Stage, StageOrderError, run_from_files
+from claimstar.plans.facts import ConstraintError
 from claimstar.sources.csv_text import parse_lines, read_lines
 from claimstar.sources.tables import literal_table
 from claimstar.sources.warehouse import Warehouse
@@ -102,11 +104,40 @@ def test_files_become_reports_and_a_further_export_adds_to_them(spark, source_fi
     assert rows_of(warehouse.read("dim_denial_reason")) == [schema.NO_DENIAL_REASON]
 
 
-def test_a_stage_is_refused_until_its_predecessor_has_finished(spark, tmp_path):
-    output, nowhere = str(tmp_path / "warehouse"), str(tmp_path / "nowhere")
+def test_a_stage_is_refused_until_its_predecessor_has_finished(spark, source_files, tmp_path):
+    output = str(tmp_path / "warehouse")
     with pytest.raises(StageOrderError, match="'reset'"):
-        run_from_files(spark, nowhere, output, [Stage.STAGE])
-    with pytest.raises(FileNotFoundError):
-        run_from_files(spark, nowhere, output)
+        run_from_files(spark, source_files, output, [Stage.STAGE])
+    run_from_files(spark, source_files, output, [Stage.RESET])
     with pytest.raises(StageOrderError, match="needs stage 'stage'"):
-        run_from_files(spark, nowhere, output, [Stage.LOAD])
+        run_from_files(spark, source_files, output, [Stage.LOAD])
+
+
+def test_an_audited_load_explains_each_line_and_later_failures_leave_it_alone(spark, source_files, tmp_path, capsys):
+    folder, output = tmp_path / "files", str(tmp_path / "warehouse")
+    slashed = [raw_claim("C5", service_date=" 03/01/2021"), raw_claim("C6", service_date="02/30/2021")]
+    write_claims(folder / "raw_claims 3+.csv", raw_claim("C4"), *slashed, raw_claim("C7", payer_id="99"))
+    write_claims(folder / "raw_claims_4.csv")
+    (folder / "raw_claims_5.csv").touch()
+    (folder / "dim_denial_reason.csv").write_text("")
+    main(["load-files", "--files", source_files, "--warehouse", output, "--audit-files", "--date-formats=MM/dd/yyyy"])
+    assert re.search(r"stg_raw_claims *\|9 *\|1 ", capsys.readouterr().out)
+    assert [row[1:] for row in rows_of(Warehouse(spark, output).read("file_audit"))] == [
+        ("raw_claims 3+.csv", True, 4, 0, 0, 1, 2, 1, 1),
+        ("raw_claims_1.csv", True, 3, 1, 0, 0, 2, 0, 0),
+        ("raw_claims_2.csv", True, 3, 0, 2, 1, 0, 0, 0),
+        ("raw_claims_4.csv", True, 0, 0, 0, 0, 0, 0, 0),
+        ("raw_claims_5.csv", False, 0, 0, 0, 0, 0, 0, 0),
+        ("dim_cpt.csv", True, 2, 0, 0, 0, 2, 0, 0),
+        ("dim_date.csv", True, 731, 0, 0, 0, 731, 0, 0),
+        ("dim_denial_reason.csv", False, 0, 0, 0, 0, 0, 0, 0),
+        ("dim_payer.csv", True, 3, 0, 0, 0, 3, 0, 0),
+        ("dim_provider.csv", True, 3, 0, 0, 0, 3, 0, 0),
+    ]
+
+    for mistaken in (tmp_path / "nowhere", tmp_path):
+        with pytest.raises(FileNotFoundError):
+            run_from_files(spark, str(mistaken), output)
+    with pytest.raises(ConstraintError):
+        run_from_files(spark, source_files, output, on_violation=loading.OnViolation.FAIL)
+    assert Warehouse(spark, output).read("fact_claims").count() == 4
