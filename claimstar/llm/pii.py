@@ -29,7 +29,8 @@ from claimstar.sources.scratch import materialize
 
 CORE_KINDS = tuple(proposer.kind for proposer in PROPOSERS if proposer.core)
 MIN_PROBABILITY = 0.6
-RIDGE = 0.01
+# The penalty on a weight per candidate that has its feature, which keeps its pull the same at every corpus size.
+RIDGE = 0.002
 TOLERANCE = 1e-8
 
 
@@ -137,10 +138,11 @@ def _fit_classifier(cells: Sequence[Row], labelers: LabelModel) -> dict[str, flo
         row[np.searchsorted(names, cell.features)] = 1
     counts = np.array([cell["count"] for cell in cells], float)
     labels = np.array([labelers.posterior(cell.votes) for cell in cells])
+    penalties = RIDGE * (counts @ design)
     weights, fitted = np.zeros(len(names)), np.full(len(cells), 0.5)
     while cells:
-        gradient = design.T @ (counts * (fitted - labels)) + RIDGE * weights
-        curvature = design.T * (counts * fitted * (1 - fitted)) @ design + RIDGE * np.eye(len(names))
+        gradient = design.T @ (counts * (fitted - labels)) + penalties * weights
+        curvature = design.T * (counts * fitted * (1 - fitted)) @ design + np.diag(penalties)
         weights -= np.linalg.solve(curvature, gradient)
         previous, fitted = fitted, 1 / (1 + np.exp(-design @ weights))
         if np.abs(fitted - previous).max() < TOLERANCE:

@@ -32,16 +32,16 @@ _NAME = r"\p{Lu}\p{Ll}{1,24}+(?:-\p{Lu}\p{Ll}{1,24}+)?"
 
 PROPOSERS = (
     Proposer("email", True, "@", rf"(?:\G|(?<!{_LOCAL})){_LOCAL}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"),
-    Proposer("ip", True, r"\d\.\d+\.\d", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"),
-    Proposer("card", True, r"(\d[ -]?){12}", r"[0-9](?:[ -]?[0-9]){11,}+"),
-    Proposer("phone", True, r"\+\d", r"\+[0-9][ ().0-9-]+[0-9]"),
-    Proposer("phone", False, r"\d[ .-]\d{4}", r"(?:\([0-9]{3}\) ?|\b[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}\b"),
     Proposer(
         "email",
         False,
         r"[\[(]at[\])]",
         rf"(?<!{_LOCAL}){_LOCAL}++ ?[\[(]at[\])] ?[A-Za-z0-9-]++(?:(?:\.| ?[\[(]dot[\])] ?)[A-Za-z0-9-]++)++",
     ),
+    Proposer("ip", True, r"\d\.\d+\.\d", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"),
+    Proposer("card", True, r"(\d[ -]?){12}", r"[0-9](?:[ -]?[0-9]){11,}+"),
+    Proposer("phone", True, r"\+\d", r"\+[0-9][ ().0-9-]+[0-9]"),
+    Proposer("phone", False, r"\d[ .-]\d{4}", r"(?:\([0-9]{3}\) ?|\b[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}\b"),
     Proposer("national_id", False, r"\d[ .-]\d{4}", r"\b[0-9]{3}-[0-9]{2}-[0-9]{4}\b"),
     Proposer(
         "birth_date",
@@ -89,11 +89,11 @@ def propose_candidates(text: Column) -> Column:
 
 
 def _candidates(text: str, proposers: list[Proposer]) -> list[tuple]:
-    """A match that lies within an earlier one of its kind adds nothing and is left out."""
+    """A match that is the tail of an earlier one of its kind adds nothing and is left out."""
     matches = [(match.span(), proposer) for proposer in proposers for match in regex.finditer(proposer.pattern, text)]
     found, reached = [], {}
     for (start, end), proposer in sorted(matches, key=lambda match: match[0][0]):
-        if proposer.core or end > reached.get(proposer.kind, 0):
+        if proposer.core or end != reached.get(proposer.kind):
             reached[proposer.kind] = end
             before, after = text[max(0, start - CONTEXT_CHARS) : start], text[end : end + CONTEXT_CHARS]
             found.append((proposer.kind, proposer.core, start, end, text[start:end], before, after))
