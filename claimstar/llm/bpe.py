@@ -28,7 +28,8 @@ def encode_documents(docs: DataFrame, tokenizer: str, decoded: bool = False) ->
     """For every row: `doc_id` and the `ids` of its whole text under the byte-level BPE in the file `tokenizer`.
 
     No special tokens are added; their strings inside a text become their ids. With `decoded`, a column of that name
-    holds what the ids decode to. A null or empty text has no ids, repeated rows are each encoded, and no rows give none.
+    holds what the ids decode to. A null or empty text has no ids, repeated rows are each encoded, and no rows give
+    no rows.
     """
     codec = _shared_codec(docs, tokenizer)
 

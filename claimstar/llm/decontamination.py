@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from claimstar.llm.corpus import attach_texts, document_key, drop_documents, whole_text
 from claimstar.llm.expressions import indexes, let
-from claimstar.operators.joins import lookup
-from claimstar.sources.scratch import discard, materialize
+from claimstar.operators.joins import lookup, possibly_among
+from claimstar.sources.scratch import keeps_only_result, materialize
 
-# Up to this many benchmark seeds are broadcast, at some 60 bytes each. More are joined through a shuffle.
+# Up to this many benchmark seeds are broadcast, at some 60 bytes each. More meet the documents in a salted shuffle.
 MAX_BROADCAST_SEEDS = 4_000_000
 # Texts are seeded in pieces of this many words, so that no operator ever copies a whole text per position.
 PIECE_WORDS = 256
@@ -57,6 +57,7 @@ class SpacedSeeds:
                 raise ValueError(f"the masks would miss substitutions at {changed}")
 
 
+@keeps_only_result
 def find_overlaps(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -79,19 +80,18 @@ def find_overlaps(
     if index.count() <= max_broadcast_seeds:
         hits = probes.join(F.broadcast(index), "seed")
     else:
-        hits = lookup(probes, index.select("seed").distinct(), ["seed"], "left_semi").join(index, "seed")
+        postings = index.groupBy("seed").agg(F.collect_list(F.struct("item", "item_at")).alias("places"))
+        hits = lookup(possibly_among(probes, index, "seed"), postings, ["seed"]).select("key", "at", F.inline("places"))
     diagonals = hits.groupBy("key", "item", (F.col("at") - F.col("item_at")).alias("shift"))
     aligned = materialize(diagonals.agg(F.min("item_at").alias("first"), F.max("item_at").alias("last")), "seed-hits")
 
     hit_documents = attach_texts(aligned.select("key").distinct(), docs).dropDuplicates(["key"])
     nearby = _around_hits(hit_documents.select("key", _words().alias("words")).join(aligned, "key"), seeds)
-    overlaps = materialize(_verify(lookup(nearby, items, ["item"], key_source=aligned), seeds), "overlaps")
-    discard(items, index, aligned)
-    return overlaps
+    return _verify(lookup(nearby, items, ["item"], key_source=aligned), seeds)
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """For every row: `doc_id`, whether it is `contaminated`, by how many items, and the words matched in its overlaps."""
+    """For every row: `doc_id`, whether it is `contaminated`, by how many items, and how many words matched."""
     overlaps = find_overlaps(docs, benchmark, **options)
     per_item = overlaps.groupBy("key", "item_id").agg(F.sum("matched").alias("matched"))
     found = per_item.groupBy("key").agg(F.count("*").alias("n_items"), F.sum("matched").alias("matched_words"))
@@ -134,7 +134,7 @@ def _seeds(rows: DataFrame, owner: str, seeds: SpacedSeeds) -> DataFrame:
 
 
 def _around_hits(aligned: DataFrame, seeds: SpacedSeeds) -> DataFrame:
-    """Keep of each document the `nearby` words that a window over a hit can reach. They face the item's from `begin`."""
+    """Keep the document's `nearby` words that a window over a hit can reach. They face the item's from `begin`."""
     shift = F.col("shift")
     begin = F.greatest(F.col("first") - seeds.window, -shift, F.lit(0))
     nearby = F.slice("words", begin + shift + 1, F.col("last") + seeds.window - begin)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from claimstar.llm.corpus import document_key, drop_documents, whole_text
 from claimstar.llm.expressions import indexes, let
 from claimstar.llm.label_model import LabelModel, count_patterns, fit_label_model, vote
-from claimstar.sources.scratch import materialize
+from claimstar.sources.scratch import keeps_only_result, materialize
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -117,8 +117,12 @@ def assess_quality(
 
 def drop_low_quality(docs: DataFrame, **options) -> DataFrame:
     """The rows that `assess_quality` keeps with the same options, with all their columns."""
-    rejected = assess_quality(docs, **options).verdicts.where("NOT kept").select("key")
-    return drop_documents(docs, materialize(rejected, "low-quality"))
+    return drop_documents(docs, _rejected(docs, **options))
+
+
+@keeps_only_result
+def _rejected(docs: DataFrame, **options) -> DataFrame:
+    return assess_quality(docs, **options).verdicts.where("NOT kept").select("key")
 
 
 def _repeated_words(words: Column) -> Column:

@@ -50,7 +50,9 @@ CORE_RULES = (
 )
 DEFAULT_RULES = (
     *CORE_RULES,
-    SecretRule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]*+(?:-----END [A-Z ]{0,31}-----)?"),
+    SecretRule(
+        "private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]*+(?:-----END [A-Z ]{0,31}-----)?"
+    ),
     SecretRule("jwt", r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}+"),
     SecretRule("service_token", r"(?=[gsx])(?:gh[pousr]_|xox[abpr]-|sk_live_)[A-Za-z0-9-]{20,}+"),
     SecretRule("url_password", r"://[^\s/:@]{1,64}+:[^\s/:@]{3,128}+@"),

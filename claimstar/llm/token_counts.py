@@ -78,7 +78,7 @@ def _count_chunked(
 
 
 def _chunks(pending: DataFrame, size: int, overlap: int) -> DataFrame:
-    """Blocks of `size` characters, each with the beginning of the next. Dropping copies also spreads them over tasks."""
+    """Blocks of `size` characters, each with the start of the next. Dropping copies also spreads them over tasks."""
 
     def overlapping(blocks: Column) -> Column:
         # A last block that fits into the overlap is already covered by the chunk before it.
@@ -94,7 +94,7 @@ def _chunks(pending: DataFrame, size: int, overlap: int) -> DataFrame:
 
 
 def _encode_chunks(chunks: DataFrame, tokenizer: Callable[[], Tokenizer], size: int, overlap: int) -> DataFrame:
-    """Replace each chunk by a map from its two ends, and the boundaries in its overlaps, to the tokens `before` them."""
+    """Replace each chunk by a map from its ends, and the boundaries in its overlaps, to the tokens `before` them."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         added = tokenizer().get_added_tokens_decoder().values()
@@ -112,7 +112,7 @@ def _encode_chunks(chunks: DataFrame, tokenizer: Callable[[], Tokenizer], size:
 def _boundaries(tokenizer: Tokenizer, text: str, size: int, low: int, high: int) -> Iterator[tuple[int, int]]:
     """The ends of a chunk, and the stable boundaries from `low` to `high` characters into either overlap.
 
-    A boundary is stable if a split piece ends there, and neither white space nor a combining mark can tie the two sides.
+    A boundary is stable if a split piece ends there, and neither white space nor a combining mark ties the two sides.
     """
     encoding = tokenizer.encode(text, add_special_tokens=False)
     offsets, pieces = encoding.offsets, encoding.word_ids
@@ -127,7 +127,7 @@ def _boundaries(tokenizer: Tokenizer, text: str, size: int, low: int, high: int)
 
 
 def _splice(encoded: DataFrame) -> DataFrame:
-    """Per text, the tokens up to its first failed seam, and the last proven boundary to `resume` from if there is one."""
+    """Per text, the tokens up to its first failed seam, and after a failure the boundary to `resume` from."""
     in_order = Window.partitionBy("digest").orderBy("start")
     here, ahead = F.map_keys("before"), F.map_keys(F.lead("before").over(in_order))
     leaves_at = F.when(ahead.isNull(), F.array_max(here)).otherwise(F.array_min(F.array_intersect(here, ahead)))

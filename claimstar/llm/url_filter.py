@@ -44,7 +44,7 @@ def judge_urls(
 
     stated = rules.select(_lower(F.col("host")).alias("host"), F.coalesce("path", F.lit("")).alias("path"), "verdict")
     usable = stated.where("host != '' AND verdict IS NOT NULL")
-    entries = hashed(usable, F.col("host"), F.col("path")).select("prefix", F.struct("digest", _decision()).alias("entry"))
+    entries = hashed(usable, F.col("host"), F.col("path")).withColumn("entry", F.struct("digest", _decision()))
     index = materialize(entries.groupBy("prefix").agg(F.collect_set("entry").alias("entries")), "url-rules")
 
     expressions = hashed(_expand(_split(pages), usable), F.col("expression.host"), F.col("expression.path"))
