@@ -12,12 +12,12 @@ from claimstar.functions.dates import month_start
 from claimstar.functions.rules import any_match, first_match
 from claimstar.model.star import SERVICE_MONTH, Star
 from claimstar.operators.constraints import flag_foreign_keys, missing_rules, unknown_rules, width_rules
-from claimstar.operators.joins import among
+from claimstar.operators.joins import among, estimated_bytes
 from claimstar.operators.numbering import Numbered, number_stored_rows
 from claimstar.plans.cleaning import VALIDITY_RULES, complete, standardize
 from claimstar.schema import DATE, DIMENSIONS, FACT_CLAIMS, NO_DENIAL_CODE, Dimension
 from claimstar.session import run_together
-from claimstar.sources.keyed import BucketedTable
+from claimstar.sources.keyed import BYTES_PER_PASS, BucketedTable
 from claimstar.sources.scratch import scratch_scope
 from claimstar.sources.warehouse import Warehouse
 
@@ -127,15 +127,21 @@ def write_claims(warehouse: Warehouse, claims: DataFrame) -> DataFrame:
 
 
 def index_ids(warehouse: Warehouse) -> None:
-    """Keep the fact's claim ids in hash buckets from now on, which pays where many small loads will look for theirs."""
+    """Keep the fact's claim ids in hash buckets from now on. That pays for very frequent and for very large loads."""
     if CLAIM_IDS.name not in warehouse:
         CLAIM_IDS.append(warehouse, warehouse.read(FACT).select("claim_id"))
 
 
-def known_ids(warehouse: Warehouse, claims: DataFrame) -> DataFrame:
-    """The ids of some claims that the fact has. All months are searched: a resent claim can carry another date."""
-    stored = CLAIM_IDS.buckets_of(warehouse, claims) if CLAIM_IDS.name in warehouse else warehouse.read(FACT)
-    return among(stored.selectExpr("claim_id"), claims, "claim_id")
+def known_ids(warehouse: Warehouse, claims: DataFrame, bytes_per_pass: int = BYTES_PER_PASS) -> DataFrame:
+    """The ids of some claims that the fact has. All months are searched: a resent claim can carry another date.
+
+    Too many ids to filter the fact's scan by are looked for in its index, a few buckets at a time.
+    """
+    if estimated_bytes(claims.select("claim_id")) > bytes_per_pass:
+        index_ids(warehouse)
+    if CLAIM_IDS.name in warehouse:
+        return CLAIM_IDS.matching(warehouse, claims, bytes_per_pass)
+    return among(warehouse.read(FACT).selectExpr("claim_id"), claims, "claim_id")
 
 
 def issue_keys(warehouse: Warehouse, stored_claims: DataFrame) -> Numbered:

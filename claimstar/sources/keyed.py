@@ -7,11 +7,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimstar.operators.joins import estimated_bytes
+from claimstar.operators.joins import BLOOM_MAX_KEY_BYTES, among, estimated_bytes, union_all
+from claimstar.sources.scratch import keeps_only_result, materialize
 from claimstar.sources.warehouse import Warehouse
 
 MIN_BUCKETS = 16
 BUCKET_BYTES = 128 * 1024**2
+# A search takes no more keys at once than can be filtered for at the scan.
+BYTES_PER_PASS = BLOOM_MAX_KEY_BYTES // 2
 
 # Changes are folded into the base once they take this share of its space. That alters the layout, never the rows.
 FOLD_AT_SHARE = 0.25
@@ -38,6 +41,22 @@ class BucketedTable:
         buckets = wanted.agg(F.collect_set(self._bucket(warehouse))).first()[0]
         return warehouse.read(self.name).where(F.col("bucket").isin(buckets)).drop("bucket")
 
+    def matching(self, warehouse: Warehouse, wanted: DataFrame, bytes_per_pass: int = BYTES_PER_PASS) -> DataFrame:
+        """The rows that have a key of `wanted`. However many keys those are, hardly any other row is shuffled."""
+        keys = wanted.select(self.key)
+        passes = min(1 + estimated_bytes(keys) // bytes_per_pass, warehouse.mark(self._mark))
+        return self._search(warehouse, keys) if passes == 1 else self._search_in_passes(warehouse, keys, passes)
+
+    def _search(self, warehouse: Warehouse, keys: DataFrame) -> DataFrame:
+        return among(self.buckets_of(warehouse, keys), keys, self.key)
+
+    @keeps_only_result
+    def _search_in_passes(self, warehouse: Warehouse, keys: DataFrame, passes: int) -> DataFrame:
+        """Each pass takes some of the buckets, so the table is still read only once."""
+        dealt = materialize(keys.withColumn("turn", self._bucket(warehouse) % passes), "wanted-keys", ["turn"])
+        parts = (materialize(dealt.where(F.col("turn") == turn), "pass-keys") for turn in range(passes))
+        return union_all([materialize(self._search(warehouse, part), "pass-matches") for part in parts])
+
     @property
     def _mark(self) -> str:
         return f"{self.name}_buckets"

@@ -14,7 +14,15 @@ from claimstar.streaming.claims import fact_load
 from claimstar.streaming.runner import read_feed
 from tests import builders
 from tests.builders import export, feed_record, raw_claim, star_of
-from tests.support import NOTHING_BROADCAST, assert_keys_continue, rows_of, settings, stop_before_commit, written_plans
+from tests.support import (
+    NOTHING_BROADCAST,
+    assert_keys_continue,
+    rows_of,
+    scans_of,
+    settings,
+    stop_before_commit,
+    written_plans,
+)
 
 MIXED_CLAIMS = [
     raw_claim("C1", claim_status="Paid", service_date="2020-01-01"),
@@ -167,6 +175,16 @@ def test_the_id_index_follows_every_kind_of_load(spark, loaded):
     assert stored(loaded) == rows_of(loaded.read(facts.CLAIM_IDS.name).select("claim_id")) == expected
 
 
+def test_very_many_ids_are_looked_for_a_few_buckets_at_a_time(spark, warehouse):
+    facts.seeded(warehouse, star_of(spark, [{}] * 100))
+    arrivals = export(spark, *(raw_claim(f"C{number}") for number in range(91, 200)))
+    with written_plans(spark) as plans:
+        found = facts.known_ids(warehouse, arrivals, bytes_per_pass=1500)
+    assert rows_of(found) == sorted((f"C{number}",) for number in range(91, 101))
+    searches = scans_of("claim_ids", *plans)
+    assert len(searches) > 1 and all("PartitionFilters: [bucket" in scan for scan in searches)
+
+
 def stream_in(warehouse, records):
     records.write.mode("ignore").parquet(f"{warehouse.root}-feed")
     fact_load(read_feed(warehouse.spark, f"{warehouse.root}-feed"), warehouse).catch_up()
