@@ -4,14 +4,15 @@ Rows form atomic groups, ordered by their lowest id. The smallest feasible capac
 greedy check. The groups are far too many to collect, so the search runs on summed stretches of them and pretends that
 a stretch can be cut anywhere. That makes its capacity a lower bound. Spark then breaks up just the stretches that a cut
 fell into, and the search is repeated. Once every cut lies between two groups, the bound is attained and so is optimal.
+The room that this capacity leaves over is then shared out, rather than all left in the last shard.
 """
 
 from __future__ import annotations
 
-import heapq
 from bisect import bisect_left, bisect_right
-from collections.abc import Sequence
-from itertools import accumulate, pairwise
+from collections.abc import Callable, Sequence
+from functools import partial
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -67,7 +68,9 @@ def assign_shards(
     totals = rows.groupBy("group").agg(position, F.sum("size").alias("size"), F.count("*").alias("members"))
     groups = materialize(totals, "shard-groups")
 
-    starts = _shard_starts(groups, shards, stretches_per_pass)
+    *whole, largest = groups.agg(F.min("position"), F.max("position"), F.sum("size"), F.max("size")).first()
+    break_up = partial(_break_up, groups, limit=stretches_per_pass)
+    starts = shard_starts(Stretch(*whole), largest, shards, break_up) if largest else []
     placed = groups.select("group", "position", count_at_most(starts, F.col("position")).alias("shard"))
     assigned = lookup(rows, placed, ["group"], key_source=groups, key_count="members").drop("group")
     numbered = running_total(assigned, "shard", ["position", "key"], F.lit(1), "number")
@@ -86,23 +89,29 @@ def write_shards(docs: DataFrame, placement: DataFrame, path: str) -> None:
     placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
-def _shard_starts(groups: DataFrame, shards: int, stretches_per_pass: int) -> list[int]:
-    """The position of the first group of every shard but the first."""
-    whole = Stretch(*groups.agg(F.min("position"), F.max("position"), F.sum("size")).first())
-    if whole.size is None:
-        return []
+def shard_starts(
+    whole: Stretch, largest: int, shards: int, break_up: Callable[[list[Stretch]], list[Stretch]]
+) -> list[int]:
+    """The position of the first group of every shard but the first. `largest` is the size of the largest group."""
     stretches = [whole]
     while True:
         ends = list(accumulate(stretch.size for stretch in stretches))
-        cuts = _greedy_cuts(stretches, ends, _smallest_capacity(stretches, ends, shards), shards)
-        reached = [bisect_left(ends, cut) for cut in cuts]
-        unsettled = {stretches[index] for index, cut in zip(reached, cuts) if ends[index] != cut}
+        capacity = _smallest_capacity(stretches, ends, shards)
+        cuts = _greedy_cuts(stretches, ends, capacity, shards)
+        unsettled = _cut_into(stretches, ends, cuts)
         if len(stretches) < shards:
             unsettled.update(stretch for stretch in stretches if stretch.divisible)
         if not unsettled:
-            return [stretches[index].first for index in _use_all_shards(ends, reached, shards)[1:]]
-        finer = _break_up(groups, sorted(unsettled), stretches_per_pass)
-        stretches = sorted([stretch for stretch in stretches if stretch not in unsettled] + finer)
+            latest = cuts + [ends[-1]] * (min(shards, len(ends)) - len(cuts))
+            cuts = _share_slack(stretches, ends, latest, capacity - largest, capacity)
+            unsettled = _cut_into(stretches, ends, cuts)
+        if not unsettled:
+            return [stretches[bisect_right(ends, cut)].first for cut in cuts[:-1]]
+        stretches = sorted([stretch for stretch in stretches if stretch not in unsettled] + break_up(sorted(unsettled)))
+
+
+def _cut_into(stretches: Sequence[Stretch], ends: Sequence[int], cuts: Sequence[int]) -> set[Stretch]:
+    return {stretches[index] for cut in cuts if ends[index := bisect_left(ends, cut)] != cut}
 
 
 def _smallest_capacity(stretches: Sequence[Stretch], ends: Sequence[int], shards: int) -> int:
@@ -127,20 +136,22 @@ def _greedy_cuts(stretches: Sequence[Stretch], ends: Sequence[int], capacity: in
     return cuts
 
 
-def _use_all_shards(ends: Sequence[int], lasts: Sequence[int], shards: int) -> list[int]:
-    """The first stretch of each shard, after halving the largest divisible shards until none is left over."""
-    offsets = [0, *ends]
-
-    def entry(begin: int, stop: int) -> tuple[bool, int, int, int]:
-        return stop - begin == 1, offsets[begin] - offsets[stop], begin, stop
-
-    heap = sorted(entry(begin, stop) for begin, stop in pairwise([0, *(last + 1 for last in lasts)]))
-    while len(heap) < min(shards, len(ends)):
-        *_, begin, stop = heapq.heappop(heap)
-        middle = bisect_left(offsets, (offsets[begin] + offsets[stop]) // 2, begin + 1, stop - 1)
-        heapq.heappush(heap, entry(begin, middle))
-        heapq.heappush(heap, entry(middle, stop))
-    return sorted(begin for *_, begin, _ in heap)
+def _share_slack(
+    stretches: Sequence[Stretch], ends: Sequence[int], latest: Sequence[int], floor: int, capacity: int
+) -> list[int]:
+    """Move greedy cuts back, within the capacity, so that the last shards are not left with little or nothing."""
+    cuts = [ends[-1]]
+    for before in reversed(range(1, len(latest))):
+        stop = cuts[-1]
+        low, high = max(stop - capacity, ends[before - 1]), min(latest[before - 1], stop - 1)
+        cut = target = min(max(stop * before // (before + 1), low), high)
+        index = bisect_left(ends, target)
+        if ends[index] != target and not stretches[index].divisible:
+            sides = ends[index] - stretches[index].size, ends[index]
+            allowed = [side for side in sides if low <= side <= high] or sides[:1]
+            cut = min(allowed, key=lambda side: (stop - side < floor, abs(side - target)))
+        cuts.append(cut)
+    return cuts[::-1]
 
 
 def _break_up(groups: DataFrame, stretches: Sequence[Stretch], limit: int) -> list[Stretch]:

@@ -2,12 +2,15 @@ import random
 import zlib
 from collections import Counter, defaultdict
 from functools import cache
+from itertools import pairwise
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from claimstar.llm import jobs
-from claimstar.llm.sharding import assign_shards, write_shards
+from claimstar.llm.sharding import Stretch, assign_shards, shard_starts, write_shards
 from claimstar.sources.tables import literal_table
 from tests.llm.corpora import documents, odd_documents, stored_documents, with_clashing_columns
 from tests.support import assert_same_rows
@@ -53,6 +56,20 @@ def test_capacity_is_the_best_possible(spark, seed, shards, stretches_per_pass):
     assert_slots_are_gapless(rows)
 
 
+@settings(max_examples=2000, deadline=None)
+@given(st.lists(st.integers(1, 9) | st.integers(1, 200), min_size=1, max_size=30), st.integers(1, 9))
+def test_the_search_ends_at_the_best_cuts_however_slowly_stretches_are_broken_up(sizes, shards):
+    def halve(stretches):
+        middles = ((first, (first + last) // 2, last) for first, last, _ in stretches)
+        halves = (half for first, middle, last in middles for half in ((first, middle), (middle + 1, last)))
+        return [Stretch(first, last, sum(sizes[first : last + 1])) for first, last in halves]
+
+    starts = shard_starts(Stretch(0, len(sizes) - 1, sum(sizes)), max(sizes), shards, halve)
+    parts = [sum(sizes[begin:stop]) for begin, stop in pairwise([0, *starts, len(sizes)])]
+    assert max(parts) == best_capacity(sizes, shards)
+    assert len(parts) == min(shards, len(sizes)) and min(parts) > max(0, max(parts) - 2 * max(sizes))
+
+
 def test_a_huge_group_stays_whole_and_the_rest_is_balanced(spark, nothing_broadcast):
     texts = [(number, "same" if number % 3 == 0 else f"{number:04d}") for number in range(900)]
     rows = assign_shards(documents(spark, texts), 7).collect()
