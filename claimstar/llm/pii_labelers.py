@@ -87,7 +87,6 @@ def _titled(span: Column) -> Column:
 
 def _listed(span: Column) -> Column:
     required = {
-        "card": span.value.rlike(f"^(?:{CARD_PREFIXES})"),
         "name": F.when(_titled(span) == 0, span.value.rlike(_any_of(GIVEN_NAMES))),
         "address": span.value.rlike(_any_of(STREET_TYPES)),
     }
@@ -95,7 +94,9 @@ def _listed(span: Column) -> Column:
         "email": span.value.rlike(f"(?i){_any_of(TOP_LEVEL_DOMAINS)}$"),
         "phone": span.value.rlike(f"^{DIALLING_PREFIXES}"),
     }
-    return vote(yes=_by_kind(span, required | helpful), no=~_by_kind(span, required))
+    # A third of all numbers start like a card, so only a number that does not tells anything.
+    issued = {"card": span.value.rlike(f"^(?:{CARD_PREFIXES})")}
+    return vote(yes=_by_kind(span, required | helpful), no=~_by_kind(span, required | issued))
 
 
 def _impersonal(span: Column) -> Column:
