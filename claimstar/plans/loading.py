@@ -20,7 +20,7 @@ from claimstar.operators.joins import union_all
 from claimstar.plans import cleaning, facts
 from claimstar.plans.facts import FACT, ConstraintError
 from claimstar.session import run_together
-from claimstar.sources.scratch import discard, materialize
+from claimstar.sources.scratch import materialize, scratch_scope
 from claimstar.sources.tables import literal_table
 from claimstar.sources.warehouse import Warehouse
 
@@ -127,6 +127,7 @@ def loaded_ids_of(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     return facts.known_ids(warehouse, cleaning.trim_text(raw, ["claim_id"]))
 
 
+@scratch_scope()
 def load_export(
     warehouse: Warehouse,
     raw: DataFrame,
@@ -149,10 +150,10 @@ def load_export(
         counts = _write_export(warehouse, screening, on_violation, logged_at)
         if audited:
             _audit(warehouse, screening, None if is_first else screening.rows(Outcome.KNOWN, Outcome.NEW))
-    discard(screening.claims)
     return counts
 
 
+@scratch_scope()
 def rebuild_star(
     warehouse: Warehouse, raw: DataFrame, dimensions: Star, on_violation: OnViolation = OnViolation.SET_ASIDE
 ) -> StageCounts:
@@ -163,7 +164,6 @@ def rebuild_star(
         screening, _ = run_together(warehouse.spark, steps)
         counts = _write_export(warehouse, screening, on_violation)
         _audit(warehouse, screening)
-    discard(screening.claims)
     return counts
 
 

@@ -72,7 +72,7 @@ def discard(*tables: DataFrame) -> None:
 
 @contextmanager
 def scratch_scope() -> Iterator[list[DataFrame]]:
-    """Discard on leaving all that this thread materialises inside, but for tables taken off the yielded list."""
+    """Discard on leaving all that was materialised inside, but for tables taken off the yielded list."""
     tables: list[DataFrame] = []
     outer = _tables_in_scope.set(tables)
     try:

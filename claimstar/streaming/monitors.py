@@ -17,7 +17,7 @@ from claimstar.operators.revisions import stream_revisions
 from claimstar.plans import cleaning
 from claimstar.plans.summaries import RunningSummary
 from claimstar.schema import MIN_CLAIMS
-from claimstar.sources.scratch import discard, materialize, materialize_summary
+from claimstar.sources.scratch import materialize, materialize_summary
 from claimstar.sources.warehouse import Warehouse
 from claimstar.streaming.runner import StreamJob
 
@@ -40,9 +40,7 @@ def denial_rate(feed: DataFrame, warehouse: Warehouse, payers: DataFrame) -> Str
     """Keep `live_denial_rate`, in which each claim counts once, so that a denial that is later paid is taken back."""
 
     def update(signed: DataFrame) -> None:
-        changes = materialize(signed, "revisions")
-        totals = PAYER_TOTALS.add(warehouse, changes)
-        discard(changes)
+        totals = PAYER_TOTALS.add(warehouse, materialize(signed, "revisions"))
         report = totals.join(payers, "payer_id").groupBy("payer_name", "payer_type").agg(
             F.expr("sum(total_claims) AS total_claims"),
             F.expr("sum(denied_claims) AS denied_claims"),

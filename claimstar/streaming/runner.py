@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from claimstar.schema import CLAIM_FEED
 from claimstar.session import is_single_machine
+from claimstar.sources.scratch import scratch_scope
 from claimstar.sources.tables import literal_table
 from claimstar.sources.warehouse import Warehouse
 
@@ -42,7 +43,8 @@ class StreamJob:
     """A stream of updates, and the function that applies one micro-batch of them to a warehouse.
 
     The number of the micro-batch is committed together with its effects, so one that Spark repeats after a restart is
-    skipped. The stream's checkpoint lies inside the warehouse, and the two cannot get out of step.
+    skipped. The stream's checkpoint lies inside the warehouse, and the two cannot get out of step. Whatever `apply`
+    materialises is discarded after each micro-batch.
     """
 
     name: str
@@ -62,7 +64,7 @@ class StreamJob:
         """Process all that has arrived, and stop. Afterwards the job's tables exist even if nothing ever arrived."""
         self.start(availableNow=True).awaitTermination()
         if self.warehouse.mark(self._mark) is None:
-            with self.warehouse.transaction():
+            with scratch_scope(), self.warehouse.transaction():
                 self.apply(literal_table(self.warehouse.spark, [], self.updates.schema))
 
     @property
@@ -74,7 +76,7 @@ class StreamJob:
             # Stateful operators save their state only when their output is consumed.
             updates.write.format("noop").mode("append").save()
             return
-        with self.warehouse.transaction():
+        with scratch_scope(), self.warehouse.transaction():
             self.apply(updates)
             self.warehouse.set_mark(self._mark, number)
 
