@@ -111,14 +111,14 @@ def among(stored: DataFrame, arrivals: DataFrame, key: str) -> DataFrame:
     return possibly_among(stored, arrivals, key).join(keys, key, "left_semi")
 
 
-def possibly_among(stored: DataFrame, arrivals: DataFrame, key: str) -> DataFrame:
+def possibly_among(stored: DataFrame, arrivals: DataFrame, key: str, min_ratio: int = BLOOM_MIN_RATIO) -> DataFrame:
     """The rows of `among` and some others, found without a shuffle of `stored`. Use it in front of an exact join.
 
     The arrivals' keys are folded into a Bloom filter of bounded size, which stops most other rows at the scan. Where
-    that would not pay, all rows pass.
+    that would not pay, all rows pass. Spark does not estimate the size of exploded rows; for those, set `min_ratio` 0.
     """
     key_bytes = estimated_bytes(arrivals.selectExpr(key))
-    if key_bytes > BLOOM_MAX_KEY_BYTES or estimated_bytes(stored) < BLOOM_MIN_RATIO * key_bytes:
+    if key_bytes > BLOOM_MAX_KEY_BYTES or estimated_bytes(stored) < min_ratio * key_bytes:
         return stored
     word = f"pmod(xxhash64({key}), {BLOOM_WORDS}) AS _word"
     bits = " | ".join(f"shiftleft(1L, shiftright(hash({key}), {shift}) & 63)" for shift in (0, 6, 12))
