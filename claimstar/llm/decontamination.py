@@ -81,7 +81,8 @@ def find_overlaps(
         hits = probes.join(F.broadcast(index), "seed")
     else:
         postings = index.groupBy("seed").agg(F.collect_list(F.struct("item", "item_at")).alias("places"))
-        hits = lookup(possibly_among(probes, index, "seed"), postings, ["seed"]).select("key", "at", F.inline("places"))
+        likely = possibly_among(probes, index, "seed", min_ratio=0)
+        hits = lookup(likely, postings, ["seed"]).select("key", "at", F.inline("places"))
     diagonals = hits.groupBy("key", "item", (F.col("at") - F.col("item_at")).alias("shift"))
     aligned = materialize(diagonals.agg(F.min("item_at").alias("first"), F.max("item_at").alias("last")), "seed-hits")
 

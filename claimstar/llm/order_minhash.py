@@ -38,7 +38,7 @@ class OrderMinHash:
         multipliers = salts.astype(np.uint32)[:, None] | 1
         samples = np.zeros((len(documents), self.sketches, self.sampled), np.uint64)
         for sample, words in zip(samples, documents):
-            kmers = label_occurrences(self._kmers(words))
+            kmers = label_occurrences(self.kmers(words))
             step = max(1, _MAX_CELLS // len(kmers))
             for begin in range(0, self.sketches, step):
                 lowest = self._lowest_positions(kmers.astype(np.uint32) * multipliers[begin : begin + step])
@@ -48,8 +48,8 @@ class OrderMinHash:
             hashes = mix(hashes + samples[:, :, slot])
         return hashes.view(np.int64)
 
-    def _kmers(self, words: np.ndarray) -> np.ndarray:
-        """A text that is shorter than a k-mer is one k-mer."""
+    def kmers(self, words: np.ndarray) -> np.ndarray:
+        """The hash of each k-mer, in order and without labels. A text that is shorter than a k-mer is one k-mer."""
         width = min(self.shingle_words, len(words))
         count = len(words) - width + 1
         hashes = np.full(count, width, np.uint64)
