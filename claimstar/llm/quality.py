@@ -12,10 +12,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimstar.llm.corpus import document_key, drop_documents, whole_text
+from claimstar.llm.corpus import whole_text
 from claimstar.llm.expressions import indexes, let
 from claimstar.llm.label_model import LabelModel, count_patterns, fit_label_model, vote
-from claimstar.sources.scratch import keeps_only_result, materialize
+from claimstar.sources.scratch import materialize
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -30,6 +30,8 @@ STOP_WORDS = """
     al con del el es las lo los no para por se su una y
 """.split()
 
+Rules = Callable[[], Mapping[str, Column]]
+
 
 class Assessment(NamedTuple):
     """One verdict per document, and the accuracies that the rules were found to have."""
@@ -60,7 +62,7 @@ def default_rules() -> dict[str, Column]:
 
 
 def signals(docs: DataFrame) -> DataFrame:
-    """The counts that the rules look at, beside each document's `key`. Words are split at ASCII white space.
+    """The counts that the rules look at, beside each row as the struct `document`. Words end at ASCII white space.
 
     `n_dup_lines` counts lines that hold a word and equal an earlier line. `n_repeat_words` counts the words in
     three-word windows that occur more than once, their first occurrence included.
@@ -92,37 +94,32 @@ def signals(docs: DataFrame) -> DataFrame:
         return let(filled, lambda lines: let(joined, lambda word_chars: measure(words, lines, word_chars)))
 
     measured = let(F.regexp_extract_all(text, F.lit(r"\S++"), 0), from_words)
-    return docs.select(document_key(), F.inline(F.array(measured)))
+    return docs.select(F.struct("*").alias("document"), F.inline(F.array(measured)))
 
 
-def assess_quality(
-    docs: DataFrame, rules: Callable[[], Mapping[str, Column]] = default_rules, min_probability: float = 0.5
-) -> Assessment:
+def assess_quality(docs: DataFrame, rules: Rules = default_rules, min_probability: float = 0.5) -> Assessment:
     """For every row: `doc_id`, its `signals`, the `votes`, `base_failed`, the `quality` probability and `kept`.
 
     A text with under 50 words, or with over half of them in repeated windows, fails whatever the votes say. So does a
     null or empty one, whose counts are all 0. Any other is kept if its probability reaches `min_probability`.
     Accuracies are learnt from all rows; repeated rows each count and each get a verdict. No rows give no rows.
     """
-    voters = rules()
-    voted = materialize(signals(docs), "quality-signals").withColumn("votes", F.array(*voters.values()))
+    return _judge(signals(docs).select("document.doc_id", "*").drop("document"), rules(), min_probability)
+
+
+def drop_low_quality(docs: DataFrame, rules: Rules = default_rules, min_probability: float = 0.5) -> DataFrame:
+    """The rows that `assess_quality` keeps, with all their columns. They wait beside their signals, unshuffled."""
+    return _judge(signals(docs), rules(), min_probability).verdicts.where("kept").select("document.*")
+
+
+def _judge(measured: DataFrame, voters: Mapping[str, Column], min_probability: float) -> Assessment:
+    voted = materialize(measured, "quality-signals").withColumn("votes", F.array(*voters.values()))
     model = fit_label_model(count_patterns(voted), dict.fromkeys(voters, BELIEVED_ACCURACY))
     words = F.col("n_words")
     base_failed = (words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * words)
     quality = model.probability(F.col("votes"))
     kept = ~base_failed & (quality >= min_probability)
-    verdicts = voted.select("key.doc_id", "*", base_failed.alias("base_failed"), quality.alias("quality"))
-    return Assessment(verdicts.withColumn("kept", kept), model)
-
-
-def drop_low_quality(docs: DataFrame, **options) -> DataFrame:
-    """The rows that `assess_quality` keeps with the same options, with all their columns."""
-    return drop_documents(docs, _rejected(docs, **options))
-
-
-@keeps_only_result
-def _rejected(docs: DataFrame, **options) -> DataFrame:
-    return assess_quality(docs, **options).verdicts.where("NOT kept").select("key")
+    return Assessment(voted.withColumns({"base_failed": base_failed, "quality": quality, "kept": kept}), model)
 
 
 def _repeated_words(words: Column) -> Column:
