@@ -16,7 +16,7 @@ from claimstar.llm.near_duplicates import drop_near_duplicates
 from claimstar.llm.pii import redact_pii
 from claimstar.llm.quality import drop_low_quality
 from claimstar.llm.tokenizer import tokenizer_path
-from claimstar.sources.scratch import discard, materialize
+from claimstar.sources.scratch import discard, keeps_only_result
 from claimstar.sources.tables import read_table
 
 
@@ -62,8 +62,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     stages but the last, and no documents give no rows.
     """
     docs, spent = read_table(spark, sf_dir, DOCUMENTS), []
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+    for _, stage in STAGES:
+        docs = keeps_only_result(stage)(spark, docs, sf_dir)
         discard(*spent)
         spent = [docs]
     return docs
