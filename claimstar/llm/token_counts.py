@@ -3,7 +3,8 @@
 A chunk that starts in the middle of a text may tokenize its beginning wrongly. But splitting never looks back and
 merges never leave a split piece, so from a point where a true encoding and a later chunk both end a piece, that chunk's
 encoding is true as well. The first chunk is true from its start, which proves one seam after the other. Where two
-chunks have no such boundary in common, the rest of the text is tried again with wider overlaps.
+chunks have no such boundary in common, the rest of the text is tried again with wider overlaps. If whole chunks after
+that seam are one split piece, the text waits for an overlap that spans them all.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Encoding, Tokenizer
 
 from claimstar.llm.batches import text_blocks
 from claimstar.llm.corpus import text_digest, texts
@@ -67,14 +68,17 @@ def _count_chunked(
     pending = rows.select("digest", F.lit(0).alias("resume"), "text")
     while True:
         encoded = _encode_chunks(_chunks(pending, size, overlap), tokenizer, size, overlap)
-        attempts.append(materialize(_splice(encoded), "spliced-counts"))
-        stuck = attempts[-1].where("resume IS NOT NULL").select("digest", "resume")
-        if stuck.isEmpty():
+        attempts.append(materialize(_splice(encoded, overlap), "spliced-counts"))
+        stuck = union_all(attempts).where(F.col("needs") > overlap)
+        least = stuck.agg(F.min("needs")).first()[0]
+        if least is None:
             return union_all(attempts).groupBy("digest").agg(F.sum("n_tokens").alias("n_tokens"))
-        rest = F.substr("text", F.col("resume") + 1).alias("text")
-        pending = lookup(rows, stuck, ["digest"], key_source=owners).select("digest", "resume", rest)
-        overlap *= WIDENING
+        while overlap < least:
+            overlap *= WIDENING
         size = max(size, 2 * overlap)
+        due = stuck.where(F.col("needs") <= overlap).select("digest", "resume")
+        rest = F.substr("text", F.col("resume") + 1).alias("text")
+        pending = lookup(rows, due, ["digest"], key_source=owners).select("digest", "resume", rest)
 
 
 def _chunks(pending: DataFrame, size: int, overlap: int) -> DataFrame:
@@ -94,27 +98,32 @@ def _chunks(pending: DataFrame, size: int, overlap: int) -> DataFrame:
 
 
 def _encode_chunks(chunks: DataFrame, tokenizer: Callable[[], Tokenizer], size: int, overlap: int) -> DataFrame:
-    """Replace each chunk by a map from its ends, and the boundaries in its overlaps, to the tokens `before` them."""
+    """Replace each chunk by a map from its ends, and the boundaries in its overlaps, to the tokens `before` them.
+
+    A chunk is `unbroken` if no split piece ends inside it.
+    """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         added = tokenizer().get_added_tokens_decoder().values()
         margin = LOOKAHEAD_CHARS + max((len(token.content) for token in added), default=0)
         for block in text_blocks(batches):
-            maps = [
-                [(start + at, count) for at, count in _boundaries(tokenizer(), text, size, margin, overlap - margin)]
-                for start, text in zip(block["start"].to_pylist(), block["text"].to_pylist())
-            ]
-            yield block.drop_columns("text").append_column("before", pa.array(maps, pa.map_(pa.int32(), pa.int64())))
+            maps, unbroken = [], []
+            for start, text in zip(block["start"].to_pylist(), block["text"].to_pylist()):
+                encoding = tokenizer().encode(text, add_special_tokens=False)
+                boundaries = _boundaries(encoding, text, size, margin, overlap - margin)
+                maps.append([(start + at, count) for at, count in boundaries])
+                unbroken.append(encoding.token_to_word(0) == encoding.token_to_word(max(len(encoding) - 1, 0)))
+            mapped = block.drop_columns("text").append_column("before", pa.array(maps, pa.map_(pa.int32(), pa.int64())))
+            yield mapped.append_column("unbroken", pa.array(unbroken, pa.bool_()))
 
-    return chunks.mapInArrow(encode, "digest binary, start int, before map<int, long>")
+    return chunks.mapInArrow(encode, "digest binary, start int, before map<int, long>, unbroken boolean")
 
 
-def _boundaries(tokenizer: Tokenizer, text: str, size: int, low: int, high: int) -> Iterator[tuple[int, int]]:
+def _boundaries(encoding: Encoding, text: str, size: int, low: int, high: int) -> Iterator[tuple[int, int]]:
     """The ends of a chunk, and the stable boundaries from `low` to `high` characters into either overlap.
 
     A boundary is stable if a split piece ends there, and neither white space nor a combining mark ties the two sides.
     """
-    encoding = tokenizer.encode(text, add_special_tokens=False)
     offsets, pieces = encoding.offsets, encoding.word_ids
     into_block = np.fromiter((end for _, end in offsets[:-1]), np.int64) % size
     yield 0, 0
@@ -126,8 +135,8 @@ def _boundaries(tokenizer: Tokenizer, text: str, size: int, low: int, high: int)
     yield len(text), len(offsets)
 
 
-def _splice(encoded: DataFrame) -> DataFrame:
-    """Per text, the tokens up to its first failed seam, and after a failure the boundary to `resume` from."""
+def _splice(encoded: DataFrame, overlap: int) -> DataFrame:
+    """Per text, the tokens up to its first failed seam. After one, where to `resume` and what overlap it `needs`."""
     in_order = Window.partitionBy("digest").orderBy("start")
     here, ahead = F.map_keys("before"), F.map_keys(F.lead("before").over(in_order))
     leaves_at = F.when(ahead.isNull(), F.array_max(here)).otherwise(F.array_min(F.array_intersect(here, ahead)))
@@ -138,6 +147,9 @@ def _splice(encoded: DataFrame) -> DataFrame:
         }
     )
     tokens = F.col("before")[F.col("exit")] - F.col("before")[F.col("entry")]
-    resume = F.when(F.col("exit").isNull(), F.col("entry"))
-    proven = seams.where("failures = 0")
-    return proven.groupBy("digest").agg(F.sum(tokens).alias("n_tokens"), F.max(resume).alias("resume"))
+    proven, start = F.col("failures") == 0, F.col("start")
+    resume = F.max(F.when(proven & F.col("exit").isNull(), F.col("entry")))
+    next_break = F.coalesce(F.min(F.when(~proven & ~F.col("unbroken"), start)), F.max(start))
+    needs = F.when(resume.isNotNull(), F.greatest(next_break - F.min(F.when(~proven, start)), F.lit(overlap + 1)))
+    counted = F.sum(F.when(proven, tokens)).alias("n_tokens")
+    return seams.groupBy("digest").agg(counted, resume.alias("resume"), needs.alias("needs"))

@@ -33,7 +33,11 @@ def test_tiny_chunks_of_awkward_text_add_up_to_the_whole(spark, name):
     assert_same_rows(counted.collect(), counted_whole(name, rows))
 
 
-@pytest.mark.parametrize("middle, overlaps", [("", [64]), ("q" * 300, [64, 512]), (" " * 2500, [64, 512, 4096])])
+@pytest.mark.parametrize(
+    "middle, overlaps",
+    [("", [64]), ("q" * 300, [64, 512]), (" " * 2500, [64, 4096]), ("q" * 300 + " " * 2500, [64, 512, 4096])],
+    ids=["prose", "short run", "long run", "short run, then long run"],
+)
 def test_overlaps_widen_only_until_the_seams_hold(spark, monkeypatch, middle, overlaps):
     tried, cut = [], token_counts._chunks
     monkeypatch.setattr(token_counts, "_chunks", lambda *given: tried.append(given[-1]) or cut(*given))
@@ -57,3 +61,17 @@ def test_no_rows(spark):
 def test_job(spark, tables):
     expected = [(*row, row[-1] > 512) for row in counted_whole(jobs.COUNTING_TOKENIZER, stored_documents(tables))]
     assert_same_rows(jobs.token_counts(spark, tables).collect(), expected)
+
+
+def test_each_text_waits_for_an_overlap_that_spans_its_unbroken_run(spark, monkeypatch):
+    tried, cut = [], token_counts._chunks
+
+    def note_attempt(pending, size, overlap):
+        tried.append((overlap, pending.count()))
+        return cut(pending, size, overlap)
+
+    monkeypatch.setattr(token_counts, "_chunks", note_attempt)
+    rows = [(1, "to be " * 100), (2, "a" * 230 + " to be" * 400), (3, "to be " * 30 + "b" * 20_000 + " or not" * 50)]
+    counted = count_tokens(documents(spark, rows), tokenizer_path(jobs.COUNTING_TOKENIZER), 128, 64)
+    assert sorted(counted.collect()) == counted_whole(jobs.COUNTING_TOKENIZER, rows)
+    assert tried == [(64, 3), (512, 1), (32_768, 1)]
