@@ -21,6 +21,8 @@ from claimstar.sources.scratch import keeps_only_result, materialize
 
 # Up to this many benchmark seeds are broadcast, at some 60 bytes each. More meet the documents in a salted shuffle.
 MAX_BROADCAST_SEEDS = 4_000_000
+# In that shuffle, the places of a seed that very many items share are split into lists of about this length.
+PLACES_PER_LIST = 1024
 # Texts are seeded in pieces of this many words, so that no operator ever copies a whole text per position.
 PIECE_WORDS = 256
 
@@ -63,6 +65,7 @@ def find_overlaps(
     benchmark: DataFrame,
     seeds: SpacedSeeds = SpacedSeeds(),
     max_broadcast_seeds: int = MAX_BROADCAST_SEEDS,
+    places_per_list: int = PLACES_PER_LIST,
 ) -> DataFrame:
     """Every alignment of a document with a `benchmark` item (item_id, text) that holds an overlap.
 
@@ -80,9 +83,7 @@ def find_overlaps(
     if index.count() <= max_broadcast_seeds:
         hits = probes.join(F.broadcast(index), "seed")
     else:
-        postings = index.groupBy("seed").agg(F.collect_list(F.struct("item", "item_at")).alias("places"))
-        likely = possibly_among(probes, index, "seed", min_ratio=0)
-        hits = lookup(likely, postings, ["seed"]).select("key", "at", F.inline("places"))
+        hits = _shuffled_hits(probes, index, places_per_list)
     diagonals = hits.groupBy("key", "item", (F.col("at") - F.col("item_at")).alias("shift"))
     aligned = materialize(diagonals.agg(F.min("item_at").alias("first"), F.max("item_at").alias("last")), "seed-hits")
 
@@ -134,6 +135,17 @@ def _seeds(rows: DataFrame, owner: str, seeds: SpacedSeeds) -> DataFrame:
     )
 
 
+def _shuffled_hits(probes: DataFrame, index: DataFrame, places_per_list: int) -> DataFrame:
+    """Join on `seed`, which may be hot on both sides, without gathering all of one seed in a row or a task."""
+    lists = materialize(index.groupBy("seed").agg(F.ceil(F.count("*") / places_per_list).alias("lists")), "seed-lists")
+    dealt = lookup(index, lists, ["seed"]).withColumn("list", F.pmod(F.hash("item", "item_at"), "lists").cast("int"))
+    postings = dealt.groupBy("seed", "list").agg(F.collect_list(F.struct("item", "item_at")).alias("places"))
+    likely = possibly_among(probes, lists, "seed", min_ratio=0)
+    known = materialize(lookup(likely, lists, ["seed"]), "known-seeds")
+    asked = known.withColumn("list", F.explode(indexes(F.col("lists"))))
+    return lookup(asked, materialize(postings, "seed-places"), ["seed", "list"]).select("key", "at", F.inline("places"))
+
+
 def _around_hits(aligned: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     """Keep the document's `nearby` words that a window over a hit can reach. They face the item's from `begin`."""
     shift = F.col("shift")

@@ -38,6 +38,14 @@ def test_a_tiny_vocabulary_matches_brute_force(spark, tuning, max_broadcast_seed
     assert len(expected) > 5
 
 
+def test_an_opening_that_all_items_share_is_split_without_losing_a_hit(spark, nothing_broadcast):
+    opening = invented_words(10, 0)
+    items = [(number, " ".join(opening + invented_words(8, number + 1))) for number in range(60)]
+    docs = [(1, " ".join(opening + invented_words(8, 100))), (2, " ".join(opening[:8] + invented_words(8, 101)))]
+    found = find_overlaps(documents(spark, docs), benchmark(spark, items), max_broadcast_seeds=0, places_per_list=4)
+    assert_same_rows(found.drop("key").collect(), [(1, number, 0, 10, 10) for number, _ in items])
+
+
 def test_any_three_substitutions_are_seen_through_and_four_are_not(spark):
     item, rows = invented_words(13, 1), []
     for changed in [*combinations(range(13), 3), (0, 4, 8, 12)]:
