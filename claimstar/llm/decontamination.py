@@ -3,6 +3,9 @@
 A spaced seed hashes the words under the ones of a fixed mask and ignores those under its zeros, so it can step over a
 substitution that breaks every plain n-gram. Seeds of documents and benchmark items meet in an equi-join. Each hit
 names an alignment of the two texts, which is then compared word by word around the hit.
+
+A phrase that many items share gives a hit per item in every document that has it, so pass the items without the
+instructions that all of them repeat.
 """
 
 from __future__ import annotations
