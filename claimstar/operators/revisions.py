@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+STATE_BUCKETS = 4096
+_VERSIONS = pa.schema({"key": pa.binary(), "time": pa.int64(), "number": pa.int64(), "content": pa.string()})
+
 
 def revisions(history: DataFrame, arrivals: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """What arriving versions change: each new winner with `sign` 1, and the version it displaces with `sign` -1.
@@ -28,11 +32,17 @@ def revisions(history: DataFrame, arrivals: DataFrame, key: str, order: Sequence
     return signed.where("version IS NOT NULL").selectExpr(*values, "sign")
 
 
-def stream_revisions(stream: DataFrame, key: str, time: Column, number: Column, values: Sequence[str]) -> DataFrame:
+def stream_revisions(
+    stream: DataFrame, key: str, time: Column, number: Column, values: Sequence[str], buckets: int = STATE_BUCKETS
+) -> DataFrame:
     """`revisions` for a stream: the `values` and `sign` of what changes, with each key's newest version as its state.
 
     Versions are ordered by the integers `time` and `number`. Each Arrow batch is first reduced to its newest version
     per key where it is read, so a key with most of the rows sends only a trickle to the task that holds its state.
+
+    A call into Python costs far more than comparing two versions, so keys share their state and their call in hash
+    `buckets`. A micro-batch rewrites the buckets that it changes; allow one for every ten thousand keys or so. Their
+    number must stay the same for as long as a checkpoint is used.
     """
 
     def thin(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -40,22 +50,44 @@ def stream_revisions(stream: DataFrame, key: str, time: Column, number: Column,
             yield batch.sort_values(["time", "number"]).drop_duplicates("key", keep="last")
 
     def revise(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        old = state.getOption
-        new = max(tuple(version[1:]) for batch in batches for version in batch.to_numpy().tolist())
-        if old is None or new > old:
-            state.update(new)
-            yield pd.DataFrame([[new[-1], old and old[-1]]], columns=["new", "old"])
+        held, newer = _unpack(state.get[0]) if state.exists else {}, {}
+        for batch in batches:
+            for name, version in _by_key(batch[column].tolist() for column in _VERSIONS.names):
+                if version > (newer.get(name) or held.get(name, ())):
+                    newer[name] = version
+        if newer:
+            state.update((_pack(held | newer),))
+            displaced = [held[name][-1] if name in held else None for name in newer]
+            yield pd.DataFrame({"new": [version[-1] for version in newer.values()], "old": displaced})
 
-    version = "time long, number long, content string"
+    schema = "key binary, time long, number long, content string"
     packed = stream.select(F.col(key).cast("binary"), time, number, F.to_json(F.struct(*values)))
-    thinned = packed.toDF("key", "time", "number", "content").mapInPandas(thin, f"key binary, {version}")
-    changes = thinned.groupBy("key").applyInPandasWithState(
-        revise, "new string, old string", version, "append", GroupStateTimeout.NoTimeout
+    thinned = packed.toDF("key", "time", "number", "content").mapInPandas(thin, schema)
+    bucketed = thinned.withColumn("bucket", F.pmod(F.xxhash64("key"), buckets))
+    changes = bucketed.groupBy("bucket").applyInPandasWithState(
+        revise, "new string, old string", "versions binary", "append", GroupStateTimeout.NoTimeout
     )
     signed = changes.selectExpr("stack(2, 1, new, -1, old) AS (sign, content)").where("content IS NOT NULL")
     return signed.withColumn("row", F.from_json("content", stream.select(*values).schema)).select("row.*", "sign")
 
 
+def _by_key(columns: Iterable[list]) -> Iterator[tuple[bytes, tuple]]:
+    keys, *fields = columns
+    return zip(keys, zip(*fields))
+
+
+def _pack(versions: dict[bytes, tuple]) -> bytes:
+    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, _VERSIONS, options=options) as writer:
+        writer.write(pa.record_batch([list(versions), *zip(*versions.values())], schema=_VERSIONS))
+    return sink.getvalue().to_pybytes()
+
+
+def _unpack(packed: bytes) -> dict[bytes, tuple]:
+    stored = pa.ipc.open_stream(packed, options=pa.ipc.IpcReadOptions(use_threads=False)).read_all()
+    return dict(_by_key(column.to_numpy().tolist() for column in stored.columns))
+
+
 def add_up(summary: DataFrame, changes: DataFrame, keys: Sequence[str], count: str) -> DataFrame:
     """Add changes to a summary of the same columns, keeping its types. Groups whose `count` falls to 0 disappear."""
     sums = [F.expr(f"CAST(sum({name}) AS {kind}) AS {name}") for name, kind in summary.dtypes if name not in keys]

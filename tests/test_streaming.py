@@ -115,6 +115,22 @@ def test_copies_of_one_record_are_thinned_before_they_are_shuffled(spark, wareho
     assert rows_of(warehouse.read(monitors.DAILY_QUALITY)) == [(date(2022, 1, 1), "Accepted", 2, 200)]
 
 
+def test_claims_share_state_buckets_and_are_still_taken_back_one_by_one(spark, warehouse, inbox):
+    job = monitors.denial_rate(inbox.stream(spark), warehouse, star_of(spark).read("dim_payer"))
+
+    def states_written_for(*records):
+        inbox.deliver(*records)
+        stream = job.start(availableNow=True)
+        stream.awaitTermination()
+        return stream.lastProgress.stateOperators[0].numRowsUpdated
+
+    assert states_written_for(*(feed_record(n, 1, 1, f"C{n}", claim_status="Denied") for n in range(10_000))) <= 4096
+    newer, older = feed_record(-1, 2, 2, "C7", claim_status="Paid"), feed_record(-2, 2, 1, "C8", claim_status="Paid")
+    assert states_written_for(newer, older) == 1
+    [report] = warehouse.read(monitors.LIVE_DENIAL_RATE).collect()
+    assert (report.total_claims, report.denied_claims, report.total_denied_billed) == (10_000, 9_999, 999_900)
+
+
 def test_the_fact_load_resumes_and_quarantines_each_bad_record_once(spark, warehouse, inbox):
     facts.seeded(warehouse, star_of(spark, [{}]))
     bad = feed_record(9, 1, 0, "A", payer_id="99")
