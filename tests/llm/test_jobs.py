@@ -7,7 +7,7 @@ from urllib.parse import urlparse
 import pytest
 
 from claimstar.llm.__main__ import JOBS, main
-from claimstar.sources.scratch import shared_folder
+from claimstar.sources.scratch import SHUFFLE_CLEANUP_SETTING, shared_folder
 from tests.support import plan_of, written_plans
 
 IN_THE_JVM = ["balanced_shards", "url_verdicts", "quality_verdicts", "secret_findings", "benchmark_contamination"]
@@ -25,6 +25,7 @@ def test_a_job_of_many_steps_leaves_only_its_result(spark, small_tables):
     before = set(folder.glob("*"))
     JOBS["near_duplicates"](spark, small_tables)
     assert [path.name.partition("-")[0] for path in set(folder.glob("*")) - before] == ["near_duplicate_classes"]
+    assert spark.conf.get(SHUFFLE_CLEANUP_SETTING, None) is None
 
 
 def test_command_line(spark, small_tables, tmp_path):

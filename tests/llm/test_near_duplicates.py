@@ -1,5 +1,4 @@
 import random
-import re
 from itertools import combinations
 
 import numpy as np
@@ -12,6 +11,7 @@ from claimstar.llm import jobs, near_duplicates
 from claimstar.llm.alignment import DistanceBounds, are_similar, banded_distance
 from claimstar.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from claimstar.llm.order_minhash import OrderMinHash, word_hashes
+from claimstar.llm.signatures import signatures_of
 from tests.llm.corpora import documents, invented_words, odd_documents, stored_documents, with_clashing_columns
 from tests.support import assert_same_rows
 
@@ -31,17 +31,6 @@ def similar(left, right):
     return 5 * full_distance(left, right) <= max(len(left), len(right))
 
 
-def related(own, other):
-    known = {tuple(other[at : at + 5]) for at in range(len(other) - 4)}
-    covered = {at + step for at in range(len(own) - 4) if tuple(own[at : at + 5]) in known for step in range(5)}
-    marks = "".join(".x"[at not in covered] for at in range(len(own)))
-    return 9 * len("".join(re.findall("x{12,}", marks))) <= 2 * len(own)
-
-
-def alike(left, right):
-    return related(left, right) and related(right, left) and similar(left, right)
-
-
 def edited(words, edits, chance):
     words = list(words)
     for _ in range(edits):
@@ -84,6 +73,39 @@ def test_a_fifth_of_a_text_can_be_replaced_in_one_piece(begin):
     assert [likeness.holds(words, each) for each in replaced] == [True, False]
 
 
+def test_words_that_agree_between_edits_count_as_agreeing():
+    words = np.arange(100, dtype=np.uint32)
+    reworded = np.where((words < 40) & (words % 4 == 0), words + 100, words)
+    assert near_duplicates.Likeness(0.8, OrderMinHash()).holds(words, reworded)
+
+
+@pytest.mark.parametrize("similarity, unchanged", [(0.8, (0, 1, 2, 3)), (0.4, (1, 3))])
+def test_like_texts_are_linked_without_a_common_shingle(spark, similarity, unchanged):
+    texts = []
+    for length in (5, 10, 100, 1000):
+        words = invented_words(length, length)
+        texts += [words, [word if at % 5 in unchanged else f"{word}x" for at, word in enumerate(words)]]
+        words = invented_words(length, length + 1)
+        texts += [words, [word for at, word in enumerate(words) if at % 5 in unchanged]]
+    one_edit_too_many = [word if at % 5 in unchanged and at != 1 else f"{word}y" for at, word in enumerate(texts[8])]
+    docs = documents(spark, enumerate(map(" ".join, [*texts, one_edit_too_many])))
+    found = [row.class_id for row in sorted(near_duplicate_classes(docs, similarity).collect())]
+    assert found == [doc_id - doc_id % 2 for doc_id in range(17)]
+
+
+@settings(max_examples=1000, deadline=None)
+@given(st.integers(0, 2**32), st.integers(1, 60), st.integers(0, 20))
+def test_like_texts_share_more_than_their_spare_signatures_however_words_are_graded(seed, length, edits):
+    chance, words = random.Random(seed), invented_words(length, seed)
+    words = chance.choices(words, k=length)
+    texts = word_hashes(pa.array(map(" ".join, [words, edited(words, min(edits, length - 1), chance)])))
+    similarity = 1 - full_distance(*texts) / max(map(len, texts))
+    grades = np.array(chance.choices(chance.choices(range(8), k=4), k=64), np.int8)
+    hashes, owner, is_sought, spare = signatures_of(texts, grades, similarity)
+    shared = [np.isin(hashes[is_sought & (owner == one)], hashes[owner != one]).sum() for one in (0, 1)]
+    assert spare.min() >= 0 and (shared > spare).any()
+
+
 def test_sketches_notice_order_and_repetition():
     first, second = invented_words(400, 1), invented_words(400, 2)
     assert shared_sketches(first + second, first + second[:240]) == pytest.approx(0.8**3, abs=0.08)
@@ -101,9 +123,8 @@ def test_crowded_buckets_lose_no_link(spark, nothing_broadcast, block_texts):
         texts.append(edited(texts[-1], 5, chance))
     chance.shuffle(texts)
     joined = list(map(" ".join, texts))
-    sketches = OrderMinHash().sketch_all(word_hashes(pa.array(joined)))
-    pairs = [pair for pair in combinations(range(len(texts)), 2) if (sketches[pair[0]] == sketches[pair[1]]).any()]
-    expected = classes_of(len(texts), [(one, other) for one, other in pairs if alike(texts[one], texts[other])])
+    pairs = combinations(range(len(texts)), 2)
+    expected = classes_of(len(texts), [(one, other) for one, other in pairs if similar(texts[one], texts[other])])
     found = near_duplicate_classes(documents(spark, enumerate(joined)), block_texts=block_texts)
     assert [row.class_id for row in sorted(found.collect())] == expected
     assert 10 < len(set(expected)) < 80
@@ -155,4 +176,4 @@ def test_job_finds_the_classes_that_comparing_all_pairs_finds(spark, tables):
     expected = classes_of(len(texts), [(one, other) for one, other in close if similar(texts[one], texts[other])])
     found = [row.class_id for row in sorted(jobs.near_duplicates(spark, tables).collect())]
     assert all(expected[doc_id] == expected[class_id] for doc_id, class_id in enumerate(found))
-    assert len(texts) - len(set(found)) >= 0.98 * (len(texts) - len(set(expected))) > 0
+    assert found == expected and len(set(expected)) < len(texts)
