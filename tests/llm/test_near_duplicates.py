@@ -7,11 +7,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from claimstar.llm import jobs, near_duplicates
+from claimstar.llm import jobs, near_duplicates, signatures
 from claimstar.llm.alignment import DistanceBounds, are_similar, banded_distance
 from claimstar.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from claimstar.llm.order_minhash import OrderMinHash, word_hashes
-from claimstar.llm.signatures import signatures_of
+from claimstar.llm.signatures import candidate_buckets, overlapping_texts, signatures_of
+from claimstar.sources.tables import literal_table
 from tests.llm.corpora import documents, invented_words, odd_documents, stored_documents, with_clashing_columns
 from tests.support import assert_same_rows
 
@@ -47,6 +48,13 @@ def classes_of(count, links):
     return classes
 
 
+def labelled_words(spark, texts):
+    hashed = word_hashes(pa.array(map(" ".join, texts)))
+    nodes, words = range(len(texts)), [each.tobytes() for each in hashed]
+    columns = {"node": nodes, "label": nodes, "words": words, "length": list(map(len, hashed))}
+    return spark.createDataFrame(pa.table(columns))
+
+
 def shared_sketches(*texts):
     first, second = OrderMinHash(sketches=512).sketch_all(word_hashes(pa.array(map(" ".join, texts))))
     return (first == second).mean()
@@ -146,6 +154,53 @@ def test_texts_that_share_only_a_passage_are_never_compared_in_pairs(spark, monk
     assert bucket_sizes.max() > 800 and max(layouts) < 20
 
 
+def test_texts_that_share_word_pairs_only_by_chance_reach_no_bucket(spark, monkeypatch):
+    members, lay_out = [], near_duplicates._mixed_buckets
+
+    def note_members(labelled, block_texts):
+        members.append(labelled.select("node").distinct().count())
+        return lay_out(labelled, block_texts)
+
+    monkeypatch.setattr(near_duplicates, "_mixed_buckets", note_members)
+    chance, vocabulary = random.Random(3), invented_words(300, 3)
+    texts = [chance.choices(vocabulary, k=100) for _ in range(1000)]
+    texts.append([word if at % 5 else f"{word}x" for at, word in enumerate(texts[0])])
+    found = near_duplicate_classes(documents(spark, enumerate(map(" ".join, texts))))
+    assert [row.class_id for row in sorted(found.collect())] == [*range(1000), 0]
+    assert members == [2, 2]
+
+
+@pytest.mark.parametrize("similarity, spacing", [(0.5, 1), (0.8, 3), (0.9, 5)])
+def test_a_text_overlaps_even_if_each_allowed_edit_spoils_a_run(spark, monkeypatch, similarity, spacing):
+    monkeypatch.setattr(signatures, "WORDS_PER_PASS", 4000)
+    texts = []
+    for length in range(1, 80):
+        words, edits = invented_words(length, length), int(length * (1 - similarity) / similarity + 1e-6)
+        longer = list(words)
+        for edit in reversed(range(edits)):
+            longer.insert(edit * spacing + 1, f"{length}x{edit}")
+        texts += [words, longer]
+    remaining = overlapping_texts(labelled_words(spark, [*texts, invented_words(60, 100)]), similarity)
+    assert sorted(row.node for row in remaining.collect()) == list(range(len(texts)))
+
+
+def test_members_that_do_not_seek_meet_only_those_that_do(spark):
+    rows = [(0, node, node, 10, node < 3) for node in range(400)]
+    members = literal_table(spark, rows, "bucket long, node long, label long, length int, seeks boolean")
+    placed = near_duplicates._tiles(members, members.select("node"), ["node"], 8).collect()
+    assert len(placed) < 2 * len(rows)
+    for seeker in range(3):
+        tiles = {(row.low, row.high) for row in placed if row.node == seeker}
+        assert {row.node for row in placed if (row.low, row.high) in tiles} == set(range(400))
+
+
+def test_a_repeated_signature_counts_as_often_as_it_occurs(spark):
+    refrain = invented_words(2, 0) * 45
+    texts = [invented_words(10, seed) + refrain for seed in (1, 2)]
+    found = candidate_buckets(labelled_words(spark, texts), 0.8).where("seeks")
+    assert {row.node for row in found.collect()} == {0, 1}
+
+
 def test_odd_rows(spark):
     odd = odd_documents()
     longest, words = odd[-2][1], invented_words(200, 7)
