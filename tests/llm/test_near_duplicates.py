@@ -14,7 +14,7 @@ from claimstar.llm.order_minhash import OrderMinHash, word_hashes
 from claimstar.llm.signatures import candidate_buckets, overlapping_texts, signatures_of
 from claimstar.sources.tables import literal_table
 from tests.llm.corpora import documents, invented_words, odd_documents, stored_documents, with_clashing_columns
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, plan_of, written_plans
 
 SEQUENCES = st.lists(st.integers(0, 3), min_size=1, max_size=25).map(lambda each: np.array(each, np.uint32))
 
@@ -201,6 +201,14 @@ def test_a_repeated_signature_counts_as_often_as_it_occurs(spark):
     assert {row.node for row in found.collect()} == {0, 1}
 
 
+def test_texts_are_shuffled_once_per_step(spark, nothing_broadcast):
+    docs = documents(spark, enumerate(" ".join(invented_words(30, seed % 5)) for seed in range(10)))
+    with written_plans(spark) as plans:
+        plans.append(plan_of(drop_near_duplicates(docs)))
+    above_joins = [plan.partition("ShuffledHashJoin")[0] for plan in plans if "SortAggregate(key=[key" in plan]
+    assert len(above_joins) == 3 and not any("Exchange" in each for each in above_joins)
+
+
 def test_odd_rows(spark):
     odd = odd_documents()
     longest, words = odd[-2][1], invented_words(200, 7)
