@@ -12,9 +12,10 @@ from claimstar.llm.alignment import DistanceBounds, are_similar, banded_distance
 from claimstar.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from claimstar.llm.order_minhash import OrderMinHash, word_hashes
 from claimstar.llm.signatures import candidate_buckets, overlapping_texts, signatures_of
+from claimstar.operators import joins
 from claimstar.sources.tables import literal_table
 from tests.llm.corpora import documents, invented_words, odd_documents, stored_documents, with_clashing_columns
-from tests.support import assert_same_rows, plan_of, written_plans
+from tests.support import assert_same_rows, plan_of, scans_of, written_plans
 
 SEQUENCES = st.lists(st.integers(0, 3), min_size=1, max_size=25).map(lambda each: np.array(each, np.uint32))
 
@@ -209,6 +210,34 @@ def test_texts_are_shuffled_once_per_step(spark, nothing_broadcast):
     assert len(above_joins) == 3 and not any("Exchange" in each for each in above_joins)
 
 
+def test_texts_are_read_once_and_only_the_words_of_near_copies_are_fetched(spark, tmp_path, monkeypatch):
+    fetched, fetch = [], near_duplicates._fetch_words
+
+    def note_fetched(*given):
+        words = fetch(*given)
+        fetched.append(words.count())
+        return words
+
+    monkeypatch.setattr(near_duplicates, "_fetch_words", note_fetched)
+    texts, path = [" ".join(invented_words(60, seed)) for seed in range(100)], str(tmp_path / "documents")
+    documents(spark, enumerate(texts + [f"{text} again" for text in texts[:5]])).write.parquet(path)
+    with written_plans(spark) as plans:
+        found = near_duplicate_classes(spark.read.parquet(path))
+    assert [row.class_id for row in sorted(found.collect())] == [*range(100), *range(5)]
+    assert len(scans_of("documents", *plans)) == 1 and fetched == [10, 5]
+
+
+def test_a_crowded_filter_loses_no_link_among_null_and_repeated_rows(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BLOOM_WORDS", 1)
+    originals = [invented_words(50, seed) for seed in range(30)]
+    reworded = [[word if at % 5 else f"{word}x" for at, word in enumerate(words)] for words in originals]
+    rows = list(enumerate(map(" ".join, originals + reworded)))
+    odd = [(None, None), (None, None), (60, ""), (0, "another text under a used id")]
+    found = near_duplicate_classes(documents(spark, rows + rows[:30] + odd)).drop("key")
+    linked = [(doc_id, doc_id % 30, doc_id < 30) for doc_id, _ in rows + rows[:30]]
+    assert_same_rows(found.collect(), [*linked, *[(None, None, True)] * 2, (60, None, False), (0, 0, True)])
+
+
 def test_odd_rows(spark):
     odd = odd_documents()
     longest, words = odd[-2][1], invented_words(200, 7)
