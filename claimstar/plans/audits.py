check_foreign_keys: clean only claims that have an unknown key

Symptom: check_foreign_keys wrote and read 176 MB of shuffle for a 0.04 GB export.
Evidence: All of it came from deduplicating two million whole rows, to report 6,266 values.
Fix: A scan of the key columns finds the ids with an unknown key in any copy. A Bloom filter of bounded size picks all copies of those claims, and only they are cleaned and checked. The result is unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 511 -> 286 s, shuffle 1.80 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.57 GB, longest task 21 -> 11 s, peak JVM execution memory of a task 772 -> 148 MB; at 6 GB of input CPU 1658 -> 705 s, shuffle 10.80 -> 0.06 GB, spill 6.67 -> 0.00 GB, read 2.54 -> 3.43 GB, longest task 35 -> 21 s, peak JVM execution memory of a task 1208 -> 221 MB; with hot keys, at 1 GB of input CPU 444 -> 298 s, shuffle 1.78 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.56 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 772 -> 149 MB.

@@ -47,8 +47,17 @@ def repeated_key_report(keys: Iterable[tuple[str, DataFrame, str]]) -> DataFrame
 
 
 def unknown_dimension_keys(raw: DataFrame, star: Star) -> DataFrame:
-    """Each value of an export's accepted claims that is in no dimension."""
-    return unknown_keys(cleaning.clean_export(raw), "claim_id", facts.dimension_keys(star), facts.foreign_keys_of(raw))
+    """Each value of an export's accepted claims that is in no dimension.
+
+    Only claims with such a value in some raw row need to be cleaned. All their rows are, since a sound copy can
+    displace the faulty one.
+    """
+    parents = facts.dimension_keys(star)
+    faults = unknown_keys(facts.foreign_keys_of(raw).select("claim_id", *parents), "claim_id", parents)
+    suspects = possibly_among(raw, materialize(faults.select("claim_id"), "suspect-ids"), "trim(claim_id)")
+    # If too many claims are suspect to filter by, the export itself is read again rather than copied.
+    rows = raw if suspects is raw else materialize(suspects, "suspect-rows")
+    return unknown_keys(cleaning.clean_export(rows), "claim_id", parents, facts.foreign_keys_of(rows))
 
 
 def quality_profile(raw: DataFrame) -> DataFrame:
