clean_claims: shuffle only the rows whose claim id repeats

Symptom: clean_claims wrote and read 176 MB of shuffle for a 0.04 GB export.
Evidence: Deduplication sorted and shuffled two million whole rows, although only 19,016 ids occur more than once.
Fix: The ids are counted first. A Bloom filter of bounded size sends rows with a repeated id to deduplication, and the others are cleaned where they are read. An export full of repeats is deduplicated whole, as before. The result is unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 506 -> 459 s, shuffle 1.80 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.88 GB, longest task 19 -> 22 s, peak JVM execution memory of a task 772 -> 201 MB; at 6 GB of input CPU 2154 -> 1842 s, shuffle 10.80 -> 1.07 GB, spill 5.96 -> 0.00 GB, read 2.52 -> 5.28 GB, longest task 35 -> 43 s, peak JVM execution memory of a task 1611 -> 805 MB; with hot keys, at 1 GB of input CPU 471 -> 490 s, shuffle 1.78 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.87 GB, longest task 16 -> 24 s, peak JVM execution memory of a task 772 -> 201 MB.

@@ -26,7 +26,7 @@ def standardize_claims(spark: SparkSession, folder: str) -> DataFrame:
 
 def clean_claims(spark: SparkSession, folder: str) -> DataFrame:
     """Turn the export into accepted, typed claims with defaults filled in and the denied flag set."""
-    return cleaning.clean_export(read_table(spark, folder, RAW_CLAIMS))
+    return cleaning.clean_export(read_table(spark, folder, RAW_CLAIMS), count_ids_first=True)
 
 
 def quarantine_log(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

@@ -13,6 +13,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimstar.operators.joins import (
+    BLOOM_MAX_KEY_BYTES,
+    BLOOM_MIN_RATIO,
+    bloom_filter,
+    estimated_bytes,
+    split_by_filter,
+)
+from claimstar.sources.scratch import materialize
+
 
 def dedup_by_key(
     rows: DataFrame, key: str, normalize: Callable[[Column], Column] = F.trim, within: Sequence[str] = ()
@@ -28,6 +37,19 @@ def dedup_by_key(
     return groups.selectExpr(*(name if name == key else f"_row.`{name}`" for name in rows.columns), "copies")
 
 
+def split_repeated(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose `key`, a column or expression, may occur more than once, and those whose key certainly does not.
+
+    Only the keys are shuffled, and the repeated ones come back in a Bloom filter of bounded size. If they are too many
+    for that to pay, all rows count as repeated. Null is a key like any other. `rows` is read three times.
+    """
+    counts = rows.groupBy(F.expr(key).alias("key")).count()
+    repeated = materialize(counts.where("count > 1").select("key"), "repeated-keys")
+    if estimated_bytes(repeated) > min(BLOOM_MAX_KEY_BYTES, estimated_bytes(rows) // BLOOM_MIN_RATIO):
+        return rows, rows.limit(0)
+    return split_by_filter(rows, bloom_filter(repeated, "key"), key)
+
+
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep each key's row with the smallest values of the `order` columns."""
     return _extreme_per_key(rows, keys, order, "min")

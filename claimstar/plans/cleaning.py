@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from claimstar.functions.parsing import blank_to_null, canonical_word, parse_as, parse_date
 from claimstar.functions.rules import Rules, first_match
-from claimstar.operators.dedup import dedup_by_key
+from claimstar.operators.dedup import dedup_by_key, split_repeated
 from claimstar.schema import CLAIM_COLUMNS, CLAIM_STATUSES, CLAIM_TYPES, DATE, NO_DENIAL_CODE
 
 # The reasons for which a claim is quarantined, in order of precedence. They appear in the log as written here.
@@ -105,9 +105,19 @@ def complete(typed: DataFrame) -> DataFrame:
     return flag_denied(fill_defaults(typed))
 
 
-def clean_export(raw: DataFrame) -> DataFrame:
-    """The accepted claims of an export, one per claim id. Ids, widths and dimension keys are not checked here."""
-    return complete(accept_valid(typed_claims(raw)))
+def clean_export(raw: DataFrame, count_ids_first: bool = False) -> DataFrame:
+    """The accepted claims of an export, one per claim id. Ids, widths and dimension keys are not checked here.
+
+    With `count_ids_first`, rows whose id occurs once are cleaned where they are read instead of being shuffled. That
+    suits a stored export, unless a later step relies on the claims being partitioned and sorted by id.
+    """
+    if count_ids_first:
+        repeated, single = split_repeated(raw, "trim(claim_id)")
+        survivors = typed_claims(repeated)
+        typed = standardize(single.select(survivors.columns)).unionByName(survivors)
+    else:
+        typed = typed_claims(raw)
+    return complete(accept_valid(typed))
 
 
 def clean_records(records: DataFrame) -> DataFrame:
